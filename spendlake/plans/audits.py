@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.keys import supplier_key, supplier_kind
 from spendlake.functions.parsing import money
-from spendlake.functions.taxid import only_digits, tax_id_kind, tax_id_valid
+from spendlake.functions.taxid import CNPJ_WEIGHTS_1, CNPJ_WEIGHTS_2, CPF_WEIGHTS_1, CPF_WEIGHTS_2, only_digits, tax_id_kind, tax_id_valid
 from spendlake.functions.text import category, collapse_blanks, strip_blanks
 from spendlake.operators.pairs import near_pairs
 from spendlake.operators.star import not_sentinel
+from spendlake.plans import lake_jobs
+from spendlake.plans import sqltext as sql
 from spendlake.plans.lake_jobs import claims, fact
 
 MEAL_CATEGORY = "REFEICAO DO PARLAMENTAR"
@@ -161,3 +163,101 @@ def supplier_keys(spark: SparkSession, folder: str) -> DataFrame:
     per_text = claims(spark, folder).groupBy(F.col("cnpjCPF").alias("cnpj_cpf")).agg(F.count(F.lit(1)).alias("lines"))
     key = supplier_key("cnpj_cpf")
     return per_text.select("cnpj_cpf", key.alias("supplier_id"), supplier_kind(key).alias("supplier_kind"), "lines")
+
+
+# What the audits return, stated in SQL (DuckDB) over the staged tables.
+_FACT = lake_jobs.EXPENSE_FACT_SQL
+_LINES = f"(SELECT * FROM claim_records WHERE {sql.NON_SENTINEL})"
+
+WEEKEND_MEAL_CLAIMS_SQL = f"""
+SELECT deputy_id, accrual_year, weekend_rows, weekend_net, meal_rows, weekend_rows / meal_rows AS weekend_share
+FROM (SELECT deputy_id, accrual_year,
+             count(*) FILTER (WHERE isodow(receipt_time) IN (6, 7)) AS weekend_rows,
+             CAST(sum(net_amount) FILTER (WHERE isodow(receipt_time) IN (6, 7)) AS DECIMAL(28,2)) AS weekend_net,
+             count(*) AS meal_rows
+      FROM ({_FACT})
+      WHERE {sql.category('expense_description')} = '{MEAL_CATEGORY}' AND receipt_time IS NOT NULL
+      GROUP BY ALL)
+WHERE weekend_rows > 0
+"""
+
+ROUND_AMOUNT_SHARE_SQL = f"""
+SELECT numeroDeputadoID, lines, round_lines, round_lines / lines AS round_share
+FROM (SELECT numeroDeputadoID, count(*) AS lines,
+             count(*) FILTER (WHERE {sql.money('valorDocumento')} % 100 = 0) AS round_lines
+      FROM {_LINES} WHERE valorDocumento > 0 GROUP BY ALL)
+WHERE lines >= 50
+"""
+
+BENFORD_FIRST_DIGIT_SQL = f"""
+WITH l AS (SELECT numeroDeputadoID, CAST(substr(CAST(floor({sql.money('valorDocumento')}) AS VARCHAR), 1, 1) AS INTEGER) AS d
+           FROM {_LINES} WHERE {sql.money('valorDocumento')} >= 1),
+     dep AS (SELECT numeroDeputadoID, count(*) AS lines FROM l GROUP BY ALL HAVING count(*) >= 100),
+     cells AS (SELECT dep.numeroDeputadoID, CAST(g.digit AS INTEGER) AS digit, dep.lines,
+                      (SELECT count(*) FROM l WHERE l.numeroDeputadoID = dep.numeroDeputadoID AND l.d = g.digit) AS digit_count,
+                      log10(1 + 1 / g.digit) AS expected_share
+               FROM dep, (SELECT unnest(range(1, 10)) AS digit) g)
+SELECT numeroDeputadoID, digit, lines, digit_count, digit_count / lines AS observed_share, expected_share,
+       sum(power(digit_count - lines * expected_share, 2) / (lines * expected_share)) OVER (PARTITION BY numeroDeputadoID) AS chi_square
+FROM cells
+"""
+
+AMOUNT_OUTLIERS_SQL = f"""
+WITH l AS (SELECT idDocumento, numeroDeputadoID, {sql.category('descricao')} AS category, ano, valorDocumento
+           FROM {_LINES} WHERE valorDocumento IS NOT NULL),
+     s AS (SELECT category, ano, avg(valorDocumento) AS mean, stddev_pop(valorDocumento) AS std FROM l GROUP BY ALL)
+SELECT l.idDocumento, l.numeroDeputadoID, l.category, l.ano, l.valorDocumento, (l.valorDocumento - s.mean) / s.std AS z
+FROM l JOIN s ON l.category IS NOT DISTINCT FROM s.category AND l.ano = s.ano
+WHERE s.std > 0 AND abs((l.valorDocumento - s.mean) / s.std) > 4
+"""
+
+AIR_ROUTES_SQL = f"""
+WITH c AS (SELECT idDocumento, CAST({sql.money('valorLiquido')} * 100 AS BIGINT) AS cents,
+                  list_filter(string_split(upper(regexp_replace(trecho, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')), '/'), lambda x: x <> '') AS codes
+           FROM {_LINES} WHERE trecho IS NOT NULL),
+     legs AS (SELECT idDocumento, cents, len(codes) - 1 AS n, codes[i] AS origin, codes[i + 1] AS destination
+              FROM c, LATERAL (SELECT unnest(range(1, len(codes))) AS i) WHERE len(codes) >= 2)
+SELECT origin, destination, count(*) AS legs, count(DISTINCT idDocumento) AS tickets,
+       CAST(sum(sign(cents) * floor((2 * abs(cents) + n) / (2 * n))) / 100 AS DECIMAL(28,2)) AS net_amount
+FROM legs GROUP BY origin, destination
+"""
+
+THIRD_PARTY_PASSENGERS_SQL = f"""
+WITH l AS (SELECT *, {sql.collapse_blanks('passageiro')} AS p,
+                  {sql.collapse_blanks('passageiro')} IS DISTINCT FROM {sql.collapse_blanks('nomeParlamentar')} AS other
+           FROM {_LINES} WHERE passageiro IS NOT NULL)
+SELECT numeroDeputadoID, ano, count(*) AS ticket_lines, count(*) FILTER (WHERE other) AS other_lines,
+       count(DISTINCT p) FILTER (WHERE other) AS other_passengers,
+       CAST(sum({sql.money('valorLiquido')}) FILTER (WHERE other) AS DECIMAL(28,2)) AS other_net
+FROM l GROUP BY ALL HAVING count(*) FILTER (WHERE other) > 0
+"""
+
+NEAR_DUPLICATE_CLAIMS_SQL = f"""
+WITH f AS (SELECT * FROM ({_FACT}) WHERE supplier_id IS NOT NULL AND receipt_time IS NOT NULL AND receipt_amount IS NOT NULL)
+SELECT a.deputy_id, a.supplier_id, a.receipt_amount, a.receipt_id AS receipt_id_a, b.receipt_id AS receipt_id_b,
+       abs(epoch(a.receipt_time) - epoch(b.receipt_time)) / 3600.0 AS hours_apart
+FROM f a JOIN f b ON a.deputy_id = b.deputy_id AND a.supplier_id = b.supplier_id AND a.receipt_amount = b.receipt_amount
+WHERE a.receipt_id < b.receipt_id AND abs(epoch(a.receipt_time) - epoch(b.receipt_time)) <= {NEAR_HOURS} * 3600
+"""
+
+_DIGITS = "regexp_replace(cnpj_cpf, '[^0-9]', '', 'g')"
+TAX_ID_CHECK_DIGITS_SQL = f"""
+SELECT cnpj_cpf, digits,
+       CASE length(digits) WHEN 14 THEN 'company' WHEN 11 THEN 'person' ELSE 'invalid' END AS kind,
+       CASE WHEN digits IS NULL THEN NULL
+            WHEN length(digits) = 14 THEN {sql.check_digit('digits', CNPJ_WEIGHTS_1)} = CAST(substr(digits, 13, 1) AS INTEGER)
+                                      AND {sql.check_digit('digits', CNPJ_WEIGHTS_2)} = CAST(substr(digits, 14, 1) AS INTEGER)
+            WHEN length(digits) = 11 THEN {sql.check_digit('digits', CPF_WEIGHTS_1)} = CAST(substr(digits, 10, 1) AS INTEGER)
+                                      AND {sql.check_digit('digits', CPF_WEIGHTS_2)} = CAST(substr(digits, 11, 1) AS INTEGER)
+            ELSE false END AS valid,
+       lines
+FROM (SELECT cnpjCPF AS cnpj_cpf, {_DIGITS.replace('cnpj_cpf', 'cnpjCPF')} AS digits, count(*) AS lines
+      FROM claim_records GROUP BY cnpjCPF)
+"""
+
+SUPPLIER_KEYS_SQL = f"""
+SELECT cnpj_cpf, supplier_id,
+       CASE WHEN starts_with(supplier_id, 'F') THEN 'person' WHEN starts_with(supplier_id, 'J') THEN 'company' END AS supplier_kind,
+       lines
+FROM (SELECT cnpjCPF AS cnpj_cpf, {sql.supplier_key('cnpjCPF')} AS supplier_id, count(*) AS lines FROM claim_records GROUP BY cnpjCPF)
+"""

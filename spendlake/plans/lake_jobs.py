@@ -12,9 +12,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendlake.operators import ingest, quality, star
 from spendlake.plans import lake
+from spendlake.plans import sqltext as sql
 from spendlake.schemas import (
     STAR_TABLES,
     TAB_COMPANY,
@@ -25,11 +27,12 @@ from spendlake.schemas import (
     TAB_LOG,
     TAB_NATUREZAS,
     TAB_TIME,
+    CLAIM_DOCUMENTS,
     TableSpec,
+    with_fields,
 )
 from spendlake.sources.folder import load
 from spendlake.sources.storage import append_rows, read_table, replace_table, scratch_folder
-from spendlake.schemas import CLAIM_DOCUMENTS
 
 
 def claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +94,7 @@ def ingest_legal_forms(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, typed_legal_forms(spark, folder), TAB_NATUREZAS, "typed")
 
 
-QUARANTINE = TableSpec("claim_files_quarantine", CLAIM_DOCUMENTS.add("reason", "string"))
+QUARANTINE = TableSpec("claim_files_quarantine", with_fields(CLAIM_DOCUMENTS, ("reason", T.StringType())))
 
 
 def quarantine_claim_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,3 +208,119 @@ def resume_lake_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def load_claim_year(spark: SparkSession, folder: str, year: int = 2020) -> DataFrame:
     root = scratch_folder(spark, "lake")
     return lake.load_claim_year(spark, claims(spark, folder), year, f"{root}/sor", f"{root}/sot")
+
+
+# What the jobs return, stated in SQL (DuckDB) over the staged tables.
+EXPENSE_FACT_SQL = f"""
+SELECT idDocumento AS receipt_id,
+       numeroDeputadoID AS deputy_id,
+       {sql.supplier_key('cnpjCPF')} AS supplier_id,
+       {sql.issue_time('dataEmissao')} AS receipt_time,
+       {sql.digits_int('tipoDocumento')} AS expense_type,
+       descricao AS expense_description,
+       urlDocumento AS receipt_url,
+       {sql.money_sum('valorDocumento')} AS receipt_amount,
+       {sql.money_sum('valorGlosa')} AS canceled_amount,
+       {sql.money_sum('valorLiquido')} AS net_amount,
+       ano AS accrual_year
+FROM claim_records
+WHERE {sql.NON_SENTINEL}
+GROUP BY idDocumento, numeroDeputadoID, cnpjCPF, dataEmissao, tipoDocumento, descricao, urlDocumento, ano
+"""
+
+DEPUTY_DIM_SQL = f"""
+SELECT DISTINCT numeroDeputadoID AS deputy_id,
+       {sql.digits_int('cpf', 'BIGINT')} AS person_id,
+       nomeParlamentar AS deputy_name,
+       siglaPartido AS deputy_party,
+       siglaUF AS deputy_state,
+       legislatura AS legislature_year
+FROM claim_records
+"""
+
+TIME_DIM_SQL = f"""
+SELECT t AS full_datetime,
+       CAST(hour(t) AS INTEGER) AS hour,
+       CAST(day(t) AS INTEGER) AS day,
+       CAST(week(t) AS INTEGER) AS week,
+       CAST(month(t) AS INTEGER) AS month,
+       CAST(year(t) AS INTEGER) AS year,
+       CAST(isodow(t) - 1 AS INTEGER) AS weekday
+FROM (SELECT {sql.issue_time('dataEmissao')} AS t
+      FROM (SELECT DISTINCT dataEmissao FROM claim_records WHERE {sql.NON_SENTINEL}))
+"""
+
+# The company dimension with labels left as Windows-1252 bytes: the same
+# rows and distinctness as the decoded table (decoding is one-to-one).
+COMPANY_DIM_BYTES_SQL = f"""
+SELECT DISTINCT {sql.company_key("NULLIF(r.cnpj_root, '')")} AS company_id,
+       NULLIF(r.corporate_name, '') AS company_name,
+       f.label_cp1252 AS company_classification
+FROM company_register r
+LEFT JOIN legal_forms f ON {sql.digits_int('r.legal_form_code')} = {sql.digits_int('f.code')}
+"""
+
+LOAD_CLAIM_YEAR_SQL = f"SELECT * FROM ({EXPENSE_FACT_SQL}) WHERE accrual_year = 2020"
+
+CHECK_UNIQUE_KEYS_SQL = f"""
+WITH tab_expense AS ({EXPENSE_FACT_SQL}), tab_deputy AS ({DEPUTY_DIM_SQL}),
+     tab_time AS ({TIME_DIM_SQL}), tab_company AS ({COMPANY_DIM_BYTES_SQL}),
+     keys AS (
+       SELECT 'tab_expense' AS table_name, 'receipt_id' AS key_column, CAST(receipt_id AS VARCHAR) AS k FROM tab_expense
+       UNION ALL SELECT 'tab_deputy', 'deputy_id', CAST(deputy_id AS VARCHAR) FROM tab_deputy
+       UNION ALL SELECT 'tab_time', 'full_datetime', CAST(full_datetime AS VARCHAR) FROM tab_time
+       UNION ALL SELECT 'tab_company', 'company_id', company_id FROM tab_company),
+     per_key AS (SELECT table_name, key_column, k, count(*) AS n FROM keys WHERE k IS NOT NULL GROUP BY ALL),
+     tables AS (SELECT * FROM (VALUES ('tab_expense', 'receipt_id'), ('tab_deputy', 'deputy_id'),
+                                      ('tab_time', 'full_datetime'), ('tab_company', 'company_id')) t(table_name, key_column))
+SELECT t.table_name, t.key_column,
+       CAST(count(p.k) AS BIGINT) AS repeated_keys,
+       CAST(coalesce(sum(p.n), 0) AS BIGINT) AS rows_with_repeated_keys,
+       count(p.k) = 0 AS passed
+FROM tables t LEFT JOIN (SELECT * FROM per_key WHERE n >= 2) p USING (table_name, key_column)
+GROUP BY ALL
+"""
+
+CHECK_FOREIGN_KEYS_SQL = f"""
+WITH f AS ({EXPENSE_FACT_SQL}), d AS ({DEPUTY_DIM_SQL}), t AS ({TIME_DIM_SQL}), c AS ({COMPANY_DIM_BYTES_SQL})
+SELECT 'deputy' AS check_name, count(*) AS orphan_rows, CAST(coalesce(sum(net_amount), 0) AS DECIMAL(28,2)) AS orphan_net_amount
+FROM f WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.deputy_id = f.deputy_id)
+UNION ALL
+SELECT 'company', count(*), CAST(coalesce(sum(net_amount), 0) AS DECIMAL(28,2))
+FROM f WHERE starts_with(supplier_id, 'J') AND NOT EXISTS (SELECT 1 FROM c WHERE c.company_id = f.supplier_id)
+UNION ALL
+SELECT 'time', count(*), CAST(coalesce(sum(net_amount), 0) AS DECIMAL(28,2))
+FROM f WHERE receipt_time IS NOT NULL AND NOT EXISTS (SELECT 1 FROM t WHERE t.full_datetime = f.receipt_time)
+"""
+
+_PARSED_LOG_SQL = """
+SELECT check_type, log_message, log_time,
+       starts_with(log_message, 'Data quality succeeded.') AS passed,
+       regexp_extract(log_message, '^[^.]*\\. (\\S+)', 1) AS table_name,
+       TRY_CAST(regexp_extract(log_message, ' with ([0-9]+)', 1) AS BIGINT) AS count
+FROM check_log
+"""
+
+CHECK_LOG_LATEST_SQL = f"""
+SELECT table_name, check_type, arg_max(passed, log_time) AS passed, arg_max(count, log_time) AS count,
+       max(log_time) AS log_time
+FROM ({_PARSED_LOG_SQL}) GROUP BY table_name, check_type
+"""
+
+CHECK_LOG_RUNS_SQL = f"""
+SELECT CAST(log_time AS DATE) AS run_date,
+       count(*) AS logged_rows,
+       count(DISTINCT (check_type, table_name)) AS distinct_checks,
+       count(DISTINCT CASE WHEN NOT passed THEN (check_type, table_name) END) AS failed_checks,
+       8 - count(DISTINCT (check_type, table_name)) AS missing_checks,
+       min(log_time) AS first_time,
+       max(log_time) AS last_time
+FROM ({_PARSED_LOG_SQL}) GROUP BY ALL
+"""
+
+RESUME_LAKE_REFRESH_SQL = f"""
+SELECT 'tab_expense' AS table_name, count(*) AS row_count FROM ({EXPENSE_FACT_SQL})
+UNION ALL SELECT 'tab_deputy', count(*) FROM ({DEPUTY_DIM_SQL})
+UNION ALL SELECT 'tab_time', count(*) FROM ({TIME_DIM_SQL})
+UNION ALL SELECT 'tab_company', count(*) FROM ({COMPANY_DIM_BYTES_SQL})
+"""

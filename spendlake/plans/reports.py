@@ -19,9 +19,13 @@ from spendlake.functions.keys import supplier_key
 from spendlake.functions.parsing import money, next_month_start
 from spendlake.functions.text import category
 from spendlake.operators.star import not_sentinel
+from spendlake.plans import lake_jobs
+from spendlake.plans import sqltext as sql
 from spendlake.plans.lake_jobs import claims, deputies, fact, times
+from spendlake.schemas import CLAIM_LINE_COLUMNS
 
-ZERO = F.lit(0).cast("decimal(28,2)")
+def _zero() -> F.Column:
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def _net() -> F.Column:
@@ -112,7 +116,7 @@ def deputy_rank_in_state(spark: SparkSession, folder: str) -> DataFrame:
     # The deputy-year's state is the one on most lines, ties to the smaller code.
     per_deputy = per_state.groupBy("numeroDeputadoID", "ano").agg(
         F.min_by("siglaUF", F.struct(-F.col("n"), F.col("siglaUF").isNull(), F.col("siglaUF"))).alias("siglaUF"),
-        F.coalesce(F.sum("net"), ZERO).cast("decimal(28,2)").alias("net_amount"),
+        F.coalesce(F.sum("net"), _zero()).cast("decimal(28,2)").alias("net_amount"),
     )
     w = Window.partitionBy("siglaUF", "ano")
     return per_deputy.select(
@@ -127,7 +131,7 @@ def deputy_rank_in_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def deputy_running_total(spark: SparkSession, folder: str) -> DataFrame:
     monthly = monthly_spend(claims(spark, folder)).select(
-        "numeroDeputadoID", "ano", "mes", F.coalesce("net_amount", ZERO).cast("decimal(28,2)").alias("net_amount")
+        "numeroDeputadoID", "ano", "mes", F.coalesce("net_amount", _zero()).cast("decimal(28,2)").alias("net_amount")
     )
     w = Window.partitionBy("numeroDeputadoID", "ano").orderBy("mes")
     running = F.sum("net_amount").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -217,7 +221,7 @@ def deputy_year_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("supplier_id").alias("suppliers"),
         F.count_distinct("category").alias("categories"),
         F.sum("net").alias("net_amount"),
-        F.coalesce(F.sum(F.when(F.col("category") == AIR_TICKET_CATEGORY, F.col("net"))), ZERO).alias("_air"),
+        F.coalesce(F.sum(F.when(F.col("category") == AIR_TICKET_CATEGORY, F.col("net"))), _zero()).alias("_air"),
     )
     share = F.when(F.col("net_amount") != 0, F.col("_air").cast("double") / F.col("net_amount").cast("double"))
     return agg.withColumn("air_share", share).drop("_air")
@@ -250,7 +254,7 @@ def issue_accrual_gap(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("receipt_time").isNull()).alias("no_time_rows"),
         F.count_if(earlier).alias("earlier_year_rows"),
         F.count_if(y > F.col("accrual_year")).alias("later_year_rows"),
-        F.coalesce(F.sum(F.when(earlier, F.col("net_amount"))), ZERO).cast("decimal(28,2)").alias("earlier_year_net"),
+        F.coalesce(F.sum(F.when(earlier, F.col("net_amount"))), _zero()).cast("decimal(28,2)").alias("earlier_year_net"),
     )
 
 
@@ -315,3 +319,173 @@ def receipt_split_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     return agg.where(F.col("lines") >= 2)
 
+
+
+# What the reports return, stated in SQL (DuckDB) over the staged tables.
+_FACT = lake_jobs.EXPENSE_FACT_SQL
+_DEPUTY = lake_jobs.DEPUTY_DIM_SQL
+_LINES = f"(SELECT * FROM claim_records WHERE {sql.NON_SENTINEL})"
+
+TOP_SPENDER_SQL = f"""
+SELECT d.deputy_name, d.deputy_party, TRY_CAST(sum(f.net_amount) AS DECIMAL(13,2)) AS net_amount
+FROM ({_FACT}) f JOIN ({_DEPUTY}) d ON f.deputy_id = d.deputy_id
+WHERE f.accrual_year = 2017
+GROUP BY d.deputy_name, d.deputy_party
+ORDER BY net_amount DESC NULLS LAST, deputy_name ASC NULLS LAST, deputy_party ASC NULLS LAST
+LIMIT 1
+"""
+
+SPEND_BY_PARTY_YEAR_SQL = f"""
+SELECT siglaPartido, ano, {sql.money_sum('valorLiquido')} AS net_amount, count(*) AS lines,
+       count(DISTINCT numeroDeputadoID) AS deputies, count(DISTINCT idDocumento) AS receipts
+FROM {_LINES} GROUP BY siglaPartido, ano
+"""
+
+SPEND_BY_STATE_YEAR_SQL = f"""
+SELECT siglaUF, ano, net_amount, deputies, CAST(net_amount AS DOUBLE) / deputies AS net_per_deputy
+FROM (SELECT siglaUF, ano, {sql.money_sum('valorLiquido')} AS net_amount, count(DISTINCT numeroDeputadoID) AS deputies
+      FROM {_LINES} GROUP BY siglaUF, ano)
+"""
+
+SPEND_BY_CATEGORY_YEAR_SQL = f"""
+SELECT category, ano, lines, gross_amount, disallowed_amount, net_amount,
+       CASE WHEN gross_amount <> 0 THEN CAST(disallowed_amount AS DOUBLE) / CAST(gross_amount AS DOUBLE) END AS disallowed_share
+FROM (SELECT {sql.category('descricao')} AS category, ano, count(*) AS lines,
+             {sql.money_sum('valorDocumento')} AS gross_amount, {sql.money_sum('valorGlosa')} AS disallowed_amount,
+             {sql.money_sum('valorLiquido')} AS net_amount
+      FROM {_LINES} GROUP BY ALL)
+"""
+
+MONTHLY_SPEND_BY_DEPUTY_SQL = f"""
+SELECT numeroDeputadoID, ano, mes, {sql.money_sum('valorLiquido')} AS net_amount, count(*) AS lines
+FROM {_LINES} GROUP BY numeroDeputadoID, ano, mes
+"""
+
+TOP_SPENDERS_BY_YEAR_SQL = f"""
+WITH totals AS (SELECT accrual_year, deputy_id, CAST(sum(net_amount) AS DECIMAL(28,2)) AS net_amount
+                FROM ({_FACT}) GROUP BY ALL HAVING sum(net_amount) IS NOT NULL),
+     ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY accrual_year ORDER BY net_amount DESC, deputy_id ASC NULLS LAST) AS INTEGER) AS rank
+                FROM totals),
+     names AS (SELECT deputy_id, min(deputy_name) AS deputy_name FROM ({_DEPUTY}) GROUP BY ALL)
+SELECT r.accrual_year, r.rank, r.deputy_id, n.deputy_name, r.net_amount
+FROM ranked r LEFT JOIN names n ON r.deputy_id = n.deputy_id WHERE r.rank <= 3
+"""
+
+DEPUTY_RANK_IN_STATE_SQL = f"""
+WITH per_state AS (SELECT numeroDeputadoID, ano, siglaUF, count(*) AS n, sum({sql.money('valorLiquido')}) AS net
+                   FROM {_LINES} GROUP BY ALL),
+     per_deputy AS (SELECT numeroDeputadoID, ano,
+                           arg_min(siglaUF, (-n, siglaUF IS NULL, siglaUF)) AS siglaUF,
+                           CAST(coalesce(sum(net), 0) AS DECIMAL(28,2)) AS net_amount
+                    FROM per_state GROUP BY ALL)
+SELECT numeroDeputadoID, ano, siglaUF, net_amount,
+       CAST(rank() OVER (PARTITION BY siglaUF, ano ORDER BY net_amount DESC) AS INTEGER) AS state_rank,
+       count(*) OVER (PARTITION BY siglaUF, ano) AS state_deputies
+FROM per_deputy
+"""
+
+DEPUTY_RUNNING_TOTAL_SQL = f"""
+WITH m AS (SELECT numeroDeputadoID, ano, mes, CAST(coalesce(net_amount, 0) AS DECIMAL(28,2)) AS net_amount
+           FROM ({MONTHLY_SPEND_BY_DEPUTY_SQL}))
+SELECT numeroDeputadoID, ano, mes, net_amount,
+       CAST(sum(net_amount) OVER w AS DECIMAL(38,2)) AS running_net,
+       lag(net_amount) OVER w AS previous_net,
+       CAST(net_amount - lag(net_amount) OVER w AS DECIMAL(29,2)) AS change
+FROM m WINDOW w AS (PARTITION BY numeroDeputadoID, ano ORDER BY mes ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CATEGORY_YEAR_PIVOT_SQL = f"""
+SELECT {sql.category('descricao')} AS category,
+       {', '.join(f"CAST(sum(CASE WHEN ano = {y} THEN {sql.money('valorLiquido')} END) AS DECIMAL(28,2)) AS y{y}" for y in PIVOT_YEARS)}
+FROM {_LINES} WHERE ano BETWEEN 2015 AND 2022 GROUP BY 1
+"""
+
+SPEND_ROLLUP_STATE_PARTY_SQL = f"""
+SELECT CASE grouping(siglaUF, siglaPartido) WHEN 0 THEN 'detail' WHEN 1 THEN 'state' ELSE 'all' END AS level,
+       siglaUF, siglaPartido, {sql.money_sum('valorLiquido')} AS net_amount, count(*) AS lines
+FROM {_LINES} GROUP BY ROLLUP (siglaUF, siglaPartido)
+"""
+
+WEEKDAY_SPEND_SQL = f"""
+SELECT t.weekday, t.hour, count(*) AS fact_rows, CAST(sum(f.net_amount) AS DECIMAL(28,2)) AS net_amount
+FROM ({_FACT}) f LEFT JOIN ({lake_jobs.TIME_DIM_SQL}) t ON f.receipt_time = t.full_datetime
+GROUP BY t.weekday, t.hour
+"""
+
+SENTINEL_CLAIMS_SQL = f"""
+SELECT ano, CASE WHEN idDocumento IS NULL THEN 'null' ELSE 'zero' END AS id_kind, count(*) AS lines,
+       count(DISTINCT numeroDeputadoID) AS deputies, {sql.money_sum('valorLiquido')} AS net_amount
+FROM claim_records WHERE idDocumento IS NULL OR idDocumento = 0 GROUP BY ALL
+"""
+
+DEPUTIES_WITHOUT_FACTS_SQL = f"""
+SELECT * FROM ({_DEPUTY}) d
+WHERE NOT EXISTS (SELECT 1 FROM ({_FACT}) f WHERE f.deputy_id = d.deputy_id)
+"""
+
+SOURCE_FILE_INVENTORY_SQL = f"""
+SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE idDocumento IS NULL OR idDocumento = 0) AS sentinel_lines,
+       min(ano) AS min_ano, max(ano) AS max_ano, {sql.money_sum('valorDocumento')} AS gross_amount,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM claim_records GROUP BY source_file
+"""
+
+DEPUTY_YEAR_PROFILE_SQL = f"""
+SELECT numeroDeputadoID, ano, lines, receipts, suppliers, categories, net_amount,
+       CASE WHEN net_amount <> 0 THEN CAST(air AS DOUBLE) / CAST(net_amount AS DOUBLE) END AS air_share
+FROM (SELECT numeroDeputadoID, ano, count(*) AS lines, count(DISTINCT idDocumento) AS receipts,
+             count(DISTINCT {sql.supplier_key('cnpjCPF')}) AS suppliers,
+             count(DISTINCT {sql.category('descricao')}) AS categories,
+             {sql.money_sum('valorLiquido')} AS net_amount,
+             coalesce(sum(CASE WHEN {sql.category('descricao')} = '{AIR_TICKET_CATEGORY}' THEN {sql.money('valorLiquido')} END), 0) AS air
+      FROM {_LINES} GROUP BY ALL)
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH d AS (SELECT ano, CAST(floor(date_diff('second', {sql.next_month_start('ano', 'mes')}, loaded_at) / 86400) AS INTEGER) AS delay_days
+           FROM claim_records)
+SELECT ano, count(*) AS lines, count(*) FILTER (WHERE delay_days > 180) AS late_lines,
+       count(*) FILTER (WHERE delay_days > 180) / count(*) AS late_share, max(delay_days) AS max_delay_days
+FROM d GROUP BY ano
+"""
+
+ISSUE_ACCRUAL_GAP_SQL = f"""
+SELECT accrual_year, count(*) AS fact_rows, count(*) FILTER (WHERE receipt_time IS NULL) AS no_time_rows,
+       count(*) FILTER (WHERE year(receipt_time) < accrual_year) AS earlier_year_rows,
+       count(*) FILTER (WHERE year(receipt_time) > accrual_year) AS later_year_rows,
+       CAST(coalesce(sum(net_amount) FILTER (WHERE year(receipt_time) < accrual_year), 0) AS DECIMAL(28,2)) AS earlier_year_net
+FROM ({_FACT}) GROUP BY accrual_year
+"""
+
+PARTY_SWITCHERS_SQL = f"""
+SELECT deputy_id, legislature_year, count(DISTINCT deputy_party) AS parties,
+       array_to_string(list_sort(list_distinct(list(deputy_party))), ',') AS party_list, count(*) AS dim_rows
+FROM ({_DEPUTY}) GROUP BY ALL HAVING count(DISTINCT deputy_party) >= 2
+"""
+
+DEPUTY_PARTY_HISTORY_SQL = """
+WITH per AS (SELECT numeroDeputadoID, ano * 12 + mes AS m, siglaPartido, count(*) AS n
+             FROM claim_records WHERE siglaPartido IS NOT NULL GROUP BY ALL),
+     monthly AS (SELECT numeroDeputadoID, m, arg_min(siglaPartido, (-n, siglaPartido)) AS siglaPartido FROM per GROUP BY ALL),
+     flagged AS (SELECT *, CASE WHEN lag(siglaPartido) OVER (PARTITION BY numeroDeputadoID ORDER BY m) = siglaPartido
+                               THEN 0 ELSE 1 END AS changed FROM monthly),
+     numbered AS (SELECT *, sum(changed) OVER (PARTITION BY numeroDeputadoID ORDER BY m) AS period FROM flagged),
+     periods AS (SELECT numeroDeputadoID, period, any_value(siglaPartido) AS siglaPartido, min(m) AS m0, max(m) AS m1
+                 FROM numbered GROUP BY ALL)
+SELECT numeroDeputadoID, siglaPartido,
+       printf('%04d-%02d', (m0 - 1) // 12, (m0 - 1) % 12 + 1) AS valid_from,
+       printf('%04d-%02d', (m1 - 1) // 12, (m1 - 1) % 12 + 1) AS valid_to,
+       m1 = max(m1) OVER (PARTITION BY numeroDeputadoID) AS is_current
+FROM periods
+"""
+
+REPEATED_CLAIM_LINES_SQL = f"""
+SELECT idDocumento, numeroDeputadoID, source_file, loaded_at, valorDocumento, count(*) AS copies
+FROM claim_records GROUP BY {', '.join(CLAIM_LINE_COLUMNS)} HAVING count(*) >= 2
+"""
+
+RECEIPT_SPLIT_LINES_SQL = f"""
+SELECT idDocumento AS receipt_id, count(*) AS lines, count(DISTINCT numeroDeputadoID) AS deputies,
+       {sql.money_sum('valorDocumento')} AS gross_amount, {sql.money_sum('valorLiquido')} AS net_amount
+FROM (SELECT DISTINCT * FROM claim_records WHERE {sql.NON_SENTINEL}) GROUP BY idDocumento HAVING count(*) >= 2
+"""

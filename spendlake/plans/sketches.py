@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.keys import supplier_key
 from spendlake.functions.text import category
 from spendlake.operators.star import not_sentinel
+from spendlake.plans import sqltext as sql
 from spendlake.plans.lake_jobs import claims
 
 DISTINCT_RSD = 0.01
@@ -80,3 +81,12 @@ def audit_sample(spark: SparkSession, folder: str, seed: int = AUDIT_SEED) -> Da
         "idDocumento", "numeroDeputadoID", category("descricao").alias("category"), "valorDocumento", "source_file", "loaded_at"
     )
     return stratified_sample(lines, "category", seed)
+
+
+# Heavy hitters are computed exactly, so SQL (DuckDB) states their result.
+HEAVY_HITTER_SUPPLIERS_SQL = f"""
+WITH c AS (SELECT {sql.supplier_key('cnpjCPF')} AS supplier_id, count(*) AS lines_approx
+           FROM claim_records WHERE cnpjCPF IS NOT NULL GROUP BY 1)
+SELECT supplier_id, lines_approx FROM c
+WHERE lines_approx >= {HEAVY_SHARE} * (SELECT count(*) FROM claim_records WHERE cnpjCPF IS NOT NULL)
+"""

@@ -17,6 +17,8 @@ from spendlake.functions.keys import company_key, supplier_key
 from spendlake.functions.parsing import decimal_comma, null_if_empty
 from spendlake.functions.text import normalized_name
 from spendlake.operators.star import not_sentinel
+from spendlake.plans import lake_jobs
+from spendlake.plans import sqltext as sql
 from spendlake.plans.lake_jobs import claims, companies, deputies, fact
 from spendlake.sources.folder import load
 
@@ -193,3 +195,84 @@ def register_root_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("shard").alias("shards"),
     )
     return agg.where(F.col("records") >= 2)
+
+
+# What the supplier jobs return, stated in SQL (DuckDB) over the staged tables.
+_FACT = lake_jobs.EXPENSE_FACT_SQL
+_COMPANY = lake_jobs.COMPANY_DIM_BYTES_SQL
+
+TOP_SUPPLIERS_BY_YEAR_SQL = f"""
+WITH t AS (SELECT accrual_year, supplier_id, CAST(sum(net_amount) AS DECIMAL(28,2)) AS net_amount, count(*) AS fact_rows,
+                  count(DISTINCT deputy_id) AS deputies
+           FROM ({_FACT}) WHERE supplier_id IS NOT NULL GROUP BY ALL HAVING sum(net_amount) IS NOT NULL)
+SELECT accrual_year, rank, supplier_id, net_amount, fact_rows, deputies
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY accrual_year ORDER BY net_amount DESC, supplier_id) AS INTEGER) AS rank FROM t)
+WHERE rank <= 10
+"""
+
+SUPPLIER_CONCENTRATION_SQL = f"""
+WITH per AS (SELECT deputy_id, accrual_year, supplier_id, sum(net_amount) AS s
+             FROM ({_FACT}) WHERE supplier_id IS NOT NULL AND net_amount > 0 GROUP BY ALL)
+SELECT deputy_id, accrual_year, count(*) AS suppliers, CAST(sum(s) AS DECIMAL(28,2)) AS total_net,
+       arg_min(supplier_id, (-s, supplier_id)) AS top_supplier,
+       CAST(max(s) AS DOUBLE) / CAST(sum(s) AS DOUBLE) AS top_share,
+       sum(CAST(s AS DOUBLE) * CAST(s AS DOUBLE)) / (CAST(sum(s) AS DOUBLE) * CAST(sum(s) AS DOUBLE)) AS hhi
+FROM per GROUP BY ALL
+"""
+
+SHARED_SUPPLIERS_SQL = f"""
+WITH f AS (SELECT * FROM ({_FACT}) WHERE supplier_id IS NOT NULL),
+     per AS (SELECT supplier_id, count(DISTINCT deputy_id) AS deputies, CAST(sum(net_amount) AS DECIMAL(28,2)) AS net_amount
+             FROM f GROUP BY ALL HAVING count(DISTINCT deputy_id) >= 20),
+     reach AS (SELECT p.supplier_id, count(DISTINCT d.deputy_party) AS parties, count(DISTINCT d.deputy_state) AS states
+               FROM (SELECT DISTINCT supplier_id, deputy_id FROM f) p JOIN ({lake_jobs.DEPUTY_DIM_SQL}) d ON p.deputy_id = d.deputy_id
+               GROUP BY ALL)
+SELECT per.supplier_id, deputies, coalesce(parties, 0) AS parties, coalesce(states, 0) AS states, net_amount
+FROM per LEFT JOIN reach USING (supplier_id)
+"""
+
+PERSON_SUPPLIER_SPEND_SQL = f"""
+WITH per AS (SELECT deputy_id, accrual_year, supplier_id, CAST(sum(net_amount) AS DECIMAL(28,2)) AS s, count(*) AS n
+             FROM ({_FACT}) WHERE starts_with(supplier_id, 'F') GROUP BY ALL)
+SELECT deputy_id, accrual_year, count(*) AS persons, CAST(sum(n) AS BIGINT) AS fact_rows, CAST(sum(s) AS DECIMAL(28,2)) AS net_amount,
+       arg_min(supplier_id, (s IS NULL, -s, supplier_id)) AS top_person,
+       arg_min(s, (s IS NULL, -s, supplier_id)) AS top_person_net
+FROM per GROUP BY ALL
+"""
+
+UNREGISTERED_SUPPLIERS_SQL = f"""
+SELECT supplier_id, count(*) AS fact_rows, count(DISTINCT deputy_id) AS deputies, CAST(sum(net_amount) AS DECIMAL(28,2)) AS net_amount,
+       min(accrual_year) AS first_year, max(accrual_year) AS last_year
+FROM ({_FACT}) f
+WHERE starts_with(supplier_id, 'J') AND NOT EXISTS (SELECT 1 FROM ({_COMPANY}) c WHERE c.company_id = f.supplier_id)
+GROUP BY supplier_id
+"""
+
+SUPPLIER_CAPITAL_RATIO_SQL = f"""
+WITH cap AS (SELECT {sql.company_key("NULLIF(cnpj_root, '')")} AS supplier_id, max({sql.decimal_comma("NULLIF(capital_text, '')")}) AS capital
+             FROM company_register GROUP BY 1),
+     rec AS (SELECT supplier_id, CAST(sum(net_amount) AS DECIMAL(28,2)) AS received FROM ({_FACT}) WHERE supplier_id IS NOT NULL GROUP BY 1)
+SELECT rec.supplier_id, capital, received, CASE WHEN capital <> 0 THEN CAST(received AS DOUBLE) / capital END AS ratio
+FROM rec JOIN cap ON rec.supplier_id = cap.supplier_id
+WHERE cap.supplier_id IS NOT NULL AND capital IS NOT NULL
+  AND ((capital > 0 AND CAST(received AS DOUBLE) > {CAPITAL_MULTIPLE} * capital) OR (capital = 0 AND received > 0))
+"""
+
+SUPPLIER_NAME_VARIANTS_SQL = f"""
+WITH l AS (SELECT {sql.supplier_key('cnpjCPF')} AS supplier_id, fornecedor AS raw,
+                  regexp_replace(regexp_replace(regexp_replace(strip_accents(upper(fornecedor)), '[\\s\\p{{Z}}]+', ' ', 'g'),
+                                                '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g'), '\\.$', '') AS norm
+           FROM claim_records WHERE {sql.NON_SENTINEL} AND cnpjCPF IS NOT NULL AND fornecedor IS NOT NULL),
+     per_norm AS (SELECT supplier_id, norm, count(*) AS n FROM l GROUP BY ALL)
+SELECT supplier_id, (SELECT count(DISTINCT raw) FROM l WHERE l.supplier_id = p.supplier_id) AS raw_names,
+       count(*) AS normalized_names, arg_min(norm, (-n, norm)) AS canonical_name, CAST(sum(n) AS BIGINT) AS lines
+FROM per_norm p GROUP BY supplier_id
+"""
+
+REGISTER_ROOT_CONFLICTS_SQL = f"""
+SELECT company_id, count(*) AS records, count(DISTINCT corporate_name) AS names, count(DISTINCT capital) AS capitals,
+       count(DISTINCT shard) AS shards
+FROM (SELECT {sql.company_key("NULLIF(cnpj_root, '')")} AS company_id, corporate_name,
+             {sql.decimal_comma("NULLIF(capital_text, '')")} AS capital, shard FROM company_register)
+WHERE company_id IS NOT NULL GROUP BY company_id HAVING count(*) >= 2
+"""

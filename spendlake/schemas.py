@@ -220,6 +220,12 @@ CHECK_LOG = T.StructType(
 )
 
 
+def with_fields(schema: T.StructType, *fields: tuple[str, T.DataType]) -> T.StructType:
+    """A new schema: ``schema`` followed by ``fields`` (``StructType.add``
+    would change the shared schema in place)."""
+    return T.StructType([*schema.fields, *[T.StructField(n, t) for n, t in fields]])
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """How one lake table is stored: schema, key, layout and file order."""
