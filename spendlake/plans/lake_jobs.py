@@ -302,7 +302,7 @@ FROM check_log
 """
 
 CHECK_LOG_LATEST_SQL = f"""
-SELECT table_name, check_type, arg_max(passed, log_time) AS passed, arg_max(count, log_time) AS count,
+SELECT table_name, check_type, arg_max_null(passed, log_time) AS passed, arg_max_null(count, log_time) AS count,
        max(log_time) AS log_time
 FROM ({_PARSED_LOG_SQL}) GROUP BY table_name, check_type
 """

@@ -375,7 +375,7 @@ DEPUTY_RANK_IN_STATE_SQL = f"""
 WITH per_state AS (SELECT numeroDeputadoID, ano, siglaUF, count(*) AS n, sum({sql.money('valorLiquido')}) AS net
                    FROM {_LINES} GROUP BY ALL),
      per_deputy AS (SELECT numeroDeputadoID, ano,
-                           arg_min(siglaUF, (-n, siglaUF IS NULL, siglaUF)) AS siglaUF,
+                           arg_min_null(siglaUF, (-n, siglaUF IS NULL, siglaUF)) AS siglaUF,
                            CAST(coalesce(sum(net), 0) AS DECIMAL(28,2)) AS net_amount
                     FROM per_state GROUP BY ALL)
 SELECT numeroDeputadoID, ano, siglaUF, net_amount,
@@ -466,7 +466,7 @@ FROM ({_DEPUTY}) GROUP BY ALL HAVING count(DISTINCT deputy_party) >= 2
 DEPUTY_PARTY_HISTORY_SQL = """
 WITH per AS (SELECT numeroDeputadoID, ano * 12 + mes AS m, siglaPartido, count(*) AS n
              FROM claim_records WHERE siglaPartido IS NOT NULL GROUP BY ALL),
-     monthly AS (SELECT numeroDeputadoID, m, arg_min(siglaPartido, (-n, siglaPartido)) AS siglaPartido FROM per GROUP BY ALL),
+     monthly AS (SELECT numeroDeputadoID, m, arg_min_null(siglaPartido, (-n, siglaPartido)) AS siglaPartido FROM per GROUP BY ALL),
      flagged AS (SELECT *, CASE WHEN lag(siglaPartido) OVER (PARTITION BY numeroDeputadoID ORDER BY m) = siglaPartido
                                THEN 0 ELSE 1 END AS changed FROM monthly),
      numbered AS (SELECT *, sum(changed) OVER (PARTITION BY numeroDeputadoID ORDER BY m) AS period FROM flagged),

@@ -214,7 +214,7 @@ SUPPLIER_CONCENTRATION_SQL = f"""
 WITH per AS (SELECT deputy_id, accrual_year, supplier_id, sum(net_amount) AS s
              FROM ({_FACT}) WHERE supplier_id IS NOT NULL AND net_amount > 0 GROUP BY ALL)
 SELECT deputy_id, accrual_year, count(*) AS suppliers, CAST(sum(s) AS DECIMAL(28,2)) AS total_net,
-       arg_min(supplier_id, (-s, supplier_id)) AS top_supplier,
+       arg_min_null(supplier_id, (-s, supplier_id)) AS top_supplier,
        CAST(max(s) AS DOUBLE) / CAST(sum(s) AS DOUBLE) AS top_share,
        sum(CAST(s AS DOUBLE) * CAST(s AS DOUBLE)) / (CAST(sum(s) AS DOUBLE) * CAST(sum(s) AS DOUBLE)) AS hhi
 FROM per GROUP BY ALL
@@ -235,8 +235,8 @@ PERSON_SUPPLIER_SPEND_SQL = f"""
 WITH per AS (SELECT deputy_id, accrual_year, supplier_id, CAST(sum(net_amount) AS DECIMAL(28,2)) AS s, count(*) AS n
              FROM ({_FACT}) WHERE starts_with(supplier_id, 'F') GROUP BY ALL)
 SELECT deputy_id, accrual_year, count(*) AS persons, CAST(sum(n) AS BIGINT) AS fact_rows, CAST(sum(s) AS DECIMAL(28,2)) AS net_amount,
-       arg_min(supplier_id, (s IS NULL, -s, supplier_id)) AS top_person,
-       arg_min(s, (s IS NULL, -s, supplier_id)) AS top_person_net
+       arg_min_null(supplier_id, (s IS NULL, -s, supplier_id)) AS top_person,
+       arg_min_null(s, (s IS NULL, -s, supplier_id)) AS top_person_net
 FROM per GROUP BY ALL
 """
 
@@ -265,7 +265,7 @@ WITH l AS (SELECT {sql.supplier_key('cnpjCPF')} AS supplier_id, fornecedor AS ra
            FROM claim_records WHERE {sql.NON_SENTINEL} AND cnpjCPF IS NOT NULL AND fornecedor IS NOT NULL),
      per_norm AS (SELECT supplier_id, norm, count(*) AS n FROM l GROUP BY ALL)
 SELECT supplier_id, (SELECT count(DISTINCT raw) FROM l WHERE l.supplier_id = p.supplier_id) AS raw_names,
-       count(*) AS normalized_names, arg_min(norm, (-n, norm)) AS canonical_name, CAST(sum(n) AS BIGINT) AS lines
+       count(*) AS normalized_names, arg_min_null(norm, (-n, norm)) AS canonical_name, CAST(sum(n) AS BIGINT) AS lines
 FROM per_norm p GROUP BY supplier_id
 """
 
