@@ -6,7 +6,7 @@ weighted digit sum divided by 11, or 0 when that remainder is below 2.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Weights of the company id's two check digits (over digits 1-12, then 1-13).
@@ -26,15 +26,24 @@ def only_digits(c: Column | str) -> Column:
 
 
 def _digit(d: Column, pos: int) -> Column:
-    return F.substring(d, pos, 1).cast("int")
+    # Code point minus that of '0': no parsing, so the expression stays small
+    # enough for whole-stage code generation.
+    return F.ascii(F.substring(d, pos, 1)) - 48
 
 
-def _check_digit(d: Column, weights: tuple[int, ...]) -> Column:
-    total = sum((_digit(d, i + 1) * w for i, w in enumerate(weights)), F.lit(0))
+def _weighted(d: Column, weights: tuple[int, ...]) -> Column:
+    return sum((_digit(d, i + 1) * w for i, w in enumerate(weights)), F.lit(0))
+
+
+def _from_sum(total: Column) -> Column:
     r = total % 11
     return F.when(r < 2, F.lit(0)).otherwise(11 - r)
 
 
+def _check_digit(d: Column, weights: tuple[int, ...]) -> Column:
+    return _from_sum(_weighted(d, weights))
+
+
 def tax_id_kind(digits: Column | str) -> Column:
     d = _c(digits)
     n = F.length(d)
@@ -48,3 +57,30 @@ def tax_id_valid(digits: Column | str) -> Column:
     company = (_check_digit(d, CNPJ_WEIGHTS_1) == _digit(d, 13)) & (_check_digit(d, CNPJ_WEIGHTS_2) == _digit(d, 14))
     person = (_check_digit(d, CPF_WEIGHTS_1) == _digit(d, 10)) & (_check_digit(d, CPF_WEIGHTS_2) == _digit(d, 11))
     return F.when(d.isNull(), F.lit(None).cast("boolean")).when(n == 14, company).when(n == 11, person).otherwise(F.lit(False))
+
+
+def with_tax_id_validity(df: DataFrame, digits: str, out: str) -> DataFrame:
+    """``df`` plus boolean column ``out``: the check digits of ``digits``
+    hold (as :func:`tax_id_valid`).
+
+    Computed in stages (weighted sums, then the verdict) so each generated
+    method stays small enough for the JVM to compile; one expression holding
+    all four sums runs many times slower."""
+    d = F.col(digits)
+    n = F.length(d)
+    sums = df.select(
+        "*",
+        F.when(n == 14, _weighted(d, CNPJ_WEIGHTS_1)).alias("_s1"),
+        F.when(n == 14, _weighted(d, CNPJ_WEIGHTS_2)).alias("_s2"),
+        F.when(n == 11, _weighted(d, CPF_WEIGHTS_1)).alias("_p1"),
+        F.when(n == 11, _weighted(d, CPF_WEIGHTS_2)).alias("_p2"),
+    )
+    company = (_from_sum(F.col("_s1")) == _digit(d, 13)) & (_from_sum(F.col("_s2")) == _digit(d, 14))
+    person = (_from_sum(F.col("_p1")) == _digit(d, 10)) & (_from_sum(F.col("_p2")) == _digit(d, 11))
+    verdict = (
+        F.when(d.isNull(), F.lit(None).cast("boolean"))
+        .when(n == 14, company)
+        .when(n == 11, person)
+        .otherwise(F.lit(False))
+    )
+    return sums.select("*", verdict.alias(out)).drop("_s1", "_s2", "_p1", "_p2")

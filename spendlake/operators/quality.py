@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.parsing import issue_time, money, next_month_start
-from spendlake.functions.taxid import only_digits, tax_id_valid
+from spendlake.functions.taxid import only_digits, with_tax_id_validity
 
 SUCCEEDED = "Data quality succeeded."
 FAILED = "Data quality check failed."
@@ -150,37 +150,55 @@ _PERSON_MASK = r"^[0-9]{3}\.[0-9]{3}\.[0-9]{3}/[0-9]{2}  - $"
 CLAIM_RULES = ("receipt_id", "tax_id", "issue_time", "net_amount", "negative_gross", "issue_after_accrual")
 
 
-def claim_rule_flags(claims: DataFrame) -> list[Column]:
-    """One boolean per rule in :data:`CLAIM_RULES`: the line breaks it."""
-    tax = F.col("cnpjCPF")
+def tax_id_verdicts(texts: DataFrame, column: str = "cnpjCPF") -> DataFrame:
+    """Per distinct tax-id text: ``_tax_ok`` when it has one of the two
+    accepted masks and valid check digits. NULL text is one row (not ok)."""
+    distinct = texts.select(F.col(column).alias("_tax_text")).distinct()
+    with_digits = distinct.select("_tax_text", only_digits("_tax_text").alias("_digits"))
+    checked = with_tax_id_validity(with_digits, "_digits", "_valid")
+    tax = F.col("_tax_text")
     well_masked = tax.rlike(_COMPANY_MASK) | tax.rlike(_PERSON_MASK)
-    bad_tax = tax.isNull() | ~well_masked | ~F.coalesce(tax_id_valid(only_digits(tax)), F.lit(False))
-    t = issue_time("dataEmissao")
-    gross, glosa, net = money("valorDocumento"), F.coalesce(money("valorGlosa"), F.lit(0)), money("valorLiquido")
-    next_month = next_month_start("ano", "mes")
-    return [
-        F.col("idDocumento").isNull() | (F.col("idDocumento") == 0),
-        bad_tax,
-        t.isNull(),
-        ~net.eqNullSafe(gross - glosa),
-        F.coalesce(F.col("valorDocumento") < 0, F.lit(False)),
-        F.coalesce(t >= next_month, F.lit(False)),
-    ]
+    return checked.select("_tax_text", F.coalesce(well_masked & F.col("_valid"), F.lit(False)).alias("_tax_ok"))
+
+
+def with_rule_flags(claims: DataFrame) -> DataFrame:
+    """Claim lines plus one boolean column per rule in :data:`CLAIM_RULES`
+    (``rule_<name>``: the line breaks it).
+
+    The tax-id rule is decided once per distinct tax-id text (far fewer than
+    lines) and joined back; the join also keeps the check-digit arithmetic
+    from being inlined into filters on the flags. The planner picks a
+    broadcast or a shuffle join from the runtime size, and splits the
+    partition of a tax id that carries a large share of the lines."""
+    verdicts = tax_id_verdicts(claims)
+    joined = claims.join(verdicts, claims["cnpjCPF"].eqNullSafe(verdicts["_tax_text"]), "left")
+    issued = issue_time("dataEmissao")
+    gross, net = money("valorDocumento"), money("valorLiquido")
+    glosa = F.coalesce(money("valorGlosa"), F.lit(0))
+    flags = {
+        "receipt_id": F.col("idDocumento").isNull() | (F.col("idDocumento") == 0),
+        "tax_id": ~F.coalesce(F.col("_tax_ok"), F.lit(False)),
+        "issue_time": issued.isNull(),
+        "net_amount": ~net.eqNullSafe(gross - glosa),
+        "negative_gross": F.coalesce(F.col("valorDocumento") < 0, F.lit(False)),
+        "issue_after_accrual": F.coalesce(issued >= next_month_start("ano", "mes"), F.lit(False)),
+    }
+    return joined.select(*[claims[c] for c in claims.columns], *[flags[r].alias(f"rule_{r}") for r in CLAIM_RULES])
 
 
 def claim_rule_violations(claims: DataFrame) -> DataFrame:
     """Number of claim lines breaking each rule, all rules listed (one pass)."""
-    flags = claim_rule_flags(claims)
-    counts = claims.agg(*[F.count_if(f).alias(r) for r, f in zip(CLAIM_RULES, flags)])
+    flagged = with_rule_flags(claims)
+    counts = flagged.agg(*[F.count_if(F.col(f"rule_{r}")).alias(r) for r in CLAIM_RULES])
     pairs = ", ".join(f"'{r}', `{r}`" for r in CLAIM_RULES)
     return counts.selectExpr(f"stack({len(CLAIM_RULES)}, {pairs}) as (rule, failing_lines)")
 
 
 def failing_claim_lines(claims: DataFrame) -> DataFrame:
     """Claim lines that break at least one rule, with the list of rules."""
-    flags = claim_rule_flags(claims)
-    rules = F.array_compact(F.array(*[F.when(f, F.lit(r)) for r, f in zip(CLAIM_RULES, flags)]))
-    return claims.withColumn("broken_rules", rules).where(F.size("broken_rules") > 0)
+    flagged = with_rule_flags(claims)
+    rules = F.array_compact(F.array(*[F.when(F.col(f"rule_{r}"), F.lit(r)) for r in CLAIM_RULES]))
+    return flagged.select(*claims.columns, rules.alias("broken_rules")).where(F.size("broken_rules") > 0)
 
 
 # Parsing the check log's messages.

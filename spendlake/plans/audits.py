@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.keys import supplier_key, supplier_kind
 from spendlake.functions.parsing import money
-from spendlake.functions.taxid import CNPJ_WEIGHTS_1, CNPJ_WEIGHTS_2, CPF_WEIGHTS_1, CPF_WEIGHTS_2, only_digits, tax_id_kind, tax_id_valid
+from spendlake.functions.taxid import CNPJ_WEIGHTS_1, CNPJ_WEIGHTS_2, CPF_WEIGHTS_1, CPF_WEIGHTS_2, only_digits, tax_id_kind, with_tax_id_validity
 from spendlake.functions.text import category, collapse_blanks, strip_blanks
 from spendlake.operators.pairs import near_pairs
 from spendlake.operators.star import not_sentinel
@@ -149,14 +149,9 @@ def near_duplicate_claims(spark: SparkSession, folder: str, hours: int = NEAR_HO
 
 def tax_id_check_digits(spark: SparkSession, folder: str) -> DataFrame:
     per_text = claims(spark, folder).groupBy(F.col("cnpjCPF").alias("cnpj_cpf")).agg(F.count(F.lit(1)).alias("lines"))
-    digits = only_digits("cnpj_cpf")
-    return per_text.select(
-        "cnpj_cpf",
-        digits.alias("digits"),
-        F.coalesce(tax_id_kind(digits), F.lit("invalid")).alias("kind"),
-        tax_id_valid(digits).alias("valid"),
-        "lines",
-    )
+    with_digits = per_text.select("cnpj_cpf", only_digits("cnpj_cpf").alias("digits"), "lines")
+    checked = with_tax_id_validity(with_digits, "digits", "valid")
+    return checked.select("cnpj_cpf", "digits", tax_id_kind("digits").alias("kind"), "valid", "lines")
 
 
 def supplier_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendlake.functions.taxid import CNPJ_WEIGHTS_1, CNPJ_WEIGHTS_2, CPF_WEIGHTS_1, CPF_WEIGHTS_2
 from spendlake.operators import ingest, quality, star
 from spendlake.plans import lake
 from spendlake.plans import sqltext as sql
@@ -324,3 +325,17 @@ UNION ALL SELECT 'tab_deputy', count(*) FROM ({DEPUTY_DIM_SQL})
 UNION ALL SELECT 'tab_time', count(*) FROM ({TIME_DIM_SQL})
 UNION ALL SELECT 'tab_company', count(*) FROM ({COMPANY_DIM_BYTES_SQL})
 """
+
+CLAIM_RULE_VIOLATIONS_SQL = f"""
+WITH v AS (SELECT cnpjCPF AS text, {sql.tax_id_ok('cnpjCPF', (CNPJ_WEIGHTS_1, CNPJ_WEIGHTS_2), (CPF_WEIGHTS_1, CPF_WEIGHTS_2))} AS ok
+           FROM (SELECT DISTINCT cnpjCPF FROM claim_records)),
+     l AS (SELECT c.*, coalesce(v.ok, false) AS tax_ok, {sql.issue_time('c.dataEmissao')} AS t
+           FROM claim_records c LEFT JOIN v ON c.cnpjCPF IS NOT DISTINCT FROM v.text)
+SELECT 'receipt_id' AS rule, count(*) FILTER (WHERE idDocumento IS NULL OR idDocumento = 0) AS failing_lines FROM l
+UNION ALL SELECT 'tax_id', count(*) FILTER (WHERE NOT tax_ok) FROM l
+UNION ALL SELECT 'issue_time', count(*) FILTER (WHERE t IS NULL) FROM l
+UNION ALL SELECT 'net_amount', count(*) FILTER (WHERE {sql.money('valorLiquido')} IS DISTINCT FROM
+                                                      {sql.money('valorDocumento')} - coalesce({sql.money('valorGlosa')}, 0)) FROM l
+UNION ALL SELECT 'negative_gross', count(*) FILTER (WHERE valorDocumento < 0) FROM l
+UNION ALL SELECT 'issue_after_accrual', count(*) FILTER (WHERE t >= {sql.next_month_start('ano', 'mes')}) FROM l
+"""

@@ -74,3 +74,21 @@ def check_digit(d: str, weights: tuple[int, ...]) -> str:
 
 def epoch_seconds(t: str) -> str:
     return f"epoch({t})"
+
+
+def tax_id_ok(c: str, cnpj: tuple[tuple[int, ...], tuple[int, ...]], cpf: tuple[tuple[int, ...], tuple[int, ...]]) -> str:
+    """Text has a company or person mask and valid check digits."""
+    d = f"regexp_replace({c}, '[^0-9]', '', 'g')"
+    company = (
+        f"{check_digit(d, cnpj[0])} = CAST(substr({d}, 13, 1) AS INTEGER) AND "
+        f"{check_digit(d, cnpj[1])} = CAST(substr({d}, 14, 1) AS INTEGER)"
+    )
+    person = (
+        f"{check_digit(d, cpf[0])} = CAST(substr({d}, 10, 1) AS INTEGER) AND "
+        f"{check_digit(d, cpf[1])} = CAST(substr({d}, 11, 1) AS INTEGER)"
+    )
+    return (
+        f"coalesce((regexp_full_match({c}, '[0-9]{{3}}\\.[0-9]{{3}}\\.[0-9]{{3}}/[0-9]{{4}}-[0-9]') "
+        f"OR regexp_full_match({c}, '[0-9]{{3}}\\.[0-9]{{3}}\\.[0-9]{{3}}/[0-9]{{2}}  - ')) AND "
+        f"CASE length({d}) WHEN 14 THEN {company} WHEN 11 THEN {person} ELSE false END, false)"
+    )

@@ -14,10 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlake.schemas import CLAIM_DOCUMENTS, CLAIM_LINES
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A table stored as one large row group is read by a single task; spreading
+    it round-robin lets the per-row work that follows use every core. A large
+    table already splits into more tasks than cores and is left as it is, so
+    this never adds a shuffle at scale."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     path = f"{folder.rstrip('/')}/{table}.parquet"
     if table == "claim_records":
-        return spark.read.schema(CLAIM_LINES).parquet(path)
+        return spread(spark.read.schema(CLAIM_LINES).parquet(path))
     if table == "claim_files":
-        return spark.read.schema(CLAIM_DOCUMENTS).parquet(path)
+        return spread(spark.read.schema(CLAIM_DOCUMENTS).parquet(path))
+    if table == "company_register":
+        return spread(spark.read.parquet(path))
     return spark.read.parquet(path)

@@ -143,6 +143,35 @@ def replace_partition(spark: SparkSession, df: DataFrame, spec: TableSpec, root:
     return target
 
 
+def replace_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str, values) -> str:
+    """Replace partitions ``spec.partition_by in values`` from one staging
+    write, then swap each partition folder; values with no rows in ``df``
+    lose their old partition."""
+    if not spec.partition_by:
+        raise ValueError(f"{spec.name} is not partitioned")
+    values = list(values)
+    target = table_path(root, spec)
+    token = uuid.uuid4().hex[:12]
+    staging = f"{target}.staging-{token}"
+    laid_out = _layout(df.where(F.col(spec.partition_by).isin(values)), spec).select(*spec.columns)
+    _writer(laid_out, spec).mode("errorifexists").save(staging)
+    if not path_exists(spark, target):
+        fs, p = _fs(spark, target)
+        fs.mkdirs(p)
+    for value in values:
+        part = f"{spec.partition_by}={value}"
+        retired = f"{target}.retired-{token}-{value}"
+        had_old = path_exists(spark, f"{target}/{part}")
+        if had_old:
+            _rename(spark, f"{target}/{part}", retired)
+        if path_exists(spark, f"{staging}/{part}"):
+            _rename(spark, f"{staging}/{part}", f"{target}/{part}")
+        if had_old:
+            _delete_own(spark, retired)
+    _delete_own(spark, staging)
+    return target
+
+
 def append_rows(df: DataFrame, spec: TableSpec, root: str) -> str:
     target = table_path(root, spec)
     _writer(df.select(*spec.columns), spec).mode("append").save(target)

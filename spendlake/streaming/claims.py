@@ -29,7 +29,7 @@ from spendlake.functions.keys import supplier_key
 from spendlake.functions.parsing import money, next_month_start
 from spendlake.operators import ingest, star
 from spendlake.schemas import CLAIM_DOCUMENTS, CLAIM_LINE_COLUMNS, CLAIM_LINES, TYPED_CLAIMS, TableSpec, with_fields
-from spendlake.sources.storage import path_exists, read_table, replace_partition
+from spendlake.sources.storage import path_exists, read_table, replace_partitions
 
 BATCH = "batch"
 
@@ -151,19 +151,18 @@ MONTHLY_KEYS = ("numeroDeputadoID", "ano", "mes")
 
 def _upsert_years(changed: DataFrame, spec: TableSpec, root: str, keys: tuple[str, ...]) -> None:
     """Replace the year partitions touched by ``changed`` with the old rows
-    of other keys plus the changed rows (full values, so idempotent)."""
+    of other keys plus the changed rows (full values, so idempotent). All
+    touched years are written by one job, then swapped in."""
     spark = changed.sparkSession
     changed = changed.persist()
     try:
         years = [r[0] for r in changed.select(spec.partition_by).distinct().collect()]
-        exists = path_exists(spark, f"{root}/{spec.name}")
-        for year in years:
-            new = changed.where(F.col(spec.partition_by) == year)
-            if exists:
-                old = read_table(spark, spec, root).where(F.col(spec.partition_by) == year)
-                cond = [old[k].eqNullSafe(new[k]) for k in keys]
-                new = old.join(new, cond, "left_anti").unionByName(new)
-            replace_partition(spark, new, spec, root, year)
+        merged = changed
+        if path_exists(spark, f"{root}/{spec.name}"):
+            old = read_table(spark, spec, root).where(F.col(spec.partition_by).isin(years))
+            cond = [old[k].eqNullSafe(changed[k]) for k in keys]
+            merged = old.join(changed, cond, "left_anti").unionByName(changed)
+        replace_partitions(spark, merged, spec, root, years)
     finally:
         changed.unpersist()
 
