@@ -84,6 +84,12 @@ def _layout(df: DataFrame, spec: TableSpec) -> DataFrame:
         )
     if spec.sort_by:
         return df.orderBy(*[F.col(c).asc_nulls_first() for c in spec.sort_by])
+    if spec.partition_by:
+        # Group rows of one partition value into tasks sized by adaptive
+        # execution: a year holding a third of the data is split over
+        # several tasks, small years are merged, and each task writes files
+        # of one year instead of every task writing a file for every year.
+        return df.hint("rebalance", spec.partition_by)
     return df
 
 
