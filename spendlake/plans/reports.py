@@ -272,15 +272,19 @@ def _month_text(m: F.Column) -> F.Column:
     return F.format_string("%04d-%02d", F.floor((m - 1) / 12).cast("int"), ((m - 1) % 12 + 1).cast("int"))
 
 
-def party_periods(lines: DataFrame) -> DataFrame:
-    """Party periods per deputy from claim lines: each observed month takes
-    the party on most of its lines (ties to the smaller), and a period is a
-    run of consecutive observed months with one party."""
+def party_month_counts(lines: DataFrame) -> DataFrame:
+    """Lines per deputy, month index (``ano * 12 + mes``) and party."""
     month = (F.col("ano") * 12 + F.col("mes")).alias("m")
-    per = lines.where(F.col("siglaPartido").isNotNull()).groupBy("numeroDeputadoID", month, "siglaPartido").agg(
+    return lines.where(F.col("siglaPartido").isNotNull()).groupBy("numeroDeputadoID", month, "siglaPartido").agg(
         F.count(F.lit(1)).alias("n")
     )
-    monthly = per.groupBy("numeroDeputadoID", "m").agg(
+
+
+def periods_from_counts(counts: DataFrame) -> DataFrame:
+    """Party periods per deputy: each observed month takes the party on most
+    of its lines (ties to the smaller), and a period is a run of consecutive
+    observed months with one party."""
+    monthly = counts.groupBy("numeroDeputadoID", "m").agg(
         F.min_by("siglaPartido", F.struct(-F.col("n"), F.col("siglaPartido"))).alias("siglaPartido")
     )
     w = Window.partitionBy("numeroDeputadoID").orderBy("m")
@@ -299,8 +303,8 @@ def party_periods(lines: DataFrame) -> DataFrame:
     )
 
 
-def deputy_party_history(spark: SparkSession, folder: str) -> DataFrame:
-    return party_periods(claims(spark, folder))
+def party_periods(lines: DataFrame) -> DataFrame:
+    return periods_from_counts(party_month_counts(lines))
 
 
 def repeated_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,21 +467,6 @@ SELECT deputy_id, legislature_year, count(DISTINCT deputy_party) AS parties,
 FROM ({_DEPUTY}) GROUP BY ALL HAVING count(DISTINCT deputy_party) >= 2
 """
 
-DEPUTY_PARTY_HISTORY_SQL = """
-WITH per AS (SELECT numeroDeputadoID, ano * 12 + mes AS m, siglaPartido, count(*) AS n
-             FROM claim_records WHERE siglaPartido IS NOT NULL GROUP BY ALL),
-     monthly AS (SELECT numeroDeputadoID, m, arg_min_null(siglaPartido, (-n, siglaPartido)) AS siglaPartido FROM per GROUP BY ALL),
-     flagged AS (SELECT *, CASE WHEN lag(siglaPartido) OVER (PARTITION BY numeroDeputadoID ORDER BY m) = siglaPartido
-                               THEN 0 ELSE 1 END AS changed FROM monthly),
-     numbered AS (SELECT *, sum(changed) OVER (PARTITION BY numeroDeputadoID ORDER BY m) AS period FROM flagged),
-     periods AS (SELECT numeroDeputadoID, period, any_value(siglaPartido) AS siglaPartido, min(m) AS m0, max(m) AS m1
-                 FROM numbered GROUP BY ALL)
-SELECT numeroDeputadoID, siglaPartido,
-       printf('%04d-%02d', (m0 - 1) // 12, (m0 - 1) % 12 + 1) AS valid_from,
-       printf('%04d-%02d', (m1 - 1) // 12, (m1 - 1) % 12 + 1) AS valid_to,
-       m1 = max(m1) OVER (PARTITION BY numeroDeputadoID) AS is_current
-FROM periods
-"""
 
 REPEATED_CLAIM_LINES_SQL = f"""
 SELECT idDocumento, numeroDeputadoID, source_file, loaded_at, valorDocumento, count(*) AS copies

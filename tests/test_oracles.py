@@ -6,7 +6,7 @@ import os
 import pytest
 from oracle_support import duckdb_rows, normalized
 
-from spendlake.plans import audits, lake_jobs, reports, sketches, suppliers
+from spendlake.plans import audits, history, lake_jobs, reports, sketches, suppliers
 
 CASES = {
     "expense_fact": (lake_jobs.expense_fact, lake_jobs.EXPENSE_FACT_SQL),
@@ -36,7 +36,7 @@ CASES = {
     "late_arrivals": (reports.late_arrivals, reports.LATE_ARRIVALS_SQL),
     "issue_accrual_gap": (reports.issue_accrual_gap, reports.ISSUE_ACCRUAL_GAP_SQL),
     "party_switchers": (reports.party_switchers, reports.PARTY_SWITCHERS_SQL),
-    "deputy_party_history": (reports.deputy_party_history, reports.DEPUTY_PARTY_HISTORY_SQL),
+    "deputy_party_history": (history.deputy_party_history, history.DEPUTY_PARTY_HISTORY_SQL),
     "repeated_claim_lines": (reports.repeated_claim_lines, reports.REPEATED_CLAIM_LINES_SQL),
     "receipt_split_lines": (reports.receipt_split_lines, reports.RECEIPT_SPLIT_LINES_SQL),
     "weekend_meal_claims": (audits.weekend_meal_claims, audits.WEEKEND_MEAL_CLAIMS_SQL),
