@@ -37,13 +37,13 @@ def digits_long(c: Column | str) -> Column:
 def whole_number_int(c: Column | str) -> Column:
     """A number or numeric text as int when it is a whole number, else NULL."""
     c = F.trim(_c(c).cast("string"))
-    d = F.when(c.rlike(_NUMBER), c.try_cast("decimal(38,6)"))
+    d = F.when(c.rlike(_NUMBER), c.try_cast("decimal(38,18)"))
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
 def whole_number_long(c: Column | str) -> Column:
     c = F.trim(_c(c).cast("string"))
-    d = F.when(c.rlike(_NUMBER), c.try_cast("decimal(38,6)"))
+    d = F.when(c.rlike(_NUMBER), c.try_cast("decimal(38,18)"))
     return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 

@@ -194,6 +194,15 @@ def claim_rule_violations(claims: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(CLAIM_RULES)}, {pairs}) as (rule, failing_lines)")
 
 
+def rule_counts_from_failing(failing: DataFrame) -> DataFrame:
+    """Per-rule counts from :func:`failing_claim_lines` output: every line
+    breaking a rule is there with its list of rules, so the counts need not
+    look at the other lines again."""
+    counts = failing.agg(*[F.count_if(F.array_contains("broken_rules", r)).alias(r) for r in CLAIM_RULES])
+    pairs = ", ".join(f"'{r}', `{r}`" for r in CLAIM_RULES)
+    return counts.selectExpr(f"stack({len(CLAIM_RULES)}, {pairs}) as (rule, failing_lines)")
+
+
 def failing_claim_lines(claims: DataFrame) -> DataFrame:
     """Claim lines that break at least one rule, with the list of rules."""
     flagged = with_rule_flags(claims)

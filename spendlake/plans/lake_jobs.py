@@ -158,10 +158,9 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def claim_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Lines breaking each rule; the failing lines go to a quarantine table."""
-    lines = claims(spark, folder)
-    failing = quality.failing_claim_lines(lines)
-    _publish(spark, failing, TableSpec("claim_lines_quarantine", failing.schema), "quarantine")
-    return quality.claim_rule_violations(lines)
+    failing = quality.failing_claim_lines(claims(spark, folder))
+    stored = _publish(spark, failing, TableSpec("claim_lines_quarantine", failing.schema), "quarantine")
+    return quality.rule_counts_from_failing(stored)
 
 
 def check_log_latest(spark: SparkSession, folder: str) -> DataFrame:

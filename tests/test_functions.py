@@ -131,3 +131,10 @@ def test_tax_id_check_digits_match_brute_force(spark):
     got = [r[0] for r in with_tax_id_validity(df, "d", "ok").select("ok").collect()]
     assert got == [_valid(v) for v in values]
     assert got[:3] == [True, True, False]
+
+
+def test_whole_numbers_only_for_integer_fields(spark):
+    from spendlake.functions import whole_number_int
+
+    got = _one_column(spark, ["12", " 7 ", "1.0", "1.0000001", "1e2", "abc", "", None], "string", whole_number_int)
+    assert got == [12, 7, 1, None, 100, None, None, None]
