@@ -338,3 +338,21 @@ UNION ALL SELECT 'net_amount', count(*) FILTER (WHERE {sql.money('valorLiquido')
 UNION ALL SELECT 'negative_gross', count(*) FILTER (WHERE valorDocumento < 0) FROM l
 UNION ALL SELECT 'issue_after_accrual', count(*) FILTER (WHERE t >= {sql.next_month_start('ano', 'mes')}) FROM l
 """
+
+INGEST_COMPANIES_SQL = f"""
+SELECT NULLIF(cnpj_root, '') AS cnpjBasico,
+       NULLIF(corporate_name, '') AS razaoSocial,
+       {sql.digits_int('legal_form_code')} AS codigoNatureza,
+       {sql.digits_int('role_code')} AS qualificacaoResponsavel,
+       {sql.decimal_comma("NULLIF(capital_text, '')")} AS capitalSocial,
+       {sql.digits_int('size_code')} AS porte,
+       NULLIF(federal_body, '') AS enteFederativoRsponsavel
+FROM company_register
+"""
+
+# The company dimension joined to the fact, labels as Windows-1252 bytes.
+EXPENSE_WITH_COMPANY_BYTES_SQL = f"""
+SELECT f.*, c.company_name, c.company_classification
+FROM ({EXPENSE_FACT_SQL}) f
+LEFT JOIN ({COMPANY_DIM_BYTES_SQL}) c ON f.supplier_id = c.company_id
+"""

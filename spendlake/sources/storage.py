@@ -25,13 +25,19 @@ from spendlake.schemas import TableSpec
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a local one only if unset."""
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Only a local-mode session without one gets a fresh local folder; on a
+    cluster a machine-local folder would not survive a lost executor, so the
+    setting is required there."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="spendlake-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

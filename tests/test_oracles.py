@@ -9,6 +9,7 @@ from oracle_support import duckdb_rows, normalized
 from spendlake.plans import audits, history, lake_jobs, reports, sketches, suppliers
 
 CASES = {
+    "ingest_companies": (lake_jobs.ingest_companies, lake_jobs.INGEST_COMPANIES_SQL),
     "expense_fact": (lake_jobs.expense_fact, lake_jobs.EXPENSE_FACT_SQL),
     "deputy_dim": (lake_jobs.deputy_dim, lake_jobs.DEPUTY_DIM_SQL),
     "time_dim": (lake_jobs.time_dim, lake_jobs.TIME_DIM_SQL),
@@ -72,3 +73,28 @@ def test_resume_counts_match_one_clean_run(spark, data_root):
     path = os.path.join(data_root, "sf0.001")
     got = normalized(lake_jobs.resume_lake_refresh(spark, path).collect())
     assert got == normalized(duckdb_rows(path, lake_jobs.RESUME_LAKE_REFRESH_SQL))
+
+
+def _decoded(rows, positions):
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in positions:
+            if r[i] is not None:
+                r[i] = bytes(r[i]).decode("cp1252")
+        out.append(tuple(r))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_company_dim_matches_sql_with_decoded_labels(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    want = _decoded(duckdb_rows(path, lake_jobs.COMPANY_DIM_BYTES_SQL), [2])
+    assert normalized(lake_jobs.company_dim(spark, path).collect()) == normalized(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_expense_with_company_matches_sql_with_decoded_labels(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    want = _decoded(duckdb_rows(path, lake_jobs.EXPENSE_WITH_COMPANY_BYTES_SQL), [12])
+    assert normalized(suppliers.expense_with_company(spark, path).collect()) == normalized(want)
