@@ -60,8 +60,8 @@ def document_problems(documents: DataFrame) -> DataFrame:
     """One row per delivered document that cannot be loaded: ``file_name``,
     ``received_at`` and ``reason``, the first of ``unparseable``, ``no_dados``,
     ``not_array`` and ``empty`` that applies."""
-    judged = documents.select("file_name", "received_at", _problem(_document(F.col("body"))).alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    assessed = documents.select("file_name", "received_at", _problem(_document(F.col("body"))).alias("reason"))
+    return assessed.where(F.col("reason").isNotNull())
 
 
 def documents_with_reason(documents: DataFrame) -> DataFrame:

@@ -77,15 +77,15 @@ def load_document_batch(docs: DataFrame, batch_id: int, claims_path: str, quaran
     if path_exists(spark, loaded_path):
         seen = spark.read.schema(with_fields(LOADED_FILES, (BATCH, T.LongType()))).parquet(loaded_path).where(F.col(BATCH) < batch_id)
         first = first.join(seen.select("file_name"), "file_name", "left_anti")
-    judged = ingest.documents_with_reason(first).persist()
+    assessed = ingest.documents_with_reason(first).persist()
     try:
-        good = judged.where(F.col("reason").isNull())
+        good = assessed.where(F.col("reason").isNull())
         claims = ingest.claims_from_documents(good, keep=("file_name",))
         _write_batch_partition(claims, claims_path, batch_id, ("ano",))
-        _write_batch_partition(judged.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
-        _write_batch_partition(judged.select("file_name", "received_at"), loaded_path, batch_id)
+        _write_batch_partition(assessed.where(F.col("reason").isNotNull()), quarantine_path, batch_id)
+        _write_batch_partition(assessed.select("file_name", "received_at"), loaded_path, batch_id)
     finally:
-        judged.unpersist()
+        assessed.unpersist()
 
 
 def stream_claim_documents(

@@ -102,3 +102,13 @@ def test_replace_partition_on_new_table(spark, workdir):
     spec = TableSpec("p", rows.select("receipt_id", "ano").schema, partition_by="ano")
     replace_partition(spark, rows.select("receipt_id", "ano"), spec, workdir, 2018)
     assert [tuple(r) for r in read_table(spark, spec, workdir).collect()] == [(1, 2018)]
+
+
+def test_views_answer_the_published_question_in_sql(spark, workdir):
+    _refresh(spark, workdir)
+    names = lake.register_views(spark, f"{workdir}/sor", f"{workdir}/sot")
+    assert {"tab_cotas", "tab_expense", "tab_deputy", "tab_time", "tab_company", "tab_log"} <= set(names)
+    rows = spark.sql(lake.TOP_SPENDER_VIEW_SQL.format(year=2017, k=2)).collect()
+    assert [(r.deputy_name, str(r.net_amount)) for r in rows] == [("BRUNO", "200.00"), ("ANA", "165.00")]
+    plan = golden.plan_text(spark.sql(lake.TOP_SPENDER_VIEW_SQL.format(year=2017, k=1)))
+    assert "PartitionFilters: [isnotnull(accrual_year" in plan and "(accrual_year" in plan
