@@ -216,31 +216,29 @@ def _alert_step(threshold: str) -> Callable:
     from decimal import Decimal
 
     limit = Decimal(threshold)
+    columns = [f.name for f in ALERT_ROWS.fields]
 
     def step(key, batches, state: GroupState):
         net, alert_time = Decimal("0.00"), None
         if state.exists:
             saved_net, alert_time = state.get
             net = Decimal(saved_net)
-        frames = [b for b in batches]
-        pdf = pd.concat(frames) if frames else pd.DataFrame(columns=["loaded_at", "net"])
-        raised_now = False
         # Add lines in arrival order, all lines of one arrival time together.
         per_time = {}
-        for t, v in zip(pdf["loaded_at"], pdf["net"]):
-            if v is not None and not (isinstance(v, float) and pd.isna(v)):
-                per_time[t] = per_time.get(t, Decimal("0.00")) + Decimal(str(v))
-            else:
-                per_time.setdefault(t, Decimal("0.00"))
+        for pdf in batches:
+            for t, v in zip(pdf["loaded_at"].tolist(), pdf["net"].tolist()):
+                add = Decimal("0.00") if v is None or (isinstance(v, float) and pd.isna(v)) else Decimal(str(v))
+                per_time[t] = per_time.get(t, Decimal("0.00")) + add
+        raised_now = False
         for t in sorted(per_time):
             net += per_time[t]
             if alert_time is None and net > limit:
                 alert_time, raised_now = pd.Timestamp(t).to_pydatetime(), True
         state.update((str(net), alert_time))
-        yield pd.DataFrame(
-            [[*key, net, alert_time, raised_now]],
-            columns=[f.name for f in ALERT_ROWS.fields],
-        )
+        # Only alerted groups can end above the threshold, so only they are
+        # reported; the state keeps every group's running net.
+        if alert_time is not None:
+            yield pd.DataFrame([[*key, net, alert_time, raised_now]], columns=columns)
 
     return step
 
