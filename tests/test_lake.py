@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendlake.operators import star
 from spendlake.plans import lake
-from spendlake.schemas import TAB_COTAS, TAB_EXPENSE, TAB_LOG, TAB_TIME
+from spendlake.schemas import CLAIM_LINES, TAB_COMPANY, TAB_COTAS, TAB_EXPENSE, TAB_LOG, TAB_TIME
 from spendlake.sources.storage import read_table, replace_partition, replace_table
 
 AT = dt.datetime(2024, 1, 1, 7, 0, tzinfo=dt.timezone.utc)
@@ -112,3 +112,42 @@ def test_views_answer_the_published_question_in_sql(spark, workdir):
     assert [(r.deputy_name, str(r.net_amount)) for r in rows] == [("BRUNO", "200.00"), ("ANA", "165.00")]
     plan = golden.plan_text(spark.sql(lake.TOP_SPENDER_VIEW_SQL.format(year=2017, k=1)))
     assert "PartitionFilters: [isnotnull(accrual_year" in plan and "(accrual_year" in plan
+
+
+def test_refresh_from_raw_files(spark, workdir):
+    """Made-up raw files: two claim documents (one cut off), two register
+    shards and a Windows-1252 lookup, rebuilt end to end."""
+    import json
+
+    staging = os.path.join(workdir, "staging")
+    os.makedirs(staging)
+    fields = ("idDocumento", "numeroDeputadoID", "cnpjCPF", "dataEmissao", "ano", "mes", "valorDocumento",
+              "valorGlosa", "valorLiquido", "tipoDocumento", "descricao", "cpf", "nomeParlamentar",
+              "siglaPartido", "siglaUF", "legislatura")
+    names = [f.name for f in CLAIM_LINES.fields]
+    elements = []
+    for r in golden.claim_rows():
+        rec = dict(zip(names, r))
+        elements.append({k: (str(v) if k == "ano" else v) for k, v in rec.items() if k in fields})
+    with open(os.path.join(staging, "Ano-2017.json"), "w", encoding="utf-8") as fh:
+        json.dump({"dados": elements}, fh, indent=1)
+    with open(os.path.join(staging, "Ano-2018.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"dados": [{"ano": 2018')
+    for i, shard in enumerate(({0, 1}, {2, 3, 4})):
+        with open(os.path.join(staging, f"EMPRE-K{i}.EMPRECSV"), "w", encoding="utf-8") as fh:
+            for j in sorted(shard):
+                fh.write(";".join(f'"{v}"' for v in golden.REGISTER_ROWS[j][:7]) + "\n")
+    with open(os.path.join(staging, "F.K03200$Z.D21217.NATJUCSV"), "w", encoding="cp1252") as fh:
+        fh.write("".join(f'"{c}";"{label}"\r\n' for c, label in golden.LABELS.items()))
+    log = lake.refresh_from_files(
+        spark,
+        os.path.join(staging, "Ano-*.json"),
+        os.path.join(staging, "EMPRE-K*.EMPRECSV"),
+        os.path.join(staging, "F.K03200$Z.D21217.NATJUCSV"),
+        f"{workdir}/sor",
+        f"{workdir}/sot",
+        AT,
+    )
+    assert len(log.collect()) == 8
+    assert {tuple(r) for r in read_table(spark, TAB_EXPENSE, f"{workdir}/sot").collect()} == golden.EXPECTED_FACT
+    assert {tuple(r) for r in read_table(spark, TAB_COMPANY, f"{workdir}/sot").collect()} == golden.EXPECTED_COMPANY
