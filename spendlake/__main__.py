@@ -16,6 +16,7 @@ import argparse
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, rebuild the lake and print the run's check rows."""
     from pyspark.sql import SparkSession
 
     from spendlake.plans.lake import refresh_from_files

@@ -23,6 +23,7 @@ def _c(c: Column | str) -> Column:
 
 
 def is_person_tax_id(c: Column | str) -> Column:
+    """True when the 15th character of the masked tax id is blank: a person's id in the company mask."""
     return F.substring(_c(c), 15, 1) == " "
 
 

@@ -42,6 +42,7 @@ def whole_number_int(c: Column | str) -> Column:
 
 
 def whole_number_long(c: Column | str) -> Column:
+    """A number or numeric text as bigint when it is a whole number, else NULL."""
     c = F.trim(_c(c).cast("string"))
     d = F.when(c.rlike(_NUMBER), c.try_cast("decimal(38,18)"))
     return F.when(d == F.floor(d), d.try_cast("bigint"))
@@ -137,5 +138,6 @@ def next_month_start(year: Column | str, month: Column | str) -> Column:
 
 
 def null_if_empty(c: Column | str) -> Column:
+    """The text, or NULL when it is the empty string."""
     c = _c(c)
     return F.when(c != "", c)

@@ -22,6 +22,7 @@ def _c(c: Column | str) -> Column:
 
 
 def only_digits(c: Column | str) -> Column:
+    """The text with every non-digit removed (NULL stays NULL)."""
     return F.regexp_replace(_c(c), "[^0-9]", "")
 
 
@@ -45,6 +46,7 @@ def _check_digit(d: Column, weights: tuple[int, ...]) -> Column:
 
 
 def tax_id_kind(digits: Column | str) -> Column:
+    """'company' for 14 digits, 'person' for 11, otherwise 'invalid' (NULL included)."""
     d = _c(digits)
     n = F.length(d)
     return F.when(n == 14, "company").when(n == 11, "person").otherwise("invalid")

@@ -29,6 +29,7 @@ WEEKEND_DAYS = (5, 6)
 
 
 def weekend_meal_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Meal facts issued on a Saturday or Sunday, per deputy and year, with the share of that deputy-year's meal facts they make up."""
     f = fact(spark, folder)
     meals = f.where((category("expense_description") == MEAL_CATEGORY) & F.col("receipt_time").isNotNull())
     weekend = F.weekday("receipt_time").isin(*WEEKEND_DAYS)
@@ -47,6 +48,7 @@ MIN_LINES_ROUND = 50
 
 
 def round_amount_share(spark: SparkSession, folder: str, min_lines: int = MIN_LINES_ROUND) -> DataFrame:
+    """Per deputy with at least ``min_lines`` positive lines: how many gross amounts are whole multiples of 100.00."""
     lines = not_sentinel(claims(spark, folder)).where(F.col("valorDocumento") > 0)
     gross = money("valorDocumento")
     agg = lines.groupBy("numeroDeputadoID").agg(
@@ -90,6 +92,7 @@ Z_LIMIT = 4.0
 
 
 def amount_outliers(spark: SparkSession, folder: str, z_limit: float = Z_LIMIT) -> DataFrame:
+    """Lines whose gross amount lies more than ``z_limit`` population standard deviations from the mean of their category and year."""
     lines = not_sentinel(claims(spark, folder)).where(F.col("valorDocumento").isNotNull()).select(
         "idDocumento", "numeroDeputadoID", category("descricao").alias("category"), "ano", "valorDocumento"
     )
@@ -123,6 +126,7 @@ def air_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def third_party_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per deputy and year with tickets for someone else: ticket lines, lines for other passengers, distinct passengers and their net."""
     lines = not_sentinel(claims(spark, folder)).where(F.col("passageiro").isNotNull())
     passenger = collapse_blanks("passageiro")
     other = ~passenger.eqNullSafe(collapse_blanks("nomeParlamentar"))
@@ -148,6 +152,7 @@ def near_duplicate_claims(spark: SparkSession, folder: str, hours: int = NEAR_HO
 
 
 def tax_id_check_digits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct supplier tax-id text with its digits, kind, check-digit verdict and line count."""
     per_text = claims(spark, folder).groupBy(F.col("cnpjCPF").alias("cnpj_cpf")).agg(F.count(F.lit(1)).alias("lines"))
     with_digits = per_text.select("cnpj_cpf", only_digits("cnpj_cpf").alias("digits"), "lines")
     checked = with_tax_id_validity(with_digits, "digits", "valid")
@@ -155,6 +160,7 @@ def tax_id_check_digits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def supplier_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct supplier tax-id text with the positional supplier key the fact derives, its kind and line count."""
     per_text = claims(spark, folder).groupBy(F.col("cnpjCPF").alias("cnpj_cpf")).agg(F.count(F.lit(1)).alias("lines"))
     key = supplier_key("cnpj_cpf")
     return per_text.select("cnpj_cpf", key.alias("supplier_id"), supplier_kind(key).alias("supplier_kind"), "lines")

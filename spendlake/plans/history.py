@@ -78,6 +78,7 @@ def merge_party_history(spark: SparkSession, lines: DataFrame, root: str, bucket
 
 
 def stored_history(spark: SparkSession, root: str) -> DataFrame:
+    """The party periods held under ``root``."""
     return read_table(spark, PARTY_HISTORY, root).select(*HISTORY_COLUMNS)
 
 

@@ -37,30 +37,37 @@ from spendlake.sources.storage import append_rows, read_table, replace_table, sc
 
 
 def claims(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged claim lines of a folder."""
     return load(spark, folder, "claim_records")
 
 
 def fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The expense fact over a folder's claim lines (not stored)."""
     return star.expense_fact(claims(spark, folder))
 
 
 def deputies(spark: SparkSession, folder: str) -> DataFrame:
+    """The deputy dimension over a folder's claim lines (not stored)."""
     return star.deputy_dim(claims(spark, folder))
 
 
 def times(spark: SparkSession, folder: str) -> DataFrame:
+    """The time dimension over a folder's claim lines (not stored)."""
     return star.time_dim(claims(spark, folder))
 
 
 def typed_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed register records of a folder."""
     return ingest.companies(load(spark, folder, "company_register"))
 
 
 def typed_legal_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """The decoded legal-form lookup of a folder."""
     return ingest.legal_forms(load(spark, folder, "legal_forms"))
 
 
 def companies(spark: SparkSession, folder: str) -> DataFrame:
+    """The company dimension of a folder (not stored)."""
     return star.company_dim(typed_companies(spark, folder), typed_legal_forms(spark, folder))
 
 
@@ -88,10 +95,12 @@ def ingest_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Register records typed and stored as ``tab_empresas``."""
     return _publish(spark, typed_companies(spark, folder), TAB_EMPRESAS, "typed")
 
 
 def ingest_legal_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """The legal-form lookup decoded from Windows-1252 and stored as ``tab_naturezas``."""
     return _publish(spark, typed_legal_forms(spark, folder), TAB_NATUREZAS, "typed")
 
 
@@ -109,18 +118,22 @@ def quarantine_claim_files(spark: SparkSession, folder: str) -> DataFrame:
 
 # Star schema.
 def expense_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The expense fact stored partitioned by ``accrual_year`` and read back."""
     return _publish(spark, fact(spark, folder), TAB_EXPENSE, "star")
 
 
 def deputy_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """The deputy dimension stored partitioned by ``legislature_year`` and read back."""
     return _publish(spark, deputies(spark, folder), TAB_DEPUTY, "star")
 
 
 def time_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """The time dimension stored by ``year`` with files sorted by the raw issue text, read back."""
     return _publish(spark, star.time_dim(claims(spark, folder), keep_raw=True), TAB_TIME, "star")
 
 
 def company_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """The company dimension stored with files sorted by key (NULL first), read back."""
     return _publish(spark, companies(spark, folder), TAB_COMPANY, "star")
 
 
@@ -132,11 +145,13 @@ def _logged(spark: SparkSession, rows: DataFrame, at: dt.datetime) -> DataFrame:
 
 
 def check_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """``Row`` checks of the four star tables, appended to a check log and read back."""
     at = dt.datetime.now(dt.timezone.utc)
     return _logged(spark, quality.row_count_checks(star_frames(spark, folder), at), at)
 
 
 def check_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """``Null Key`` checks of the four star tables, appended to a check log and read back."""
     at = dt.datetime.now(dt.timezone.utc)
     return _logged(spark, quality.null_key_checks(star_frames(spark, folder), at), at)
 
@@ -153,6 +168,7 @@ def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose deputy, company supplier or issue time has no dimension row, with their net."""
     return quality.foreign_key_checks(fact(spark, folder), deputies(spark, folder), times(spark, folder), companies(spark, folder))
 
 
@@ -164,10 +180,12 @@ def claim_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_log_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest logged result of each check on each table, parsed from the earlier log."""
     return quality.latest_checks(load(spark, folder, "check_log"))
 
 
 def check_log_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logged refresh day: rows, distinct, failed and missing checks, and the time window."""
     return quality.check_runs(load(spark, folder, "check_log"))
 
 
@@ -206,6 +224,7 @@ def resume_lake_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_claim_year(spark: SparkSession, folder: str, year: int = 2020) -> DataFrame:
+    """Reload accrual year ``year`` into a fresh lake and return its fact rows."""
     root = scratch_folder(spark, "lake")
     return lake.load_claim_year(spark, claims(spark, folder), year, f"{root}/sor", f"{root}/sot")
 

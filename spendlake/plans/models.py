@@ -70,6 +70,7 @@ def spend_forecast(monthly: DataFrame, history_months: int = HISTORY_MONTHS) ->
 
 
 def monthly_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-month net spend per deputy from the monthly history of a folder's claims."""
     return spend_forecast(monthly_spend(claims(spark, folder)))
 
 
@@ -111,6 +112,7 @@ def spend_clusters(mix: DataFrame, k: int = CLUSTERS, seed: int = SEED):
 
 
 def deputy_spend_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Deputy-years grouped by the category mix of their net spend."""
     rows, _ = spend_clusters(category_mix(claims(spark, folder)))
     return rows.drop("features")
 
@@ -142,6 +144,7 @@ def disallowance_features(lines: DataFrame) -> DataFrame:
 
 
 def disallowance_pipeline() -> Pipeline:
+    """Index and one-hot encode categories and document types, assemble features, fit a logistic regression."""
     return Pipeline(
         stages=[
             StringIndexer(inputCols=["category", "document_type"], outputCols=["_cat_i", "_type_i"], handleInvalid="keep"),
@@ -173,5 +176,6 @@ def disallowance_scores(lines: DataFrame):
 
 
 def disallowance_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every eligible line with its hold-out split and its modelled probability of a disallowance."""
     scored, _ = disallowance_scores(claims(spark, folder))
     return scored

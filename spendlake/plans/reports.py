@@ -51,10 +51,12 @@ def top_spenders(fact_rows: DataFrame, deputy_rows: DataFrame, year: int, k: int
 
 
 def top_spender(spark: SparkSession, folder: str, year: int = 2017, k: int = 1) -> DataFrame:
+    """The published example over a folder: top net spender of ``year`` by deputy name and party."""
     return top_spenders(fact(spark, folder), deputies(spark, folder), year, k)
 
 
 def spend_by_party_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Net spend, lines, deputies and receipts per party (as each line carries it) and accrual year."""
     lines = not_sentinel(claims(spark, folder))
     return lines.groupBy("siglaPartido", "ano").agg(
         _net().alias("net_amount"),
@@ -65,6 +67,7 @@ def spend_by_party_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spend_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Net spend, deputies and spend per deputy by state and accrual year."""
     lines = not_sentinel(claims(spark, folder))
     agg = lines.groupBy("siglaUF", "ano").agg(
         _net().alias("net_amount"), F.count_distinct("numeroDeputadoID").alias("deputies")
@@ -73,6 +76,7 @@ def spend_by_state_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spend_by_category_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross, disallowed and net spend per merged category spelling and accrual year, with the disallowed share."""
     lines = not_sentinel(claims(spark, folder)).withColumn("category", category("descricao"))
     agg = lines.groupBy("category", "ano").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -92,10 +96,12 @@ def monthly_spend(lines: DataFrame) -> DataFrame:
 
 
 def monthly_spend_by_deputy(spark: SparkSession, folder: str) -> DataFrame:
+    """Net spend and lines per deputy and accrual month."""
     return monthly_spend(claims(spark, folder))
 
 
 def top_spenders_by_year(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The ``k`` highest net spenders of each accrual year by deputy id, with a deputy name."""
     totals = (
         fact(spark, folder)
         .groupBy("accrual_year", "deputy_id")
@@ -109,6 +115,7 @@ def top_spenders_by_year(spark: SparkSession, folder: str, k: int = 3) -> DataFr
 
 
 def deputy_rank_in_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every deputy-year ranked within its majority state by net spend, with the state's deputy count."""
     lines = not_sentinel(claims(spark, folder))
     per_state = lines.groupBy("numeroDeputadoID", "ano", "siglaUF").agg(
         F.count(F.lit(1)).alias("n"), _net().alias("net")
@@ -130,6 +137,7 @@ def deputy_rank_in_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deputy_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly net per deputy with the running total of the year and the change from the previous month with lines."""
     monthly = monthly_spend(claims(spark, folder)).select(
         "numeroDeputadoID", "ano", "mes", F.coalesce("net_amount", _zero()).cast("decimal(28,2)").alias("net_amount")
     )
@@ -151,12 +159,14 @@ PIVOT_YEARS = tuple(range(2015, 2023))
 
 
 def category_year_pivot(spark: SparkSession, folder: str, years: tuple[int, ...] = PIVOT_YEARS) -> DataFrame:
+    """One row per category with a net-spend column per accrual year."""
     lines = not_sentinel(claims(spark, folder)).where(F.col("ano").isin(*years))
     pivot = lines.groupBy(category("descricao").alias("category")).pivot("ano", list(years)).agg(_net())
     return pivot.select("category", *[F.col(str(y)).alias(f"y{y}") for y in years])
 
 
 def spend_rollup_state_party(spark: SparkSession, folder: str) -> DataFrame:
+    """Net spend by state and party with state subtotals and a grand total."""
     lines = not_sentinel(claims(spark, folder))
     rolled = lines.rollup("siglaUF", "siglaPartido").agg(
         _net().alias("net_amount"), F.count(F.lit(1)).alias("lines"), F.grouping_id().alias("_g")
@@ -177,6 +187,7 @@ def weekday_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentinel_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, deputies and net spend of the lines the fact leaves out (receipt id 0 or NULL), per year."""
     lines = claims(spark, folder).where(F.col("idDocumento").isNull() | (F.col("idDocumento") == 0))
     kind = F.when(F.col("idDocumento").isNull(), "null").otherwise("zero")
     return lines.groupBy("ano", kind.alias("id_kind")).agg(
@@ -185,11 +196,13 @@ def sentinel_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deputies_without_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Deputy dimension rows whose deputy has no fact row."""
     with_facts = fact(spark, folder).select("deputy_id").where(F.col("deputy_id").isNotNull()).distinct()
     return deputies(spark, folder).join(with_facts, "deputy_id", "left_anti")
 
 
 def source_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file: lines, sentinel lines, years covered, gross total and arrival window."""
     lines = claims(spark, folder)
     sentinel = F.col("idDocumento").isNull() | (F.col("idDocumento") == 0)
     return lines.groupBy("source_file").agg(
@@ -207,6 +220,7 @@ AIR_TICKET_CATEGORY = "BILHETE AEREO"
 
 
 def deputy_year_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per deputy and year: lines, receipts, suppliers, categories, net spend and air-ticket share."""
     lines = not_sentinel(claims(spark, folder)).select(
         "numeroDeputadoID",
         "ano",
@@ -231,6 +245,7 @@ LATE_AFTER_DAYS = 180
 
 
 def late_arrivals(spark: SparkSession, folder: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per accrual year: lines, lines arriving more than ``late_after_days`` after their month, and the largest delay."""
     lines = claims(spark, folder)
     month_end = next_month_start("ano", "mes")
     delay = F.floor(F.timestamp_diff("SECOND", month_end, F.col("loaded_at")) / 86400).cast("int")
@@ -246,6 +261,7 @@ def late_arrivals(spark: SparkSession, folder: str, late_after_days: int = LATE_
 
 
 def issue_accrual_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accrual year: fact rows without an issue time, or issued in an earlier or later year."""
     f = fact(spark, folder)
     y = F.year("receipt_time")
     earlier = y < F.col("accrual_year")
@@ -259,6 +275,7 @@ def issue_accrual_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def party_switchers(spark: SparkSession, folder: str) -> DataFrame:
+    """Deputy-legislatures with more than one party in the deputy dimension, the cause of doubled top-spender totals."""
     d = deputies(spark, folder)
     agg = d.groupBy("deputy_id", "legislature_year").agg(
         F.count_distinct("deputy_party").alias("parties"),
@@ -304,16 +321,19 @@ def periods_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def party_periods(lines: DataFrame) -> DataFrame:
+    """Party periods computed from claim lines in one pass."""
     return periods_from_counts(party_month_counts(lines))
 
 
 def repeated_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of claim lines equal in every column, with their number of copies."""
     lines = claims(spark, folder)
     groups = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
     return groups.select("idDocumento", "numeroDeputadoID", "source_file", "loaded_at", "valorDocumento", "copies")
 
 
 def receipt_split_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts carried on several distinct claim lines, with lines, deputies and totals."""
     lines = not_sentinel(claims(spark, folder)).distinct()
     agg = lines.groupBy(F.col("idDocumento").alias("receipt_id")).agg(
         F.count(F.lit(1)).alias("lines"),

@@ -64,6 +64,7 @@ def anomaly_scores(lines: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
 
 
 def claim_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomaly scores of every claim line of a folder."""
     return anomaly_scores(claims(spark, folder))
 
 
@@ -96,4 +97,5 @@ def name_matches(lines: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def supplier_name_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Register candidates for the supplier names of lines with unusable tax ids in a folder."""
     return name_matches(claims(spark, folder), load(spark, folder, "company_register"))

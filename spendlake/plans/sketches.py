@@ -24,6 +24,7 @@ DISTINCT_RSD = 0.01
 
 
 def approx_distinct_suppliers(spark: SparkSession, folder: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Approximate distinct suppliers per deputy and year (relative error about ``rsd``)."""
     lines = not_sentinel(claims(spark, folder)).where(F.col("cnpjCPF").isNotNull())
     return lines.groupBy("numeroDeputadoID", "ano").agg(
         F.approx_count_distinct(supplier_key("cnpjCPF"), rsd).alias("suppliers_approx")
@@ -77,6 +78,7 @@ AUDIT_SEED = 20240101
 
 
 def audit_sample(spark: SparkSession, folder: str, seed: int = AUDIT_SEED) -> DataFrame:
+    """About one percent of the claim lines of each category, more from small categories, for receipt review."""
     lines = not_sentinel(claims(spark, folder)).select(
         "idDocumento", "numeroDeputadoID", category("descricao").alias("category"), "valorDocumento", "source_file", "loaded_at"
     )

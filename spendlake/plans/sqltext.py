@@ -14,14 +14,17 @@ _BLANK = r"[\s\p{Z}]"
 
 
 def money(x: str) -> str:
+    """Cents, half up, from a double's shortest text."""
     return f"CAST(CAST({x} AS VARCHAR) AS DECIMAL(18,2))"
 
 
 def money_sum(x: str) -> str:
+    """Sum of cents as ``DECIMAL(28,2)``."""
     return f"CAST(SUM({money(x)}) AS DECIMAL(28,2))"
 
 
 def issue_time(s: str) -> str:
+    """Issue-time text as a timestamp for the three accepted spellings, else NULL."""
     return (
         f"CASE WHEN regexp_full_match({s}, '{_ISSUE_TIME_RE}') THEN "
         f"try_strptime({s}, ['%Y-%m-%dT%H:%M:%S', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END"
@@ -29,6 +32,7 @@ def issue_time(s: str) -> str:
 
 
 def supplier_key(c: str) -> str:
+    """Positional supplier key of a tax-id text."""
     return (
         f"CASE WHEN {c} IS NULL THEN NULL "
         f"WHEN substr({c}, 15, 1) = ' ' THEN 'F' || substr({c}, 1, 3) || substr({c}, 5, 3) || substr({c}, 9, 3) "
@@ -37,18 +41,22 @@ def supplier_key(c: str) -> str:
 
 
 def digits_int(c: str, type_: str = "INTEGER") -> str:
+    """Digits-only text as an integer type, else NULL."""
     return f"CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS {type_}) END"
 
 
 def category(c: str) -> str:
+    """Category with outer blanks removed, upper case."""
     return f"upper(regexp_replace({c}, '^{_BLANK}+|{_BLANK}+$', '', 'g'))"
 
 
 def collapse_blanks(c: str) -> str:
+    """Upper case with outer blanks removed and inner runs made one blank."""
     return f"upper(regexp_replace({category(c)}, '{_BLANK}+', ' ', 'g'))"
 
 
 def company_key(root: str) -> str:
+    """``J0`` + the register root as an integer padded to eight."""
     return (
         f"CASE WHEN regexp_full_match({root}, '[0-9]+') THEN "
         f"'J0' || lpad(regexp_replace({root}, '^0+([0-9])', '\\1'), 8, '0') END"
@@ -56,11 +64,13 @@ def company_key(root: str) -> str:
 
 
 def decimal_comma(c: str) -> str:
+    """Capital written with a decimal comma as a double, else NULL."""
     t = f"replace({c}, ',', '.')"
     return f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({t} AS DOUBLE) END"
 
 
 def next_month_start(y: str, m: str) -> str:
+    """Midnight on the first day of the month after (year, month)."""
     return f"make_timestamp({y} + CASE WHEN {m} = 12 THEN 1 ELSE 0 END, {m} % 12 + 1, 1, 0, 0, 0)"
 
 
@@ -68,11 +78,13 @@ NON_SENTINEL = "idDocumento <> 0"
 
 
 def check_digit(d: str, weights: tuple[int, ...]) -> str:
+    """Modulo-11 check digit of the digits under ``weights``."""
     total = " + ".join(f"CAST(substr({d}, {i + 1}, 1) AS INTEGER) * {w}" for i, w in enumerate(weights))
     return f"(CASE WHEN ({total}) % 11 < 2 THEN 0 ELSE 11 - ({total}) % 11 END)"
 
 
 def epoch_seconds(t: str) -> str:
+    """Seconds since 1970 of a timestamp."""
     return f"epoch({t})"
 
 

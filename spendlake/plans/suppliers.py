@@ -26,6 +26,7 @@ UNKNOWN_FORM = "UNKNOWN"
 
 
 def spend_by_legal_form(spark: SparkSession, folder: str) -> DataFrame:
+    """Net spend per legal form of the supplying company (``UNKNOWN`` when unregistered or unlabelled) and year."""
     f = fact(spark, folder).where(F.col("supplier_id").startswith("J"))
     labels = companies(spark, folder).groupBy("company_id").agg(F.min("company_classification").alias("_label"))
     joined = f.join(labels, f["supplier_id"] == labels["company_id"], "left")
@@ -39,6 +40,7 @@ def spend_by_legal_form(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expense_with_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact row with the register name and legal form of its company supplier, once per match."""
     f = fact(spark, folder)
     c = companies(spark, folder).where(F.col("company_id").isNotNull())
     joined = f.join(c, f["supplier_id"] == c["company_id"], "left")
@@ -46,6 +48,7 @@ def expense_with_company(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_suppliers_by_year(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` suppliers receiving the most net spend in each accrual year."""
     f = fact(spark, folder).where(F.col("supplier_id").isNotNull())
     totals = f.groupBy("accrual_year", "supplier_id").agg(
         F.sum("net_amount").alias("net_amount"),
@@ -86,6 +89,7 @@ MIN_SHARED_DEPUTIES = 20
 
 
 def shared_suppliers(spark: SparkSession, folder: str, min_deputies: int = MIN_SHARED_DEPUTIES) -> DataFrame:
+    """Suppliers paid by at least ``min_deputies`` deputies, with the parties and states of those deputies."""
     f = fact(spark, folder).where(F.col("supplier_id").isNotNull())
     per = f.groupBy("supplier_id").agg(
         F.count_distinct("deputy_id").alias("deputies"), F.sum("net_amount").alias("net_amount")
@@ -106,6 +110,7 @@ def shared_suppliers(spark: SparkSession, folder: str, min_deputies: int = MIN_S
 
 
 def person_supplier_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend paid to natural persons per deputy and year, with the largest person payee."""
     f = fact(spark, folder).where(F.col("supplier_id").startswith("F"))
     per = f.groupBy("deputy_id", "accrual_year", "supplier_id").agg(
         F.sum("net_amount").alias("s"), F.count(F.lit(1)).alias("n")
@@ -129,6 +134,7 @@ def person_supplier_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unregistered_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Company suppliers that were paid but have no register record."""
     f = fact(spark, folder).where(F.col("supplier_id").startswith("J"))
     known = companies(spark, folder).select(F.col("company_id").alias("supplier_id")).where(F.col("supplier_id").isNotNull())
     missing = f.join(known.distinct(), "supplier_id", "left_anti")
@@ -145,6 +151,7 @@ CAPITAL_MULTIPLE = 10
 
 
 def supplier_capital_ratio(spark: SparkSession, folder: str, multiple: float = CAPITAL_MULTIPLE) -> DataFrame:
+    """Registered suppliers whose received spend exceeds ``multiple`` times their largest declared capital."""
     register = load(spark, folder, "company_register")
     capital = register.select(
         company_key(null_if_empty("cnpj_root")).alias("supplier_id"),
@@ -181,6 +188,7 @@ def supplier_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_root_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Company keys with several register records: records, names, capitals and shards."""
     register = load(spark, folder, "company_register")
     keyed = register.select(
         company_key(null_if_empty("cnpj_root")).alias("company_id"),

@@ -65,6 +65,7 @@ CLAIM_FIELDS = (
 
 
 def claim_field_type(name: str) -> T.DataType:
+    """Typed-layer type of one claim field."""
     if name in CLAIM_INT_FIELDS:
         return T.IntegerType()
     if name in CLAIM_LONG_FIELDS:

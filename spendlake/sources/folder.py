@@ -28,6 +28,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One staged table of ``folder`` (``{table}.parquet``), with its declared schema where it has one."""
     path = f"{folder.rstrip('/')}/{table}.parquet"
     if table == "claim_records":
         return spread(spark.read.schema(CLAIM_LINES).parquet(path))

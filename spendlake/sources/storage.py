@@ -55,6 +55,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -77,6 +78,7 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 
 def table_path(root: str, spec: TableSpec) -> str:
+    """Folder of table ``spec`` under ``root``."""
     return f"{root.rstrip('/')}/{spec.name}"
 
 
@@ -185,6 +187,7 @@ def replace_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec, root
 
 
 def append_rows(df: DataFrame, spec: TableSpec, root: str) -> str:
+    """Add ``df`` to table ``spec`` under ``root`` as new files, creating the table if needed."""
     target = table_path(root, spec)
     _writer(df.select(*spec.columns), spec).mode("append").save(target)
     return target

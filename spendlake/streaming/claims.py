@@ -132,6 +132,7 @@ def stream_distinct_lines(
 
 
 def streamed_distinct_lines(spark: SparkSession, sink: str) -> DataFrame:
+    """The distinct lines written by :func:`stream_distinct_lines` so far."""
     return spark.read.schema(CLAIM_LINES).parquet(sink)
 
 
@@ -190,6 +191,7 @@ def stream_monthly_spend(
 
 
 def streamed_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly spend table kept by :func:`stream_monthly_spend`."""
     if not path_exists(spark, f"{root}/{MONTHLY_SPEC.name}"):
         return spark.createDataFrame([], MONTHLY)
     return read_table(spark, MONTHLY_SPEC, root)
@@ -320,6 +322,7 @@ def stream_fact_upsert(lines: DataFrame, root: str, checkpoint: str, available_n
 
 
 def streamed_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The fact kept by :func:`stream_fact_upsert`, with the eleven fact columns."""
     cols = list(star.FACT_COLUMNS)
     if not path_exists(spark, f"{root}/{UPSERT_FACT.name}"):
         return spark.createDataFrame([], UPSERT_FACT.schema).select(*cols)
