@@ -82,17 +82,11 @@ def stored_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, PARTY_HISTORY, root).select(*HISTORY_COLUMNS)
 
 
-LOAD_SPLIT = "2020-01-01 00:00:00"
-
-
 def deputy_party_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The party history after merging two loads: the lines that reached
-    staging before 2020, then the rest."""
-    lines = claims(spark, folder)
+    """Merge the folder's staged claim lines into a new history store and
+    return the periods it holds."""
     root = scratch_folder(spark, "history")
-    cut = F.lit(LOAD_SPLIT).cast("timestamp_ntz")
-    merge_party_history(spark, lines.where(F.col("loaded_at") < cut), root)
-    merge_party_history(spark, lines.where(~(F.col("loaded_at") < cut) | F.col("loaded_at").isNull()), root)
+    merge_party_history(spark, claims(spark, folder), root)
     return stored_history(spark, root)
 
 

@@ -151,3 +151,16 @@ def test_refresh_from_raw_files(spark, workdir):
     assert len(log.collect()) == 8
     assert {tuple(r) for r in read_table(spark, TAB_EXPENSE, f"{workdir}/sot").collect()} == golden.EXPECTED_FACT
     assert {tuple(r) for r in read_table(spark, TAB_COMPANY, f"{workdir}/sot").collect()} == golden.EXPECTED_COMPANY
+
+
+def test_party_history_merged_in_loads_equals_one_pass(spark, data_root, workdir):
+    from spendlake.plans import history, reports
+    from spendlake.sources.folder import load
+
+    lines = load(spark, os.path.join(data_root, "odd"), "claim_records")
+    cut = F.lit("2020-01-01 00:00:00").cast("timestamp_ntz")
+    history.merge_party_history(spark, lines.where(F.col("loaded_at") < cut), workdir)
+    history.merge_party_history(spark, lines.where(~(F.col("loaded_at") < cut)), workdir)
+    merged = sorted(tuple(r) for r in history.stored_history(spark, workdir).collect())
+    once = sorted(tuple(r) for r in reports.party_periods(lines).collect())
+    assert merged == once
