@@ -9,6 +9,11 @@ spec says so. Writers never leave a half-written table readable:
 - :func:`replace_partition` swaps a single partition folder the same way;
 - :func:`append_rows` adds files, which is how the check log grows.
 
+A replaced table or partition is not deleted: it moves to
+``{root}/_retired/``, where it stays available for a rollback until a
+retention job prunes it. The only folders removed here are staging folders
+made by the same call.
+
 Scratch folders live under the session's ``spark.checkpoint.dir`` (a shared
 folder on a cluster); a local folder is made only when it is unset.
 """
@@ -71,12 +76,17 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def _delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created in the current call."""
+    """Delete a staging folder this module created in the current call."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
+def retired_folder(root: str, name: str, token: str) -> str:
+    """Where a replaced version of table ``name`` is kept."""
+    return f"{root.rstrip('/')}/_retired/{name}-{token}"
+
+
 def table_path(root: str, spec: TableSpec) -> str:
     """Folder of table ``spec`` under ``root``."""
     return f"{root.rstrip('/')}/{spec.name}"
@@ -117,15 +127,11 @@ def replace_table(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str
     target = table_path(root, spec)
     token = uuid.uuid4().hex[:12]
     staging = f"{target}.staging-{token}"
-    retired = f"{target}.retired-{token}"
     laid_out = _layout(df, spec).select(*spec.columns)
     _writer(laid_out, spec).mode("errorifexists").save(staging)
-    had_old = path_exists(spark, target)
-    if had_old:
-        _rename(spark, target, retired)
+    if path_exists(spark, target):
+        _rename(spark, target, retired_folder(root, spec.name, token))
     _rename(spark, staging, target)
-    if had_old:
-        _delete_own(spark, retired)
     return target
 
 
@@ -142,17 +148,13 @@ def replace_partition(spark: SparkSession, df: DataFrame, spec: TableSpec, root:
     _writer(laid_out, spec).mode("errorifexists").save(staging)
     new_part = f"{staging}/{part}"
     old_part = f"{target}/{part}"
-    retired = f"{target}.retired-{token}"
     if not path_exists(spark, target):
         fs, p = _fs(spark, target)
         fs.mkdirs(p)
-    had_old = path_exists(spark, old_part)
-    if had_old:
-        _rename(spark, old_part, retired)
+    if path_exists(spark, old_part):
+        _rename(spark, old_part, f"{retired_folder(root, spec.name, token)}/{part}")
     if path_exists(spark, new_part):
         _rename(spark, new_part, old_part)
-    if had_old:
-        _delete_own(spark, retired)
     _delete_own(spark, staging)
     return target
 
@@ -172,16 +174,13 @@ def replace_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec, root
     if not path_exists(spark, target):
         fs, p = _fs(spark, target)
         fs.mkdirs(p)
+    retired = retired_folder(root, spec.name, token)
     for value in values:
         part = f"{spec.partition_by}={value}"
-        retired = f"{target}.retired-{token}-{value}"
-        had_old = path_exists(spark, f"{target}/{part}")
-        if had_old:
-            _rename(spark, f"{target}/{part}", retired)
+        if path_exists(spark, f"{target}/{part}"):
+            _rename(spark, f"{target}/{part}", f"{retired}/{part}")
         if path_exists(spark, f"{staging}/{part}"):
             _rename(spark, f"{staging}/{part}", f"{target}/{part}")
-        if had_old:
-            _delete_own(spark, retired)
     _delete_own(spark, staging)
     return target
 

@@ -7,11 +7,13 @@ kept in a checkpoint folder, so a stopped job resumes where it left off.
 Exactly-once output. Micro-batches may be replayed after a failure, so every
 sink here is idempotent per batch:
 
-- append-style outputs go to a ``batch=N`` partition written with dynamic
+- every output goes to a ``batch=N`` partition written with dynamic
   partition overwrite: a replay rewrites exactly its own files;
-- upserted tables (monthly spend, the fact) receive the *full* current value
-  of each changed key from the stream's state and replace the affected year
-  partitions, so applying a batch twice changes nothing.
+- upserted tables (monthly spend, the fact) are change logs: each batch
+  writes the *full* current value of every key it changed, taken from the
+  stream's state, and readers take each key's value from its latest batch
+  (merge on read). No batch rewrites earlier data, so a micro-batch costs
+  what it changed, not the size of the year it touched.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from spendlake.functions.keys import supplier_key
 from spendlake.functions.parsing import money, next_month_start
 from spendlake.operators import ingest, star
 from spendlake.schemas import CLAIM_DOCUMENTS, CLAIM_LINE_COLUMNS, CLAIM_LINES, TYPED_CLAIMS, TableSpec, with_fields
-from spendlake.sources.storage import path_exists, read_table, replace_partitions
+from spendlake.sources.storage import path_exists
 
 BATCH = "batch"
 
@@ -150,22 +152,17 @@ MONTHLY_SPEC = TableSpec("monthly_spend", MONTHLY, partition_by="ano")
 MONTHLY_KEYS = ("numeroDeputadoID", "ano", "mes")
 
 
-def _upsert_years(changed: DataFrame, spec: TableSpec, root: str, keys: tuple[str, ...]) -> None:
-    """Replace the year partitions touched by ``changed`` with the old rows
-    of other keys plus the changed rows (full values, so idempotent). All
-    touched years are written by one job, then swapped in."""
-    spark = changed.sparkSession
-    changed = changed.persist()
-    try:
-        years = [r[0] for r in changed.select(spec.partition_by).distinct().collect()]
-        merged = changed
-        if path_exists(spark, f"{root}/{spec.name}"):
-            old = read_table(spark, spec, root).where(F.col(spec.partition_by).isin(years))
-            cond = [old[k].eqNullSafe(changed[k]) for k in keys]
-            merged = old.join(changed, cond, "left_anti").unionByName(changed)
-        replace_partitions(spark, merged, spec, root, years)
-    finally:
-        changed.unpersist()
+def latest_per_key(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Each key's row from its latest batch in a change log."""
+    values = [c for c in changes.columns if c not in keys and c != BATCH]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema(with_fields(schema, (BATCH, T.LongType()))).parquet(path)
 
 
 LATE_LIMIT_DAYS = 365
@@ -176,7 +173,8 @@ def stream_monthly_spend(
 ) -> StreamingQuery:
     """Keep ``{root}/monthly_spend`` current: net spend and line count per
     deputy and accrual month, ignoring sentinel receipts and lines loaded
-    more than ``late_limit_days`` after the month ended."""
+    more than ``late_limit_days`` after the month ended. Each batch logs the
+    new totals of the months it changed."""
     limit = next_month_start("ano", "mes") + F.expr(f"INTERVAL {int(late_limit_days)} DAYS")
     counted = star.not_sentinel(lines).where(F.col("loaded_at") <= limit)
     totals = counted.groupBy(*MONTHLY_KEYS).agg(
@@ -184,17 +182,19 @@ def stream_monthly_spend(
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _upsert_years(batch, MONTHLY_SPEC, root, MONTHLY_KEYS)
+        _write_batch_partition(batch.select(*MONTHLY.fieldNames()), f"{root}/{MONTHLY_SPEC.name}", batch_id, ("ano",))
 
     writer = totals.writeStream.outputMode("update").foreachBatch(each)
     return _run(writer, checkpoint, available_now)
 
 
 def streamed_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly spend table kept by :func:`stream_monthly_spend`."""
-    if not path_exists(spark, f"{root}/{MONTHLY_SPEC.name}"):
+    """The monthly spend kept by :func:`stream_monthly_spend`: each month's
+    value from its latest batch."""
+    changes = _read_changes(spark, f"{root}/{MONTHLY_SPEC.name}", MONTHLY)
+    if changes is None:
         return spark.createDataFrame([], MONTHLY)
-    return read_table(spark, MONTHLY_SPEC, root)
+    return latest_per_key(changes, MONTHLY_KEYS).select(*MONTHLY.fieldNames())
 
 
 # Supplier alerts.
@@ -307,23 +307,26 @@ UPSERT_FACT = TableSpec("tab_expense", _upsert_fact_schema(), partition_by="accr
 
 
 def stream_fact_upsert(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``{root}/tab_expense`` current by merging each batch: the stream
-    keeps running sums per raw receipt grouping, and each batch replaces the
-    changed groups' rows in the year partitions they belong to. The stored
-    rows carry the raw grouping fields, which identify a row for merging."""
+    """Keep the fact under ``{root}/tab_expense`` current by merging each
+    batch: the stream keeps running sums per raw receipt grouping, and each
+    batch logs the new value of every grouping it changed (an insert for a
+    new grouping, an update otherwise), by accrual year. The stored rows
+    carry the raw grouping fields, which identify a row across batches."""
     sums = star.receipt_sums(lines)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = star.fact_from_sums(batch, keep_raw=True)
-        _upsert_years(rows, UPSERT_FACT, root, RAW_KEYS)
+        rows = star.fact_from_sums(batch, keep_raw=True).select(*UPSERT_FACT.columns)
+        _write_batch_partition(rows, f"{root}/{UPSERT_FACT.name}", batch_id, ("accrual_year",))
 
     writer = sums.writeStream.outputMode("update").foreachBatch(each)
     return _run(writer, checkpoint, available_now)
 
 
 def streamed_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The fact kept by :func:`stream_fact_upsert`, with the eleven fact columns."""
+    """The fact kept by :func:`stream_fact_upsert`: each raw receipt
+    grouping's row from its latest batch, with the eleven fact columns."""
     cols = list(star.FACT_COLUMNS)
-    if not path_exists(spark, f"{root}/{UPSERT_FACT.name}"):
+    changes = _read_changes(spark, f"{root}/{UPSERT_FACT.name}", UPSERT_FACT.schema)
+    if changes is None:
         return spark.createDataFrame([], UPSERT_FACT.schema).select(*cols)
-    return read_table(spark, UPSERT_FACT, root).select(*cols)
+    return latest_per_key(changes, (*RAW_KEYS, "accrual_year")).select(*cols)
