@@ -24,6 +24,8 @@ from spendlake.plans.lake_jobs import claims
 from spendlake.plans.reports import monthly_spend
 
 HISTORY_MONTHS = 12
+# Category value for lines whose description is missing or blank.
+NO_CATEGORY = "(none)"
 
 
 def _month_text(index: F.Column) -> F.Column:
@@ -81,9 +83,10 @@ SEED = 7
 def category_mix(lines: DataFrame) -> DataFrame:
     """Per deputy and year: positive net spend per category, one column per
     category (the expense catalogue, a few dozen entries)."""
-    per = not_sentinel(lines).groupBy("numeroDeputadoID", "ano", category("descricao").alias("category")).agg(
+    named = F.coalesce(F.nullif(category("descricao"), F.lit("")), F.lit(NO_CATEGORY))
+    per = not_sentinel(lines).groupBy("numeroDeputadoID", "ano", named.alias("category")).agg(
         F.sum(money("valorLiquido")).cast("double").alias("net")
-    ).where((F.col("net") > 0) & F.col("category").isNotNull())
+    ).where(F.col("net") > 0)
     return per.groupBy("numeroDeputadoID", "ano").pivot("category").agg(F.first("net")).na.fill(0.0)
 
 
@@ -130,7 +133,7 @@ def disallowance_features(lines: DataFrame) -> DataFrame:
     return not_sentinel(lines).where(F.col("valorDocumento") > 0).select(
         "idDocumento",
         "numeroDeputadoID",
-        F.coalesce(category("descricao"), F.lit("")).alias("category"),
+        F.coalesce(F.nullif(category("descricao"), F.lit("")), F.lit(NO_CATEGORY)).alias("category"),
         "valorDocumento",
         (F.coalesce(money("valorGlosa"), F.lit(0)) > 0).cast("double").alias("label"),
         F.log1p(F.col("valorDocumento")).alias("log_gross"),

@@ -117,7 +117,7 @@ def test_disallowance_model_learns_a_planted_rule(spark):
     rng = random.Random(6)
     records = []
     for i in range(3000):
-        cat = rng.choice(["FUEL", "MEAL", "HOTEL", "TAXI"])
+        cat = rng.choice(["FUEL", "MEAL", "HOTEL", "TAXI", "", None])
         gross = round(rng.uniform(10, 900), 2)
         disallowed = cat == "HOTEL" or (cat == "TAXI" and rng.random() < 0.1)
         records.append(
