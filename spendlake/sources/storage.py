@@ -87,6 +87,22 @@ def retired_folder(root: str, name: str, token: str) -> str:
     return f"{root.rstrip('/')}/_retired/{name}-{token}"
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path``."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def move_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst`` (creating ``dst``'s parent)."""
+    _rename(spark, src, dst)
+
+
+def remove_staging(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder the caller made in the same call."""
+    _delete_own(spark, path)
+
+
 def table_path(root: str, spec: TableSpec) -> str:
     """Folder of table ``spec`` under ``root``."""
     return f"{root.rstrip('/')}/{spec.name}"

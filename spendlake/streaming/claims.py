@@ -159,6 +159,43 @@ def latest_per_key(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def compact_change_log(spark: SparkSession, path: str, schema: T.StructType, keys: tuple[str, ...], partition_by: str) -> None:
+    """Fold a change log into one snapshot per ``partition_by`` value: each
+    key's latest row, stored under the latest batch number seen, so readers
+    get the same result from fewer files. Run it while the stream that
+    writes the log is stopped. Old batch folders move to ``_retired``."""
+    import uuid
+
+    from spendlake.sources.storage import list_folder, move_folder, remove_staging, retired_folder
+
+    changes = _read_changes(spark, path, schema)
+    if changes is None:
+        return
+    last = changes.agg(F.max(BATCH)).first()[0]
+    latest = latest_per_key(changes, keys).withColumn(BATCH, F.lit(last).cast("bigint"))
+    token = uuid.uuid4().hex[:12]
+    staging = f"{path}.staging-{token}"
+    latest.select(*schema.fieldNames(), BATCH).write.partitionBy(partition_by, BATCH).parquet(staging)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    for part in list_folder(spark, staging):
+        if not part.startswith(f"{partition_by}="):
+            continue
+        if path_exists(spark, f"{path}/{part}"):
+            move_folder(spark, f"{path}/{part}", f"{retired_folder(parent, name, token)}/{part}")
+        move_folder(spark, f"{staging}/{part}", f"{path}/{part}")
+    remove_staging(spark, staging)
+
+
+def compact_fact(spark: SparkSession, root: str) -> None:
+    """Compact the change log of :func:`stream_fact_upsert`."""
+    compact_change_log(spark, f"{root}/{UPSERT_FACT.name}", UPSERT_FACT.schema, (*RAW_KEYS, "accrual_year"), "accrual_year")
+
+
+def compact_monthly_spend(spark: SparkSession, root: str) -> None:
+    """Compact the change log of :func:`stream_monthly_spend`."""
+    compact_change_log(spark, f"{root}/{MONTHLY_SPEC.name}", MONTHLY, MONTHLY_KEYS, "ano")
+
+
 def _read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     if not path_exists(spark, path):
         return None

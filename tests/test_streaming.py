@@ -39,6 +39,26 @@ def test_stream_fact_upsert_equals_batch_fact(spark, workdir):
     assert {tuple(r) for r in streams.streamed_fact(spark, workdir).collect()} == want
 
 
+def test_compacted_fact_reads_the_same_and_keeps_streaming(spark, workdir):
+    rows = _lines(spark)
+    def start(landing, cp):
+        return streams.stream_fact_upsert(streams.claim_line_stream(spark, landing), workdir, cp)
+
+    _two_runs(spark, rows, CLAIM_LINES, workdir, start)
+    before = {tuple(r) for r in streams.streamed_fact(spark, workdir).collect()}
+    streams.compact_fact(spark, workdir)
+    assert {tuple(r) for r in streams.streamed_fact(spark, workdir).collect()} == before
+    years = [p for p in os.listdir(f"{workdir}/tab_expense") if p.startswith("accrual_year=")]
+    assert all(len([b for b in os.listdir(f"{workdir}/tab_expense/{y}") if b.startswith("batch=")]) == 1 for y in years)
+    extra = list(golden.claim_rows()[0])
+    extra[-1] = dt.datetime(2018, 2, 1)
+    _land(spark, [tuple(extra)], CLAIM_LINES, f"{workdir}/landing")
+    start(f"{workdir}/landing", f"{workdir}/checkpoint").awaitTermination()
+    after = {tuple(r) for r in streams.streamed_fact(spark, workdir).collect()}
+    want = {tuple(r) for r in star.expense_fact(spark.createDataFrame(rows + [tuple(extra)], CLAIM_LINES)).collect()}
+    assert after == want
+
+
 def test_stream_dedup_keeps_one_copy(spark, workdir):
     rows = _lines(spark)
     sink = f"{workdir}/distinct"
