@@ -21,7 +21,9 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bipartite_components(edges: DataFrame, left_nodes: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+def bipartite_components(
+    edges: DataFrame, left_nodes: DataFrame, left: str, right: str, rounds_per_check: int = 1
+) -> tuple[DataFrame, DataFrame]:
     """Connected components of a bipartite graph by min-label propagation.
 
     ``edges`` has columns ``left`` and ``right``; ``left_nodes`` lists every
@@ -29,15 +31,19 @@ def bipartite_components(edges: DataFrame, left_nodes: DataFrame, left: str, rig
     smallest left node. Returns (left node -> component, right node ->
     component). Rounds run until no label changes; each round moves labels
     two hops, so the number of rounds is about half the largest diameter.
+    Labels only decrease, so ``rounds_per_check`` rounds run between
+    checkpoints, and a check that finds no change has reached the fixed point.
     """
     e = _checkpoint(edges.select(left, right).distinct())
     labels = _checkpoint(left_nodes.select(left).distinct().withColumn("component", F.col(left)))
     while True:
-        right_labels = e.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
-        offered = e.join(right_labels, right).groupBy(left).agg(F.min("component").alias("_offer"))
-        new = labels.join(offered, left, "left").select(
-            left, F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component")
-        )
+        new = labels
+        for _ in range(rounds_per_check):
+            right_labels = e.join(new, left).groupBy(right).agg(F.min("component").alias("component"))
+            offered = e.join(right_labels, right).groupBy(left).agg(F.min("component").alias("_offer"))
+            new = new.join(offered, left, "left").select(
+                left, F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component")
+            )
         new = _checkpoint(new)
         changed = new.join(labels.withColumnRenamed("component", "_old"), left).where(
             F.col("component") != F.col("_old")

@@ -65,3 +65,10 @@ def test_year_filter_reaches_the_scan(spark, workdir):
     lines = spark.read.parquet(f"{workdir}/claims")
     plan = golden.plan_text(star.expense_fact(lines).where(F.col("accrual_year") == 2017))
     assert "EqualTo(ano,2017)" in plan
+
+
+def test_one_root_with_two_names_gives_two_company_rows(spark):
+    rows = [("12345678", "ALFA LTDA", "2062", "", "", "", "", "s0"), ("12345678", "ALFA S.A.", "2062", "", "", "", "", "s1")]
+    register = spark.createDataFrame(rows, golden.REGISTER_SCHEMA)
+    companies = star.company_dim(ingest.companies(register), ingest.legal_forms(golden.legal_forms(spark)))
+    assert sorted(r.company_name for r in companies.where("company_id = 'J012345678'").collect()) == ["ALFA LTDA", "ALFA S.A."]
