@@ -1,6 +1,6 @@
 """Command line: rebuild the lake from raw staging files.
 
-    spark-submit --master yarn -m spendlake \\
+    spark-submit --master yarn --py-files spendlake.zip spendlake/__main__.py \\
         --claims 's3a://bucket/staging/Ano-*.json' \\
         --register 's3a://bucket/staging/K3241.K03200Y*.EMPRECSV' \\
         --legal-forms 's3a://bucket/staging/F.K03200$Z.D21217.NATJUCSV' \\
