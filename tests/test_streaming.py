@@ -6,7 +6,6 @@ import json
 import os
 
 import golden
-from pyspark.sql import functions as F
 
 from spendlake.operators import star
 from spendlake.schemas import CLAIM_DOCUMENTS, CLAIM_LINES
