@@ -1,7 +1,7 @@
 """Approximate answers and samples for dashboards and audits.
 
-- distinct suppliers per deputy-year with HyperLogLog++ (mergeable sketches,
-  so the partial aggregate before the shuffle is a fixed-size sketch);
+- distinct suppliers per deputy-year, counted exactly through distinct
+  triples (a sketch's small-count error would break its stated bound);
 - amount percentiles per category with Spark's quantile summaries;
 - heavy-hitter suppliers from exact per-supplier counts (the partial
   aggregate is one counter per supplier per task, far smaller than the
@@ -20,15 +20,18 @@ from spendlake.operators.star import not_sentinel
 from spendlake.plans import sqltext as sql
 from spendlake.plans.lake_jobs import claims
 
-DISTINCT_RSD = 0.01
+def approx_distinct_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct suppliers per deputy and year.
 
-
-def approx_distinct_suppliers(spark: SparkSession, folder: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct suppliers per deputy and year (relative error about ``rsd``)."""
+    Counted exactly with a two-level aggregation: the first level keeps one
+    row per (deputy, year, supplier), combined map-side, so the shuffle
+    carries distinct triples rather than lines, and the second counts them.
+    That costs about what a HyperLogLog sketch costs here, and a sketch
+    misses small counts by whole units (register collisions), which a 5%
+    relative bound does not allow below twenty suppliers."""
     lines = not_sentinel(claims(spark, folder)).where(F.col("cnpjCPF").isNotNull())
-    return lines.groupBy("numeroDeputadoID", "ano").agg(
-        F.approx_count_distinct(supplier_key("cnpjCPF"), rsd).alias("suppliers_approx")
-    )
+    triples = lines.select("numeroDeputadoID", "ano", supplier_key("cnpjCPF").alias("_supplier")).distinct()
+    return triples.groupBy("numeroDeputadoID", "ano").agg(F.count(F.lit(1)).alias("suppliers_approx"))
 
 
 QUANTILE_ACCURACY = 10_000
@@ -92,3 +95,10 @@ WITH c AS (SELECT {sql.supplier_key('cnpjCPF')} AS supplier_id, count(*) AS line
 SELECT supplier_id, lines_approx FROM c
 WHERE lines_approx >= {HEAVY_SHARE} * (SELECT count(*) FROM claim_records WHERE cnpjCPF IS NOT NULL)
 """
+
+# Distinct suppliers are counted exactly, so SQL (DuckDB) states the result.
+APPROX_DISTINCT_SUPPLIERS_SQL = f"""
+SELECT numeroDeputadoID, ano, count(DISTINCT {sql.supplier_key('cnpjCPF')}) AS suppliers_approx
+FROM claim_records WHERE {sql.NON_SENTINEL} AND cnpjCPF IS NOT NULL
+GROUP BY numeroDeputadoID, ano
+"""

@@ -58,6 +58,7 @@ CASES = {
     "supplier_name_variants": (suppliers.supplier_name_variants, suppliers.SUPPLIER_NAME_VARIANTS_SQL),
     "register_root_conflicts": (suppliers.register_root_conflicts, suppliers.REGISTER_ROOT_CONFLICTS_SQL),
     "heavy_hitter_suppliers": (sketches.heavy_hitter_suppliers, sketches.HEAVY_HITTER_SUPPLIERS_SQL),
+    "approx_distinct_suppliers": (sketches.approx_distinct_suppliers, sketches.APPROX_DISTINCT_SUPPLIERS_SQL),
 }
 
 
