@@ -65,3 +65,25 @@ def test_heavy_hitters_complete_and_close(spark, data_root):
     got = {r.supplier_id: r.lines_approx for r in sketches.heavy_hitter_suppliers(spark, path).collect()}
     assert {k for k, c in counts.items() if c >= 0.01 * n} <= set(got)
     assert all(counts[k] >= 0.009 * n and abs(v - counts[k]) <= 0.001 * n for k, v in got.items())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_audit_sample_is_real_and_binomially_sized(spark, data_root, folder):
+    from spendlake.functions.text import category
+    from spendlake.operators.star import not_sentinel
+    from spendlake.sources.folder import load
+
+    path = os.path.join(data_root, folder)
+    lines = not_sentinel(load(spark, path, "claim_records")).select(
+        "idDocumento", "numeroDeputadoID", category("descricao").alias("category"), "valorDocumento", "source_file", "loaded_at"
+    )
+    sample = sketches.audit_sample(spark, path)
+    assert sample.columns == lines.columns
+    keys = [sample[c].eqNullSafe(lines[c]) for c in lines.columns]
+    assert sample.join(lines.distinct(), keys, "left_anti").count() == 0
+    sizes = {r[0]: r[1] for r in lines.groupBy("category").count().collect()}
+    picked = {r[0]: r[1] for r in sample.groupBy("category").count().collect()}
+    for cat, n in sizes.items():
+        p = min(1.0, 5 / n) if n < 500 else 0.01
+        assert abs(picked.get(cat, 0) - n * p) <= 4 * math.sqrt(n * p * (1 - p)) + 1e-9
+    assert sample.count() == sketches.audit_sample(spark, path).count()
