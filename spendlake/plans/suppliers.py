@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import company_key, supplier_key
-from spendlake.functions.parsing import decimal_comma, null_if_empty
+from spendlake.functions.parsing import decimal_comma, digits_int, null_if_empty
 from spendlake.functions.text import normalized_name
 from spendlake.operators.star import not_sentinel
 from spendlake.plans import lake_jobs
@@ -39,6 +39,30 @@ def spend_by_legal_form(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+SIZE_CLASSES = {1: "micro", 3: "small", 5: "other"}
+
+
+def spend_by_company_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Net spend per size class of the supplying company and accrual year.
+
+    A company fact row takes the register's size code of its company key
+    (the smallest code when the register disagrees); unregistered companies
+    and records without a code are ``unknown``. Person suppliers are left
+    out. Each fact row counts once."""
+    f = fact(spark, folder).where(F.col("supplier_id").startswith("J"))
+    register = load(spark, folder, "company_register")
+    sizes = register.select(
+        company_key(null_if_empty("cnpj_root")).alias("_key"), digits_int("size_code").alias("_size")
+    ).where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("_size").alias("_size"))
+    joined = f.join(sizes, f["supplier_id"] == sizes["_key"], "left")
+    label = F.coalesce(F.create_map(*[x for k, v in SIZE_CLASSES.items() for x in (F.lit(k), F.lit(v))])[F.col("_size")], F.lit("unknown"))
+    return joined.groupBy(label.alias("size_class"), "accrual_year").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_distinct("supplier_id").alias("suppliers"),
+        F.sum("net_amount").alias("net_amount"),
+    )
+
+
 def expense_with_company(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact row with the register name and legal form of its company supplier, once per match."""
     f = fact(spark, folder)
@@ -284,3 +308,14 @@ FROM (SELECT {sql.company_key("NULLIF(cnpj_root, '')")} AS company_id, corporate
              {sql.decimal_comma("NULLIF(capital_text, '')")} AS capital, shard FROM company_register)
 WHERE company_id IS NOT NULL GROUP BY company_id HAVING count(*) >= 2
 """
+
+SPEND_BY_COMPANY_SIZE_SQL = f"""
+WITH sizes AS (SELECT {sql.company_key("NULLIF(cnpj_root, '')")} AS k, min({sql.digits_int('size_code')}) AS size
+               FROM company_register GROUP BY 1 HAVING k IS NOT NULL)
+SELECT coalesce(CASE s.size WHEN 1 THEN 'micro' WHEN 3 THEN 'small' WHEN 5 THEN 'other' END, 'unknown') AS size_class,
+       f.accrual_year, count(*) AS fact_rows, count(DISTINCT f.supplier_id) AS suppliers,
+       CAST(sum(f.net_amount) AS DECIMAL(28,2)) AS net_amount
+FROM ({_FACT}) f LEFT JOIN sizes s ON f.supplier_id = s.k
+WHERE starts_with(f.supplier_id, 'J')
+GROUP BY ALL
+"""

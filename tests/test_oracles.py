@@ -57,6 +57,7 @@ CASES = {
     "supplier_capital_ratio": (suppliers.supplier_capital_ratio, suppliers.SUPPLIER_CAPITAL_RATIO_SQL),
     "supplier_name_variants": (suppliers.supplier_name_variants, suppliers.SUPPLIER_NAME_VARIANTS_SQL),
     "register_root_conflicts": (suppliers.register_root_conflicts, suppliers.REGISTER_ROOT_CONFLICTS_SQL),
+    "spend_by_company_size": (suppliers.spend_by_company_size, suppliers.SPEND_BY_COMPANY_SIZE_SQL),
     "heavy_hitter_suppliers": (sketches.heavy_hitter_suppliers, sketches.HEAVY_HITTER_SUPPLIERS_SQL),
     "approx_distinct_suppliers": (sketches.approx_distinct_suppliers, sketches.APPROX_DISTINCT_SUPPLIERS_SQL),
 }
