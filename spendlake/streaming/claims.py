@@ -43,6 +43,25 @@ def claim_document_stream(spark: SparkSession, folder: str, files_per_batch: int
     return spark.readStream.schema(CLAIM_DOCUMENTS).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def claim_document_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 16) -> DataFrame:
+    """JSON claim documents landing as files under ``folder`` (subfolders
+    included, so a re-delivery can land beside the first delivery), as
+    ``file_name`` (the file's own name), ``received_at`` (its modification
+    time) and ``body`` (its whole text)."""
+    raw = (
+        spark.readStream.format("text")
+        .option("wholetext", True)
+        .option("recursiveFileLookup", True)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(folder)
+    )
+    return raw.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").cast(T.TimestampNTZType()).alias("received_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def claim_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Staged claim lines (the 33 staged columns) landing as Parquet files."""
     return spark.readStream.schema(CLAIM_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -113,3 +113,27 @@ def test_stream_documents_first_delivery_only(spark, workdir):
     assert got == [("a.json", 1), ("b.json", 2)]
     quarantined = [r.file_name for r in spark.read.parquet(f"{workdir}/quarantine").collect()]
     assert quarantined == ["bad.json"]
+
+
+def test_stream_documents_from_landed_files(spark, workdir):
+    import time
+
+    landing = os.path.join(workdir, "landing-files")
+    os.makedirs(os.path.join(landing, "first"))
+    os.makedirs(os.path.join(landing, "again"))
+    doc = {"dados": [{"ano": 2017, "idDocumento": 1, "numeroDeputadoID": 9}]}
+    with open(os.path.join(landing, "first", "a.json"), "w") as fh:
+        json.dump(doc, fh)
+
+    def run():
+        streams.stream_claim_documents(streams.claim_document_file_stream(spark, landing), workdir, f"{workdir}/cp").awaitTermination()
+
+    run()
+    time.sleep(1.1)
+    with open(os.path.join(landing, "again", "a.json"), "w") as fh:
+        json.dump({"dados": [{"ano": 2017, "idDocumento": 2, "numeroDeputadoID": 9}]}, fh)
+    with open(os.path.join(landing, "again", "b.json"), "w") as fh:
+        json.dump({"dados": [{"ano": 2018, "idDocumento": 3, "numeroDeputadoID": 9}]}, fh)
+    run()
+    got = sorted((r.file_name, r.idDocumento) for r in streams.streamed_claims(spark, workdir).collect())
+    assert got == [("a.json", 1), ("b.json", 3)]
