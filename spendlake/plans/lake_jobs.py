@@ -375,3 +375,32 @@ SELECT f.*, c.company_name, c.company_classification
 FROM ({EXPENSE_FACT_SQL}) f
 LEFT JOIN ({COMPANY_DIM_BYTES_SQL}) c ON f.supplier_id = c.company_id
 """
+
+
+def _field_kinds() -> list[tuple[str, str]]:
+    from spendlake.schemas import CLAIM_FIELDS, CLAIM_INT_FIELDS, CLAIM_LONG_FIELDS, CLAIM_MONEY_FIELDS
+
+    def kind(n: str) -> str:
+        if n in CLAIM_INT_FIELDS:
+            return "int"
+        if n in CLAIM_LONG_FIELDS:
+            return "long"
+        return "money" if n in CLAIM_MONEY_FIELDS else "text"
+
+    return [(n, kind(n)) for n in CLAIM_FIELDS]
+
+
+CLAIM_FIELD_KINDS = _field_kinds()
+
+INGEST_CLAIMS_SQL = sql.claims_from_documents("claim_files", CLAIM_FIELD_KINDS)
+
+QUARANTINE_CLAIM_FILES_SQL = """
+SELECT file_name, received_at, reason FROM (
+  SELECT file_name, received_at,
+         CASE WHEN NOT json_valid(body) THEN 'unparseable'
+              WHEN json_type(body) <> 'OBJECT' OR coalesce(json_type(body, '$.dados'), 'NULL') = 'NULL' THEN 'no_dados'
+              WHEN json_type(body, '$.dados') <> 'ARRAY' THEN 'not_array'
+              WHEN json_array_length(body, '$.dados') = 0 THEN 'empty' END AS reason
+  FROM claim_files)
+WHERE reason IS NOT NULL
+"""

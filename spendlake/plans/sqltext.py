@@ -104,3 +104,33 @@ def tax_id_ok(c: str, cnpj: tuple[tuple[int, ...], tuple[int, ...]], cpf: tuple[
         f"OR regexp_full_match({c}, '[0-9]{{3}}\\.[0-9]{{3}}\\.[0-9]{{3}}/[0-9]{{2}}  - ')) AND "
         f"CASE length({d}) WHEN 14 THEN {company} WHEN 11 THEN {person} ELSE false END, false)"
     )
+
+
+_NUMBER_TEXT = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _claim_field(name: str, kind: str) -> str:
+    text = f"json_extract_string(e, '$.{name}')"
+    trimmed = f"trim({text})"
+    number = f"CASE WHEN regexp_full_match({trimmed}, '{_NUMBER_TEXT}') THEN TRY_CAST({trimmed} AS DECIMAL(38,18)) END"
+    if kind == "int":
+        return f"CASE WHEN {number} = floor({number}) THEN TRY_CAST({number} AS INTEGER) END AS {name}"
+    if kind == "long":
+        return f"CASE WHEN {number} = floor({number}) THEN TRY_CAST({number} AS BIGINT) END AS {name}"
+    if kind == "money":
+        return f"CASE WHEN regexp_full_match({trimmed}, '{_NUMBER_TEXT}') THEN TRY_CAST({trimmed} AS DECIMAL(18,2)) END AS {name}"
+    return f"{text} AS {name}"
+
+
+def claims_from_documents(documents: str, fields: list[tuple[str, str]], keep: tuple[str, ...] = ()) -> str:
+    """Claim elements of the loadable documents of relation ``documents``:
+    the body is one JSON object whose ``dados`` is an array; elements that
+    are objects give one row each, every field read from its text."""
+    kept = "".join(f"{k}, " for k in keep)
+    return f"""
+WITH docs AS (SELECT * FROM {documents}
+              WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.dados') = 'ARRAY'),
+     elements AS (SELECT {kept}unnest(json_extract(body, '$.dados[*]')) AS e FROM docs)
+SELECT {kept}{', '.join(_claim_field(n, k) for n, k in fields)}
+FROM elements WHERE json_type(e) = 'OBJECT'
+"""

@@ -10,6 +10,8 @@ from spendlake.plans import audits, history, lake_jobs, reports, sketches, suppl
 
 CASES = {
     "ingest_companies": (lake_jobs.ingest_companies, lake_jobs.INGEST_COMPANIES_SQL),
+    "ingest_claims": (lake_jobs.ingest_claims, lake_jobs.INGEST_CLAIMS_SQL),
+    "quarantine_claim_files": (lake_jobs.quarantine_claim_files, lake_jobs.QUARANTINE_CLAIM_FILES_SQL),
     "expense_fact": (lake_jobs.expense_fact, lake_jobs.EXPENSE_FACT_SQL),
     "deputy_dim": (lake_jobs.deputy_dim, lake_jobs.DEPUTY_DIM_SQL),
     "time_dim": (lake_jobs.time_dim, lake_jobs.TIME_DIM_SQL),
