@@ -404,3 +404,16 @@ SELECT file_name, received_at, reason FROM (
   FROM claim_files)
 WHERE reason IS NOT NULL
 """
+
+INGEST_LEGAL_FORMS_SQL = f"""
+SELECT {sql.digits_int('code')} AS codigoNatureza, {sql.cp1252_text('label_cp1252')} AS descricaoNatureza
+FROM legal_forms
+"""
+
+COMPANY_DIM_SQL = f"""
+SELECT DISTINCT {sql.company_key("NULLIF(r.cnpj_root, '')")} AS company_id,
+       NULLIF(r.corporate_name, '') AS company_name,
+       {sql.cp1252_text('f.label_cp1252')} AS company_classification
+FROM company_register r
+LEFT JOIN legal_forms f ON {sql.digits_int('r.legal_form_code')} = {sql.digits_int('f.code')}
+"""

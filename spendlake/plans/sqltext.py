@@ -134,3 +134,21 @@ WITH docs AS (SELECT * FROM {documents}
 SELECT {kept}{', '.join(_claim_field(n, k) for n, k in fields)}
 FROM elements WHERE json_type(e) = 'OBJECT'
 """
+
+
+# Windows-1252 differs from ISO-8859-1 only in bytes 0x80-0x9F; their
+# characters come from Python's codec, the rest map to the same code point.
+_CP1252_HIGH = {
+    f"{b:02X}": bytes([b]).decode("cp1252", errors="ignore") or chr(b) for b in range(0x80, 0xA0)
+}
+
+
+def cp1252_text(blob: str) -> str:
+    """Windows-1252 bytes decoded to text, byte by byte."""
+    digits = "0123456789ABCDEF"
+    code = f"((position(substr(x, 1, 1) IN '{digits}') - 1) * 16 + position(substr(x, 2, 1) IN '{digits}') - 1)"
+    high = "MAP {" + ", ".join(f"'{k}': '{v}'" for k, v in _CP1252_HIGH.items() if v != "'") + "}"
+    return (
+        f"array_to_string(list_transform(regexp_extract_all(hex({blob}), '..'), "
+        f"lambda x: coalesce({high}[x], chr(CAST({code} AS INTEGER)))), '')"
+    )

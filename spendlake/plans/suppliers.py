@@ -319,3 +319,17 @@ FROM ({_FACT}) f LEFT JOIN sizes s ON f.supplier_id = s.k
 WHERE starts_with(f.supplier_id, 'J')
 GROUP BY ALL
 """
+
+EXPENSE_WITH_COMPANY_SQL = f"""
+SELECT f.*, c.company_name, c.company_classification
+FROM ({_FACT}) f LEFT JOIN ({lake_jobs.COMPANY_DIM_SQL}) c ON f.supplier_id = c.company_id
+"""
+
+SPEND_BY_LEGAL_FORM_SQL = f"""
+WITH labels AS (SELECT company_id, min(company_classification) AS label FROM ({lake_jobs.COMPANY_DIM_SQL}) GROUP BY 1)
+SELECT coalesce(l.label, '{UNKNOWN_FORM}') AS company_classification, f.accrual_year, count(*) AS fact_rows,
+       count(DISTINCT f.supplier_id) AS suppliers, CAST(sum(f.net_amount) AS DECIMAL(28,2)) AS net_amount
+FROM ({_FACT}) f LEFT JOIN labels l ON f.supplier_id = l.company_id
+WHERE starts_with(f.supplier_id, 'J')
+GROUP BY ALL
+"""

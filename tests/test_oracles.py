@@ -11,6 +11,10 @@ from spendlake.plans import audits, history, lake_jobs, reports, sketches, suppl
 CASES = {
     "ingest_companies": (lake_jobs.ingest_companies, lake_jobs.INGEST_COMPANIES_SQL),
     "ingest_claims": (lake_jobs.ingest_claims, lake_jobs.INGEST_CLAIMS_SQL),
+    "ingest_legal_forms": (lake_jobs.ingest_legal_forms, lake_jobs.INGEST_LEGAL_FORMS_SQL),
+    "company_dim": (lake_jobs.company_dim, lake_jobs.COMPANY_DIM_SQL),
+    "expense_with_company": (suppliers.expense_with_company, suppliers.EXPENSE_WITH_COMPANY_SQL),
+    "spend_by_legal_form": (suppliers.spend_by_legal_form, suppliers.SPEND_BY_LEGAL_FORM_SQL),
     "quarantine_claim_files": (lake_jobs.quarantine_claim_files, lake_jobs.QUARANTINE_CLAIM_FILES_SQL),
     "expense_fact": (lake_jobs.expense_fact, lake_jobs.EXPENSE_FACT_SQL),
     "deputy_dim": (lake_jobs.deputy_dim, lake_jobs.DEPUTY_DIM_SQL),
