@@ -335,15 +335,15 @@ def stream_supplier_alerts(
 def streamed_alerts(spark: SparkSession, root: str, threshold: str = ALERT_THRESHOLD) -> DataFrame:
     """Groups whose latest running net passes the threshold, with their
     final net and first alert time."""
-    schema = with_fields(T.StructType([f for f in ALERT_ROWS.fields if f.name != "raised_now"]), (BATCH, T.LongType()))
-    path = f"{root}/alert_totals"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "numeroDeputadoID bigint, supplier_id string, ano int, mes int, final_net decimal(28,2), alert_time timestamp_ntz")
-    totals = spark.read.schema(schema).parquet(path)
-    latest = totals.groupBy(*ALERT_KEYS).agg(F.max_by(F.struct("running_net", "alert_time"), BATCH).alias("r"))
-    return latest.select(*ALERT_KEYS, F.col("r.running_net").alias("final_net"), F.col("r.alert_time").alias("alert_time")).where(
-        F.col("final_net") > F.lit(threshold).cast("decimal(28,2)")
-    )
+    totals_schema = T.StructType([f for f in ALERT_ROWS.fields if f.name != "raised_now"])
+    changes = _read_changes(spark, f"{root}/alert_totals", totals_schema)
+    if changes is None:
+        return spark.createDataFrame(
+            [], "numeroDeputadoID bigint, supplier_id string, ano int, mes int, final_net decimal(28,2), alert_time timestamp_ntz"
+        )
+    latest = latest_per_key(changes, ALERT_KEYS)
+    final = latest.select(*ALERT_KEYS, F.col("running_net").alias("final_net"), "alert_time")
+    return final.where(F.col("final_net") > F.lit(threshold).cast("decimal(28,2)"))
 
 
 # Upserted expense fact.
