@@ -14,26 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlake.schemas import CLAIM_DOCUMENTS, CLAIM_LINES
 
 
-def spread(df: DataFrame) -> DataFrame:
+_FEW_TASKS: dict[tuple[str, str], bool] = {}
+
+
+def spread(df: DataFrame, path: str | None = None) -> DataFrame:
     """Spread a scan that yields fewer tasks than the cluster has cores.
 
     A table stored as one large row group is read by a single task; spreading
     it round-robin lets the per-row work that follows use every core. A large
     table already splits into more tasks than cores and is left as it is, so
-    this never adds a shuffle at scale."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    this never adds a shuffle at scale. Counting a scan's tasks lists its
+    files, so with ``path`` the answer is kept for the rest of the
+    application."""
+    sc = df.sparkSession.sparkContext
+    key = (sc.applicationId, path) if path else None
+    few = _FEW_TASKS.get(key) if key else None
+    if few is None:
+        few = df.rdd.getNumPartitions() < sc.defaultParallelism
+        if key:
+            _FEW_TASKS[key] = few
+    return df.repartition(sc.defaultParallelism) if few else df
 
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One staged table of ``folder`` (``{table}.parquet``), with its declared schema where it has one."""
     path = f"{folder.rstrip('/')}/{table}.parquet"
     if table == "claim_records":
-        return spread(spark.read.schema(CLAIM_LINES).parquet(path))
+        return spread(spark.read.schema(CLAIM_LINES).parquet(path), path)
     if table == "claim_files":
-        return spread(spark.read.schema(CLAIM_DOCUMENTS).parquet(path))
+        return spread(spark.read.schema(CLAIM_DOCUMENTS).parquet(path), path)
     if table == "company_register":
-        return spread(spark.read.parquet(path))
+        return spread(spark.read.parquet(path), path)
     return spark.read.parquet(path)
