@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendlake.operators import star
 from spendlake.plans import lake
-from spendlake.schemas import CLAIM_LINES, TAB_COMPANY, TAB_COTAS, TAB_EXPENSE, TAB_LOG, TAB_TIME
+from spendlake.schemas import CLAIM_LINES, STAR_TABLES, TAB_COMPANY, TAB_COTAS, TAB_EXPENSE, TAB_LOG, TAB_TIME
 from spendlake.sources.storage import read_table, replace_partition, replace_table
 
 AT = dt.datetime(2024, 1, 1, 7, 0, tzinfo=dt.timezone.utc)
@@ -164,3 +164,29 @@ def test_party_history_merged_in_loads_equals_one_pass(spark, data_root, workdir
     merged = sorted(tuple(r) for r in history.stored_history(spark, workdir).collect())
     once = sorted(tuple(r) for r in reports.party_periods(lines).collect())
     assert merged == once
+
+
+def test_refresh_that_fails_midway_leaves_tables_whole_and_rerun_recovers(spark, workdir, monkeypatch):
+    typed, sot = f"{workdir}/sor", f"{workdir}/sot"
+    _refresh(spark, workdir)
+    before = {spec.name: sorted(map(repr, read_table(spark, spec, sot).collect())) for spec in STAR_TABLES}
+    real_build = lake.build_star
+
+    def failing_build(claims, companies, forms):
+        tables = real_build(claims, companies, forms)
+        tables["tab_expense"] = tables["tab_expense"].where(F.assert_true(F.lit(False)).isNull())
+        return tables
+
+    monkeypatch.setattr(lake, "build_star", failing_build)
+    changed = golden.claims(spark).withColumn("valorLiquido", F.col("valorLiquido") * 2)
+    try:
+        _refresh(spark, workdir, changed, at=AT + dt.timedelta(days=1))
+    except Exception:
+        pass
+    assert sorted(map(repr, read_table(spark, TAB_EXPENSE, sot).collect())) == before["tab_expense"]
+    assert not [p for p in os.listdir(sot) if not p.startswith(("tab_", "_retired")) and ".staging-" not in p]
+    monkeypatch.setattr(lake, "build_star", real_build)
+    _refresh(spark, workdir, changed, at=AT + dt.timedelta(days=2))
+    fact = {tuple(r) for r in read_table(spark, TAB_EXPENSE, sot).collect()}
+    assert fact == {tuple(r) for r in star.expense_fact(changed).collect()}
+    assert read_table(spark, TAB_LOG, sot).count() == 16
