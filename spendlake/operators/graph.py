@@ -1,6 +1,7 @@
-"""Iterative graph jobs on the bipartite deputy-supplier graph.
+"""Iterative graph jobs: connected components and the bipartite
+deputy-supplier PageRank.
 
-Both jobs iterate DataFrame joins and aggregations, so the graph stays
+The jobs iterate DataFrame joins and aggregations, so the graph stays
 partitioned across the cluster; nothing is gathered on the driver except one
 number per round to test convergence. Every round is checkpointed to the
 session's checkpoint folder, which cuts the lineage (the plan would
@@ -21,38 +22,80 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bipartite_components(
-    edges: DataFrame, left_nodes: DataFrame, left: str, right: str, rounds_per_check: int = 1
-) -> tuple[DataFrame, DataFrame]:
-    """Connected components of a bipartite graph by min-label propagation.
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of an undirected graph given as ``links`` (columns
+    ``a`` and ``b`` of one orderable type; loops, repeats and NULL ends are
+    fine). Returns (node, component) for every node that has a link to another
+    node; the component is the smallest node in it.
+
+    Alternates two moves until every component is a star around its smallest
+    node: each node hangs its larger neighbours under its smallest one, then
+    its smaller ones. Path lengths shrink geometrically, so the number of
+    rounds grows with the logarithm of the longest chain. Neighbour minima are
+    aggregated and joined back, so a node with very many links is never
+    gathered in one place."""
+    links = links.select(F.col(a).alias("hi"), F.col(b).alias("lo"))
+    edges = _checkpoint(
+        links.where(F.col("hi") != F.col("lo"))
+        .select(F.greatest("hi", "lo").alias("hi"), F.least("hi", "lo").alias("lo"))
+        .distinct()
+    )
+    while True:
+        both = edges.unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        roots = both.groupBy("hi").agg(F.min("lo").alias("least")).select("hi", F.least("hi", "least").alias("root"))
+        # Larger neighbours move under the smallest node around them.
+        larger = (
+            edges.select(F.col("lo").alias("hi"), F.col("hi").alias("node"))
+            .join(roots, "hi")
+            .select(F.col("node").alias("hi"), F.col("root").alias("lo"))
+            .distinct()
+        )
+        # Then each node and its smaller neighbours move under the least of them.
+        least = larger.groupBy("hi").agg(F.min("lo").alias("root"))
+        edges = _checkpoint(
+            larger.join(least, "hi")
+            .where(F.col("lo") != F.col("root"))
+            .select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+            .unionByName(least.select("hi", F.col("root").alias("lo")))
+            .distinct()
+        )
+        ends = edges.select("hi", F.lit(1).alias("below"), F.lit(0).alias("above")).unionByName(
+            edges.select(F.col("lo").alias("hi"), F.lit(0).alias("below"), F.lit(1).alias("above"))
+        )
+        unsettled = (
+            ends.groupBy("hi")
+            .agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+            .where((F.col("below") > 1) | ((F.col("below") == 1) & (F.col("above") == 1)))
+        )
+        if unsettled.isEmpty():
+            break
+    return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
+        edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    )
+
+
+def bipartite_components(edges: DataFrame, left_nodes: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """Connected components of a bipartite graph.
 
     ``edges`` has columns ``left`` and ``right``; ``left_nodes`` lists every
     left node (isolated ones included). A component is labelled by its
     smallest left node. Returns (left node -> component, right node ->
-    component). Rounds run until no label changes; each round moves labels
-    two hops, so the number of rounds is about half the largest diameter.
-    Labels only decrease, so ``rounds_per_check`` rounds run between
-    checkpoints, and a check that finds no change has reached the fixed point.
-    """
-    e = _checkpoint(edges.select(left, right).distinct())
-    labels = _checkpoint(left_nodes.select(left).distinct().withColumn("component", F.col(left)))
-    while True:
-        new = labels
-        for _ in range(rounds_per_check):
-            right_labels = e.join(new, left).groupBy(right).agg(F.min("component").alias("component"))
-            offered = e.join(right_labels, right).groupBy(left).agg(F.min("component").alias("_offer"))
-            new = new.join(offered, left, "left").select(
-                left, F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component")
-            )
-        new = _checkpoint(new)
-        changed = new.join(labels.withColumnRenamed("component", "_old"), left).where(
-            F.col("component") != F.col("_old")
-        ).count()
-        labels = new
-        if changed == 0:
-            break
-    right_labels = e.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
-    return labels, right_labels
+    component)."""
+    kind = dict(edges.dtypes)
+    # One node type for both sides; left nodes sort first, so they label components.
+    left_node = F.struct(F.lit(0).alias("side"), F.col(left).alias("l"), F.lit(None).cast(kind[right]).alias("r"))
+    right_node = F.struct(F.lit(1).alias("side"), F.lit(None).cast(kind[left]).alias("l"), F.col(right).alias("r"))
+    found = _checkpoint(connected_components(edges.select(left_node.alias("a"), right_node.alias("b")), "a", "b"))
+    linked = found.where("node.side = 0").select(F.col("node.l").alias(left), F.col("component.l").alias("component"))
+    labels = (
+        left_nodes.select(left)
+        .distinct()
+        .join(linked, left, "left")
+        .select(left, F.coalesce("component", F.col(left)).alias("component"))
+    )
+    return labels, found.where("node.side = 1").select(
+        F.col("node.r").alias(right), F.col("component.l").alias("component")
+    )
 
 
 def bipartite_pagerank(
