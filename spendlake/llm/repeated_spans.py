@@ -34,18 +34,46 @@ SPAN = 50
 ANCHOR = 16
 #: Text of one part of the documents, and of one suffix array.
 PART_BYTES = 24_000_000
-SHARD_BYTES = 4_000_000
-CHUNK_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
+CHUNK_BYTES = 2_000_000
+BLOCK_BYTES = 30_000
 
 #: Order of documents without an id: after all others.
 _LAST = np.iinfo(np.int64).max
 
 _PACKED = "bucket bigint, numbers binary, body binary"
-_ANCHOR = np.dtype([("key", "<i8"), ("order", "<i8"), ("name", "<i8"), ("at", "<i8")])
 _PIECE = np.dtype([("key", "<i8"), ("order", "<i8"), ("name", "<i8"), ("at", "<i8"), ("size", "<i4")])
 _COVER = np.dtype([("name", "<i8"), ("start", "<i8"), ("end", "<i8")])
 
 
+def _anchor_places(eights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each span of a text its anchor's place, and the hashes of all short
+    strings. ``eights`` holds the eight bytes from each place on as a number.
+    Works in blocks that stay in the processor's cache."""
+    need = SPAN - ANCHOR + 1
+    hashes = np.empty(len(eights) - ANCHOR + 8, np.uint64)
+    place = np.empty(len(hashes) - need + 1, np.int64)
+    for at in range(0, len(place), BLOCK_BYTES):
+        part = eights[at : at + BLOCK_BYTES + SPAN - 8].copy()
+        mixed = part[: 8 - ANCHOR] * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= part[ANCHOR - 8 :] * np.uint64(0xC2B2AE3D27D4EB4F)
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= np.uint64(0xD6E8FEB86659FD93)
+        mixed ^= mixed >> np.uint64(29)
+        hashes[at : at + len(mixed)] = mixed
+        # The hash decides, then the place: the low bits hold it.
+        mixed &= ~np.uint64(0xFFFFFF)
+        mixed |= np.arange(len(mixed), dtype=np.uint64)
+        width = 1
+        while width < need:
+            step = min(width, need - width)
+            mixed = np.minimum(mixed[:-step], mixed[step:])
+            width += step
+        mixed &= np.uint64(0xFFFFFF)
+        place[at : at + len(mixed)] = mixed.view(np.int64) + at
+    return place, hashes
+
+
 def _anchors(body: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into pieces. ``body`` holds texts one after the other, text i
     from ``starts[i]`` to ``starts[i + 1]``. Returns for each piece its text,
@@ -53,25 +81,13 @@ def _anchors(body: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     if len(body) < SPAN:
         none = np.zeros(0, np.int64)
         return none, none, none, none
-    eights = np.ndarray(len(body) - 7, "<u8", body.tobytes(), strides=(1,)).copy()
-    mixed = eights[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ (eights[8:] + np.uint64(0x7F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= np.uint64(0xD6E8FEB86659FD93)
-    mixed ^= mixed >> np.uint64(29)
-    # The hash decides, then the place: the low bits hold it.
-    least = (mixed & ~np.uint64(0xFFFFFF)) | np.arange(len(mixed), dtype=np.uint64)
-    width, need = 1, SPAN - ANCHOR + 1
-    while width < need:
-        step = min(width, need - width)
-        least = np.minimum(least[:-step], least[step:])
-        width += step
-    place = (least & np.uint64(0xFFFFFF)).astype(np.int64)
-    text = np.searchsorted(starts, np.arange(len(place)), side="right") - 1
+    place, hashes = _anchor_places(np.ndarray(len(body) - 7, "<u8", body.tobytes(), strides=(1,)))
+    text = np.repeat(np.arange(len(starts) - 1, dtype=np.int32), np.diff(starts))[: len(place)]
     inside = np.flatnonzero(np.arange(len(place)) + SPAN <= starts[text + 1])
     place, text = place[inside], text[inside]
     new = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])))[: len(place)]
     last = np.append(new[1:], len(place)) - 1
-    return text[new], inside[new], inside[last], mixed[place[new]].view(np.int64)
+    return text[new], inside[new], inside[last], hashes[place[new]].view(np.int64)
 
 
 def _chunks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -125,35 +141,47 @@ def _for_documents(name: np.ndarray, parts: int) -> np.ndarray:
     return -1 - name % parts
 
 
+def _mark(name: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """One number for a document's anchor. Two can be alike by chance, which only adds a piece to compare."""
+    return name ^ (key * np.int64(0x2545F4914F6CDD1D))
+
+
+def _halves(numbers: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The two equally long arrays packed one after the other."""
+    both = np.frombuffer(numbers, np.int64)
+    return both[: len(both) // 2], both[len(both) // 2 :]
+
+
 def _anchor_batches(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch.column("body").to_pylist()
-        order, name = batch.column("order").to_numpy(), batch.column("name").to_numpy()
-        for body, starts, numbers, offsets in _chunks(texts):
-            text, first, _, key = _anchors(body, starts)
-            found = np.empty(len(key), _ANCHOR)
-            found["key"], found["order"], found["name"] = key, order[numbers[text]], name[numbers[text]]
-            found["at"] = first - starts[text] + offsets[text]
-            yield _packed_batch(_split_anchors(found, parts))
-
-
-def _split_anchors(found: np.ndarray, parts: int) -> list[tuple[int, bytes, bytes]]:
-    """Send anchors to their buckets. Of one that several documents have, the
-    first goes there; the others are known to repeat and go back at once."""
-    found = found[np.lexsort((found["order"], found["key"]))]
-    if not len(found):
-        return []
-    new = np.append(True, found["key"][1:] != found["key"][:-1])
-    first_order = found["order"][np.flatnonzero(new)][np.cumsum(new) - 1]
-    known = found["order"] != first_order
-    buckets = np.where(known, _for_documents(found["name"], parts), _bucket_of(found["key"], parts))
-    repeats = np.zeros(len(found), bool)
-    repeats[np.flatnonzero(new)] = np.logical_or.reduceat(known, np.flatnonzero(new))
-    # A copy of the first one tells its bucket that the anchor repeats.
-    twice = found[repeats].copy()
-    twice["order"], twice["name"] = found["order"][np.flatnonzero(repeats)], -1
-    rows = [_row(b, found[rows]) for b, rows in _by_bucket(found, buckets)]
-    return rows + [_row(b, twice[rows]) for b, rows in _by_bucket(twice, _bucket_of(twice["key"], parts))]
+        name = batch.column("name").to_numpy()
+        for body, starts, numbers, _ in _chunks(batch.column("body").to_pylist()):
+            text, _, _, key = _anchors(body, starts)
+            if len(key):
+                yield _packed_batch(_split_anchors(key, name[numbers[text]], parts))
+
+
+def _split_anchors(key: np.ndarray, name: np.ndarray, parts: int) -> list[tuple[int, bytes, bytes]]:
+    """Send anchors to their buckets as keys and document names. Of one that
+    several documents have, one goes there, with a copy without a name that
+    tells that it repeats; for the others that is known, and they go back."""
+    order = np.argsort(key, kind="stable")
+    new = np.append(True, key[order][1:] != key[order][:-1])
+    leaders = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    known = np.zeros(len(key), bool)
+    known[order] = name[order] != name[leaders]
+    told = np.unique(key[known])
+    sent = np.flatnonzero(~known)  # in text order, so that names repeat and pack well
+    rows = [
+        (b, key[sent[r]].tobytes() + name[sent[r]].tobytes(), b"") for b, r in _by_bucket(sent, _bucket_of(key[sent], parts))
+    ]
+    rows += [(b, told[r].tobytes() + np.full(len(r), -1).tobytes(), b"") for b, r in _by_bucket(told, _bucket_of(told, parts))]
+    return rows + _marks(name[known], key[known], parts)
+
+
+def _marks(name: np.ndarray, key: np.ndarray, parts: int) -> list[tuple[int, bytes, bytes]]:
+    marks = _mark(name, key)
+    return [_row(b, marks[r]) for b, r in _by_bucket(marks, _for_documents(name, parts))]
 
 
 def _joined(rows: pa.Table, kind: np.dtype) -> np.ndarray:
@@ -161,16 +189,17 @@ def _joined(rows: pa.Table, kind: np.dtype) -> np.ndarray:
 
 
 def _repeated_anchors(rows: pa.Table, parts: int) -> pa.Table:
-    found = _joined(rows, _ANCHOR)
-    if rows["bucket"][0].as_py() >= 0:
-        found = found[np.argsort(found["key"], kind="stable")]
-        new = np.flatnonzero(np.append(True, found["key"][1:] != found["key"][:-1]))
-        least, most = np.minimum.reduceat(found["order"], new), np.maximum.reduceat(found["order"], new)
-        told = np.logical_or.reduceat(found["name"] == -1, new)
-        sizes = np.diff(np.append(new, len(found)))
-        found = found[np.repeat((least < most) | told, sizes) & (found["name"] != -1)]
-    buckets = _for_documents(found["name"], parts)
-    return pa.Table.from_batches([_packed_batch([_row(b, found[["name", "at"]][r].copy()) for b, r in _by_bucket(found, buckets)])])
+    """Marks of the anchors that more than one document has."""
+    if rows["bucket"][0].as_py() < 0:
+        return rows.select(["bucket", "numbers", "body"])
+    keys, names = zip(*map(_halves, rows["numbers"].to_pylist()))
+    key, name = np.concatenate(keys), np.concatenate(names)
+    order = np.argsort(key, kind="stable")
+    key, name = key[order], name[order]
+    new = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    several = np.minimum.reduceat(name, new) != np.maximum.reduceat(name, new)
+    kept = np.repeat(several, np.diff(np.append(new, len(key)))) & (name != -1)
+    return pa.Table.from_batches([_packed_batch(_marks(name[kept], key[kept], parts))])
 
 
 def _documents_of(rows: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -180,35 +209,33 @@ def _documents_of(rows: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
 def _cut_pieces(documents: pa.Table, marks: pa.Table, parts: int) -> pa.Table:
     """Pieces around repeated anchors, sent to their shards."""
     texts, order, name = _documents_of(documents)
-    marked = np.unique(_joined(marks, np.dtype([("name", "<i8"), ("at", "<i8")])))
+    marked = np.append(np.sort(_joined(marks, np.dtype("<i8"))), _LAST)
     out: list[tuple[int, bytes, bytes]] = []
-    wanted = np.isin(name, marked["name"])
-    picked = np.flatnonzero(wanted)
-    for body, starts, numbers, offsets in _chunks([texts[i] for i in picked]):
+    for body, starts, numbers, offsets in _chunks(texts):
         text, first, last, key = _anchors(body, starts)
+        own = _mark(name[numbers[text]], key) if len(key) else key
+        kept = marked[np.searchsorted(marked[:-1], own)] == own
+        text, first, last, key = text[kept], first[kept], last[kept], key[kept]
         found = np.empty(len(key), _PIECE)
-        row = picked[numbers[text]]
+        row = numbers[text]
         found["key"], found["order"], found["name"] = key, order[row], name[row]
         found["at"], found["size"] = first - starts[text] + offsets[text], last - first + SPAN
-        kept = np.isin(_pairs(found), marked)
-        out += _send_pieces(found[kept], first[kept], body.tobytes(), parts)
+        out += _send_pieces(found, first, body.tobytes(), parts)
     return pa.Table.from_batches([_packed_batch(out)])
 
 
-def _pairs(found: np.ndarray) -> np.ndarray:
-    pairs = np.empty(len(found), np.dtype([("name", "<i8"), ("at", "<i8")]))
-    pairs["name"], pairs["at"] = found["name"], found["at"]
-    return pairs
+def _leaders(pieces: list[bytes], order: np.ndarray) -> np.ndarray:
+    """For each piece the equal one of the first document."""
+    leader: dict[bytes, int] = {}
+    for i in np.argsort(order, kind="stable").tolist():
+        leader.setdefault(pieces[i], i)
+    return np.fromiter(map(leader.__getitem__, pieces), np.int64, len(pieces))
 
 
 def _send_pieces(found: np.ndarray, first: np.ndarray, body: bytes, parts: int) -> list[tuple[int, bytes, bytes]]:
     """Of equal pieces the one of the first document is sent; it covers the others whole."""
     pieces = [body[a : a + n] for a, n in zip(first.tolist(), found["size"].tolist())]
-    leader: dict[bytes, int] = {}
-    for i in np.argsort(found["order"], kind="stable").tolist():
-        leader.setdefault(pieces[i], i)
-    lead = np.fromiter((leader[p] for p in pieces), np.int64, len(pieces))
-    covered = found["order"] > found["order"][lead]
+    covered = found["order"] > found["order"][_leaders(pieces, found["order"])]
     # Equal pieces of one document share their fate, so each of them is sent.
     sent = np.flatnonzero(~covered)
     rows = [
@@ -227,14 +254,26 @@ def _covers(name: np.ndarray, start: np.ndarray, end: np.ndarray, parts: int) ->
 def _covered_by_shard(rows: pa.Table, parts: int) -> pa.Table:
     if rows["bucket"][0].as_py() < 0:
         return rows.select(["bucket", "numbers", "body"])
-    found, body = _joined(rows, _PIECE), np.frombuffer(b"".join(rows["body"].to_pylist()), np.uint8)
+    found, text = _joined(rows, _PIECE), b"".join(rows["body"].to_pylist())
     starts = np.cumsum(found["size"]) - found["size"]
-    order = np.argsort(found["key"], kind="stable")
+    pieces = [text[a : a + n] for a, n in zip(starts.tolist(), found["size"].tolist())]
+    leaders = _leaders(pieces, found["order"])
+    copies = found["order"] > found["order"][leaders]
+    out = _covers(found["name"][copies], found["at"][copies], (found["at"] + found["size"])[copies], parts)
+    # What is left under an anchor can only repeat if there are several different pieces.
+    order = np.flatnonzero(~copies)
+    order = order[np.argsort(found["key"][order], kind="stable")]
+    new = np.flatnonzero(np.append(True, found["key"][order][1:] != found["key"][order][:-1]))[: len(order)]
+    if len(order):
+        several = np.minimum.reduceat(leaders[order], new) != np.maximum.reduceat(leaders[order], new)
+        order = order[np.repeat(several, np.diff(np.append(new, len(order))))]
     # Shards end where the anchor changes, so all copies of a span stay together.
     filled = np.cumsum(found["size"][order]) // SHARD_BYTES
-    new = np.append(True, found["key"][order][1:] != found["key"][order][:-1])
+    new = np.append(True, found["key"][order][1:] != found["key"][order][:-1])[: len(order)]
     shard = np.maximum.accumulate(np.where(new, filled, 0))
-    out = [r for _, part in _by_bucket(order, shard) for r in _covered_in_shard(found[order[part]], starts[order[part]], body, parts)]
+    body = np.frombuffer(text, np.uint8)
+    for _, part in _by_bucket(order, shard):
+        out += _covered_in_shard(found[order[part]], starts[order[part]], body, parts)
     return pa.Table.from_batches([_packed_batch(out)])
 
 
@@ -324,7 +363,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     def covered(rows: pa.Table) -> pa.Table:
         return _covered_by_shard(rows, parts)
 
-    anchors = own.mapInArrow(partial(_anchor_batches, parts=parts), _PACKED)
+    anchors = named.select("name", "body").mapInArrow(partial(_anchor_batches, parts=parts), _PACKED)
     marks = stored(anchors.groupBy("bucket").applyInArrow(repeated, _PACKED), "anchors")
     pieces = grouped(own).cogroup(marks.groupBy("bucket")).applyInArrow(cut, _PACKED)
     covers = stored(pieces.groupBy("bucket").applyInArrow(covered, _PACKED), "covered")

@@ -110,7 +110,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     # Each substring is two characters long at least.
     while 2 * reach < depth and ranks.max() + 1 < len(ranks):
         ahead = np.append(ranks[reach:], np.full(min(reach, len(ranks)), -1)) + 1
-        ranks = np.unique(ranks * (len(ranks) + 1) + ahead[: len(ranks)], return_inverse=True)[1]
+        pairs = ranks * (len(ranks) + 1) + ahead[: len(ranks)]
+        order = np.argsort(pairs)
+        ranks[order] = np.cumsum(np.append(False, np.diff(pairs[order]) > 0))
         reach *= 2
     return _sweep(text, smaller, places[np.argsort(ranks, kind="stable")], sizes)
 

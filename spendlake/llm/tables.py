@@ -18,6 +18,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     executors that made it."""
     path = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(path)
+    # Spark drops the shuffle files of finished steps once the JVM collects its
+    # garbage; a driver with little to do may not for long, while disks fill.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
