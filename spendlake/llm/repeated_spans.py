@@ -19,6 +19,7 @@ documents share is sent once for each task, not once for each document.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -33,16 +34,16 @@ from spendlake.llm.tables import stored
 SPAN = 50
 ANCHOR = 16
 #: Text of one part of the documents, and of one suffix array.
-PART_BYTES = 24_000_000
-SHARD_BYTES = 2_000_000
-CHUNK_BYTES = 2_000_000
+PART_BYTES = 12_000_000
+SHARD_BYTES = 1_000_000
+CHUNK_BYTES = 1_000_000
 BLOCK_BYTES = 30_000
 
 #: Order of documents without an id: after all others.
 _LAST = np.iinfo(np.int64).max
 
 _PACKED = "bucket bigint, numbers binary, body binary"
-_PIECE = np.dtype([("key", "<i8"), ("order", "<i8"), ("name", "<i8"), ("at", "<i8"), ("size", "<i4")])
+_PIECE = np.dtype([("key", "<i8"), ("order", "<i8"), ("name", "<i8"), ("at", "<i8"), ("size", "u1")])
 _COVER = np.dtype([("name", "<i8"), ("start", "<i8"), ("end", "<i8")])
 
 
@@ -115,7 +116,10 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _row(bucket: int, numbers: np.ndarray, body: bytes = b"") -> tuple[int, bytes, bytes]:
-    return bucket, numbers.tobytes(), body
+    """A message: the columns of ``numbers`` one after the other, which compress better so, and text."""
+    names = numbers.dtype.names
+    packed = b"".join(numbers[n].tobytes() for n in names) if names else numbers.tobytes()
+    return bucket, packed, zlib.compress(body, 1) if body else body
 
 
 def _packed_batch(rows: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
@@ -185,7 +189,19 @@ def _marks(name: np.ndarray, key: np.ndarray, parts: int) -> list[tuple[int, byt
 
 
 def _joined(rows: pa.Table, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["numbers"].to_pylist()), kind)
+    """The numbers of all messages, as rows of type ``kind``."""
+    packed = rows["numbers"].to_pylist()
+    if not kind.names:
+        return np.frombuffer(b"".join(packed), kind)
+    sizes = [len(p) // kind.itemsize for p in packed]
+    out, at = np.empty(sum(sizes), kind), 0
+    for numbers, size in zip(packed, sizes):
+        start = 0
+        for name in kind.names:
+            out[name][at : at + size] = np.frombuffer(numbers, kind[name], size, start)
+            start += size * kind[name].itemsize
+        at += size
+    return out
 
 
 def _repeated_anchors(rows: pa.Table, parts: int) -> pa.Table:
@@ -254,8 +270,8 @@ def _covers(name: np.ndarray, start: np.ndarray, end: np.ndarray, parts: int) ->
 def _covered_by_shard(rows: pa.Table, parts: int) -> pa.Table:
     if rows["bucket"][0].as_py() < 0:
         return rows.select(["bucket", "numbers", "body"])
-    found, text = _joined(rows, _PIECE), b"".join(rows["body"].to_pylist())
-    starts = np.cumsum(found["size"]) - found["size"]
+    found, text = _joined(rows, _PIECE), b"".join(map(zlib.decompress, filter(None, rows["body"].to_pylist())))
+    starts = np.cumsum(found["size"], dtype=np.int64) - found["size"]
     pieces = [text[a : a + n] for a, n in zip(starts.tolist(), found["size"].tolist())]
     leaders = _leaders(pieces, found["order"])
     copies = found["order"] > found["order"][leaders]
@@ -268,7 +284,7 @@ def _covered_by_shard(rows: pa.Table, parts: int) -> pa.Table:
         several = np.minimum.reduceat(leaders[order], new) != np.maximum.reduceat(leaders[order], new)
         order = order[np.repeat(several, np.diff(np.append(new, len(order))))]
     # Shards end where the anchor changes, so all copies of a span stay together.
-    filled = np.cumsum(found["size"][order]) // SHARD_BYTES
+    filled = np.cumsum(found["size"][order], dtype=np.int64) // SHARD_BYTES
     new = np.append(True, found["key"][order][1:] != found["key"][order][:-1])[: len(order)]
     shard = np.maximum.accumulate(np.where(new, filled, 0))
     body = np.frombuffer(text, np.uint8)
