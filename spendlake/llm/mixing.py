@@ -60,9 +60,9 @@ def replication_rates(sizes: DataFrame, weights: DataFrame, growth: float = 1.0)
     both = sizes.join(targets, F.col("source").eqNullSafe(F.col("target")), "left").withColumn(
         "weight", F.coalesce("weight", F.lit(0.0))
     )
-    totals = both.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
-    rate = F.lit(growth) * F.col("weight") / F.col("all_weight") * F.col("all_size") / F.col("size")
-    return both.join(F.broadcast(totals)).select("source", F.coalesce(rate, F.lit(0.0)).alias("rate"))
+    size, weight = both.agg(F.sum("size"), F.sum("weight")).first()
+    scale = growth * size / weight if size and weight else 0.0
+    return both.select("source", (F.lit(scale) * F.col("weight") / F.col("size")).alias("rate"))
 
 
 def replicate(

@@ -335,7 +335,7 @@ def _train_batches(batches: Iterator[pa.RecordBatch], net: Network, vocabulary:
         )
 
 
-def train_network(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, share: int = ROUND_SHARE) -> Network:
+def train_network(texts: DataFrame, vocabulary: Vocabulary, rounds: int, share: int) -> Network:
     """The network after ``rounds`` rounds over ``texts`` (columns text and
     pick). Each task trains on its part of a round's texts; the results are
     averaged by their number of words. A round without texts changes nothing."""
@@ -374,7 +374,9 @@ def _score_batches(batches: Iterator[pa.RecordBatch], net: Network, vocabulary:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "logs", "score", "rare"])
 
 
-def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rounds: int = ROUNDS, round_share: int = ROUND_SHARE
+) -> DataFrame:
     """One row per row of ``docs``: doc_id; held_out, whether it was kept from
     training; n_tokens, its words and the end; n_known, those that training
     texts have; train_tokens, all tokens of those; base_score and score, the
@@ -387,7 +389,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     learnt = own.where(in_training_part(F.col("doc_id")))
     counts = word_counts(learnt.select("text"))
     vocabulary = learn_vocabulary(counts)
-    net = train_network(learnt.select("text", F.xxhash64("doc_id").alias("pick")), vocabulary)
+    net = train_network(learnt.select("text", F.xxhash64("doc_id").alias("pick")), vocabulary, rounds, round_share)
     schema = own.select(
         "doc_id",
         *[F.lit(0).cast("bigint").alias(c) for c in ("n_tokens", "n_known")],

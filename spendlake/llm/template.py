@@ -274,6 +274,9 @@ def _value_closure(node: Any, filters: Filters) -> Callable[[Scope], Any]:
 
         return look_up
     parts = [_value_closure(p, filters) for p in node.parts]
+    if node.what in ("and", "or"):
+        # The second value is looked at only if the first doesn't decide.
+        return lambda scope: parts[1](scope) if bool(first := parts[0](scope)) == (node.what == "and") else first
     return lambda scope: _apply(node.what, [p(scope) for p in parts], filters)
 
 

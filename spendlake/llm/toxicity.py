@@ -96,12 +96,13 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, steps: int = STEPS, factors
     trust = evidence(texts, labels)
     known = trust > 0
     model.vectors[known] = rng.normal(0, 0.01, (int(known.sum()), factors))
-    kept = [t[known[t]] for t in texts]
-    used = np.flatnonzero([len(t) > 0 for t in kept])
+    # A text without known terms gets one that never has weight: it still tells how common toxic texts are.
+    nothing = np.flatnonzero(~known)[:1]
+    kept = [t[known[t]] if known[t].any() else nothing for t in texts]
     seen_w, seen_v, seen_b = np.full(BUCKETS, 1e-2), np.full((BUCKETS, factors), 1e-1), 1e-2
-    parts = max(1, len(used) // STEP_TEXTS)
-    for _ in range(-(-steps // parts) if len(used) else 0):
-        for part in np.array_split(rng.permutation(used), parts):
+    parts = max(1, len(kept) // STEP_TEXTS)
+    for _ in range(-(-steps // parts)):
+        for part in np.array_split(rng.permutation(len(kept)), parts):
             sizes = np.array([len(kept[i]) for i in part])
             terms, starts = np.concatenate([kept[i] for i in part]), np.concatenate([[0], sizes.cumsum()[:-1]])
             odds, total = model.raw(terms, starts)
