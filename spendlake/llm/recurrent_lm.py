@@ -23,6 +23,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +40,13 @@ CLASSES = WORD_CLASSES + ENDING_CLASSES
 KNOWN_WORDS = 200_000
 WINDOW = 64
 TRAINING_WINDOW = 20
-TRAINING_TEXTS = 32
+TRAINING_TEXTS = 96
 ROUNDS = 3
 #: One training text of so many is read in a round.
 ROUND_SHARE = 24
-STEP = 0.01
+STEP = 0.02
 SEED = 3
+SLICE_BYTES = 8_000_000
 
 #: Stands for the end of a text; no word has white space.
 END = b"\n"
@@ -68,6 +70,15 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut into runs of rows with about ``SLICE_BYTES`` of text, which bounds what a task holds."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(sizes // SLICE_BYTES, prepend=-1))
+        for a, b in zip(starts, np.append(starts[1:], len(batch))):
+            yield batch.slice(a, b - a)
+
+
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seen: Counter[bytes] = Counter()
@@ -296,10 +307,12 @@ def train(net: Network, texts: list[np.ndarray], step: float = STEP) -> Network:
             state, table, sizes = state[going], table[going], sizes[going]
             grads, state, _ = gradients(net, table[:, places], places < sizes[:, None], state)
             done += 1
+            # The end of a few long texts moves the network less than a full window does.
+            size = step * (places < sizes[:, None]).sum() / (TRAINING_TEXTS * TRAINING_WINDOW)
             for name, grad in grads.items():
                 mean[name] += 0.1 * (grad - mean[name])
                 spread[name] += 0.01 * (grad * grad - spread[name])
-                net[name] -= step * (mean[name] / (1 - 0.9**done)) / (np.sqrt(spread[name] / (1 - 0.99**done)) + 1e-6)
+                net[name] -= size * (mean[name] / (1 - 0.9**done)) / (np.sqrt(spread[name] / (1 - 0.99**done)) + 1e-6)
     return net
 
 
@@ -323,7 +336,7 @@ def _encode(texts: Iterator[bytes | None], vocabulary: Vocabulary) -> tuple[np.n
 
 def _train_batches(batches: Iterator[pa.RecordBatch], net: Network, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     tokens = 0
-    for batch in batches:
+    for batch in _slices(batches, "text"):
         if len(batch):
             _, _, symbols, _, sizes = _encode((t.as_py() for t in batch.column(0)), vocabulary)
             net = train(net, np.split(symbols, np.cumsum(sizes)[:-1]))
@@ -352,7 +365,7 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary, rounds: int, share:
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], net: Network, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches, "text"):
         if not len(batch):
             continue
         hashes, counts, symbols, endings, sizes = _encode((t.as_py() for t in batch.column("text")), vocabulary)

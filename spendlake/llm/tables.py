@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.sources.storage import scratch_folder
@@ -17,10 +19,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     read again: later steps neither compute it twice nor depend on the
     executors that made it."""
     path = scratch_folder(df.sparkSession, purpose)
-    # Spark drops the shuffle files of finished steps once the JVM collects its
-    # garbage; a driver with little to do may not for long, while disks fill.
-    df.sparkSession.sparkContext._jvm.System.gc()
     df.write.parquet(path)
+    # Spark drops the shuffle files of a finished query once the JVM collects its
+    # garbage, and a driver with little to do may not for long, while disks fill.
+    # Spark itself lets go of the query a moment after it ends.
+    time.sleep(0.5)
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

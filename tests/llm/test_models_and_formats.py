@@ -31,7 +31,7 @@ def test_gradients_match_differences():
 
 
 def test_document_scores(spark, monkeypatch):
-    """Texts of two made-up languages: the model must notice which one it reads."""
+    """Counts and base scores against plain Python."""
     monkeypatch.setattr(lm, "KNOWN_WORDS", 100)  # so that counts of some words are joined
     rng = np.random.default_rng(3)
     speech = [[f"{c}{i}" for i in range(60)] for c in "xy"]
@@ -47,8 +47,22 @@ def test_document_scores(spark, monkeypatch):
         base = sum(math.log10((seen[w] + 1) / (total + distinct + 1)) for w in words)
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (i in held_out, len(words), sum(seen[w] > 0 for w in words), total)
         assert r.base_score == pytest.approx(base) and r.score < 0
-    new = [got[i] for i in held_out if i > 3]
-    assert sum(r.score for r in new) > 0.95 * sum(r.base_score for r in new)
+
+
+def test_training_learns_from_context(monkeypatch):
+    """Texts of two made-up languages: the model must notice which one it reads."""
+    monkeypatch.setattr(lm, "TRAINING_TEXTS", 8)
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(0, 60, rng.integers(20, 90)) + 200 * (i % 2) for i in range(500)]
+    used = np.zeros(lm.MODEL_WORDS)
+    used[:60] = used[200:260] = 100
+    classes = np.append(used.reshape(lm.WORD_CLASSES, -1).sum(axis=1), np.zeros(lm.ENDING_CLASSES)) + 1
+    empty = np.zeros(0)
+    start = lm.new_network(lm.Vocabulary(empty, empty, empty, np.ones(lm.ENDING_CLASSES), classes, used, 0, 0))
+    new, sizes = np.concatenate(texts[400:]), np.array([len(t) for t in texts[400:]])
+    before = lm.score_texts(start, new, sizes).sum()
+    after = lm.score_texts(lm.train(start, texts[:400]), new, sizes).sum()
+    assert after / len(new) > before / len(new) + 0.5  # of log(2) that knowing the language gives
 
 
 def test_state_is_carried_across_windows(monkeypatch):
