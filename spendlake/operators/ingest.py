@@ -33,16 +33,22 @@ from spendlake.schemas import (
     CLAIM_MONEY_FIELDS,
 )
 
+#: Spark's limit for one parsed document.
+MAX_DOCUMENT_BYTES = 128 << 20
+
 _END_MARK = "~spendlake-end-of-document~"
 
 
 def _document(body: Column) -> Column:
     """The body's JSON value as VARIANT, NULL unless the body is exactly one
-    complete JSON value."""
+    complete JSON value. A body that is too long to be parsed fails the job:
+    taken for broken, a whole year would be missing from the lake."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
     items = F.try_variant_get(wrapped, "$", "array<variant>")
     complete = (F.size(items) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
-    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
+    too_long = F.octet_length(body) >= F.lit(MAX_DOCUMENT_BYTES - 64)
+    refused = F.raise_error(F.lit(f"a claim document has over {MAX_DOCUMENT_BYTES} bytes: split its dados array over several files"))
+    return F.when(too_long, refused.cast("variant")).when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def _problem(doc: Column) -> Column:

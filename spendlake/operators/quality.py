@@ -124,10 +124,12 @@ def unique_key_log_rows(report: DataFrame, at: dt.datetime | None = None) -> Dat
 
 def _orphans(name: str, rows: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     keys = dim.select(F.col(dim_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    orphan = rows.join(keys, rows[fact_key] == keys["_k"], "left_anti")
+    # Summed per key first: the join then sees a row for each key, and no key is hot.
+    per_key = rows.groupBy(fact_key).agg(F.count(F.lit(1)).alias("_rows"), F.sum("net_amount").alias("_net"))
+    orphan = per_key.join(keys, per_key[fact_key] == keys["_k"], "left_anti")
     return orphan.agg(
-        F.count(F.lit(1)).alias("orphan_rows"),
-        F.coalesce(F.sum("net_amount"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("orphan_net_amount"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows"),
+        F.coalesce(F.sum("_net"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("orphan_net_amount"),
     ).select(F.lit(name).alias("check_name"), "orphan_rows", "orphan_net_amount")
 
 

@@ -131,13 +131,11 @@ def time_dim(claims: DataFrame, keep_raw: bool = False) -> DataFrame:
 def company_dim(companies: DataFrame, legal_forms: DataFrame) -> DataFrame:
     """Every typed register record with its company key and legal-form label.
 
-    The lookup is broadcast: it is the national list of legal forms, a fixed
-    table of about a hundred codes. The register itself is never broadcast.
     Output rows are distinct over the three columns."""
     forms = legal_forms.select(
         F.col("codigoNatureza").alias("_form_code"), F.col("descricaoNatureza").alias("company_classification")
     )
-    joined = companies.join(F.broadcast(forms), companies["codigoNatureza"] == forms["_form_code"], "left")
+    joined = companies.join(forms, companies["codigoNatureza"] == forms["_form_code"], "left")
     return joined.select(
         company_key("cnpjBasico").alias("company_id"),
         F.col("razaoSocial").alias("company_name"),

@@ -31,7 +31,7 @@ WEEKEND_DAYS = (5, 6)
 def weekend_meal_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Meal facts issued on a Saturday or Sunday, per deputy and year, with the share of that deputy-year's meal facts they make up."""
     f = fact(spark, folder)
-    meals = f.where((category("expense_description") == MEAL_CATEGORY) & F.col("receipt_time").isNotNull())
+    meals = f.where(category("expense_description") == MEAL_CATEGORY)
     weekend = F.weekday("receipt_time").isin(*WEEKEND_DAYS)
     agg = meals.groupBy("deputy_id", "accrual_year").agg(
         F.count_if(weekend).alias("weekend_rows"),
@@ -177,7 +177,7 @@ FROM (SELECT deputy_id, accrual_year,
              CAST(sum(net_amount) FILTER (WHERE isodow(receipt_time) IN (6, 7)) AS DECIMAL(28,2)) AS weekend_net,
              count(*) AS meal_rows
       FROM ({_FACT})
-      WHERE {sql.category('expense_description')} = '{MEAL_CATEGORY}' AND receipt_time IS NOT NULL
+      WHERE {sql.category('expense_description')} = '{MEAL_CATEGORY}'
       GROUP BY ALL)
 WHERE weekend_rows > 0
 """

@@ -96,8 +96,10 @@ def spend_clusters(mix: DataFrame, k: int = CLUSTERS, seed: int = SEED):
     ``top_share``, and the fitted model."""
     cats = [c for c in mix.columns if c not in ("numeroDeputadoID", "ano")]
     total = sum((F.col(f"`{c}`") for c in cats), F.lit(0.0))
-    with_total = mix.withColumn("total_net", total).where(F.col("total_net") > 0)
-    assembled = VectorAssembler(inputCols=cats, outputCol="_raw").transform(with_total)
+    # Category texts can hold characters that the assembler reads as paths, so columns are numbered for it.
+    numbered = [F.col(f"`{c}`").alias(f"_spend_{i}") for i, c in enumerate(cats)]
+    with_total = mix.select("*", *numbered, total.alias("total_net")).where(F.col("total_net") > 0)
+    assembled = VectorAssembler(inputCols=[f"_spend_{i}" for i in range(len(cats))], outputCol="_raw").transform(with_total)
     shares = Normalizer(inputCol="_raw", outputCol="features", p=1.0).transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(shares)
     parts = [F.struct(F.col(f"`{c}`").alias("v"), F.lit(c).alias("name")) for c in cats]

@@ -65,16 +65,20 @@ SMALL_CATEGORY_PICKS = 5
 
 
 def stratified_sample(lines: DataFrame, stratum: str, seed: int, rate: float = SAMPLE_RATE) -> DataFrame:
-    """Each line picked independently with probability ``rate``; strata with
+    """Each line picked with probability ``rate`` by a hash of the seed, the line
+    and the number of its copy, so a seed always gives the same sample; strata with
     fewer than :data:`SMALL_CATEGORY_LINES` lines use ``min(1, 5 / size)``
     so small categories are still seen. Stratum sizes are aggregated and
     joined back, so no stratum is gathered in one task."""
     sizes = lines.groupBy(F.col(stratum).alias("_stratum")).agg(F.count(F.lit(1)).alias("_size"))
-    joined = lines.join(sizes, F.col(stratum).eqNullSafe(F.col("_stratum"))).drop("_stratum")
+    copies = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    joined = copies.join(sizes, F.col(stratum).eqNullSafe(F.col("_stratum"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    # NULLs are skipped by the hash, so their places are hashed too.
+    draw = F.xxhash64(F.lit(seed), "_copy", *lines.columns, *[F.isnull(c) for c in lines.columns])
     p = F.when(F.col("_size") < SMALL_CATEGORY_LINES, F.least(F.lit(1.0), F.lit(float(SMALL_CATEGORY_PICKS)) / F.col("_size"))).otherwise(
         F.lit(rate)
     )
-    return joined.where(F.rand(seed) < p).select(*lines.columns)
+    return joined.where(F.shiftrightunsigned(draw, 11) * F.lit(2.0**-53) < p).select(*lines.columns)
 
 
 AUDIT_SEED = 20240101

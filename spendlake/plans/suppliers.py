@@ -4,13 +4,13 @@ company register.
 Joins between the fact and the register's company dimension are left to the
 planner: the register holds every company in the country, far too many to
 broadcast blindly, and adaptive execution switches to a broadcast when the
-runtime size allows, or splits a hot supplier's partition when one supplier
-carries a large share of the facts.
+runtime size allows. Reports that only need a supplier's sums add its facts up
+before the join, so a supplier with a large share of the facts is one row there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import company_key, supplier_key
@@ -25,18 +25,30 @@ from spendlake.sources.folder import load
 UNKNOWN_FORM = "UNKNOWN"
 
 
+def _per_supplier_year(facts: DataFrame) -> DataFrame:
+    """Facts of each supplier and year, counted and summed."""
+    return facts.groupBy("supplier_id", "accrual_year").agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.sum("net_amount").alias("net_amount")
+    )
+
+
+def _suppliers_added_up() -> list[Column]:
+    """Measures over rows of :func:`_per_supplier_year` that share a year."""
+    return [
+        F.sum("fact_rows").alias("fact_rows"),
+        F.count(F.lit(1)).alias("suppliers"),
+        F.sum("net_amount").cast("decimal(28,2)").alias("net_amount"),
+    ]
+
+
 def spend_by_legal_form(spark: SparkSession, folder: str) -> DataFrame:
     """Net spend per legal form of the supplying company (``UNKNOWN`` when unregistered or unlabelled) and year."""
-    f = fact(spark, folder).where(F.col("supplier_id").startswith("J"))
+    f = _per_supplier_year(fact(spark, folder).where(F.col("supplier_id").startswith("J")))
     labels = companies(spark, folder).groupBy("company_id").agg(F.min("company_classification").alias("_label"))
     joined = f.join(labels, f["supplier_id"] == labels["company_id"], "left")
     return joined.groupBy(
         F.coalesce(F.col("_label"), F.lit(UNKNOWN_FORM)).alias("company_classification"), "accrual_year"
-    ).agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count_distinct("supplier_id").alias("suppliers"),
-        F.sum("net_amount").alias("net_amount"),
-    )
+    ).agg(*_suppliers_added_up())
 
 
 SIZE_CLASSES = {1: "micro", 3: "small", 5: "other"}
@@ -49,18 +61,14 @@ def spend_by_company_size(spark: SparkSession, folder: str) -> DataFrame:
     (the smallest code when the register disagrees); unregistered companies
     and records without a code are ``unknown``. Person suppliers are left
     out. Each fact row counts once."""
-    f = fact(spark, folder).where(F.col("supplier_id").startswith("J"))
+    f = _per_supplier_year(fact(spark, folder).where(F.col("supplier_id").startswith("J")))
     register = load(spark, folder, "company_register")
     sizes = register.select(
         company_key(null_if_empty("cnpj_root")).alias("_key"), digits_int("size_code").alias("_size")
     ).where(F.col("_key").isNotNull()).groupBy("_key").agg(F.min("_size").alias("_size"))
     joined = f.join(sizes, f["supplier_id"] == sizes["_key"], "left")
     label = F.coalesce(F.create_map(*[x for k, v in SIZE_CLASSES.items() for x in (F.lit(k), F.lit(v))])[F.col("_size")], F.lit("unknown"))
-    return joined.groupBy(label.alias("size_class"), "accrual_year").agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count_distinct("supplier_id").alias("suppliers"),
-        F.sum("net_amount").alias("net_amount"),
-    )
+    return joined.groupBy(label.alias("size_class"), "accrual_year").agg(*_suppliers_added_up())
 
 
 def expense_with_company(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,14 +169,14 @@ def unregistered_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """Company suppliers that were paid but have no register record."""
     f = fact(spark, folder).where(F.col("supplier_id").startswith("J"))
     known = companies(spark, folder).select(F.col("company_id").alias("supplier_id")).where(F.col("supplier_id").isNotNull())
-    missing = f.join(known.distinct(), "supplier_id", "left_anti")
-    return missing.groupBy("supplier_id").agg(
+    paid = f.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.count_distinct("deputy_id").alias("deputies"),
         F.sum("net_amount").alias("net_amount"),
         F.min("accrual_year").alias("first_year"),
         F.max("accrual_year").alias("last_year"),
     )
+    return paid.join(known.distinct(), "supplier_id", "left_anti")
 
 
 CAPITAL_MULTIPLE = 10

@@ -111,11 +111,10 @@ def table_path(root: str, spec: TableSpec) -> str:
 def _layout(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Arrange rows so files come out sorted as the spec asks."""
     if spec.sort_by and spec.partition_by:
-        # One task per partition value: only for small tables such as the
-        # time dimension, where files must be sorted within each year.
-        return df.repartition(spec.partition_by).sortWithinPartitions(
-            spec.partition_by, *[F.col(c).asc_nulls_first() for c in spec.sort_by]
-        )
+        # Ranges over both, so files are sorted within each partition value and
+        # a value with very many rows is spread over several tasks.
+        order = [F.col(spec.partition_by).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in spec.sort_by]]
+        return df.repartitionByRange(*order).sortWithinPartitions(*order)
     if spec.sort_by:
         return df.orderBy(*[F.col(c).asc_nulls_first() for c in spec.sort_by])
     if spec.partition_by:

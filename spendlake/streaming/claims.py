@@ -18,6 +18,7 @@ sink here is idempotent per batch:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -31,7 +32,7 @@ from spendlake.functions.keys import supplier_key
 from spendlake.functions.parsing import money, next_month_start
 from spendlake.operators import ingest, star
 from spendlake.schemas import CLAIM_DOCUMENTS, CLAIM_LINE_COLUMNS, CLAIM_LINES, TYPED_CLAIMS, TableSpec, with_fields
-from spendlake.sources.storage import path_exists
+from spendlake.sources.storage import list_folder, path_exists
 
 BATCH = "batch"
 
@@ -169,6 +170,7 @@ MONTHLY = T.StructType(
 )
 MONTHLY_SPEC = TableSpec("monthly_spend", MONTHLY, partition_by="ano")
 MONTHLY_KEYS = ("numeroDeputadoID", "ano", "mes")
+MONTHLY_SUMS = ("net_amount", "lines")
 
 
 def latest_per_key(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -178,41 +180,58 @@ def latest_per_key(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def compact_change_log(spark: SparkSession, path: str, schema: T.StructType, keys: tuple[str, ...], partition_by: str) -> None:
-    """Fold a change log into one snapshot per ``partition_by`` value: each
-    key's latest row, stored under the latest batch number seen, so readers
-    get the same result from fewer files. Run it while the stream that
-    writes the log is stopped. Old batch folders move to ``_retired``."""
-    import uuid
+def summed_per_key(rows: DataFrame, keys: tuple[str, ...], sums: tuple[str, ...]) -> DataFrame:
+    """Each key's sums over all batches; other columns follow from the key."""
+    types = dict(rows.dtypes)
+    rest = [c for c in rows.columns if c not in (*keys, *sums, BATCH)]
+    return rows.groupBy(*keys).agg(
+        *[F.sum(c).cast(types[c]).alias(c) for c in sums], *[F.first(c).alias(c) for c in rest]
+    )
+
 
-    from spendlake.sources.storage import list_folder, move_folder, remove_staging, retired_folder
+def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """The last batch in the newest complete snapshot of a batch table, and the snapshot's folder."""
+    folder = f"{path}_snapshots"
+    if path_exists(spark, folder):
+        for name in sorted(list_folder(spark, folder), reverse=True):
+            if path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+                return int(name.split("-")[0]), f"{folder}/{name}"
+    return -1, None
 
+
+def _read_sums(spark: SparkSession, path: str, schema: T.StructType, keys: tuple[str, ...], sums: tuple[str, ...]) -> DataFrame | None:
+    """The newest snapshot and all later batches of a table, added up."""
     changes = _read_changes(spark, path, schema)
     if changes is None:
+        return None
+    last, snapshot = _latest_snapshot(spark, path)
+    rows = changes.where(F.col(BATCH) > last).select(*schema.fieldNames())
+    if snapshot:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(snapshot))
+    return summed_per_key(rows, keys, sums).select(*schema.fieldNames())
+
+
+def _compact_sums(spark: SparkSession, path: str, schema: T.StructType, keys: tuple[str, ...], sums: tuple[str, ...]) -> None:
+    """Store the sums so far as a snapshot beside the batches, named by the
+    last batch it includes. Readers then skip batches up to that one, so one
+    that is replayed later is not counted twice, and a snapshot that was not
+    finished is not read. Run it while the stream is stopped."""
+    current = _read_sums(spark, path, schema, keys, sums)
+    if current is None:
         return
-    last = changes.agg(F.max(BATCH)).first()[0]
-    latest = latest_per_key(changes, keys).withColumn(BATCH, F.lit(last).cast("bigint"))
-    token = uuid.uuid4().hex[:12]
-    staging = f"{path}.staging-{token}"
-    latest.select(*schema.fieldNames(), BATCH).write.partitionBy(partition_by, BATCH).parquet(staging)
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    for part in list_folder(spark, staging):
-        if not part.startswith(f"{partition_by}="):
-            continue
-        if path_exists(spark, f"{path}/{part}"):
-            move_folder(spark, f"{path}/{part}", f"{retired_folder(parent, name, token)}/{part}")
-        move_folder(spark, f"{staging}/{part}", f"{path}/{part}")
-    remove_staging(spark, staging)
+    last = _read_changes(spark, path, schema).agg(F.max(BATCH)).first()[0]
+    if last is not None and last > _latest_snapshot(spark, path)[0]:
+        current.write.parquet(f"{path}_snapshots/{last:012d}-{uuid.uuid4().hex[:12]}")
 
 
 def compact_fact(spark: SparkSession, root: str) -> None:
-    """Compact the change log of :func:`stream_fact_upsert`."""
-    compact_change_log(spark, f"{root}/{UPSERT_FACT.name}", UPSERT_FACT.schema, (*RAW_KEYS, "accrual_year"), "accrual_year")
+    """Compact the batches of :func:`stream_fact_upsert`."""
+    _compact_sums(spark, f"{root}/{UPSERT_FACT.name}", UPSERT_FACT.schema, FACT_KEYS, FACT_SUMS)
 
 
 def compact_monthly_spend(spark: SparkSession, root: str) -> None:
-    """Compact the change log of :func:`stream_monthly_spend`."""
-    compact_change_log(spark, f"{root}/{MONTHLY_SPEC.name}", MONTHLY, MONTHLY_KEYS, "ano")
+    """Compact the batches of :func:`stream_monthly_spend`."""
+    _compact_sums(spark, f"{root}/{MONTHLY_SPEC.name}", MONTHLY, MONTHLY_KEYS, MONTHLY_SUMS)
 
 
 def _read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -229,28 +248,26 @@ def stream_monthly_spend(
 ) -> StreamingQuery:
     """Keep ``{root}/monthly_spend`` current: net spend and line count per
     deputy and accrual month, ignoring sentinel receipts and lines loaded
-    more than ``late_limit_days`` after the month ended. Each batch logs the
-    new totals of the months it changed."""
+    more than ``late_limit_days`` after the month ended. Each batch stores its
+    own sums, which are added up on reading, so the stream keeps no state and a
+    replayed batch replaces itself."""
     limit = next_month_start("ano", "mes") + F.expr(f"INTERVAL {int(late_limit_days)} DAYS")
     counted = star.not_sentinel(lines).where(F.col("loaded_at") <= limit)
-    totals = counted.groupBy(*MONTHLY_KEYS).agg(
-        F.sum(money("valorLiquido")).alias("net_amount"), F.count(F.lit(1)).alias("lines")
-    )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(batch.select(*MONTHLY.fieldNames()), f"{root}/{MONTHLY_SPEC.name}", batch_id, ("ano",))
+        totals = batch.groupBy(*MONTHLY_KEYS).agg(
+            F.sum(money("valorLiquido")).cast("decimal(28,2)").alias("net_amount"), F.count(F.lit(1)).alias("lines")
+        )
+        _write_batch_partition(totals.select(*MONTHLY.fieldNames()), f"{root}/{MONTHLY_SPEC.name}", batch_id, ("ano",))
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(each)
+    writer = counted.writeStream.foreachBatch(each)
     return _run(writer, checkpoint, available_now)
 
 
 def streamed_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly spend kept by :func:`stream_monthly_spend`: each month's
-    value from its latest batch."""
-    changes = _read_changes(spark, f"{root}/{MONTHLY_SPEC.name}", MONTHLY)
-    if changes is None:
-        return spark.createDataFrame([], MONTHLY)
-    return latest_per_key(changes, MONTHLY_KEYS).select(*MONTHLY.fieldNames())
+    """The monthly spend kept by :func:`stream_monthly_spend`."""
+    found = _read_sums(spark, f"{root}/{MONTHLY_SPEC.name}", MONTHLY, MONTHLY_KEYS, MONTHLY_SUMS)
+    return spark.createDataFrame([], MONTHLY) if found is None else found
 
 
 # Supplier alerts.
@@ -347,7 +364,8 @@ def streamed_alerts(spark: SparkSession, root: str, threshold: str = ALERT_THRES
 
 
 # Upserted expense fact.
-RAW_KEYS = tuple(f"raw_{c}" for c in star.RECEIPT_GROUPING)
+FACT_KEYS = (*[f"raw_{c}" for c in star.RECEIPT_GROUPING], "accrual_year")
+FACT_SUMS = ("receipt_amount", "canceled_amount", "net_amount")
 
 
 def _upsert_fact_schema() -> T.StructType:
@@ -363,26 +381,21 @@ UPSERT_FACT = TableSpec("tab_expense", _upsert_fact_schema(), partition_by="accr
 
 
 def stream_fact_upsert(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the fact under ``{root}/tab_expense`` current by merging each
-    batch: the stream keeps running sums per raw receipt grouping, and each
-    batch logs the new value of every grouping it changed (an insert for a
-    new grouping, an update otherwise), by accrual year. The stored rows
-    carry the raw grouping fields, which identify a row across batches."""
-    sums = star.receipt_sums(lines)
+    """Keep the fact under ``{root}/tab_expense`` current. Each batch stores
+    its own sums per raw receipt grouping by accrual year, and readers add them
+    up: the stream keeps no state, whatever its age, and a replayed batch
+    replaces itself. The stored rows carry the raw grouping fields, which
+    identify a row across batches."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows = star.fact_from_sums(batch, keep_raw=True).select(*UPSERT_FACT.columns)
+        rows = star.fact_from_sums(star.receipt_sums(batch), keep_raw=True).select(*UPSERT_FACT.columns)
         _write_batch_partition(rows, f"{root}/{UPSERT_FACT.name}", batch_id, ("accrual_year",))
 
-    writer = sums.writeStream.outputMode("update").foreachBatch(each)
+    writer = lines.writeStream.foreachBatch(each)
     return _run(writer, checkpoint, available_now)
 
 
 def streamed_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The fact kept by :func:`stream_fact_upsert`: each raw receipt
-    grouping's row from its latest batch, with the eleven fact columns."""
-    cols = list(star.FACT_COLUMNS)
-    changes = _read_changes(spark, f"{root}/{UPSERT_FACT.name}", UPSERT_FACT.schema)
-    if changes is None:
-        return spark.createDataFrame([], UPSERT_FACT.schema).select(*cols)
-    return latest_per_key(changes, (*RAW_KEYS, "accrual_year")).select(*cols)
+    """The fact kept by :func:`stream_fact_upsert`, with the eleven fact columns."""
+    found = _read_sums(spark, f"{root}/{UPSERT_FACT.name}", UPSERT_FACT.schema, FACT_KEYS, FACT_SUMS)
+    return (spark.createDataFrame([], UPSERT_FACT.schema) if found is None else found).select(*star.FACT_COLUMNS)

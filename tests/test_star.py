@@ -33,12 +33,6 @@ def test_company_dim_golden(spark):
     assert rows == golden.EXPECTED_COMPANY
 
 
-def test_company_dim_broadcasts_the_lookup(spark):
-    companies = ingest.companies(golden.register(spark))
-    forms = ingest.legal_forms(golden.legal_forms(spark))
-    assert "Broadcast" in golden.plan_text(star.company_dim(companies, forms))
-
-
 def test_register_capitals(spark):
     capitals = [r[0] for r in ingest.companies(golden.register(spark)).select("capitalSocial").collect()]
     assert capitals == [1000.5, 0.0, 2000.0, None, None]

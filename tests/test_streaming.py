@@ -47,8 +47,14 @@ def test_compacted_fact_reads_the_same_and_keeps_streaming(spark, workdir):
     before = {tuple(r) for r in streams.streamed_fact(spark, workdir).collect()}
     streams.compact_fact(spark, workdir)
     assert {tuple(r) for r in streams.streamed_fact(spark, workdir).collect()} == before
-    years = [p for p in os.listdir(f"{workdir}/tab_expense") if p.startswith("accrual_year=")]
-    assert all(len([b for b in os.listdir(f"{workdir}/tab_expense/{y}") if b.startswith("batch=")]) == 1 for y in years)
+    # A crash before the last batch was committed makes the stream run it again.
+    commits = f"{workdir}/checkpoint/commits"
+    last = max(int(c) for c in os.listdir(commits) if c.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+    start(f"{workdir}/landing", f"{workdir}/checkpoint").awaitTermination()
+    assert {tuple(r) for r in streams.streamed_fact(spark, workdir).collect()} == before
     extra = list(golden.claim_rows()[0])
     extra[-1] = dt.datetime(2018, 2, 1)
     _land(spark, [tuple(extra)], CLAIM_LINES, f"{workdir}/landing")
