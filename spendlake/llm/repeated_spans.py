@@ -34,8 +34,8 @@ from spendlake.llm.tables import stored
 SPAN = 50
 ANCHOR = 16
 #: Text of one part of the documents, and of one suffix array.
-PART_BYTES = 12_000_000
-SHARD_BYTES = 1_000_000
+PART_BYTES = 6_000_000
+SHARD_BYTES = 500_000
 CHUNK_BYTES = 1_000_000
 BLOCK_BYTES = 30_000
 
