@@ -46,7 +46,11 @@ ROUNDS = 3
 ROUND_SHARE = 24
 STEP = 0.02
 SEED = 3
-SLICE_BYTES = 8_000_000
+#: Text that a task learns from, and that it scores, at a time.
+TRAINING_BYTES = 8_000_000
+SCORING_BYTES = 3_000_000
+#: Words scored side by side, which bounds the tables of class probabilities.
+SIDE_WORDS = 50_000
 
 #: Stands for the end of a text; no word has white space.
 END = b"\n"
@@ -70,11 +74,11 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """``batches`` cut into runs of rows with about ``SLICE_BYTES`` of text, which bounds what a task holds."""
+def _slices(batches: Iterator[pa.RecordBatch], text: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut into runs of rows with about ``limit`` bytes of text, which bounds what a task holds."""
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(sizes // SLICE_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff(sizes // limit, prepend=-1))
         for a, b in zip(starts, np.append(starts[1:], len(batch))):
             yield batch.slice(a, b - a)
 
@@ -228,9 +232,10 @@ def score_texts(net: Network, symbols: np.ndarray, sizes: np.ndarray) -> np.ndar
     starts = (np.cumsum(sizes) - sizes)[order]
     left, total = sizes[order], np.zeros(len(sizes))
     state = np.zeros((len(sizes), HIDDEN), np.float32)
-    for at in range(0, int(sizes.max(initial=0)), WINDOW):
+    at = 0
+    while at < sizes.max(initial=0):
         active = int((left > at).sum())
-        width = min(WINDOW, int(left[0]) - at)
+        width = min(WINDOW, int(left[0]) - at, SIDE_WORDS // active + 1)
         inside = at + np.arange(width) < left[:active, None]
         seen = symbols[np.where(inside, starts[:active, None] + at + np.arange(width), 0)]
         states, state = np.empty((width, active, HIDDEN), np.float32), state[:active]
@@ -239,6 +244,7 @@ def score_texts(net: Network, symbols: np.ndarray, sizes: np.ndarray) -> np.ndar
             state = _step(net, seen[:, t], state)[0]
         rows = np.nonzero(inside)
         total[:active] += np.bincount(rows[0], log_probabilities(net, states.transpose(1, 0, 2)[inside], seen[inside]), active)
+        at += width
     out = np.empty(len(sizes))
     out[order] = total
     return out
@@ -297,15 +303,15 @@ def train(net: Network, texts: list[np.ndarray], step: float = STEP) -> Network:
     groups = [order[i : i + TRAINING_TEXTS] for i in range(0, len(order), TRAINING_TEXTS)]
     for g in np.random.default_rng(SEED).permutation(len(groups)):
         sizes = np.array([len(texts[i]) for i in groups[g]])
-        table = np.zeros((len(sizes), sizes.max()), np.int64)
-        for row, i in enumerate(groups[g]):
-            table[row, : sizes[row]] = texts[i]
+        starts, flat = np.cumsum(sizes) - sizes, np.concatenate([texts[i] for i in groups[g]])
         state = np.zeros((len(sizes), HIDDEN), np.float32)
-        for at in range(0, table.shape[1], TRAINING_WINDOW):
-            places = np.arange(at, min(at + TRAINING_WINDOW, table.shape[1]))
+        for at in range(0, int(sizes.max()), TRAINING_WINDOW):
             going = sizes > at
-            state, table, sizes = state[going], table[going], sizes[going]
-            grads, state, _ = gradients(net, table[:, places], places < sizes[:, None], state)
+            state, starts, sizes = state[going], starts[going], sizes[going]
+            places = np.arange(at, min(at + TRAINING_WINDOW, sizes.max()))
+            inside = places < sizes[:, None]
+            seen = np.where(inside, flat[np.where(inside, starts[:, None] + places, 0)], 0)
+            grads, state, _ = gradients(net, seen, inside, state)
             done += 1
             # The end of a few long texts moves the network less than a full window does.
             size = step * (places < sizes[:, None]).sum() / (TRAINING_TEXTS * TRAINING_WINDOW)
@@ -336,7 +342,7 @@ def _encode(texts: Iterator[bytes | None], vocabulary: Vocabulary) -> tuple[np.n
 
 def _train_batches(batches: Iterator[pa.RecordBatch], net: Network, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     tokens = 0
-    for batch in _slices(batches, "text"):
+    for batch in _slices(batches, "text", TRAINING_BYTES):
         if len(batch):
             _, _, symbols, _, sizes = _encode((t.as_py() for t in batch.column(0)), vocabulary)
             net = train(net, np.split(symbols, np.cumsum(sizes)[:-1]))
@@ -365,7 +371,7 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary, rounds: int, share:
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], net: Network, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches, "text"):
+    for batch in _slices(batches, "text", SCORING_BYTES):
         if not len(batch):
             continue
         hashes, counts, symbols, endings, sizes = _encode((t.as_py() for t in batch.column("text")), vocabulary)
