@@ -7,9 +7,12 @@
 - :func:`companies`: register records with named and typed fields.
 - :func:`legal_forms`: the legal-form lookup with decoded labels.
 
-Documents are parsed to Spark's VARIANT type. A document is valid only when
-its whole body is one JSON value: the body is parsed inside an array followed
-by a marker, so trailing text or a second value makes it invalid.
+A document is valid only when its whole body is one JSON value: the body is
+parsed inside an array followed by a marker, so trailing text or a second
+value makes it invalid. Values are read from a copy of the body in which every
+string and number is a string that starts with a mark. So numbers keep their
+text (``1.10`` stays ``1.10``), and text that looks like an object isn't taken
+for one. Documents can be as long as a Spark value may be (2 GB).
 """
 
 from __future__ import annotations
@@ -33,32 +36,36 @@ from spendlake.schemas import (
     CLAIM_MONEY_FIELDS,
 )
 
-#: Spark's limit for one parsed document.
-MAX_DOCUMENT_BYTES = 128 << 20
-
 _END_MARK = "~spendlake-end-of-document~"
+_LEAF_MARK = "="
+#: Up to the next string or number: what lies between, then either of them.
+_LEAF = r'''(?s)\G([^"0-9-]*+)(?:"([^"\\]*+(?:\\.[^"\\]*+)*+)"|(-?[0-9][0-9.eE+-]*+))'''
+_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _complete(body: Column) -> Column:
+    """Whether the body is exactly one complete JSON value."""
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')), "array<string>", _JSON_ONLY)
+    return F.coalesce((F.size(items) == 2) & (items[1] == F.lit(_END_MARK)), F.lit(False))
 
 
-def _document(body: Column) -> Column:
-    """The body's JSON value as VARIANT, NULL unless the body is exactly one
-    complete JSON value. A body that is too long to be parsed fails the job:
-    taken for broken, a whole year would be missing from the lake."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    complete = (F.size(items) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
-    too_long = F.octet_length(body) >= F.lit(MAX_DOCUMENT_BYTES - 64)
-    refused = F.raise_error(F.lit(f"a claim document has over {MAX_DOCUMENT_BYTES} bytes: split its dados array over several files"))
-    return F.when(too_long, refused.cast("variant")).when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
-
-
-def _problem(doc: Column) -> Column:
-    dados = F.try_variant_get(doc, "$.dados", "variant")
-    dados_array = F.try_variant_get(doc, "$.dados", "array<variant>")
-    return (
-        F.when(doc.isNull(), F.lit("unparseable"))
-        .when(dados.isNull() | F.is_variant_null(dados), F.lit("no_dados"))
-        .when(dados_array.isNull(), F.lit("not_array"))
-        .when(F.size(dados_array) == 0, F.lit("empty"))
+def _claim_list(body: Column) -> Column:
+    """JSON text of the document's ``dados`` value with marked leaves; NULL if there is none."""
+    marked = F.regexp_replace(body, _LEAF, f'$1"{_LEAF_MARK}$2$3"')
+    name = f"{_LEAF_MARK}dados"
+    return F.when(body.rlike(r"^\s*\{"), F.from_json(marked, f"`{name}` string", _JSON_ONLY)[name])
+
+
+def documents_with_reason(documents: DataFrame) -> DataFrame:
+    """All document columns plus ``reason`` (NULL for loadable documents)."""
+    body = F.col("body")
+    claims = _claim_list(body)
+    return documents.withColumn(
+        "reason",
+        F.when(~_complete(body), F.lit("unparseable"))
+        .when(claims.isNull(), F.lit("no_dados"))
+        .when(~claims.startswith("["), F.lit("not_array"))
+        .when(claims == "[]", F.lit("empty")),
     )
 
 
@@ -66,17 +73,12 @@ def document_problems(documents: DataFrame) -> DataFrame:
     """One row per delivered document that cannot be loaded: ``file_name``,
     ``received_at`` and ``reason``, the first of ``unparseable``, ``no_dados``,
     ``not_array`` and ``empty`` that applies."""
-    assessed = documents.select("file_name", "received_at", _problem(_document(F.col("body"))).alias("reason"))
-    return assessed.where(F.col("reason").isNotNull())
-
-
-def documents_with_reason(documents: DataFrame) -> DataFrame:
-    """All document columns plus ``reason`` (NULL for loadable documents)."""
-    return documents.withColumn("reason", _problem(_document(F.col("body"))))
+    return documents_with_reason(documents).where(F.col("reason").isNotNull()).select("file_name", "received_at", "reason")
 
 
 def _typed_field(element: Column, name: str) -> Column:
-    text = F.try_variant_get(element, f"$.{name}", "string")
+    value = element[_LEAF_MARK + name]
+    text = F.when(value.startswith(_LEAF_MARK), F.substring(value, 2, 2**31 - 1)).when(value.isin("true", "false"), value)
     if name in CLAIM_INT_FIELDS:
         return whole_number_int(text).alias(name)
     if name in CLAIM_LONG_FIELDS:
@@ -90,12 +92,12 @@ def claims_from_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> D
     """Typed claim lines of every loadable document, one per claim element
     that is a JSON object. ``keep`` names document columns to carry along
     (for example ``file_name``). No filtering or deduplication."""
-    doc = _document(F.col("body"))
-    elements = F.try_variant_get(doc, "$.dados", "array<variant>")
-    exploded = documents.select(*keep, F.explode(elements).alias("_element"))
-    objects = exploded.where(F.schema_of_variant("_element").startswith("OBJECT"))
-    e = F.col("_element")
-    return objects.select(*keep, *[_typed_field(e, n) for n in CLAIM_FIELDS])
+    claims = F.when(_complete(F.col("body")), _claim_list(F.col("body")))
+    listed = F.when(claims.startswith("["), F.from_json(claims, "array<string>", _JSON_ONLY))
+    elements = documents.select(*keep, F.explode(listed).alias("_element")).where(F.col("_element").startswith("{"))
+    fields = ", ".join(f"`{_LEAF_MARK}{name}` string" for name in CLAIM_FIELDS)
+    parsed = elements.select(*keep, F.from_json("_element", fields, _JSON_ONLY).alias("_claim"))
+    return parsed.select(*keep, *[_typed_field(F.col("_claim"), name) for name in CLAIM_FIELDS])
 
 
 def companies(register: DataFrame) -> DataFrame:

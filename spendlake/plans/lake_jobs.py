@@ -104,15 +104,12 @@ def ingest_legal_forms(spark: SparkSession, folder: str) -> DataFrame:
     return _publish(spark, typed_legal_forms(spark, folder), TAB_NATUREZAS, "typed")
 
 
-QUARANTINE = TableSpec("claim_files_quarantine", with_fields(CLAIM_DOCUMENTS, ("reason", T.StringType())))
-
-
 def quarantine_claim_files(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that cannot be loaded, copied unchanged (with the reason)
     to a quarantine table; returns ``file_name``, ``received_at``, ``reason``."""
     docs = load(spark, folder, "claim_files")
     failing = ingest.documents_with_reason(docs).where(F.col("reason").isNotNull())
-    stored = _publish(spark, failing, QUARANTINE, "quarantine")
+    stored = _publish(spark, failing, lake.QUARANTINE, "quarantine")
     return stored.select("file_name", "received_at", "reason")
 
 
@@ -208,8 +205,8 @@ def resume_lake_refresh(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_folder(spark, "lake")
     typed, sot = f"{root}/sor", f"{root}/sot"
     lines, register, lookup = _refresh_inputs(spark, folder)
-    lake.publish_typed_layer(spark, lines, register, lookup, typed)
-    lake.publish_star(spark, typed, sot, only=(TAB_EXPENSE.name,))
+    layer = lake.write_typed_layer(spark, lines, register, lookup, typed)
+    lake.publish_tables(spark, layer + lake.write_star(spark, layer, sot, only=(TAB_EXPENSE.name,)))
     lake.refresh(spark, lines, register, lookup, typed, sot)
     parts = [
         read_table(spark, spec, sot).agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -1,18 +1,17 @@
 """Table storage on any Hadoop-compatible file system.
 
-Tables are folders of Parquet files, partitioned by one column where the
-spec says so. Writers never leave a half-written table readable:
-
-- :func:`replace_table` writes the new table next to the old one and swaps
-  the folders with two renames, so readers see the old table, the new one,
-  or (for an instant) none, never a mix;
-- :func:`replace_partition` swaps a single partition folder the same way;
-- :func:`append_rows` adds files, which is how the check log grows.
-
-A replaced table or partition is not deleted: it moves to
-``{root}/_retired/``, where it stays available for a rollback until a
-retention job prunes it. The only folders removed here are staging folders
-made by the same call.
+A table is a folder with ``data``, where each write has its own subfolder of
+Parquet files, and ``versions``, small numbered files that list the subfolders
+a version consists of. Readers take the version with the highest number.
+
+- :func:`write_version` stores rows that nobody sees yet, and :func:`publish`
+  shows them by adding one version file. Nothing is renamed, so this is as safe
+  on an object store as on HDFS: readers find a table whole, old or new.
+- :func:`replace_table` and :func:`replace_partitions` do both steps; the
+  latter keeps the other partitions' files.
+- :func:`roll_back` shows the version before again, and :func:`prune_versions`
+  frees the disk of old ones.
+- :func:`append_rows` adds files to a plain folder, which is how the check log grows.
 
 Scratch folders live under the session's ``spark.checkpoint.dir`` (a shared
 folder on a cluster); a local folder is made only when it is unset.
@@ -65,44 +64,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(s, d):
-        raise OSError(f"could not rename {src} to {dst}")
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the current call."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def retired_folder(root: str, name: str, token: str) -> str:
-    """Where a replaced version of table ``name`` is kept."""
-    return f"{root.rstrip('/')}/_retired/{name}-{token}"
-
-
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``."""
     fs, p = _fs(spark, path)
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
-def move_folder(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename ``src`` to ``dst`` (creating ``dst``'s parent)."""
-    _rename(spark, src, dst)
-
-
-def remove_staging(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder the caller made in the same call."""
-    _delete_own(spark, path)
-
-
 def table_path(root: str, spec: TableSpec) -> str:
     """Folder of table ``spec`` under ``root``."""
     return f"{root.rstrip('/')}/{spec.name}"
@@ -133,71 +100,148 @@ def _writer(df: DataFrame, spec: TableSpec):
     return w
 
 
+#: Data folders written by this process, the only ones it may delete.
+_written: set[str] = set()
+
+_LAST_LINE = "end"
+
+
+def write_version(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str) -> list[str]:
+    """Store ``df`` for table ``spec`` without showing it to readers; returns
+    the data folders to :func:`publish`. Extra sort columns named in the spec
+    are used for the file order and not stored."""
+    folder = f"load=v{uuid.uuid4().hex}"
+    path = f"{table_path(root, spec)}/data/{folder}"
+    _writer(_layout(df, spec).select(*spec.columns), spec).mode("errorifexists").save(path)
+    _written.add(path)
+    return [folder]
+
+
+def read_folders(spark: SparkSession, spec: TableSpec, root: str, folders: list[str]) -> DataFrame:
+    """Rows of the given data folders of a table, published or not."""
+    if not folders:
+        return spark.createDataFrame([], spec.schema)
+    data = f"{table_path(root, spec)}/data"
+    reader = spark.read.schema(spec.schema).option("basePath", data)
+    return reader.parquet(*[f"{data}/{folder}" for folder in folders]).select(*spec.columns)
+
+
+def _version_file(root: str, spec: TableSpec, number: int) -> str:
+    return f"{table_path(root, spec)}/versions/{number:010d}"
+
+
+def _folders(spark: SparkSession, root: str, spec: TableSpec, number: int) -> list[str] | None:
+    """Data folders of a version; None if its file isn't complete (yet)."""
+    fs, p = _fs(spark, _version_file(root, spec, number))
+    stream = fs.open(p)
+    try:
+        lines = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
+    finally:
+        stream.close()
+    return lines[:-1] if lines[-1] == _LAST_LINE else None
+
+
+def versions(spark: SparkSession, spec: TableSpec, root: str) -> dict[int, list[str]]:
+    """The stored versions of a table, oldest first, with their data folders. The last is what readers see."""
+    path = f"{table_path(root, spec)}/versions"
+    if not path_exists(spark, path):
+        return {}
+    numbers = sorted(int(name) for name in list_folder(spark, path) if name.isdigit())
+    found = {number: _folders(spark, root, spec, number) for number in numbers}
+    return {number: folders for number, folders in found.items() if folders is not None}
+
+
+def publish(spark: SparkSession, spec: TableSpec, root: str, folders: list[str]) -> int:
+    """Make ``folders`` the table's current version and return its number.
+    Fails if another writer has taken that number in the meantime."""
+    path = f"{table_path(root, spec)}/versions"
+    taken = [int(n) for n in list_folder(spark, path) if n.isdigit()] if path_exists(spark, path) else []
+    number = max(taken, default=0) + 1
+    fs, p = _fs(spark, _version_file(root, spec, number))
+    stream = fs.create(p, False)
+    try:
+        stream.write("\n".join([*folders, _LAST_LINE]).encode())
+    finally:
+        stream.close()
+    return number
+
+
 def replace_table(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str) -> str:
-    """Write ``df`` as table ``spec`` under ``root``, replacing it whole.
+    """Write ``df`` as the new version of table ``spec`` under ``root``; returns the table path."""
+    publish(spark, spec, root, write_version(spark, df, spec, root))
+    return table_path(root, spec)
 
-    Extra sort columns named in the spec are used for the file order and not
-    stored. Returns the table path.
-    """
-    target = table_path(root, spec)
-    token = uuid.uuid4().hex[:12]
-    staging = f"{target}.staging-{token}"
-    laid_out = _layout(df, spec).select(*spec.columns)
-    _writer(laid_out, spec).mode("errorifexists").save(staging)
-    if path_exists(spark, target):
-        _rename(spark, target, retired_folder(root, spec.name, token))
-    _rename(spark, staging, target)
-    return target
+
+def _partitions(spark: SparkSession, spec: TableSpec, root: str, folders: list[str]) -> list[str]:
+    """``folders`` with those of whole partitioned tables listed by partition."""
+    if not spec.partition_by:
+        return folders
+    data, out = f"{table_path(root, spec)}/data", []
+    for folder in folders:
+        if "/" in folder:
+            out.append(folder)
+        elif path_exists(spark, f"{data}/{folder}"):
+            out += [f"{folder}/{name}" for name in list_folder(spark, f"{data}/{folder}") if "=" in name]
+    return out
 
 
 def replace_partition(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str, value) -> str:
-    """Replace partition ``spec.partition_by = value`` of a table, leaving the
-    other partitions as they are. Rows of ``df`` must all carry ``value``."""
-    if not spec.partition_by:
-        raise ValueError(f"{spec.name} is not partitioned")
-    target = table_path(root, spec)
-    token = uuid.uuid4().hex[:12]
-    staging = f"{target}.staging-{token}"
-    part = f"{spec.partition_by}={value}"
-    laid_out = _layout(df.where(F.col(spec.partition_by) == F.lit(value)), spec).select(*spec.columns)
-    _writer(laid_out, spec).mode("errorifexists").save(staging)
-    new_part = f"{staging}/{part}"
-    old_part = f"{target}/{part}"
-    if not path_exists(spark, target):
-        fs, p = _fs(spark, target)
-        fs.mkdirs(p)
-    if path_exists(spark, old_part):
-        _rename(spark, old_part, f"{retired_folder(root, spec.name, token)}/{part}")
-    if path_exists(spark, new_part):
-        _rename(spark, new_part, old_part)
-    _delete_own(spark, staging)
-    return target
+    """Replace partition ``spec.partition_by = value`` of a table by the rows
+    of ``df`` that carry it, leaving the other partitions as they are."""
+    return replace_partitions(spark, df, spec, root, [value])
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str, values) -> str:
-    """Replace partitions ``spec.partition_by in values`` from one staging
-    write, then swap each partition folder; values with no rows in ``df``
-    lose their old partition."""
+    """Replace partitions ``spec.partition_by in values`` in one new version;
+    values with no rows in ``df`` lose their old partition."""
     if not spec.partition_by:
         raise ValueError(f"{spec.name} is not partitioned")
     values = list(values)
-    target = table_path(root, spec)
-    token = uuid.uuid4().hex[:12]
-    staging = f"{target}.staging-{token}"
-    laid_out = _layout(df.where(F.col(spec.partition_by).isin(values)), spec).select(*spec.columns)
-    _writer(laid_out, spec).mode("errorifexists").save(staging)
-    if not path_exists(spark, target):
-        fs, p = _fs(spark, target)
-        fs.mkdirs(p)
-    retired = retired_folder(root, spec.name, token)
-    for value in values:
-        part = f"{spec.partition_by}={value}"
-        if path_exists(spark, f"{target}/{part}"):
-            _rename(spark, f"{target}/{part}", f"{retired}/{part}")
-        if path_exists(spark, f"{staging}/{part}"):
-            _rename(spark, f"{staging}/{part}", f"{target}/{part}")
-    _delete_own(spark, staging)
-    return target
+    new = write_version(spark, df.where(F.col(spec.partition_by).isin(values)), spec, root)
+    current = list(versions(spark, spec, root).values())[-1:]
+    replaced = {f"{spec.partition_by}={value}" for value in values}
+    old = _partitions(spark, spec, root, current[0]) if current else []
+    kept = [folder for folder in old if folder.split("/")[1] not in replaced]
+    publish(spark, spec, root, kept + _partitions(spark, spec, root, new))
+    return table_path(root, spec)
+
+
+def roll_back(spark: SparkSession, spec: TableSpec, root: str) -> int:
+    """Show the version before the current one again, as a new version. What
+    it replaces stays stored, so a second call returns to it."""
+    stored = list(versions(spark, spec, root).values())
+    if len(stored) < 2:
+        raise ValueError(f"{spec.name} has no earlier version")
+    return publish(spark, spec, root, stored[-2])
+
+
+def prune_versions(spark: SparkSession, spec: TableSpec, root: str, keep: int) -> list[int]:
+    """Delete all but the current version and the ``keep`` before it; returns
+    the numbers deleted. Files that a remaining version uses stay. So do
+    versions with files of other processes: this one can't know who needs them.
+
+    Data goes before the version file, so a call that stops part way is
+    completed by the next one."""
+    stored = versions(spark, spec, root)
+    old = list(stored)[: -1 - keep]
+    data = f"{table_path(root, spec)}/data"
+    used = {f for number, folders in stored.items() if number not in old for f in folders}
+    used |= set(_partitions(spark, spec, root, sorted(used)))
+    deleted = []
+    for number in old:
+        if not all(f"{data}/{folder.split('/')[0]}" in _written for folder in stored[number]):
+            continue
+        for folder in _partitions(spark, spec, root, stored[number]):
+            if folder not in used:
+                _delete(spark, f"{data}/{folder}")
+        _delete(spark, _version_file(root, spec, number))
+        deleted.append(number)
+    return deleted
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
 
 
 def append_rows(df: DataFrame, spec: TableSpec, root: str) -> str:
@@ -207,6 +251,9 @@ def append_rows(df: DataFrame, spec: TableSpec, root: str) -> str:
     return target
 
 
-def read_table(spark: SparkSession, spec: TableSpec, root: str) -> DataFrame:
-    """Read a table with its declared schema, columns in spec order."""
+def read_table(spark: SparkSession, spec: TableSpec, root: str, version: int | None = None) -> DataFrame:
+    """Read the current (or given) version of a table with its declared schema, columns in spec order."""
+    stored = versions(spark, spec, root)
+    if stored:
+        return read_folders(spark, spec, root, stored[version or max(stored)])
     return spark.read.schema(spec.schema).parquet(table_path(root, spec)).select(*spec.columns)

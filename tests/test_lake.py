@@ -1,6 +1,7 @@
 """Storage, refresh and year reloads on the made-up golden inputs."""
 
 import datetime as dt
+import glob
 import os
 
 import golden
@@ -53,7 +54,7 @@ def test_rerun_replaces_tables_and_appends_log(spark, workdir):
 
 def test_time_files_sorted_by_raw_text(spark, workdir):
     _refresh(spark, workdir)
-    part = f"{workdir}/sot/tab_time/year=2017"
+    (part,) = glob.glob(f"{workdir}/sot/tab_time/data/*/year=2017")
     files = sorted(f for f in os.listdir(part) if f.endswith(".parquet"))
     assert len(files) == 1
     rows = [r[0] for r in spark.read.parquet(f"{part}/{files[0]}").collect()]
