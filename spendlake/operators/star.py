@@ -16,7 +16,7 @@ Grains follow the published tables and are deliberately not unique:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import company_key, supplier_key
@@ -54,17 +54,18 @@ def not_sentinel(claims: DataFrame) -> DataFrame:
     return claims.where(F.col("idDocumento") != 0)
 
 
-def receipt_sums(claims: DataFrame) -> DataFrame:
-    """Per raw receipt grouping, the three amounts summed over its lines."""
+def receipt_sums(claims: DataFrame, *more: Column) -> DataFrame:
+    """Per raw receipt grouping, the three amounts summed over its lines, and ``more`` aggregates."""
     return not_sentinel(claims).groupBy(*RECEIPT_GROUPING).agg(
         F.sum(money("valorDocumento")).alias("receipt_amount"),
         F.sum(money("valorGlosa")).alias("canceled_amount"),
         F.sum(money("valorLiquido")).alias("net_amount"),
+        *more,
     )
 
 
-def fact_from_sums(sums: DataFrame, keep_raw: bool = False) -> DataFrame:
-    """Derive the fact columns from per-receipt sums."""
+def fact_from_sums(sums: DataFrame, keep_raw: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Derive the fact columns from per-receipt sums; ``keep`` names columns to carry along."""
     cols = [
         F.col("idDocumento").alias("receipt_id"),
         F.col("numeroDeputadoID").alias("deputy_id"),
@@ -80,7 +81,7 @@ def fact_from_sums(sums: DataFrame, keep_raw: bool = False) -> DataFrame:
     ]
     if keep_raw:
         cols += [F.col(c).alias(f"raw_{c}") for c in RECEIPT_GROUPING]
-    return sums.select(*cols)
+    return sums.select(*cols, *keep)
 
 
 def expense_fact(claims: DataFrame, keep_raw: bool = False) -> DataFrame:

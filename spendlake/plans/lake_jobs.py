@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spendlake.functions.taxid import CNPJ_WEIGHTS_1, CNPJ_WEIGHTS_2, CPF_WEIGHTS_1, CPF_WEIGHTS_2
 from spendlake.operators import ingest, quality, star
@@ -28,9 +27,7 @@ from spendlake.schemas import (
     TAB_LOG,
     TAB_NATUREZAS,
     TAB_TIME,
-    CLAIM_DOCUMENTS,
     TableSpec,
-    with_fields,
 )
 from spendlake.sources.folder import load
 from spendlake.sources.storage import append_rows, read_table, replace_table, scratch_folder
@@ -81,7 +78,8 @@ def star_frames(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame,
     }
 
 
-def _publish(spark: SparkSession, df: DataFrame, spec: TableSpec, purpose: str) -> DataFrame:
+def published(spark: SparkSession, df: DataFrame, spec: TableSpec, purpose: str) -> DataFrame:
+    """``df`` stored as a table under a fresh folder, and read back."""
     root = scratch_folder(spark, purpose)
     replace_table(spark, df, spec, root)
     return read_table(spark, spec, root)
@@ -91,17 +89,17 @@ def _publish(spark: SparkSession, df: DataFrame, spec: TableSpec, purpose: str)
 def ingest_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered JSON documents into the typed claim table (by ``ano``)."""
     docs = load(spark, folder, "claim_files")
-    return _publish(spark, ingest.claims_from_documents(docs), TAB_COTAS, "typed")
+    return published(spark, ingest.claims_from_documents(docs), TAB_COTAS, "typed")
 
 
 def ingest_companies(spark: SparkSession, folder: str) -> DataFrame:
     """Register records typed and stored as ``tab_empresas``."""
-    return _publish(spark, typed_companies(spark, folder), TAB_EMPRESAS, "typed")
+    return published(spark, typed_companies(spark, folder), TAB_EMPRESAS, "typed")
 
 
 def ingest_legal_forms(spark: SparkSession, folder: str) -> DataFrame:
     """The legal-form lookup decoded from Windows-1252 and stored as ``tab_naturezas``."""
-    return _publish(spark, typed_legal_forms(spark, folder), TAB_NATUREZAS, "typed")
+    return published(spark, typed_legal_forms(spark, folder), TAB_NATUREZAS, "typed")
 
 
 def quarantine_claim_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,29 +107,29 @@ def quarantine_claim_files(spark: SparkSession, folder: str) -> DataFrame:
     to a quarantine table; returns ``file_name``, ``received_at``, ``reason``."""
     docs = load(spark, folder, "claim_files")
     failing = ingest.documents_with_reason(docs).where(F.col("reason").isNotNull())
-    stored = _publish(spark, failing, lake.QUARANTINE, "quarantine")
+    stored = published(spark, failing, lake.QUARANTINE, "quarantine")
     return stored.select("file_name", "received_at", "reason")
 
 
 # Star schema.
 def expense_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The expense fact stored partitioned by ``accrual_year`` and read back."""
-    return _publish(spark, fact(spark, folder), TAB_EXPENSE, "star")
+    return published(spark, fact(spark, folder), TAB_EXPENSE, "star")
 
 
 def deputy_dim(spark: SparkSession, folder: str) -> DataFrame:
     """The deputy dimension stored partitioned by ``legislature_year`` and read back."""
-    return _publish(spark, deputies(spark, folder), TAB_DEPUTY, "star")
+    return published(spark, deputies(spark, folder), TAB_DEPUTY, "star")
 
 
 def time_dim(spark: SparkSession, folder: str) -> DataFrame:
     """The time dimension stored by ``year`` with files sorted by the raw issue text, read back."""
-    return _publish(spark, star.time_dim(claims(spark, folder), keep_raw=True), TAB_TIME, "star")
+    return published(spark, star.time_dim(claims(spark, folder), keep_raw=True), TAB_TIME, "star")
 
 
 def company_dim(spark: SparkSession, folder: str) -> DataFrame:
     """The company dimension stored with files sorted by key (NULL first), read back."""
-    return _publish(spark, companies(spark, folder), TAB_COMPANY, "star")
+    return published(spark, companies(spark, folder), TAB_COMPANY, "star")
 
 
 # Checks.
@@ -159,7 +157,7 @@ def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     at = dt.datetime.now(dt.timezone.utc)
     root = scratch_folder(spark, "log")
     report = quality.unique_key_checks(star_frames(spark, folder))
-    stored = _publish(spark, report, TableSpec("unique_key_report", report.schema), "checks")
+    stored = published(spark, report, TableSpec("unique_key_report", report.schema), "checks")
     append_rows(quality.unique_key_log_rows(stored, at), TAB_LOG, root)
     return stored
 
@@ -172,7 +170,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 def claim_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Lines breaking each rule; the failing lines go to a quarantine table."""
     failing = quality.failing_claim_lines(claims(spark, folder))
-    stored = _publish(spark, failing, TableSpec("claim_lines_quarantine", failing.schema), "quarantine")
+    stored = published(spark, failing, TableSpec("claim_lines_quarantine", failing.schema), "quarantine")
     return quality.rule_counts_from_failing(stored)
 
 

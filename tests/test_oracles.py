@@ -6,9 +6,11 @@ import os
 import pytest
 from oracle_support import duckdb_rows, normalized
 
-from spendlake.plans import audits, history, lake_jobs, reports, sketches, suppliers
+from spendlake.plans import arrivals, audits, history, lake_jobs, reports, sketches, suppliers
 
 CASES = {
+    "late_claims_projection": (arrivals.late_claims_projection, arrivals.LATE_CLAIMS_PROJECTION_SQL),
+    "consecutive_invoices": (arrivals.consecutive_invoices, arrivals.CONSECUTIVE_INVOICES_SQL),
     "ingest_companies": (lake_jobs.ingest_companies, lake_jobs.INGEST_COMPANIES_SQL),
     "ingest_claims": (lake_jobs.ingest_claims, lake_jobs.INGEST_CLAIMS_SQL),
     "ingest_legal_forms": (lake_jobs.ingest_legal_forms, lake_jobs.INGEST_LEGAL_FORMS_SQL),
