@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,27 +33,24 @@ def collapse_blanks(c: Column | str) -> Column:
     return F.upper(F.regexp_replace(strip_blanks(c), r"(?U)\s+", " "))
 
 
-# Precomposed Latin letters and their base letters (canonical decomposition
-# with combining marks dropped), generated from the Unicode database over the
-# Latin-1 Supplement and Latin Extended-A/B blocks.
+@cache
 def _accent_table() -> tuple[str, str]:
+    """Every precomposed character that is one base letter with accents, and
+    those letters, from the Unicode database."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
-        ch = chr(cp)
-        base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
-        if len(base) == 1 and base != ch:
-            src.append(ch)
-            dst.append(base)
+    for ch in map(chr, range(0x00C0, sys.maxunicode + 1)):
+        if unicodedata.decomposition(ch):
+            base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
+            if len(base) == 1 and base != ch:
+                src.append(ch)
+                dst.append(base)
     return "".join(src), "".join(dst)
 
 
-_ACCENTED, _BASE = _accent_table()
-
-
 def strip_accents(c: Column | str) -> Column:
     """Drop accents: map precomposed letters to their base, then drop any
     remaining combining marks."""
-    return F.regexp_replace(F.translate(_c(c), _ACCENTED, _BASE), r"\p{M}+", "")
+    return F.regexp_replace(F.translate(_c(c), *_accent_table()), r"\p{M}+", "")
 
 
 def normalized_name(c: Column | str) -> Column:

@@ -23,7 +23,7 @@ from spendlake.operators.star import not_sentinel
 from spendlake.plans.lake_jobs import claims
 from spendlake.plans.reports import monthly_spend
 
-HISTORY_MONTHS = 12
+HALF_LIFE_MONTHS = 12
 # Category value for lines whose description is missing or blank.
 NO_CATEGORY = "(none)"
 
@@ -32,42 +32,46 @@ def _month_text(index: F.Column) -> F.Column:
     return F.format_string("%04d-%02d", F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"))
 
 
-def spend_forecast(monthly: DataFrame, history_months: int = HISTORY_MONTHS) -> DataFrame:
-    """Next-month net spend per deputy from the last ``history_months``
-    months up to the deputy's latest month with lines.
+def spend_forecast(monthly: DataFrame, half_life: int = HALF_LIFE_MONTHS) -> DataFrame:
+    """Net spend per deputy in the month after the latest one of the data.
 
-    A least-squares line through (month, net) is extended one month ahead;
-    months without lines inside the window count as zero spend. With fewer
-    than two months of history the forecast is the mean."""
+    A least-squares line through (month, net) over the deputy's whole history
+    is extended to that month. A month counts half as much as one ``half_life``
+    months later; months without lines count as zero spend, so a deputy who
+    left fades out. With one month of history the forecast is its spend."""
     m = monthly.select(
         "numeroDeputadoID",
         (F.col("ano") * 12 + F.col("mes") - 1).alias("_m"),
         F.coalesce(F.col("net_amount"), F.lit(0)).cast("double").alias("_y"),
     )
-    last = m.groupBy("numeroDeputadoID").agg(F.max("_m").alias("_last"), F.min("_m").alias("_first"))
-    window = m.join(last, "numeroDeputadoID").where(F.col("_m") > F.col("_last") - history_months)
-    x = F.col("_m") - F.col("_last")
-    sums = window.groupBy("numeroDeputadoID", "_last", "_first").agg(
-        F.sum("_y").alias("sy"), F.sum(x * F.col("_y")).alias("sxy"), F.count(F.lit(1)).alias("observed")
+    last = m.agg(F.max("_m")).first()[0] or 0
+    x = F.col("_m") - last
+    decay = 0.5 ** (1 / half_life)
+    w = F.pow(F.lit(decay), -x)
+    sums = m.groupBy("numeroDeputadoID").agg(
+        F.sum(w * F.col("_y")).alias("sy"),
+        F.sum(w * x * F.col("_y")).alias("sxy"),
+        F.count(F.lit(1)).alias("observed"),
+        (last - F.min("_m") + 1).cast("int").alias("n"),
     )
-    # Months in the window: from the later of the first observed month and
-    # the window start, through the last month; unobserved months are zero.
-    n = F.least(F.lit(history_months), F.col("_last") - F.col("_first") + 1).cast("double")
-    sx = -(n * (n - 1) / 2)
-    sxx = (n - 1) * n * (2 * n - 1) / 6
-    denom = n * sxx - sx * sx
-    slope = F.when(denom != 0, (n * F.col("sxy") - sx * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    mean = F.col("sy") / n
-    intercept = mean - slope * (sx / n)
+    ages = F.sequence(F.lit(0), F.col("n") - 1)
+
+    def weighted(power: int) -> F.Column:
+        """Sum over all months, with lines or not, of weight times age to ``power``."""
+        return F.aggregate(ages, F.lit(0.0), lambda total, age: total + F.pow(F.lit(decay), age) * F.pow(age, F.lit(power)))
+
+    sums = sums.withColumns({"sw": weighted(0), "sx": -weighted(1), "sxx": weighted(2)})
+    spread = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(F.col("n") > 1, (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / spread).otherwise(0.0)
+    mean = F.col("sy") / F.col("sw")
     return sums.select(
         "numeroDeputadoID",
-        _month_text(F.col("_last")).alias("last_month"),
-        _month_text(F.col("_last") + 1).alias("forecast_month"),
-        n.cast("int").alias("history_months"),
+        _month_text(F.lit(last + 1)).alias("forecast_month"),
+        F.col("n").alias("history_months"),
         F.col("observed").alias("observed_months"),
         mean.alias("mean_net"),
         slope.alias("trend_per_month"),
-        F.greatest(intercept + slope, F.lit(0.0)).alias("forecast_net"),
+        F.greatest(mean + slope * (1 - F.col("sx") / F.col("sw")), F.lit(0.0)).alias("forecast_net"),
     )
 
 

@@ -3,7 +3,7 @@
 - :func:`anomaly_scores`: how unusual each line's gross amount is against
   three peer groups (the deputy's own lines in the category, the supplier's
   lines in the category, and the category in the year), as z-scores of the
-  log amount. Group statistics are aggregated and joined back; a hot group
+  log amount. Lines without enough such peers are compared with all lines. Group statistics are aggregated and joined back; a hot group
   is a skewed join key, which adaptive execution splits.
 - :func:`name_matches`: claim suppliers whose tax id is missing or malformed,
   matched to register companies by normalised name. Lines are first reduced
@@ -32,10 +32,14 @@ MIN_PEERS = 5
 
 
 def anomaly_scores(lines: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
-    """One row per claim line: z-scores of ``ln(valorDocumento)`` within each
-    peer group (NULL when the amount is not positive or the group has fewer
-    than ``min_peers`` lines or no spread) and ``anomaly_score``, the
-    largest absolute z-score."""
+    """One row per claim line: z-scores of the gross amount within each peer
+    group (NULL when the group has fewer than ``min_peers`` lines or no
+    spread) and ``anomaly_score``, the largest absolute z-score, or that among
+    all lines if no group gives one.
+
+    Amounts count by the logarithm of one more than their size, with their
+    sign, so refunds are scored too; a missing amount counts as zero."""
+    amount = F.coalesce("valorDocumento", F.lit(0.0))
     base = lines.select(
         "idDocumento",
         "numeroDeputadoID",
@@ -43,12 +47,13 @@ def anomaly_scores(lines: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
         category("descricao").alias("category"),
         "ano",
         "valorDocumento",
-        F.when(F.col("valorDocumento") > 0, F.log("valorDocumento")).alias("_x"),
+        (F.signum(amount) * F.log1p(F.abs(amount))).alias("_x"),
     )
+    mean, spread = base.agg(F.avg("_x"), F.stddev_pop("_x")).first()
     scored = base
     for name, keys in PEER_GROUPS.items():
         renamed = [F.col(k).alias(f"_{name}_{k}") for k in keys]
-        stats = base.where(F.col("_x").isNotNull()).groupBy(*renamed).agg(
+        stats = base.groupBy(*renamed).agg(
             F.avg("_x").alias(f"_{name}_mean"), F.stddev_pop("_x").alias(f"_{name}_std"), F.count(F.lit(1)).alias(f"_{name}_n")
         )
         cond = [scored[k].eqNullSafe(stats[f"_{name}_{k}"]) for k in keys]
@@ -57,7 +62,8 @@ def anomaly_scores(lines: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
             (F.col("_x") - F.col(f"_{name}_mean")) / F.col(f"_{name}_std"),
         )
         scored = scored.join(stats, cond, "left").withColumn(name, z).drop(*stats.columns)
-    score = F.greatest(*[F.abs(F.col(n)) for n in PEER_GROUPS])
+    among_all = F.abs(F.col("_x") - F.lit(mean)) / F.lit(spread) if spread else F.lit(0.0)
+    score = F.coalesce(F.greatest(*[F.abs(F.col(n)) for n in PEER_GROUPS]), among_all)
     return scored.select(
         "idDocumento", "numeroDeputadoID", "supplier_id", "category", "ano", "valorDocumento", *PEER_GROUPS, score.alias("anomaly_score")
     )

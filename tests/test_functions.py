@@ -138,3 +138,9 @@ def test_whole_numbers_only_for_integer_fields(spark):
 
     got = _one_column(spark, ["12", " 7 ", "1.0", "1.0000001", "1e2", "abc", "", None], "string", whole_number_int)
     assert got == [12, 7, 1, None, 100, None, None, None]
+
+
+def test_accents_go_from_letters_of_every_block(spark):
+    from spendlake.functions.text import strip_accents
+
+    assert spark.range(1).select(strip_accents(F.lit("ẼÇÃO ấ Ώ e\u0301"))).first()[0] == "ECAO a Ω e"

@@ -49,14 +49,21 @@ def test_anomaly_scores_match_pandas(spark):
     df = pd.DataFrame(records)
     df["category"] = df["descricao"].str.strip().str.upper()
     df["supplier_id"] = df["cnpjCPF"].map(lambda t: None if t is None else "J0" + t[0:3] + t[4:7] + t[8:10])
-    df["x"] = np.where(df["valorDocumento"] > 0, np.log(df["valorDocumento"].clip(lower=1e-300)), np.nan)
+    df["x"] = np.sign(df["valorDocumento"]) * np.log1p(df["valorDocumento"].abs())
     for name, keys in {"z_deputy": ["numeroDeputadoID", "category"], "z_supplier": ["supplier_id", "category"], "z_category": ["category", "ano"]}.items():
-        g = df[df["x"].notna()].groupby(keys, dropna=False)["x"]
+        g = df.groupby(keys, dropna=False)["x"]
         stats = g.agg(["mean", "count", lambda s: s.std(ddof=0)]).rename(columns={"<lambda_0>": "std"}).reset_index()
         merged = df.merge(stats, on=keys, how="left")
         z = np.where((merged["count"] >= 5) & (merged["std"] > 0), (merged["x"] - merged["mean"]) / merged["std"], np.nan)
         want = pd.Series(z, index=merged["idDocumento"]).sort_index()
         assert np.allclose(got[name].astype(float).to_numpy(), want.to_numpy(), equal_nan=True, atol=1e-9)
+    assert got["anomaly_score"].notna().all()
+
+
+def test_lines_without_peers_are_scored_among_all(spark):
+    records = [dict(idDocumento=i, descricao=f"KIND {i}", ano=2017, valorDocumento=v) for i, v in enumerate([10.0, 10.0, 10.0, -5.0, None, 9000.0])]
+    scores = {r.idDocumento: r.anomaly_score for r in anomaly_scores(_lines(spark, records)).collect()}
+    assert None not in scores.values() and max(scores, key=scores.get) == 5
 
 
 def test_name_matches_brute_force(spark):
@@ -89,17 +96,17 @@ def test_forecast_matches_polyfit(spark):
         rows += [(dep, m // 12, m % 12 + 1, float(rng.randint(0, 1000))) for m in months]
     monthly = spark.createDataFrame(rows, "numeroDeputadoID long, ano int, mes int, net_amount double")
     got = {r.numeroDeputadoID: r.forecast_net for r in spend_forecast(monthly).collect()}
+    last = max(y * 12 + m - 1 for _, y, m, _ in rows)
     for dep in range(1, 6):
         series = {y * 12 + m - 1: v for d, y, m, v in rows if d == dep}
-        last, first = max(series), min(series)
-        xs = list(range(max(first, last - 11), last + 1))
+        xs = np.arange(min(series), last + 1)
         ys = [series.get(x, 0.0) for x in xs]
+        want = ys[0]
         if len(xs) >= 2:
-            slope, intercept = np.polyfit(xs, ys, 1)
-            want = max(slope * (last + 1) + intercept, 0.0)
-        else:
-            want = max(ys[0], 0.0)
-        assert math.isclose(got[dep], want, rel_tol=1e-9, abs_tol=1e-6)
+            # polyfit squares its weights.
+            slope, at_last = np.polyfit(xs - last, ys, 1, w=0.5 ** ((last - xs) / 24))
+            want = slope + at_last
+        assert math.isclose(got[dep], max(want, 0.0), rel_tol=1e-7, abs_tol=1e-6)
 
 
 def test_clusters_assign_nearest_center(spark):
