@@ -233,13 +233,14 @@ def prune_versions(spark: SparkSession, spec: TableSpec, root: str, keep: int) -
             continue
         for folder in _partitions(spark, spec, root, stored[number]):
             if folder not in used:
-                _delete(spark, f"{data}/{folder}")
-        _delete(spark, _version_file(root, spec, number))
+                delete_path(spark, f"{data}/{folder}")
+        delete_path(spark, _version_file(root, spec, number))
         deleted.append(number)
     return deleted
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made itself."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
 
