@@ -7,7 +7,9 @@ into pieces around anchors: of the short strings in a span the one with the
 smallest hash is its anchor, wherever the span stands. Pieces with the same
 anchor go to the same shard.
 
-1. Anchors are counted: pieces whose anchor only one document has can't repeat.
+1. A repeated span agrees in its anchor and in the longer half of the rest, which
+   is before or after the anchor. So each anchor is counted with the bytes on
+   either side: where both only occur in one document, nothing can repeat.
 2. The other pieces are cut out and sent to their shards, where a suffix array
    and its common prefixes group equal spans and find the smallest id of each.
 3. The covered places go back to the documents.
@@ -29,10 +31,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.llm.suffix_array import permuted_common_prefixes, suffix_array
-from spendlake.llm.tables import stored
+from spendlake.llm.tables import discard, stored
 
 SPAN = 50
 ANCHOR = 16
+#: Bytes on one side of its anchor that every span has at least, on the one side or the other.
+SIDE = (SPAN - ANCHOR + 1) // 2
 #: Text of one part of the documents, and of one suffix array.
 PART_BYTES = 6_000_000
 SHARD_BYTES = 500_000
@@ -43,7 +47,8 @@ BLOCK_BYTES = 30_000
 _LAST = np.iinfo(np.int64).max
 
 _PACKED = "bucket bigint, numbers binary, body binary"
-_PIECE = np.dtype([("key", "<i8"), ("order", "<i8"), ("name", "<i8"), ("at", "<i8"), ("size", "u1")])
+_MARK = np.dtype("<u4")
+_PIECE = np.dtype([("key", "<u4"), ("order", "<i8"), ("name", "<i8"), ("at", "<u4"), ("size", "u1")])
 _COVER = np.dtype([("name", "<i8"), ("start", "<i8"), ("end", "<i8")])
 
 
@@ -75,20 +80,37 @@ def _anchor_places(eights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, hashes
 
 
-def _anchors(body: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _side_hashes(eights: np.ndarray, keys: np.ndarray, first: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Hashes of the ``SIDE`` bytes from ``first`` on, with the anchors' own; 0 where they aren't all ``inside`` the text."""
+    found = np.zeros(len(keys), np.uint64)
+    first, mixed = first[inside], keys[inside]
+    for at in (*range(0, SIDE - 8, 8), SIDE - 8):
+        mixed = (mixed ^ eights[first + at]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    found[inside] = mixed | np.uint64(1)
+    return found.view(np.int64)
+
+
+def _anchors(body: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into pieces. ``body`` holds texts one after the other, text i
     from ``starts[i]`` to ``starts[i + 1]``. Returns for each piece its text,
-    first span, last span (places in ``body``) and the anchor's hash."""
+    first span, last span (places in ``body``), the anchor's hash, and in two
+    rows the hashes of the anchor with the bytes before and after it."""
     if len(body) < SPAN:
         none = np.zeros(0, np.int64)
-        return none, none, none, none
-    place, hashes = _anchor_places(np.ndarray(len(body) - 7, "<u8", body.tobytes(), strides=(1,)))
+        return none, none, none, none, np.zeros((2, 0), np.int64)
+    eights = np.ndarray(len(body) - 7, "<u8", body.tobytes(), strides=(1,))
+    place, hashes = _anchor_places(eights)
     text = np.repeat(np.arange(len(starts) - 1, dtype=np.int32), np.diff(starts))[: len(place)]
     inside = np.flatnonzero(np.arange(len(place)) + SPAN <= starts[text + 1])
     place, text = place[inside], text[inside]
     new = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])))[: len(place)]
     last = np.append(new[1:], len(place)) - 1
-    return text[new], inside[new], inside[last], hashes[place[new]].view(np.int64)
+    text, place = text[new], place[new]
+    keys = hashes[place]
+    before = _side_hashes(eights, keys, place - SIDE, place - SIDE >= starts[text])
+    after = _side_hashes(eights, ~keys, place + ANCHOR, place + ANCHOR + SIDE <= starts[text + 1])
+    return text, inside[new], inside[last], keys.view(np.int64), np.stack([before, after])
 
 
 def _chunks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -147,7 +169,7 @@ def _for_documents(name: np.ndarray, parts: int) -> np.ndarray:
 
 def _mark(name: np.ndarray, key: np.ndarray) -> np.ndarray:
     """One number for a document's anchor. Two can be alike by chance, which only adds a piece to compare."""
-    return name ^ (key * np.int64(0x2545F4914F6CDD1D))
+    return ((name ^ (key * np.int64(0x2545F4914F6CDD1D))) >> 32).astype(_MARK)
 
 
 def _halves(numbers: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -160,9 +182,10 @@ def _anchor_batches(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[p
     for batch in batches:
         name = batch.column("name").to_numpy()
         for body, starts, numbers, _ in _chunks(batch.column("body").to_pylist()):
-            text, _, _, key = _anchors(body, starts)
-            if len(key):
-                yield _packed_batch(_split_anchors(key, name[numbers[text]], parts))
+            text, _, _, _, sides = _anchors(body, starts)
+            if len(text):
+                there = sides != 0
+                yield _packed_batch(_split_anchors(sides[there], np.tile(name[numbers[text]], (2, 1))[there], parts))
 
 
 def _split_anchors(key: np.ndarray, name: np.ndarray, parts: int) -> list[tuple[int, bytes, bytes]]:
@@ -205,7 +228,7 @@ def _joined(rows: pa.Table, kind: np.dtype) -> np.ndarray:
 
 
 def _repeated_anchors(rows: pa.Table, parts: int) -> pa.Table:
-    """Marks of the anchors that more than one document has."""
+    """Marks of the anchors that more than one document has with the same bytes beside them."""
     if rows["bucket"][0].as_py() < 0:
         return rows.select(["bucket", "numbers", "body"])
     keys, names = zip(*map(_halves, rows["numbers"].to_pylist()))
@@ -225,18 +248,21 @@ def _documents_of(rows: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
 def _cut_pieces(documents: pa.Table, marks: pa.Table, parts: int) -> pa.Table:
     """Pieces around repeated anchors, sent to their shards."""
     texts, order, name = _documents_of(documents)
-    marked = np.append(np.sort(_joined(marks, np.dtype("<i8"))), _LAST)
+    marked = np.append(np.sort(_joined(marks, _MARK)), _MARK.type(0))
     out: list[tuple[int, bytes, bytes]] = []
     for body, starts, numbers, offsets in _chunks(texts):
-        text, first, last, key = _anchors(body, starts)
-        own = _mark(name[numbers[text]], key) if len(key) else key
-        kept = marked[np.searchsorted(marked[:-1], own)] == own
+        text, first, last, key, sides = _anchors(body, starts)
+        if not len(key):
+            continue
+        own = _mark(name[numbers[text]], sides)
+        kept = ((marked[np.searchsorted(marked[:-1], own)] == own) & (sides != 0)).any(axis=0)
         text, first, last, key = text[kept], first[kept], last[kept], key[kept]
         found = np.empty(len(key), _PIECE)
         row = numbers[text]
-        found["key"], found["order"], found["name"] = key, order[row], name[row]
+        # Half of the hash will do: anchors that are alike in it only share a shard.
+        found["key"], found["order"], found["name"] = key.astype("<u4"), order[row], name[row]
         found["at"], found["size"] = first - starts[text] + offsets[text], last - first + SPAN
-        out += _send_pieces(found, first, body.tobytes(), parts)
+        out += _send_pieces(found, _bucket_of(key, parts), first, body.tobytes(), parts)
     return pa.Table.from_batches([_packed_batch(out)])
 
 
@@ -248,7 +274,7 @@ def _leaders(pieces: list[bytes], order: np.ndarray) -> np.ndarray:
     return np.fromiter(map(leader.__getitem__, pieces), np.int64, len(pieces))
 
 
-def _send_pieces(found: np.ndarray, first: np.ndarray, body: bytes, parts: int) -> list[tuple[int, bytes, bytes]]:
+def _send_pieces(found: np.ndarray, shards: np.ndarray, first: np.ndarray, body: bytes, parts: int) -> list[tuple[int, bytes, bytes]]:
     """Of equal pieces the one of the first document is sent; it covers the others whole."""
     pieces = [body[a : a + n] for a, n in zip(first.tolist(), found["size"].tolist())]
     covered = found["order"] > found["order"][_leaders(pieces, found["order"])]
@@ -256,7 +282,7 @@ def _send_pieces(found: np.ndarray, first: np.ndarray, body: bytes, parts: int)
     sent = np.flatnonzero(~covered)
     rows = [
         _row(b, found[sent[r]], b"".join(pieces[i] for i in sent[r].tolist()))
-        for b, r in _by_bucket(sent, _bucket_of(found["key"][sent], parts))
+        for b, r in _by_bucket(sent, shards[sent])
     ]
     return rows + _covers(found["name"][covered], found["at"][covered], (found["at"] + found["size"])[covered], parts)
 
@@ -383,6 +409,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     marks = stored(anchors.groupBy("bucket").applyInArrow(repeated, _PACKED), "anchors")
     pieces = grouped(own).cogroup(marks.groupBy("bucket")).applyInArrow(cut, _PACKED)
     covers = stored(pieces.groupBy("bucket").applyInArrow(covered, _PACKED), "covered")
+    discard(marks)
     number = F.lit(0).cast("bigint")
     schema = named.select(
         "rest", F.col("body").alias("kept"), number.alias("n_bytes"), number.alias("n_removed"), number.alias("n_spans")

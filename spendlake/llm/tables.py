@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-import time
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.sources.storage import scratch_folder
+from spendlake.sources.storage import delete_path, scratch_folder
+
+#: Whether Spark drops a query's shuffle files as soon as it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+#: Folders of the tables that :func:`stored` made in this process.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -18,14 +24,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet in the session's shared scratch folder and
     read again: later steps neither compute it twice nor depend on the
     executors that made it."""
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    # Spark drops the shuffle files of a finished query once the JVM collects its
-    # garbage, and a driver with little to do may not for long, while disks fill.
-    # Spark itself lets go of the query a moment after it ends.
-    time.sleep(0.5)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    # Else shuffle files stay until the driver's JVM collects its garbage, and disks fill.
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`stored` returned, once all that was made of it is stored too."""
+    delete_path(table.sparkSession, _folders.pop(table))
 
 
 def free_name(df: DataFrame, name: str) -> str:

@@ -61,7 +61,7 @@ def test_long_text_is_read_in_chunks(monkeypatch):
     text = bytes(np.random.default_rng(0).integers(97, 110, 1_500, np.uint8))
     spans = set()
     for body, starts, _, offsets in repeated_spans._chunks([text]):
-        piece, first, last, _ = repeated_spans._anchors(body, starts)
+        piece, first, last, *_ = repeated_spans._anchors(body, starts)
         for t, a, b in zip(piece, first, last):
             spans.update(range(a - starts[t] + offsets[t], b - starts[t] + offsets[t] + 1))
     assert spans == set(range(len(text) - repeated_spans.SPAN + 1))
