@@ -1,12 +1,13 @@
 """Slowly changing deputy-party history, kept up to date by merging loads.
 
-The stored state is the number of lines per deputy, month and party, in
+The stored state is the number of lines per load, deputy, month and party, in
 hash buckets of deputies. A merge adds a load's counts to the buckets it
 touches, recomputes the party periods of those deputies (closing a period
 when a month's party changes and opening the next one) and swaps the touched
 bucket partitions of both tables in; other buckets are not rewritten.
 Merging loads in any split gives the same history as one computation over
-all lines.
+all lines. A load that is merged again, say after a failure between the two
+swaps, replaces its own counts.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ PARTY_COUNTS = TableSpec(
             T.StructField("m", T.IntegerType()),
             T.StructField("siglaPartido", T.StringType()),
             T.StructField("n", T.LongType()),
+            T.StructField("load_id", T.StringType()),
             T.StructField("bucket", T.IntegerType()),
         ]
     ),
@@ -56,9 +58,10 @@ def _bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("numeroDeputadoID"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def merge_party_history(spark: SparkSession, lines: DataFrame, root: str, buckets: int = BUCKETS) -> None:
-    """Merge one load of claim lines into the stored history under ``root``."""
-    new = party_month_counts(lines).select("*", _bucket(buckets)).persist()
+def merge_party_history(spark: SparkSession, lines: DataFrame, root: str, load_id: str, buckets: int = BUCKETS) -> None:
+    """Merge one load of claim lines into the stored history under ``root``.
+    ``load_id`` names the load: the same lines merged under it again count once."""
+    new = party_month_counts(lines).select("*", F.lit(load_id).alias("load_id"), _bucket(buckets)).persist()
     try:
         touched = [r[0] for r in new.select("bucket").distinct().collect()]
         if not touched:
@@ -66,13 +69,12 @@ def merge_party_history(spark: SparkSession, lines: DataFrame, root: str, bucket
         merged = new
         if path_exists(spark, f"{root}/{PARTY_COUNTS.name}"):
             old = read_table(spark, PARTY_COUNTS, root).where(F.col("bucket").isin(touched))
-            merged = old.unionByName(new).groupBy("bucket", "numeroDeputadoID", "m", "siglaPartido").agg(
-                F.sum("n").cast("bigint").alias("n")
-            )
+            merged = old.where(F.col("load_id") != load_id).unionByName(new)
         replace_partitions(spark, merged, PARTY_COUNTS, root, touched)
     finally:
         new.unpersist()
-    counts = read_table(spark, PARTY_COUNTS, root).where(F.col("bucket").isin(touched))
+    stored = read_table(spark, PARTY_COUNTS, root).where(F.col("bucket").isin(touched))
+    counts = stored.groupBy("numeroDeputadoID", "m", "siglaPartido").agg(F.sum("n").alias("n"))
     periods = periods_from_counts(counts).select("*", _bucket(buckets))
     replace_partitions(spark, periods, PARTY_HISTORY, root, touched)
 
@@ -86,7 +88,7 @@ def deputy_party_history(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the folder's staged claim lines into a new history store and
     return the periods it holds."""
     root = scratch_folder(spark, "history")
-    merge_party_history(spark, claims(spark, folder), root)
+    merge_party_history(spark, claims(spark, folder), root, load_id="staged")
     return stored_history(spark, root)
 
 

@@ -6,14 +6,14 @@
   log amount. Lines without enough such peers are compared with all lines. Group statistics are aggregated and joined back; a hot group
   is a skewed join key, which adaptive execution splits.
 - :func:`name_matches`: claim suppliers whose tax id is missing or malformed,
-  matched to register companies by normalised name. Lines are first reduced
-  to one row per normalised name, so the join sees each name once; every
-  register company with that name is a candidate.
+  matched to register companies of a like name. Lines are first reduced to one
+  row per normalised name. Names meet companies on the rarest words of the
+  company's name, and edit distance scores the pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import company_key, supplier_key
@@ -23,6 +23,12 @@ from spendlake.operators.quality import tax_id_verdicts
 from spendlake.plans.lake_jobs import claims
 from spendlake.sources.folder import load
 
+#: Legal forms that end a company's name.
+LEGAL_ENDINGS = r"(\s+(-\s*)?(LTDA|ME|MEI|EPP|EIRELI|CIA|SA|S/A|S\.A)\.?)+$"
+#: Words of a company's name by which it is looked up, rarest first.
+RARE_WORDS = 2
+MIN_NAME_SCORE = 0.8
+
 PEER_GROUPS = {
     "z_deputy": ("numeroDeputadoID", "category"),
     "z_supplier": ("supplier_id", "category"),
@@ -74,31 +80,58 @@ def claim_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return anomaly_scores(claims(spark, folder))
 
 
-def name_matches(lines: DataFrame, register: DataFrame) -> DataFrame:
+def _core(name: str) -> Column:
+    """A normalised name without legal forms at its end."""
+    return F.regexp_replace(normalized_name(name), LEGAL_ENDINGS, "")
+
+
+def _words(core: str) -> Column:
+    return F.array_distinct(F.filter(F.split(core, r"[^\p{L}\p{N}]+"), lambda w: w != ""))
+
+
+def similar_names(names: DataFrame, cores: DataFrame, min_score: float) -> DataFrame:
+    """Pairs (``asked``, ``core``, ``score``) of texts in ``names`` (column
+    ``asked``) and ``cores`` (column ``core``) that are equal or share one of
+    the core's rarest words, with at least ``min_score`` of their letters alike
+    by edit distance."""
+    words = cores.select("core", F.explode(_words("core")).alias("word"))
+    counted = words.join(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word")
+    rarest = counted.groupBy("core").agg(F.slice(F.array_sort(F.collect_list(F.struct("n", "word"))), 1, RARE_WORDS).alias("rarest"))
+    keys = rarest.select("core", F.explode("rarest.word").alias("key")).union(cores.select("core", "core")).distinct()
+    asked = names.select("asked", F.explode(F.array_union(_words("asked"), F.array("asked"))).alias("key"))
+    longer = F.greatest(F.length("asked"), F.length("core"))
+    close = F.least(F.length("asked"), F.length("core")) >= min_score * longer
+    pairs = asked.join(keys, "key").where(close).select("asked", "core").distinct()
+    score = F.when(F.col("asked") == F.col("core"), 1.0).otherwise(1 - F.levenshtein("asked", "core") / longer)
+    return pairs.withColumn("score", score).where(F.col("score") >= min_score)
+
+
+def name_matches(lines: DataFrame, register: DataFrame, min_score: float = MIN_NAME_SCORE) -> DataFrame:
     """Supplier names on lines with an unusable tax id, with every register
-    company of the same normalised name (NULL company when none)."""
+    company of a like name, the score from ``min_score`` to 1 (equal but for
+    the legal form), and the number of such companies (NULL company if none)."""
     verdicts = tax_id_verdicts(lines)
     unusable = lines.join(verdicts, lines["cnpjCPF"].eqNullSafe(verdicts["_tax_text"]), "left").where(
         ~F.coalesce(F.col("_tax_ok"), F.lit(False)) & F.col("fornecedor").isNotNull()
     )
     names = unusable.groupBy(normalized_name("fornecedor").alias("supplier_name")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("fornecedor").alias("spellings")
-    ).where(F.col("supplier_name") != "")
+    ).where(F.col("supplier_name") != "").withColumn("asked", _core("supplier_name"))
     companies = register.select(
         company_key(null_if_empty("cnpj_root")).alias("company_id"),
         F.col("corporate_name").alias("company_name"),
-        normalized_name("corporate_name").alias("_name"),
-    ).where(F.col("company_id").isNotNull()).distinct()
-    candidates = companies.groupBy("_name").agg(F.count_distinct("company_id").alias("candidates"))
-    matched = names.join(companies, names["supplier_name"] == companies["_name"], "left")
-    matched = matched.join(candidates, "_name", "left").drop("_name")
-    return matched.select(
+        _core("corporate_name").alias("core"),
+    ).where(F.col("company_id").isNotNull() & F.col("core").isNotNull()).distinct()
+    found = similar_names(names.select("asked").distinct(), companies.select("core").distinct(), min_score).join(companies, "core")
+    candidates = found.groupBy("asked").agg(F.count_distinct("company_id").alias("candidates"))
+    return names.join(found, "asked", "left").join(candidates, "asked", "left").select(
         "supplier_name",
         "lines",
         "spellings",
         "company_id",
         "company_name",
         F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"),
+        "score",
     )
 
 

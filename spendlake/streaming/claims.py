@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -273,7 +275,7 @@ def streamed_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
 # Supplier alerts.
 ALERT_KEYS = ("numeroDeputadoID", "supplier_id", "ano", "mes")
 ALERT_THRESHOLD = "20000.00"
-ALERT_STATE = T.StructType([T.StructField("net", T.StringType()), T.StructField("alert_time", T.TimestampNTZType())])
+ALERT_STATE = T.StructType([T.StructField("cents", T.LongType()), T.StructField("alert_time", T.TimestampNTZType())])
 ALERT_ROWS = T.StructType(
     [
         T.StructField("numeroDeputadoID", T.LongType()),
@@ -288,32 +290,29 @@ ALERT_ROWS = T.StructType(
 
 
 def _alert_step(threshold: str) -> Callable:
-    from decimal import Decimal
-
-    limit = Decimal(threshold)
+    limit = int(Decimal(threshold).scaleb(2))
     columns = [f.name for f in ALERT_ROWS.fields]
 
     def step(key, batches, state: GroupState):
-        net, alert_time = Decimal("0.00"), None
-        if state.exists:
-            saved_net, alert_time = state.get
-            net = Decimal(saved_net)
-        # Add lines in arrival order, all lines of one arrival time together.
-        per_time = {}
-        for pdf in batches:
-            for t, v in zip(pdf["loaded_at"].tolist(), pdf["net"].tolist()):
-                add = Decimal("0.00") if v is None or (isinstance(v, float) and pd.isna(v)) else Decimal(str(v))
-                per_time[t] = per_time.get(t, Decimal("0.00")) + add
+        cents, alert_time = state.get if state.exists else (0, None)
+        frames = list(batches)
+        arrived = np.concatenate([b["loaded_at"].to_numpy() for b in frames])
+        order = np.argsort(arrived, kind="stable")
+        arrived = arrived[order]
+        running = cents + np.cumsum(np.concatenate([b["cents"].to_numpy() for b in frames])[order])
         raised_now = False
-        for t in sorted(per_time):
-            net += per_time[t]
-            if alert_time is None and net > limit:
-                alert_time, raised_now = pd.Timestamp(t).to_pydatetime(), True
-        state.update((str(net), alert_time))
+        if alert_time is None:
+            # Lines of one arrival time count together.
+            last_of_time = np.append(arrived[1:] != arrived[:-1], True)
+            above = np.flatnonzero(last_of_time & (running > limit))
+            if len(above):
+                alert_time, raised_now = pd.Timestamp(arrived[above[0]]).to_pydatetime(), True
+        cents = int(running[-1])
+        state.update((cents, alert_time))
         # Only alerted groups can end above the threshold, so only they are
         # reported; the state keeps every group's running net.
         if alert_time is not None:
-            yield pd.DataFrame([[*key, net, alert_time, raised_now]], columns=columns)
+            yield pd.DataFrame([[*key, Decimal(cents).scaleb(-2), alert_time, raised_now]], columns=columns)
 
     return step
 
@@ -331,7 +330,7 @@ def stream_supplier_alerts(
         "ano",
         "mes",
         "loaded_at",
-        money("valorLiquido").alias("net"),
+        F.coalesce(money("valorLiquido") * 100, F.lit(0)).cast("bigint").alias("cents"),
     )
     running = counted.groupBy(*ALERT_KEYS).applyInPandasWithState(
         _alert_step(threshold), ALERT_ROWS, ALERT_STATE, "update", GroupStateTimeout.NoTimeout

@@ -163,8 +163,9 @@ def test_party_history_merged_in_loads_equals_one_pass(spark, data_root, workdir
 
     lines = load(spark, os.path.join(data_root, "odd"), "claim_records")
     cut = F.lit("2020-01-01 00:00:00").cast("timestamp_ntz")
-    history.merge_party_history(spark, lines.where(F.col("loaded_at") < cut), workdir)
-    history.merge_party_history(spark, lines.where(~(F.col("loaded_at") < cut)), workdir)
+    history.merge_party_history(spark, lines.where(F.col("loaded_at") < cut), workdir, "early")
+    for _ in range(2):  # a load merged again counts once
+        history.merge_party_history(spark, lines.where(~(F.col("loaded_at") < cut)), workdir, "late")
     merged = sorted(tuple(r) for r in history.stored_history(spark, workdir).collect())
     once = sorted(tuple(r) for r in reports.party_periods(lines).collect())
     assert merged == once

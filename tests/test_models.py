@@ -72,17 +72,22 @@ def test_name_matches_brute_force(spark):
         dict(idDocumento=2, cnpjCPF="", fornecedor="POSTO  SOL LTDA"),
         dict(idDocumento=3, cnpjCPF="bad", fornecedor="Lua Bar"),
         dict(idDocumento=4, cnpjCPF="112.223.330/0018-1", fornecedor="Posto Sol Ltda"),
+        dict(idDocumento=5, cnpjCPF=None, fornecedor="Padaria Estrella"),
+        dict(idDocumento=6, cnpjCPF=None, fornecedor="Alfa Comércio"),
     ]
     register = spark.createDataFrame(
-        [("1", "POSTO SOL LTDA", "s0"), ("2", "Posto Sol Ltda.", "s0"), ("3", "OUTRA", "s1")],
+        [("1", "POSTO SOL LTDA", "s0"), ("2", "Posto Sol Ltda.", "s0"), ("3", "OUTRA", "s1"),
+         ("4", "PADARIA ESTRELA ME", "s1"), ("5", "ALFA COMERCIO LTDA", "s1"), ("6", "PADARIA DA LUA", "s1"), ("7", None, "s1")],
         "cnpj_root string, corporate_name string, shard string",
     )
-    got = sorted(tuple(r) for r in name_matches(_lines(spark, records), register).collect())
+    got = sorted((tuple(r) for r in name_matches(_lines(spark, records), register).collect()), key=repr)
     assert got == sorted(
         [
-            ("POSTO SOL LTDA", 2, 2, "J000000001", "POSTO SOL LTDA", 2),
-            ("POSTO SOL LTDA", 2, 2, "J000000002", "Posto Sol Ltda.", 2),
-            ("LUA BAR", 1, 1, None, None, 0),
+            ("POSTO SOL LTDA", 2, 2, "J000000001", "POSTO SOL LTDA", 2, 1.0),
+            ("POSTO SOL LTDA", 2, 2, "J000000002", "Posto Sol Ltda.", 2, 1.0),
+            ("PADARIA ESTRELLA", 1, 1, "J000000004", "PADARIA ESTRELA ME", 1, 1 - 1 / 16),
+            ("ALFA COMERCIO", 1, 1, "J000000005", "ALFA COMERCIO LTDA", 1, 1.0),
+            ("LUA BAR", 1, 1, None, None, 0, None),
         ],
         key=repr,
     )
