@@ -27,7 +27,7 @@ from spendlake.sources.folder import load
 LEGAL_ENDINGS = r"(\s+(-\s*)?(LTDA|ME|MEI|EPP|EIRELI|CIA|SA|S/A|S\.A)\.?)+$"
 #: Words of a company's name by which it is looked up, rarest first.
 RARE_WORDS = 2
-MIN_NAME_SCORE = 0.8
+MIN_NAME_SCORE = 0.9
 
 PEER_GROUPS = {
     "z_deputy": ("numeroDeputadoID", "category"),
@@ -107,9 +107,10 @@ def similar_names(names: DataFrame, cores: DataFrame, min_score: float) -> DataF
 
 
 def name_matches(lines: DataFrame, register: DataFrame, min_score: float = MIN_NAME_SCORE) -> DataFrame:
-    """Supplier names on lines with an unusable tax id, with every register
-    company of a like name, the score from ``min_score`` to 1 (equal but for
-    the legal form), and the number of such companies (NULL company if none)."""
+    """Supplier names on lines with an unusable tax id, with the register
+    companies whose names are most like theirs, the score from ``min_score`` to 1
+    (equal but for the legal form), and how many companies share that score
+    (NULL company if none is alike)."""
     verdicts = tax_id_verdicts(lines)
     unusable = lines.join(verdicts, lines["cnpjCPF"].eqNullSafe(verdicts["_tax_text"]), "left").where(
         ~F.coalesce(F.col("_tax_ok"), F.lit(False)) & F.col("fornecedor").isNotNull()
@@ -123,8 +124,9 @@ def name_matches(lines: DataFrame, register: DataFrame, min_score: float = MIN_N
         _core("corporate_name").alias("core"),
     ).where(F.col("company_id").isNotNull() & F.col("core").isNotNull()).distinct()
     found = similar_names(names.select("asked").distinct(), companies.select("core").distinct(), min_score).join(companies, "core")
-    candidates = found.groupBy("asked").agg(F.count_distinct("company_id").alias("candidates"))
-    return names.join(found, "asked", "left").join(candidates, "asked", "left").select(
+    counted = found.groupBy("asked", "score").agg(F.count_distinct("company_id").alias("n"))
+    best = counted.groupBy("asked").agg(F.max("score").alias("score"), F.max_by("n", "score").alias("candidates"))
+    return names.join(found.join(best, ["asked", "score"]), "asked", "left").select(
         "supplier_name",
         "lines",
         "spellings",
