@@ -169,14 +169,15 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, pivots: int
 
 
 def fingerprint_groups(found: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(bits, first_doc, component_id) for each distinct fingerprint of
-    ``found`` (columns doc_id, bits): the smallest doc_id that has it, and the
-    smallest one in its group."""
+    """(bits, first_doc, component, component_id) for each distinct fingerprint
+    of ``found`` (columns doc_id, bits): the smallest doc_id that has it, the
+    smallest fingerprint in its group, which no other group has, and the
+    smallest doc_id in its group."""
     distinct = stored(found.groupBy("bits").agg(F.min("doc_id").alias("first_doc")), "fingerprints")
     groups = connected_components(fingerprint_links(distinct, max_bits), "a", "b").withColumnRenamed("node", "bits")
     placed = distinct.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     least = placed.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    return placed.join(least, "component").select("bits", "first_doc", "component_id")
+    return placed.join(least, "component").select("bits", "first_doc", "component", "component_id")
 
 
 def near_duplicates(
@@ -207,7 +208,7 @@ def drop_near_duplicates(
     found = stored(made.select(F.col(f"row.`{doc_id}`").alias("doc_id"), "bits"), "simhash")
     leaders = fingerprint_groups(found, max_bits).where(
         F.col("first_doc").eqNullSafe(F.col("component_id"))
-    ).groupBy("component_id").agg(F.min("bits").alias("bits")).select("bits")
+    ).groupBy("component").agg(F.min("bits").alias("bits")).select("bits")
     # The first row of each fingerprint is chosen before the shuffle too, so copies never meet in one task.
     first = Window.partitionBy("bits").orderBy(F.col(f"row.`{doc_id}`").asc_nulls_last(), F.xxhash64("row"))
     chosen = made.withColumn("nth", F.row_number().over(first)).where("nth = 1")

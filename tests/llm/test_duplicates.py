@@ -96,3 +96,11 @@ def test_simhash_groups(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_unlike_texts_with_missing_or_equal_ids_are_kept(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcd"}
+    rows = [(None, texts["a"]), (None, texts["b"]), (7, texts["c"]), (7, texts["d"]), (None, texts["b"]), (8, texts["d"])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, texts["a"]), (0, texts["b"]), (7, texts["c"]), (7, texts["d"])]
