@@ -6,7 +6,9 @@ replaced still shares seeds with the original. Seeds of the training texts are
 joined with those of the benchmark items. Each hit fixes how the item lies
 over the document; the words around it are then compared position by
 position, and the document counts as contaminated if a long enough stretch
-agrees well enough.
+agrees well enough. The masks depend on the length of the stretch and on how
+many of its words may differ, so that wherever these stand, some seed has none
+of them.
 
 The benchmark is sent to the documents in blocks of bounded size, so texts are
 never shuffled, whatever the size of either side.
@@ -21,8 +23,19 @@ from pyspark.sql import functions as F
 
 from spendlake.llm.tables import stored
 
-#: Word offsets that a seed hashes; the others in its span may differ.
-MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 7))
+#: Word offsets that seeds hash, by the length of a stretch and how many of its words may differ:
+#: wherever these stand, one of the masks fits in somewhere without touching them.
+MASKS = {
+    (13, 2): ((0, 1, 2, 4, 6, 7), (0, 1, 3, 6, 7, 8)),
+    (12, 2): ((0, 1, 3, 4, 5), (0, 1, 3, 6, 7)),
+    (11, 2): ((0, 1, 3, 5, 6), (0, 1, 2, 5, 6)),
+    (10, 2): ((0, 1, 2, 4, 5), (0, 1, 3, 5, 6), (0, 1, 2, 5, 6)),
+    (9, 1): ((0, 2, 3, 5, 6),),
+    (8, 1): ((0, 1, 2, 4, 5), (0, 1, 3, 4, 5)),
+    (7, 1): ((0, 1, 3, 4),),
+    (6, 1): ((0, 1, 2, 3), (0, 1, 3, 4)),
+    (5, 1): ((0, 1, 2), (0, 1, 3)),
+}
 WINDOW_WORDS = 13
 SIMILARITY = 0.8
 #: Words of benchmark items that are sent to the documents at once, some 40 bytes each.
@@ -37,20 +50,28 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(words: str, masks: tuple[tuple[int, ...], ...]) -> Column:
-    """For each mask and each place it fits, in order, its hash."""
+def masks_for(length: int, similarity: float) -> tuple[tuple[int, ...], ...]:
+    """Masks that find every stretch of ``length`` words of which a share of ``similarity`` is the same."""
+    differing = next(n for n in range(length, -1, -1) if (length - n) / length >= similarity)
+    # Differing words cut the others into one run more than there are of them; the longest has this many words at least.
+    run = max(1, -(-(length - differing) // (differing + 1)))
+    return MASKS.get((length, differing), (tuple(range(run)),))
 
-    def of_mask(number: int, mask: tuple[int, ...]) -> Column:
-        starts = F.greatest(F.size(words) - F.lit(mask[-1]), F.lit(0))
+
+def _seeds(words: str, masks: dict[tuple[int, ...], Column]) -> Column:
+    """For each mask and each place it fits, in order, its hash; none where the mask's condition is false."""
+
+    def of_mask(mask: tuple[int, ...], used: Column) -> Column:
+        starts = F.when(used, F.greatest(F.size(words) - F.lit(mask[-1]), F.lit(0))).otherwise(0)
         return F.transform(
             F.slice(F.col(words), F.lit(1), starts),
-            lambda _, i: F.xxhash64(F.lit(number), *[F.get(F.col(words), i + F.lit(k)) for k in mask]),
+            lambda _, i: F.xxhash64(F.lit(" ".join(map(str, mask))), *[F.get(F.col(words), i + F.lit(k)) for k in mask]),
         )
 
-    return F.array(*[of_mask(number, mask) for number, mask in enumerate(masks)])
+    return F.array(*[of_mask(mask, used) for mask, used in masks.items()])
 
 
-def _seed_rows(df: DataFrame, masks: tuple[tuple[int, ...], ...], *keep: str) -> DataFrame:
+def _seed_rows(df: DataFrame, masks: dict[tuple[int, ...], Column], *keep: str) -> DataFrame:
     """A row for each seed: ``keep``, its place in the words, and its hash."""
     # The outer forms add no filter on the seeds, which would compute them once more.
     made = df.withColumn("seeds", _seeds("words", masks)).select(*keep, F.explode_outer("seeds").alias("of_mask"))
@@ -85,7 +106,6 @@ def benchmark_overlaps(
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
-    masks: tuple[tuple[int, ...], ...] = MASKS,
     window: int = WINDOW_WORDS,
     similarity: float = SIMILARITY,
     block_words: int = BLOCK_WORDS,
@@ -95,26 +115,34 @@ def benchmark_overlaps(
     which a share of ``similarity`` or more is the same in the same place.
     ``overlap`` is the largest such share.
 
-    Items with fewer words than the shortest mask spans are too short to tell
-    and match nothing; neither do NULL or empty texts. Repeated ids are taken
+    Texts that are NULL or have no words match nothing. Repeated ids are taken
     as one document or item. Other columns are not read."""
     own = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), word_hashes(F.col(f"`{text}`")).alias("words"))
     items = stored(
         benchmark.select(F.col(f"`{item_id}`").alias("item_id"), word_hashes(F.col(f"`{item_text}`")).alias("item_words"))
-        .where(F.size("item_words") > min(m[-1] for m in masks))
+        .where(F.size("item_words") > 0)
         .distinct(),
         "benchmark-words",
     )
-    blocks = -(-(items.agg(F.sum(F.size("item_words"))).first()[0] or 1) // block_words)
+    stretch = F.least(F.size("item_words"), F.lit(window))
+    sizes = items.groupBy(stretch.alias("stretch")).agg(F.sum(F.size("item_words")).alias("words")).collect()
+    blocks = -(-(sum(r.words for r in sizes) or 1) // block_words)
+    # Documents are read by the masks that some item needs, and each item by its own.
+    lengths: dict[tuple[int, ...], list[int]] = {}
+    for length in sorted(r.stretch for r in sizes) or [window]:
+        for mask in masks_for(length, similarity):
+            lengths.setdefault(mask, []).append(length)
+    of_items = {mask: stretch.isin(fitting) for mask, fitting in lengths.items()}
+    of_docs = {mask: F.lit(True) for mask in lengths}
     found = []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_words"), F.lit(blocks)) == block)
-        seeds = _seed_rows(part.withColumn("words", F.col("item_words")), masks, "item_id", "item_words").select(
+        seeds = _seed_rows(part.withColumn("words", F.col("item_words")), of_items, "item_id", "item_words").select(
             "seed", "item_id", "item_words", F.col("place").alias("item_place")
         )
         index = seeds.groupBy("seed").agg(F.collect_set(F.struct("item_id", "item_place", "item_words")).alias("items"))
         hits = (
-            _seed_rows(own, masks, "doc_id", "words")
+            _seed_rows(own, of_docs, "doc_id", "words")
             .join(F.broadcast(index), "seed")
             .select("doc_id", "words", "place", F.explode("items").alias("hit"))
             .select("doc_id", "words", "hit.item_id", "hit.item_words", (F.col("place") - F.col("hit.item_place")).alias("shift"))

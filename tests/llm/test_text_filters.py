@@ -1,6 +1,7 @@
 """Row-wise corpus operators against plain Python on small made-up rows."""
 
 import re
+from itertools import combinations
 
 import numpy as np
 
@@ -62,6 +63,27 @@ def test_benchmark_passages_survive_substitutions(spark):
     assert contamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_passages_are_found_wherever_words_were_replaced(spark):
+    items, texts, want = [], [], set()
+
+    def add(item, places):
+        texts.append(" ".join("changed" if i in places else w for i, w in enumerate(item)))
+
+    for length in (*range(1, 15), 40):
+        item = [f"item{length}word{i}" for i in range(length)]
+        items.append((length, " ".join(item)))
+        may_differ = min(length // 5, 2)
+        # In the longest item, two neighbouring words are replaced after every six.
+        for places in combinations(range(length), may_differ) if length < 40 else [[i for i in range(length) if i % 8 > 5]]:
+            want.add((len(texts), length))
+            add(item, places)
+        if length < 14:
+            add(item, range(may_differ + 1))
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = contamination.benchmark_overlaps(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = np.random.default_rng(2)
     plain = [f"plain{i}" for i in range(300)]
