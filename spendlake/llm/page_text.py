@@ -172,14 +172,15 @@ def _first_pass(block: Block, has_article: bool) -> bool | None:
 def main_blocks(blocks: list[Block]) -> list[Block]:
     """The blocks of main text. An undecided block follows the nearest decided
     ones before and after it in its article (or outside any); main text wins
-    if they differ and are as near. Without a decided neighbour it is kept."""
+    if they differ and are as near. Without a decided neighbour it is kept.
+    Parts beside the text are no neighbours."""
     has_article = any(b.article and not b.beside for b in blocks)
     labels = [_first_pass(b, has_article) for b in blocks]
     before: list[tuple[int, bool] | None] = []
     last: dict[int, tuple[int, bool]] = {}
     for i, (block, label) in enumerate(zip(blocks, labels)):
         before.append(last.get(block.article))
-        if label is not None and not (block.beside and block.article):
+        if label is not None and not block.beside:
             last[block.article] = (i, label)
     kept, following = [], {}
     for i in range(len(blocks) - 1, -1, -1):
@@ -189,7 +190,7 @@ def main_blocks(blocks: list[Block]) -> list[Block]:
             if not near or not min(near)[1]:
                 kept.append(block)
         else:
-            if not (block.beside and block.article):
+            if not block.beside:
                 following[block.article] = (i, label)
             if label:
                 kept.append(block)

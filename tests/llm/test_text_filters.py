@@ -137,3 +137,15 @@ def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, 0), (None, None, None, 1), (2, "u", "", 2)], "page_id bigint, url string, html string, text int")
     assert {(r.page_id, r.url, r.text, r.n_chars) for r in extract_pages(pages).collect()} == {(1, "u", want, len(want)), (None, None, "", 0), (2, "u", "", 0)}
     assert len(main_text("<div>" * 2_000 + LONG)) == len(LONG) - 1
+
+
+MENU = '<nav><a href="/">Home</a></nav>'
+FOOT = "<footer>Nobody, 2020</footer>"
+RUNNING = "It is the text that we are here for, and there is more of it in the next lines."
+
+
+def test_undecided_text_does_not_follow_menus_and_footers():
+    russian = "Этот текст написан по-русски, и в нём достаточно слов, чтобы занять больше одной строки."
+    for texts in ([russian] * 2, ["One short line.", "Another one."], ["A headline", "By someone", RUNNING, "The end.", "Really."]):
+        body = "".join(f"<p>{t}</p>" for t in texts)
+        assert main_text(MENU + body + FOOT) == "\n".join(texts)
