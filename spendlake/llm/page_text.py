@@ -6,14 +6,19 @@ text inside links, its length, and the share of stop words, which running text
 has many of and menus few. Blocks that are too short or too odd to tell stay
 undecided. In the second pass they take the label of the nearest decided
 blocks around them.
+
+A name such as "comments" or "sidebar-links" says what a part is. One that only
+mentions such a word, as "has-sidebar" does, is a hint: it counts for parts
+that hold little text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,7 +45,7 @@ _BLOCK_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
 _SILENT_TAGS = frozenset("script style template noscript title textarea iframe object svg math canvas audio video".split())
-_SIDE_TAGS = frozenset("nav footer aside form menu dialog button select fieldset".split())
+_SIDE_TAGS = frozenset("nav footer aside menu dialog button select fieldset".split())
 #: Words in class, id or role that name parts beside the article.
 _SIDE_NAMES = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie
@@ -64,31 +69,43 @@ class Block:
 
     text: str
     link_chars: int
-    beside: bool
+    beside: bool  # by an element around it
+    named: bool  # beside the text by the name of a part around it
+    hints: tuple[int, ...]  # numbers of the parts around it that may be beside the text
     article: int  # number of the article element it stands in, 0 for none
 
+    @property
+    def plain_chars(self) -> int:
+        """Length of its text, 0 if most of that is links."""
+        link_share = self.link_chars / max(1, len(self.text) - self.text.count(" "))
+        return 0 if link_share > MAX_LINK_SHARE else len(self.text)
+
 
 @dataclass
 class _Open:
     tag: str
-    beside: bool
-    article: int
+    beside: bool = False
+    named: bool = False
+    hints: tuple[int, ...] = ()
+    article: int = 0
 
 
 @dataclass
 class _Page:
     blocks: list[Block] = field(default_factory=list)
-    stack: list[_Open] = field(default_factory=lambda: [_Open("", False, 0)])
+    stack: list[_Open] = field(default_factory=lambda: [_Open("")])
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     in_link: bool = False
     articles: int = 0
+    hints: int = 0
 
     def close_block(self) -> None:
         """End the current block; blocks without text leave no trace."""
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
-            self.blocks.append(Block(text, self.link_chars, self.stack[-1].beside, self.stack[-1].article))
+            at = self.stack[-1]
+            self.blocks.append(Block(text, self.link_chars, at.beside, at.named, at.hints, at.article))
         self.parts, self.link_chars = [], 0
 
     def add(self, text: str) -> None:
@@ -101,9 +118,12 @@ class _Page:
             self.in_link = True
         if tag == "br":
             self.parts.append(" ")
-        names = {p.lower() for m in _NAMES.finditer(attrs) for p in _NAME_PARTS.findall(m[1] or m[2] or m[3] or "")}
-        named_beside = bool(names & _SIDE_NAMES) and tag not in ("html", "body", "article", "main")
-        if tag not in _BLOCK_TAGS and not named_beside or tag in _VOID_TAGS:
+        values = [m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(attrs)]
+        names = [[p.lower() for p in _NAME_PARTS.findall(name)] for value in values for name in value.split()]
+        of_text = tag in ("html", "body", "article", "main")
+        named = not of_text and any(name[0] in _SIDE_NAMES for name in names if name)
+        hinted = tag == "form" or not of_text and any(not _SIDE_NAMES.isdisjoint(name) for name in names)
+        if tag not in _BLOCK_TAGS and not hinted or tag in _VOID_TAGS:
             if tag == "hr":
                 self.close_block()
             return
@@ -111,13 +131,19 @@ class _Page:
         if tag in _BLOCK_TAGS and self.stack[-1].tag == "p":
             self.stack.pop()  # a paragraph ends where the next block starts
         above = self.stack[-1]
-        article = above.article
-        if (tag in ("article", "main") or "main" in names and "role" in attrs.lower()) and not article:
+        article, around, hints = above.article, above.named, above.hints
+        is_main = tag == "main" or ["main"] in names and "role" in attrs.lower()
+        if (tag == "article" or is_main) and not article:
             self.articles += 1
             article = self.articles
+            # The main element is the text, whatever the parts around it are called.
+            around, hints = around and not is_main, ()
+        if hinted and not named:
+            self.hints += 1
+            hints += (self.hints,)
         # A header of the page is no part of the text; one inside the article holds its title.
-        beside = above.beside or tag in _SIDE_TAGS or named_beside or tag == "header" and not above.article
-        self.stack.append(_Open(tag, beside, article))
+        beside = above.beside or tag in _SIDE_TAGS or tag == "header" and not above.article
+        self.stack.append(_Open(tag, beside, around or named, hints, article))
 
     def end(self, tag: str) -> None:
         if tag == "a":
@@ -154,12 +180,9 @@ def blocks_of(page: str) -> list[Block]:
     return found.blocks
 
 
-def _first_pass(block: Block, has_article: bool) -> bool | None:
-    """Whether the block is main text, by itself; None if that can't be told."""
-    link_share = block.link_chars / max(1, len(block.text) - block.text.count(" "))
-    if block.beside or has_article and not block.article:
-        return False
-    if link_share > MAX_LINK_SHARE:
+def _first_pass(block: Block) -> bool | None:
+    """Whether the block is main text, by its text alone; None if that can't be told."""
+    if not block.plain_chars:
         # In an article, a short line that is one link can be a heading or a reference.
         return None if block.article and len(block.text) < SHORT_CHARS else False
     if len(block.text) < SHORT_CHARS:
@@ -169,18 +192,39 @@ def _first_pass(block: Block, has_article: bool) -> bool | None:
     return True if stop_words >= STOP_WORD_SHARE else None
 
 
+def _beside_text(blocks: list[Block]) -> list[bool]:
+    """Whether each block stands in a part beside the text. A hint is dropped
+    for a part that holds a long block or most of the page's text."""
+    if all(b.beside or b.named or not b.plain_chars for b in blocks):
+        # Names that leave no text are hints too: the first part so named is judged by what it holds.
+        blocks = [replace(b, named=False, hints=(*b.hints, 0)) if b.named else b for b in blocks]
+    held, longest = Counter(), Counter()
+    for block in blocks:
+        if not (block.beside or block.named):
+            for part in block.hints:
+                held[part] += block.plain_chars
+                longest[part] = max(longest[part], block.plain_chars)
+    half = sum(b.plain_chars for b in blocks if not (b.beside or b.named)) / 2
+    return [b.beside or b.named or any(longest[p] < SHORT_CHARS and held[p] <= half for p in b.hints) for b in blocks]
+
+
 def main_blocks(blocks: list[Block]) -> list[Block]:
     """The blocks of main text. An undecided block follows the nearest decided
     ones before and after it in its article (or outside any); main text wins
     if they differ and are as near. Without a decided neighbour it is kept.
-    Parts beside the text are no neighbours."""
-    has_article = any(b.article and not b.beside for b in blocks)
-    labels = [_first_pass(b, has_article) for b in blocks]
+    Parts beside the text are left out before, so they are no neighbours."""
+    blocks = [b for b, beside in zip(blocks, _beside_text(blocks)) if not beside]
+    labels = [_first_pass(b) for b in blocks]
+    if True not in labels:
+        # No language whose stop words are known: long blocks are the text.
+        labels = [True if b.plain_chars >= SHORT_CHARS else label for b, label in zip(blocks, labels)]
+    if True not in labels:
+        return [b for b, label in zip(blocks, labels) if label is None]
     before: list[tuple[int, bool] | None] = []
     last: dict[int, tuple[int, bool]] = {}
     for i, (block, label) in enumerate(zip(blocks, labels)):
         before.append(last.get(block.article))
-        if label is not None and not block.beside:
+        if label is not None:
             last[block.article] = (i, label)
     kept, following = [], {}
     for i in range(len(blocks) - 1, -1, -1):
@@ -190,8 +234,7 @@ def main_blocks(blocks: list[Block]) -> list[Block]:
             if not near or not min(near)[1]:
                 kept.append(block)
         else:
-            if not block.beside:
-                following[block.article] = (i, label)
+            following[block.article] = (i, label)
             if label:
                 kept.append(block)
     return kept[::-1]

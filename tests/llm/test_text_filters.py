@@ -149,3 +149,18 @@ def test_undecided_text_does_not_follow_menus_and_footers():
     for texts in ([russian] * 2, ["One short line.", "Another one."], ["A headline", "By someone", RUNNING, "The end.", "Really."]):
         body = "".join(f"<p>{t}</p>" for t in texts)
         assert main_text(MENU + body + FOOT) == "\n".join(texts)
+    assert main_text(f"<div><a href=1>One</a> <a href=2>Two</a></div><p>{russian}</p><p>Конец.</p>{FOOT}") == f"{russian}\nКонец."
+
+
+def test_names_of_wrappers_do_not_drop_the_text():
+    side = f'<div class="sidebar"><p>{RUNNING}</p></div><div class="site-footer">Nobody</div>'
+    for name in ("content-sidebar-wrap", "page has-sidebar"):
+        for body in (f"<p>{RUNNING}</p><p>End.</p>", f"<article><p>{RUNNING}</p><p>End.</p></article>", f"<main><p>{RUNNING}</p>End.</main>"):
+            assert main_text(f'{MENU}<div class="{name}">{body}{side}</div>{FOOT}') == RUNNING + "\nEnd."
+    assert main_text(f'<div class="sidebar-right"><main>{RUNNING}</main></div>') == RUNNING
+    assert main_text(f'<div class="widget"><p>{RUNNING}</p></div>{FOOT}') == RUNNING
+
+
+def test_text_outside_article_elements_is_kept():
+    cards = '<article><a href="1">Read this next</a></article><article><a href="2">And this</a></article>'
+    assert main_text(f"{MENU}<div><p>{RUNNING}</p><p>End.</p></div>{cards}{FOOT}").startswith(RUNNING + "\nEnd.")
