@@ -7,8 +7,9 @@ classes by their last letters; their class depends on the context, and within
 it a word counts by how often the corpus has it.
 
 Word counts cover the whole training part. The network starts from them and is
-then trained in rounds: each task trains on its own share of the texts by
-truncated backpropagation, and the results are averaged. To score a document
+then trained in rounds, over which all texts are dealt out: each task trains on
+its own share of a round's texts by truncated backpropagation, and the results
+are averaged. To score a document
 the state is carried across windows, from its first word to its last.
 """
 
@@ -42,8 +43,6 @@ WINDOW = 64
 TRAINING_WINDOW = 20
 TRAINING_TEXTS = 96
 ROUNDS = 3
-#: One training text of so many is read in a round.
-ROUND_SHARE = 24
 STEP = 0.02
 SEED = 3
 #: Text that a task learns from, and that it scores, at a time.
@@ -354,14 +353,18 @@ def _train_batches(batches: Iterator[pa.RecordBatch], net: Network, vocabulary:
         )
 
 
-def train_network(texts: DataFrame, vocabulary: Vocabulary, rounds: int, share: int) -> Network:
-    """The network after ``rounds`` rounds over ``texts`` (columns text and
-    pick). Each task trains on its part of a round's texts; the results are
+def texts_of_round(texts: DataFrame, part: int, rounds: int) -> DataFrame:
+    """Those of ``texts`` (columns text and pick) that round ``part`` reads; each is read in one of the ``rounds``."""
+    return texts.where(F.pmod("pick", F.lit(rounds)) == part).select("text")
+
+
+def train_network(texts: DataFrame, vocabulary: Vocabulary, rounds: int) -> Network:
+    """The network after ``rounds`` rounds, which read each of ``texts``
+    (columns text and pick) once. Each task trains on its part of a round's texts; the results are
     averaged by their number of words. A round without texts changes nothing."""
     net = new_network(vocabulary)
     for part in range(rounds):
-        chosen = texts.where(F.pmod("pick", F.lit(share)) == part).select("text")
-        trained = chosen.mapInArrow(partial(_train_batches, net=net, vocabulary=vocabulary), "tokens double, network array<float>")
+        trained = texts_of_round(texts, part, rounds).mapInArrow(partial(_train_batches, net=net, vocabulary=vocabulary), "tokens double, network array<float>")
         summed = trained.select("tokens", F.posexplode("network").alias("place", "value")).groupBy("place")
         # One number for each weight of the network, however many tasks there were.
         mean = summed.agg((F.sum(F.col("tokens") * F.col("value")) / F.sum("tokens")).alias("value")).toPandas()
@@ -393,9 +396,7 @@ def _score_batches(batches: Iterator[pa.RecordBatch], net: Network, vocabulary:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "logs", "score", "rare"])
 
 
-def score_documents(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rounds: int = ROUNDS, round_share: int = ROUND_SHARE
-) -> DataFrame:
+def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", rounds: int = ROUNDS) -> DataFrame:
     """One row per row of ``docs``: doc_id; held_out, whether it was kept from
     training; n_tokens, its words and the end; n_known, those that training
     texts have; train_tokens, all tokens of those; base_score and score, the
@@ -408,7 +409,7 @@ def score_documents(
     learnt = own.where(in_training_part(F.col("doc_id")))
     counts = word_counts(learnt.select("text"))
     vocabulary = learn_vocabulary(counts)
-    net = train_network(learnt.select("text", F.xxhash64("doc_id").alias("pick")), vocabulary, rounds, round_share)
+    net = train_network(learnt.select("text", F.xxhash64("doc_id").alias("pick")), vocabulary, rounds)
     schema = own.select(
         "doc_id",
         *[F.lit(0).cast("bigint").alias(c) for c in ("n_tokens", "n_known")],

@@ -37,7 +37,7 @@ def test_document_scores(spark, monkeypatch):
     speech = [[f"{c}{i}" for i in range(60)] for c in "xy"]
     texts = [None, "", "\x0b New WORDS only", "x1 " * 5_000] + [" ".join(rng.choice(speech[i % 2], rng.integers(5, 90))) for i in range(400)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "x1", 1)], "doc_id bigint, text string, score int")
-    got = {r.doc_id: r for r in lm.score_documents(docs, rounds=4, round_share=4).collect()}
+    got = {r.doc_id: r for r in lm.score_documents(docs, rounds=4).collect()}
     held_out = {i for i in range(len(texts)) if zlib.crc32(str(i).encode()) % 7 == 2}
     seen = Counter(w for i, t in enumerate(texts) if i not in held_out for w in lm.words_of((t or "").encode()))
     total, distinct = sum(seen.values()), len(seen)
@@ -49,6 +49,16 @@ def test_document_scores(spark, monkeypatch):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_every_training_text_is_read_once(spark, monkeypatch):
+    read = []
+    deal = lm.texts_of_round
+    monkeypatch.setattr(lm, "texts_of_round", lambda *args: read.append(deal(*args)) or read[-1])
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(200)], "doc_id bigint, text string")
+    lm.score_documents(docs)
+    learnt = [f"text {i}" for i in range(200) if zlib.crc32(str(i).encode()) % 7 != 2]
+    assert sorted(bytes(r.text).decode() for part in read for r in part.collect()) == sorted(learnt)
+
+
 def test_training_learns_from_context(monkeypatch):
     """Texts of two made-up languages: the model must notice which one it reads."""
     monkeypatch.setattr(lm, "TRAINING_TEXTS", 8)
