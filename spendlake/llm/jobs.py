@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm.contamination import benchmark_overlaps
+from spendlake.llm.exact_duplicates import find_duplicates
 from spendlake.llm.licenses import scan_licenses
 from spendlake.llm.mixing import mix_sources
 from spendlake.llm.neighbours import nearest_vectors
@@ -65,3 +66,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     return near_duplicates(load(spark, folder, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays for each document, of those with equal texts."""
+    return find_duplicates(load(spark, folder, "documents"))
