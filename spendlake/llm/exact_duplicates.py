@@ -16,12 +16,11 @@ only; documents whose key has a chain are compared with its texts.
 from __future__ import annotations
 
 from math import floor, log2
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.llm.tables import stored
+from spendlake.llm.tables import lower_ascii, stored
 
 #: Different texts that a bucket holds before it is split.
 BUCKET_TEXTS = 50_000
@@ -30,17 +29,9 @@ KEY_BITS = 64
 ENTRY = ("keep_id", "group_size", "text_sha256")
 
 
-def normalised(text: Column) -> Column:
-    """``text`` with A-Z lower-cased and all other characters as they are; NULL is empty."""
-    known = F.coalesce(text, F.lit(""))
-    # For plain ASCII the general function does the same, several times faster.
-    ascii_only = F.octet_length(known) == F.char_length(known)
-    return F.when(ascii_only, F.lower(known)).otherwise(F.translate(known, ascii_uppercase, ascii_lowercase))
-
-
 def _keyed(docs: DataFrame, doc_id: str, text: str, key_bits: int) -> DataFrame:
     """(doc_id, text, key): ids, normalised texts and the leading ``key_bits`` bits of their hashes."""
-    own = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), normalised(F.col(f"`{text}`")).alias("text"))
+    own = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), lower_ascii(F.col(f"`{text}`")).alias("text"))
     kept = F.lit(-1 << (64 - key_bits)).cast("bigint")
     return own.withColumn("key", F.xxhash64("text").bitwiseAND(kept))
 
