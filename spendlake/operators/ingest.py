@@ -43,15 +43,20 @@ _LEAF = r'''(?s)\G([^"0-9-]*+)(?:"([^"\\]*+(?:\\.[^"\\]*+)*+)"|(-?[0-9][0-9.eE+-
 _JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _complete(body: Column) -> Column:
+def complete(body: Column) -> Column:
     """Whether the body is exactly one complete JSON value."""
     items = F.from_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')), "array<string>", _JSON_ONLY)
     return F.coalesce((F.size(items) == 2) & (items[1] == F.lit(_END_MARK)), F.lit(False))
 
 
+def with_marked_leaves(body: Column) -> Column:
+    """The JSON text with each string and number as a string that starts with the mark."""
+    return F.regexp_replace(body, _LEAF, f'$1"{_LEAF_MARK}$2$3"')
+
+
 def _claim_list(body: Column) -> Column:
     """JSON text of the document's ``dados`` value with marked leaves; NULL if there is none."""
-    marked = F.regexp_replace(body, _LEAF, f'$1"{_LEAF_MARK}$2$3"')
+    marked = with_marked_leaves(body)
     name = f"{_LEAF_MARK}dados"
     return F.when(body.rlike(r"^\s*\{"), F.from_json(marked, f"`{name}` string", _JSON_ONLY)[name])
 
@@ -62,7 +67,7 @@ def documents_with_reason(documents: DataFrame) -> DataFrame:
     claims = _claim_list(body)
     return documents.withColumn(
         "reason",
-        F.when(~_complete(body), F.lit("unparseable"))
+        F.when(~complete(body), F.lit("unparseable"))
         .when(claims.isNull(), F.lit("no_dados"))
         .when(~claims.startswith("["), F.lit("not_array"))
         .when(claims == "[]", F.lit("empty")),
@@ -88,16 +93,29 @@ def _typed_field(element: Column, name: str) -> Column:
     return text.alias(name)
 
 
+def claim_elements(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``element``, the JSON text with marked leaves, for each claim element that is a JSON object, of every loadable document."""
+    claims = F.when(complete(F.col("body")), _claim_list(F.col("body")))
+    listed = F.when(claims.startswith("["), F.from_json(claims, "array<string>", _JSON_ONLY))
+    return documents.select(*keep, F.explode(listed).alias("element")).where(F.col("element").startswith("{"))
+
+
+def element_fields(element: Column, names: tuple[str, ...]) -> Column:
+    """The named fields of an element, as a struct of marked text."""
+    return F.from_json(element, ", ".join(f"`{_LEAF_MARK}{name}` string" for name in names), _JSON_ONLY)
+
+
+def typed_claims(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed claim lines of :func:`claim_elements`."""
+    parsed = elements.select(*keep, element_fields(F.col("element"), CLAIM_FIELDS).alias("_claim"))
+    return parsed.select(*keep, *[_typed_field(F.col("_claim"), name) for name in CLAIM_FIELDS])
+
+
 def claims_from_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed claim lines of every loadable document, one per claim element
     that is a JSON object. ``keep`` names document columns to carry along
     (for example ``file_name``). No filtering or deduplication."""
-    claims = F.when(_complete(F.col("body")), _claim_list(F.col("body")))
-    listed = F.when(claims.startswith("["), F.from_json(claims, "array<string>", _JSON_ONLY))
-    elements = documents.select(*keep, F.explode(listed).alias("_element")).where(F.col("_element").startswith("{"))
-    fields = ", ".join(f"`{_LEAF_MARK}{name}` string" for name in CLAIM_FIELDS)
-    parsed = elements.select(*keep, F.from_json("_element", fields, _JSON_ONLY).alias("_claim"))
-    return parsed.select(*keep, *[_typed_field(F.col("_claim"), name) for name in CLAIM_FIELDS])
+    return typed_claims(claim_elements(documents, keep), keep)
 
 
 def companies(register: DataFrame) -> DataFrame:

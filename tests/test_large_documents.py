@@ -3,40 +3,103 @@
 import os
 import subprocess
 import sys
+from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from spendlake.operators import ingest
+from spendlake.operators.pieces import read_claim_files
+from spendlake.sources.raw import read_claim_documents
 
-LINES = 150_000
+LINES = 450_000
 
-#: Run apart from the other tests, in a JVM with the memory that a long document takes.
+#: Run apart from the other tests, in a JVM whose whole heap is about as large as the document.
 LOAD = """
 import sys
 from pyspark.sql import SparkSession, functions as F
-from spendlake.operators.ingest import claims_from_documents
-from spendlake.sources.raw import read_claim_documents
-spark = (SparkSession.builder.master("local[2]").config("spark.driver.memory", "4g")
-         .config("spark.ui.enabled", "false").getOrCreate())
-found = claims_from_documents(read_claim_documents(spark, sys.argv[1]))
-print("FOUND", *found.agg(F.count("*"), F.sum("idDocumento"), F.min(F.length("fornecedor"))).first())
+from spendlake.operators.pieces import read_claim_files
+spark = (SparkSession.builder.master("local[4]").config("spark.driver.memory", "600m")
+         .config("spark.sql.files.maxPartitionBytes", "16m").config("spark.ui.enabled", "false").getOrCreate())
+found = read_claim_files(spark, sys.argv[1])
+print("PROBLEMS", found.problems.count())
+print("FOUND", *found.lines.agg(F.count("*"), F.sum("idDocumento"), F.min(F.length("fornecedor"))).first())
 """
 
 
-def test_documents_over_128_mib_load_whole(workdir):
-    """The document is made up: many claims with a long supplier name."""
+def test_a_document_as_large_as_the_heap_loads_whole(workdir):
+    """The document is made up: one line of many claims with a long supplier name."""
     path = os.path.join(workdir, "year.json")
     with open(path, "w") as fh:
         fh.write('{"dados": [')
         for i in range(1, LINES + 1):
-            fh.write(f'{"," if i > 1 else ""}{{"idDocumento": {i}, "fornecedor": "{"x" * 1000}"}}')
+            fh.write(f'{"," if i > 1 else ""}{{"idDocumento": {i}, "fornecedor": "{"x" * 1300}"}}')
         fh.write("]}")
-    assert os.path.getsize(path) > 128 << 20
+    assert os.path.getsize(path) > 560 << 20
     # Not as a child of this process's own JVM.
     env = {k: v for k, v in os.environ.items() if not k.startswith("PYSPARK_GATEWAY")}
     env["PYTHONPATH"] = os.pathsep.join(p for p in sys.path if p)
-    ran = subprocess.run([sys.executable, "-c", LOAD, path], env=env, capture_output=True, text=True, timeout=300)
-    assert f"FOUND {LINES} {LINES * (LINES + 1) // 2} 1000" in ran.stdout, ran.stderr[-2000:]
+    ran = subprocess.run([sys.executable, "-c", LOAD, path], env=env, capture_output=True, text=True, timeout=600)
+    assert "PROBLEMS 0" in ran.stdout and f"FOUND {LINES} {LINES * (LINES + 1) // 2} 1300" in ran.stdout, ran.stderr[-2000:]
+
+
+#: Made-up documents whose braces, quotes and lists are easily misread when a document is read in pieces.
+ODD_DOCUMENTS = [
+    r'{"dados": [{"lote": 1.10, "trecho": "say \"5\": 7", "passageiro": {"a": 1}}, "{\"lote\": 1}", 5]}',
+    '{"dados": [], "dados": [{"lote": "1", "lote": 2}]}',
+    '{"dados": [{"lote": 3}]} 1',
+    '{"dados": [{"lote": 5},{"lote": 6},{"lote": 7}]}{',
+    "{",
+    '{"dados": [{"lote": 8},{"lote": 9},',
+    '{"x":[{"lote": 10},{"lote": 11},{"lote":12}],"dados":[{"lote": 13},{"lote": 14},3,{"lote":15},{"lote": 16},{"a":[{}]},{"lote":17}],"y":[{"lote":18},{"lote":19}]}',
+    '{"dados": [{"fornecedor": "a{b},{"},{"fornecedor": "{},"}, {"lote": 20, "x":[1,2]} , {"lote":21}]}',
+    '{"dados": [{"lote": 22},{"lote": 023},{"lote": 24}]}',
+    '{"dados":{"a":{"lote":1},"b":{"lote":2}}}',
+    r'{"dados":[{"fornecedor":"\\"},{"fornecedor":"\\\"},{"},{"lote":25}]}',
+    '{"dados":[{"lote":26}},{"lote":27}]}',
+    '{"dados":[{"a":1}],"b":[[1},{"lote":29},{"lote":30}]}',
+    '{"dados":[{"lote":31},{"lote":32},],"x":1}',
+    '{"dados":[{"lote":31},{"lote":32}],"dados":[{"lote":33},{"lote":34}]}',
+    '{"dados":[{"trecho":"' + "{}, " * 40 + '"},{"lote":35},{"lote":36}]}',
+    "[]",
+    " \n",
+]
+
+
+@pytest.mark.parametrize("folder, block", [(None, "90"), (None, "128m"), ("odd", "3000"), ("sf0.01", "50000")])
+def test_pieces_give_what_whole_documents_give(spark, data_root, workdir, folder, block):
+    bodies = ODD_DOCUMENTS
+    if folder:
+        bodies = pq.read_table(os.path.join(data_root, folder, "claim_files.parquet"), columns=["body"]).column("body").to_pylist()
+    for i, body in enumerate(bodies):
+        with open(os.path.join(workdir, f"{i:04}.json"), "w") as fh:
+            fh.write(body)
+    sizes = {"spark.sql.files.maxPartitionBytes": block, "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    whole = read_claim_documents(spark, workdir)
+    lines = Counter(map(str, ingest.claims_from_documents(whole).collect()))
+    problems = sorted((r.file_name, r.reason) for r in ingest.document_problems(whole).collect())
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        found = read_claim_files(spark, workdir)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert Counter(map(str, found.lines.collect())) == lines
+    assert sorted((r.file_name, r.reason) for r in found.problems.collect()) == problems
+    texts = {}
+    for r in found.pieces.orderBy("file", "block", "place").collect():
+        texts[r.file] = texts.get(r.file, "") + r.text
+    assert [texts[f] for f in sorted(texts)] == bodies
+
+
+def test_a_byte_order_mark_is_skipped(spark, workdir):
+    with open(os.path.join(workdir, "marked.json"), "w", encoding="utf-8-sig") as fh:
+        fh.write('{"dados":[{"lote":1},{"lote":2}]}')
+    found = read_claim_files(spark, workdir)
+    assert sorted(r.lote for r in found.lines.collect()) == ["1", "2"] and found.problems.isEmpty()
 
 
 def test_documents_keep_number_text_and_tell_text_from_objects(spark):
