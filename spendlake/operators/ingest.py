@@ -40,6 +40,7 @@ _END_MARK = "~spendlake-end-of-document~"
 _LEAF_MARK = "="
 #: Up to the next string or number: what lies between, then either of them.
 _LEAF = r'''(?s)\G([^"0-9-]*+)(?:"([^"\\]*+(?:\\.[^"\\]*+)*+)"|(-?[0-9][0-9.eE+-]*+))'''
+_STRING = r'''(?s)\G([^"]*+)"([^"\\]*+(?:\\.[^"\\]*+)*+)"'''
 _JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -49,14 +50,17 @@ def complete(body: Column) -> Column:
     return F.coalesce((F.size(items) == 2) & (items[1] == F.lit(_END_MARK)), F.lit(False))
 
 
-def with_marked_leaves(body: Column) -> Column:
-    """The JSON text with each string and number as a string that starts with the mark."""
+def with_marked_leaves(body: Column, numbers: bool = True) -> Column:
+    """The JSON text with each string and number as a string that starts with
+    the mark; without ``numbers``, these stay as they are."""
+    if not numbers:
+        return F.regexp_replace(body, _STRING, f'$1"{_LEAF_MARK}$2"')
     return F.regexp_replace(body, _LEAF, f'$1"{_LEAF_MARK}$2$3"')
 
 
-def _claim_list(body: Column) -> Column:
+def _claim_list(body: Column, numbers: bool = True) -> Column:
     """JSON text of the document's ``dados`` value with marked leaves; NULL if there is none."""
-    marked = with_marked_leaves(body)
+    marked = with_marked_leaves(body, numbers)
     name = f"{_LEAF_MARK}dados"
     return F.when(body.rlike(r"^\s*\{"), F.from_json(marked, f"`{name}` string", _JSON_ONLY)[name])
 
@@ -93,9 +97,10 @@ def _typed_field(element: Column, name: str) -> Column:
     return text.alias(name)
 
 
-def claim_elements(documents: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``element``, the JSON text with marked leaves, for each claim element that is a JSON object, of every loadable document."""
-    claims = F.when(complete(F.col("body")), _claim_list(F.col("body")))
+def claim_elements(documents: DataFrame, keep: tuple[str, ...] = (), numbers: bool = True) -> DataFrame:
+    """``element``, the JSON text with marked leaves (strings, and ``numbers`` too),
+    for each claim element that is a JSON object, of every loadable document."""
+    claims = F.when(complete(F.col("body")), _claim_list(F.col("body"), numbers))
     listed = F.when(claims.startswith("["), F.from_json(claims, "array<string>", _JSON_ONLY))
     return documents.select(*keep, F.explode(listed).alias("element")).where(F.col("element").startswith("{"))
 
@@ -118,6 +123,43 @@ def claims_from_documents(documents: DataFrame, keep: tuple[str, ...] = ()) -> D
     return typed_claims(claim_elements(documents, keep), keep)
 
 
+def field_drift(documents: DataFrame) -> DataFrame:
+    """Which fields the claim elements of the documents have, and of what kind their values are.
+
+    One row per field name found, and one for each of the 31 known fields: whether
+    it is ``expected``, elements with and without it (``present``, ``missing``), the present
+    ones by kind (``nulls``, ``texts``, ``numbers``, ``others``), the deliveries that have it
+    (``documents``) and when the first of them came. Of a name repeated within an element, the last value counts."""
+    delivered = documents.withColumn("delivery", F.monotonically_increasing_id())
+    elements = claim_elements(delivered, ("delivery", "received_at"), numbers=False)
+    entries = F.map_entries(F.from_json("element", "map<string,string>", _JSON_ONLY))
+    fields = elements.select("delivery", "received_at", entries.alias("fields"))
+    names = F.transform("fields", lambda e: e["key"])
+    last = F.filter("fields", lambda e, i: ~F.exists(F.slice("fields", i + 2, F.size("fields")), lambda later: later["key"] == e["key"]))
+    once = F.when(F.size(F.array_distinct(names)) == F.size("fields"), F.col("fields")).otherwise(last)
+    # A field without a name stands for the element itself, so one pass counts these too.
+    itself = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value")))
+    values = fields.select("delivery", "received_at", F.explode(F.concat(once, itself)).alias("field")).select("delivery", "received_at", "field.*")
+    value = F.col("value")
+    text, number = value.startswith(_LEAF_MARK), value.rlike("^-?[0-9]")
+    kinds = {"present": F.lit(True), "nulls": value.isNull(), "texts": text, "numbers": number, "others": ~text & ~number}
+    of_delivery = values.groupBy("key", "delivery", "received_at").agg(*[F.count_if(c).alias(k) for k, c in kinds.items()])
+    found = of_delivery.groupBy(F.substring("key", 2, 2**31 - 1).alias("field")).agg(
+        *[F.sum(k).alias(k) for k in kinds], F.count(F.lit(1)).alias("documents"), F.min("received_at").alias("first_received")
+    )
+    known = documents.sparkSession.createDataFrame([(name, True) for name in CLAIM_FIELDS], "name string, expected boolean")
+    counts = [*kinds, "documents"]
+    every = found.where("field IS NOT NULL").join(known, F.col("field") == F.col("name"), "full")
+    total = F.coalesce(found.where("field IS NULL").select("present").scalar(), F.lit(0))
+    filled = every.select(
+        F.coalesce("field", "name").alias("field"),
+        F.coalesce("expected", F.lit(False)).alias("expected"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
+        "first_received",
+    )
+    return filled.select("field", "expected", "present", (total - F.col("present")).alias("missing"), *counts[1:], "first_received")
+
+
 def companies(register: DataFrame) -> DataFrame:
     """Typed register records: the seven positional fields named, codes as
     int, share capital parsed from its decimal comma; empty text is NULL."""

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlake.plans.lake_jobs import claims
-from spendlake.plans.reports import party_month_counts, periods_from_counts
+from spendlake.plans.lake_jobs import EXPENSE_FACT_SQL, claims, fact
+from spendlake.plans.reports import party_month_counts, party_periods, periods_from_counts
 from spendlake.schemas import TableSpec
 from spendlake.sources.storage import path_exists, read_table, replace_partitions, scratch_folder
 
@@ -92,6 +92,26 @@ def deputy_party_history(spark: SparkSession, folder: str) -> DataFrame:
     return stored_history(spark, root)
 
 
+def with_parties(expenses: DataFrame, history: DataFrame) -> DataFrame:
+    """Each expense once, with the party that its deputy had when it was issued and the one of today.
+
+    A period holds until the next one begins. All periods of a deputy are looked up
+    as one row, so a deputy with several never doubles an expense."""
+    period = F.struct("valid_from", "siglaPartido")
+    periods = history.groupBy(F.col("numeroDeputadoID").alias("deputy_id")).agg(
+        F.array_sort(F.collect_list(period)).alias("periods"), F.max(F.when(F.col("is_current"), F.col("siglaPartido"))).alias("current_party")
+    )
+    month = F.date_format("receipt_time", "yyyy-MM")
+    begun = F.filter("periods", lambda p: p["valid_from"] <= month)
+    found = expenses.join(periods, "deputy_id", "left")
+    return found.select(*[expenses[c] for c in expenses.columns], F.try_element_at(begun, F.lit(-1))["siglaPartido"].alias("party_at_issue"), "current_party")
+
+
+def expense_party_at_issue(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's expenses with their deputies' parties, then and now."""
+    return with_parties(fact(spark, folder), party_periods(claims(spark, folder)))
+
+
 # What the history holds, stated in SQL (DuckDB) over the staged tables.
 DEPUTY_PARTY_HISTORY_SQL = """
 WITH per AS (SELECT numeroDeputadoID, ano * 12 + mes AS m, siglaPartido, count(*) AS n
@@ -108,3 +128,13 @@ SELECT numeroDeputadoID, siglaPartido,
        m1 = max(m1) OVER (PARTITION BY numeroDeputadoID) AS is_current
 FROM periods
 """
+
+# Expenses with parties, stated in SQL (DuckDB) over the staged tables.
+EXPENSE_PARTY_AT_ISSUE_SQL = f"""
+WITH expenses AS ({EXPENSE_FACT_SQL}), history AS ({DEPUTY_PARTY_HISTORY_SQL})
+SELECT e.*,
+       (SELECT arg_max(h.siglaPartido, h.valid_from) FROM history h
+        WHERE h.numeroDeputadoID = e.deputy_id AND h.valid_from <= strftime(e.receipt_time, '%Y-%m')) AS party_at_issue,
+       (SELECT max(h.siglaPartido) FROM history h WHERE h.numeroDeputadoID = e.deputy_id AND h.is_current) AS current_party
+FROM expenses e
+"""

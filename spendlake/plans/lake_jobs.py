@@ -111,6 +111,11 @@ def quarantine_claim_files(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("file_name", "received_at", "reason")
 
 
+def claim_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that delivered documents have, lack or add, with the kinds of their values."""
+    return ingest.field_drift(load(spark, folder, "claim_files"))
+
+
 # Star schema.
 def expense_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The expense fact stored partitioned by ``accrual_year`` and read back."""

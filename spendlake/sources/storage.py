@@ -215,6 +215,27 @@ def roll_back(spark: SparkSession, spec: TableSpec, root: str) -> int:
     return publish(spark, spec, root, stored[-2])
 
 
+def version_changes(spark: SparkSession, spec: TableSpec, root: str, old: int, new: int) -> DataFrame:
+    """Rows that one version of a table has more often than the other, once
+    each: ``change`` tells whether ``new`` has more (``added``) or ``old``
+    (``removed``), and ``copies`` how many more. Files that both versions use aren't read."""
+    stored = versions(spark, spec, root)
+    before, after = (_partitions(spark, spec, root, stored[number]) for number in (old, new))
+    removed = read_folders(spark, spec, root, [f for f in before if f not in after]).withColumn("more", F.lit(-1))
+    added = read_folders(spark, spec, root, [f for f in after if f not in before]).withColumn("more", F.lit(1))
+    changed = removed.unionByName(added).groupBy(*spec.columns).agg(F.sum("more").alias("more")).where("more != 0")
+    change = F.when(F.col("more") > 0, "added").otherwise("removed")
+    return changed.select(*spec.columns, change.alias("change"), F.abs("more").alias("copies"))
+
+
+def discard_version(spark: SparkSession, spec: TableSpec, root: str, folders: list[str]) -> None:
+    """Delete data folders that :func:`write_version` made in this process and that weren't published."""
+    for folder in folders:
+        path = f"{table_path(root, spec)}/data/{folder}"
+        if path in _written:
+            delete_path(spark, path)
+
+
 def prune_versions(spark: SparkSession, spec: TableSpec, root: str, keep: int) -> list[int]:
     """Delete all but the current version and the ``keep`` before it; returns
     the numbers deleted. Files that a remaining version uses stay. So do

@@ -113,3 +113,49 @@ def test_quarantine_reasons_match_python_json(spark, data_root, folder):
     want = sorted((r["file_name"], r["received_at"], expected_reason(r["body"])) for r in table if expected_reason(r["body"]))
     got = sorted(tuple(r) for r in ingest.document_problems(load(spark, path, "claim_files")).collect())
     assert got == want
+
+
+def expected_drift(deliveries):
+    """Counts by field, from Python's own reading of the documents."""
+    found = {f: [0, 0, 0, 0, 0, set(), None] for f in CLAIM_FIELDS}
+    elements = 0
+    for number, (received_at, body) in enumerate(deliveries):
+        if expected_reason(body):
+            continue
+        for element in json.loads(body)["dados"]:
+            if not isinstance(element, dict):
+                continue
+            elements += 1
+            for name, v in element.items():
+                row = found.setdefault(name, [0, 0, 0, 0, 0, set(), None])
+                kind = 1 if v is None else 2 if isinstance(v, str) else 3 if isinstance(v, int | float) and not isinstance(v, bool) else 4
+                row[0] += 1
+                row[kind] += 1
+                row[5].add(number)
+                row[6] = min(row[6] or received_at, received_at)
+    for name, (present, *kinds, documents, first) in found.items():
+        yield name, name in CLAIM_FIELDS, present, elements - present, *kinds, len(documents), first
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", None])
+def test_field_drift_matches_python_json(spark, data_root, folder):
+    if folder:
+        documents = load(spark, os.path.join(data_root, folder), "claim_files")
+    else:
+        # Made-up documents with repeated, empty and odd names and every kind of value.
+        bodies = [
+            '{"dados": [{"ano": 1, "ano": "2", "ano": null}, {"": true, "=": [1, "x"], "Ano": {"ano": 1}}, 7, "{}", {}]}',
+            r'{"dados": [{"a\"b": -1.5, "é": "", "lote": "5", "lote": 5}, {"lote": false}]}',
+            '{"dados": [{"new": 1}',
+        ]
+        documents = spark.createDataFrame([("same name", b) for b in bodies], "file_name string, body string").selectExpr(
+            "file_name", "timestamp_ntz'2023-01-01 00:00:00' AS received_at", "body"
+        )
+    deliveries = [(r.received_at, r.body) for r in documents.collect()]
+    found = [tuple(r) for r in ingest.field_drift(documents).collect()]
+    assert sorted(found) == sorted(expected_drift(deliveries))
+
+
+def test_field_drift_without_documents(spark):
+    found = ingest.field_drift(spark.createDataFrame([], "file_name string, received_at timestamp_ntz, body string")).collect()
+    assert len(found) == len(CLAIM_FIELDS) and all(r.expected and r.present == r.missing == r.documents == 0 for r in found)

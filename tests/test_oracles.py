@@ -9,6 +9,7 @@ from oracle_support import duckdb_rows, normalized
 from spendlake.plans import arrivals, audits, history, lake_jobs, reports, sketches, suppliers
 
 CASES = {
+    "expense_party_at_issue": (history.expense_party_at_issue, history.EXPENSE_PARTY_AT_ISSUE_SQL),
     "late_claims_projection": (arrivals.late_claims_projection, arrivals.LATE_CLAIMS_PROJECTION_SQL),
     "consecutive_invoices": (arrivals.consecutive_invoices, arrivals.CONSECUTIVE_INVOICES_SQL),
     "ingest_companies": (lake_jobs.ingest_companies, lake_jobs.INGEST_COMPANIES_SQL),
