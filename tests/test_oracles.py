@@ -6,9 +6,10 @@ import os
 import pytest
 from oracle_support import duckdb_rows, normalized
 
-from spendlake.plans import arrivals, audits, history, lake_jobs, reports, sketches, suppliers
+from spendlake.plans import arrivals, audits, history, lake_jobs, questions, reports, sketches, suppliers
 
 CASES = {
+    "spend_against_peers": (questions.spend_against_peers, questions.SPEND_AGAINST_PEERS_SQL),
     "expense_party_at_issue": (history.expense_party_at_issue, history.EXPENSE_PARTY_AT_ISSUE_SQL),
     "late_claims_projection": (arrivals.late_claims_projection, arrivals.LATE_CLAIMS_PROJECTION_SQL),
     "consecutive_invoices": (arrivals.consecutive_invoices, arrivals.CONSECUTIVE_INVOICES_SQL),

@@ -68,6 +68,26 @@ def test_pruning_leaves_what_other_processes_wrote(spark, workdir, monkeypatch):
     assert len(_rows(spark, spec, workdir, 1)) == 1
 
 
+def test_changes_between_versions_count_repeated_rows(spark, workdir):
+    spec = TableSpec("t", spark.createDataFrame([], "id bigint, name string, part int").schema, partition_by="part")
+    old = [(1, "a", 1), (1, "a", 1), (2, None, 1), (3, "c", 1), (None, None, 1)]
+    new = [(1, "a", 1), (2, None, 1), (3, "d", 1), (3, "d", 1), (None, None, 1)]
+    for rows in (old, new, new):
+        storage.replace_table(spark, spark.createDataFrame(rows, spec.schema), spec, workdir)
+    found = {tuple(r) for r in storage.version_changes(spark, spec, workdir, 1, 2).collect()}
+    assert found == {(1, "a", 1, "removed", 1), (3, "c", 1, "removed", 1), (3, "d", 1, "added", 2)}
+    assert storage.version_changes(spark, spec, workdir, 2, 3).isEmpty()
+
+
+def test_changes_skip_files_that_both_versions_use(spark, workdir):
+    spec = _spec(spark)
+    storage.replace_table(spark, spark.range(4).withColumn("part", (F.col("id") % 2).cast("int")), spec, workdir)
+    storage.replace_partition(spark, spark.range(1, 2).withColumn("part", F.lit(1)), spec, workdir, 1)
+    changes = storage.version_changes(spark, spec, workdir, 1, 2)
+    assert [tuple(r) for r in changes.collect()] == [(3, 1, "removed", 1)]
+    assert all("part=1" in path for path in changes.inputFiles())
+
+
 def test_keyed_hash_is_hmac_sha256(spark):
     """The keys are made up."""
     for key in (b"short", b"k" * 100):
