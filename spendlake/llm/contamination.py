@@ -11,7 +11,9 @@ many of its words may differ, so that wherever these stand, some seed has none
 of them.
 
 The benchmark is sent to the documents in blocks of bounded size, so texts are
-never shuffled, whatever the size of either side.
+never shuffled, whatever the size of either side. Long items are cut into pieces that
+overlap, so that each stretch lies in one of them whole. A seed names its piece, and the
+words of a piece are sent once.
 """
 
 from __future__ import annotations
@@ -38,8 +40,12 @@ MASKS = {
 }
 WINDOW_WORDS = 13
 SIMILARITY = 0.8
-#: Words of benchmark items that are sent to the documents at once, some 40 bytes each.
+#: Words of benchmark items that are sent to the documents at once, some 200 bytes each with their seeds.
 BLOCK_WORDS = 400_000
+#: Stretches that begin in one piece of an item.
+PIECE_STRETCHES = 50
+#: Items with fewer words can be everyday phrases, and documents aren't dropped for them.
+LEAST_WORDS = 5
 
 WORD_GAP = r"[^\p{L}\p{N}]+"
 
@@ -109,23 +115,28 @@ def benchmark_overlaps(
     window: int = WINDOW_WORDS,
     similarity: float = SIMILARITY,
     block_words: int = BLOCK_WORDS,
+    least_words: int = 1,
 ) -> DataFrame:
     """(doc_id, item_id, overlap) for every document that holds a stretch of a
     benchmark item: ``window`` words, or the whole item if it has fewer, of
     which a share of ``similarity`` or more is the same in the same place.
-    ``overlap`` is the largest such share.
+    ``overlap`` is the largest such share. Items of fewer than ``least_words`` words are left out.
 
     Texts that are NULL or have no words match nothing. Repeated ids are taken
     as one document or item. Other columns are not read."""
     own = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), word_hashes(F.col(f"`{text}`")).alias("words"))
-    items = stored(
-        benchmark.select(F.col(f"`{item_id}`").alias("item_id"), word_hashes(F.col(f"`{item_text}`")).alias("item_words"))
-        .where(F.size("item_words") > 0)
-        .distinct(),
+    items = benchmark.select(F.col(f"`{item_id}`").alias("item_id"), word_hashes(F.col(f"`{item_text}`")).alias("words"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - window, F.lit(0)), F.lit(PIECE_STRETCHES))
+    pieces = stored(
+        items.where((F.size("words") > 0) & (F.size("words") >= least_words))
+        .select("item_id", F.explode(F.transform(starts, lambda at: F.slice("words", at + 1, window + PIECE_STRETCHES - 1))).alias("item_words"))
+        .groupBy("item_words")
+        .agg(F.collect_set(F.struct("item_id")).alias("items"))
+        .withColumn("piece", F.monotonically_increasing_id()),
         "benchmark-words",
     )
     stretch = F.least(F.size("item_words"), F.lit(window))
-    sizes = items.groupBy(stretch.alias("stretch")).agg(F.sum(F.size("item_words")).alias("words")).collect()
+    sizes = pieces.groupBy(stretch.alias("stretch")).agg(F.sum(F.size("item_words")).alias("words")).collect()
     blocks = -(-(sum(r.words for r in sizes) or 1) // block_words)
     # Documents are read by the masks that some item needs, and each item by its own.
     lengths: dict[tuple[int, ...], list[int]] = {}
@@ -136,34 +147,34 @@ def benchmark_overlaps(
     of_docs = {mask: F.lit(True) for mask in lengths}
     found = []
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_words"), F.lit(blocks)) == block)
-        seeds = _seed_rows(part.withColumn("words", F.col("item_words")), of_items, "item_id", "item_words").select(
-            "seed", "item_id", "item_words", F.col("place").alias("item_place")
-        )
-        index = seeds.groupBy("seed").agg(F.collect_set(F.struct("item_id", "item_place", "item_words")).alias("items"))
+        part = pieces.where(F.pmod(F.xxhash64("item_words"), F.lit(blocks)) == block)
+        seeds = _seed_rows(part.withColumn("words", F.col("item_words")), of_items, "piece")
+        index = seeds.groupBy("seed").agg(F.collect_set(F.struct("piece", F.col("place").alias("item_place"))).alias("places"))
         hits = (
             _seed_rows(own, of_docs, "doc_id", "words")
             .join(F.broadcast(index), "seed")
-            .select("doc_id", "words", "place", F.explode("items").alias("hit"))
-            .select("doc_id", "words", "hit.item_id", "hit.item_words", (F.col("place") - F.col("hit.item_place")).alias("shift"))
+            .select("doc_id", "words", "place", F.explode("places").alias("hit"))
+            .select("doc_id", "words", "hit.piece", (F.col("place") - F.col("hit.item_place")).alias("shift"))
+            .join(F.broadcast(part), "piece")
         )
         found.append(
             hits.withColumn("overlap", _best_agreement("words", "item_words", F.col("shift"), window))
             .where(F.col("overlap") >= similarity)
-            .select("doc_id", "item_id", "overlap")
+            .select("doc_id", F.explode("items").alias("item"), "overlap")
+            .select("doc_id", "item.item_id", "overlap")
         )
     return reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` without the documents that :func:`benchmark_overlaps` finds.
-    Rows without an id are matched by their text."""
+    Items of fewer than five words, such as "yes", drop nothing. Rows without an id are matched by their text."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     named = docs.select(
         row.alias("row"),
         F.struct(F.col(f"`{doc_id}`").alias("id"), F.xxhash64(f"`{text}`").alias("hash")).alias("key"),
         F.col(f"`{text}`").alias("body"),
     )
-    found = benchmark_overlaps(named, benchmark, "key", "body", **options).select(F.col("doc_id").alias("found")).distinct()
+    found = benchmark_overlaps(named, benchmark, "key", "body", **{"least_words": LEAST_WORDS} | options).select(F.col("doc_id").alias("found")).distinct()
     same = F.col("key.id").eqNullSafe(F.col("found.id")) & F.col("key.hash").eqNullSafe(F.col("found.hash"))
     return named.join(stored(found, "contaminated"), same, "left_anti").select("row.*")

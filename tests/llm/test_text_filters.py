@@ -1,9 +1,11 @@
 """Row-wise corpus operators against plain Python on small made-up rows."""
 
+import random
 import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from spendlake.llm import contamination, licenses, toxicity
 from spendlake.llm.page_text import extract_pages, main_text
@@ -164,3 +166,48 @@ def test_names_of_wrappers_do_not_drop_the_text():
 def test_text_outside_article_elements_is_kept():
     cards = '<article><a href="1">Read this next</a></article><article><a href="2">And this</a></article>'
     assert main_text(f"{MENU}<div><p>{RUNNING}</p><p>End.</p></div>{cards}{FOOT}").startswith(RUNNING + "\nEnd.")
+
+
+def brute_overlap(doc, item, window=13):
+    """The largest share of equal words of any stretch of ``item`` over any place of ``doc``."""
+    length = min(window, len(item))
+    if not length:
+        return 0
+    at = {i: w for i, w in enumerate(doc)}
+    runs = ([at.get(i + shift) == w for i, w in enumerate(item)] for shift in range(-len(item), len(doc)))
+    return max((sum(run[i : i + length]) for run in runs for i in range(len(item) - length + 1)), default=0) / length
+
+
+def test_overlaps_equal_brute_force_on_random_texts(spark):
+    rng = random.Random(4)
+
+    def changed(words, share):
+        return [w if rng.random() > share else rng.choice("abcdefgh") for w in words]
+
+    items = [[rng.choice("abcdefghijkl") for _ in range(n)] for n in (1, 4, 6, 9, 12, 13, 14, 40, 62, 63, 64, 113, 200)]
+    items.append(items[-1][:80] + items[5])
+    docs = [[rng.choice("mnopq") for _ in range(rng.randrange(9))] for _ in range(60)]
+    for doc in docs:
+        item = rng.choice(items)
+        start = rng.randrange(len(item))
+        doc += changed(item[start : start + rng.choice((8, 13, 30))], rng.choice((0, 0.1, 0.2))) + ["z"]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id bigint, text string")
+    expected = {(d, i): o for d, doc in enumerate(docs) for i, item in enumerate(items) if (o := brute_overlap(doc, item)) >= 0.8}
+    for block_words in (contamination.BLOCK_WORDS, 100):
+        found = {(r.doc_id, r.item_id): r.overlap for r in contamination.benchmark_overlaps(table, benchmark, block_words=block_words).collect()}
+        assert found == pytest.approx(expected) and len(expected) > 40
+
+
+def test_everyday_phrases_drop_no_documents(spark):
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "What is two and two?")], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, "say yes to it"), (2, "so what is two and two")], "doc_id bigint, text string")
+    assert contamination.benchmark_overlaps(docs, benchmark).count() == 2
+    assert [r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()] == [1]
+
+
+def test_no_rows_in_any_table(spark):
+    empty = spark.createDataFrame([], "doc_id bigint, item_id bigint, text string, toxic int")
+    assert contamination.benchmark_overlaps(empty, empty).collect() == []
+    assert licenses.scan_licenses(empty).collect() == []
+    assert toxicity.score_toxicity(empty, empty).collect() == []
