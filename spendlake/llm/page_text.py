@@ -9,7 +9,9 @@ blocks around them.
 
 A name such as "comments" or "sidebar-links" says what a part is. One that only
 mentions such a word, as "has-sidebar" does, is a hint: it counts for parts
-that hold little text.
+that hold little text. Inside an article names say less, as "share-price" isn't a place
+to share: there all words of a name must fit, hints count for parts of mere links,
+and names of paragraphs and headings don't count.
 """
 
 from __future__ import annotations
@@ -53,6 +55,13 @@ _SIDE_NAMES = frozenset(
     notification pagination popup promo promoted recommended related replies reply search share sharing sidebar signup skip social
     sponsor sponsored subscribe toc toolbar widget""".split()
 )
+#: Words that follow such a name and add nothing to it.
+_PART_WORDS = frozenset(
+    """area articles bar block body box button buttons container content count field group header heading icon icons inline inner
+    input item items label link links list main message meta outer panel posts row section slot text thread title unit widget
+    wrap wrapper""".split()
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*(?:>|\Z)
     | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*+)>
@@ -73,6 +82,7 @@ class Block:
     named: bool  # beside the text by the name of a part around it
     hints: tuple[int, ...]  # numbers of the parts around it that may be beside the text
     article: int  # number of the article element it stands in, 0 for none
+    of_links: tuple[int, ...] = ()  # numbers of the parts around it, inside the article, that are beside the text if they hold mere links
 
     @property
     def plain_chars(self) -> int:
@@ -88,6 +98,7 @@ class _Open:
     named: bool = False
     hints: tuple[int, ...] = ()
     article: int = 0
+    of_links: tuple[int, ...] = ()
 
 
 @dataclass
@@ -105,7 +116,7 @@ class _Page:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
             at = self.stack[-1]
-            self.blocks.append(Block(text, self.link_chars, at.beside, at.named, at.hints, at.article))
+            self.blocks.append(Block(text, self.link_chars, at.beside, at.named, at.hints, at.article, at.of_links))
         self.parts, self.link_chars = [], 0
 
     def add(self, text: str) -> None:
@@ -120,9 +131,12 @@ class _Page:
             self.parts.append(" ")
         values = [m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(attrs)]
         names = [[p.lower() for p in _NAME_PARTS.findall(name)] for value in values for name in value.split()]
-        of_text = tag in ("html", "body", "article", "main")
+        in_article = self.stack[-1].article > 0
+        of_text = tag in ("html", "body", "article", "main") or in_article and (tag == "p" or tag in _HEADINGS)
         named = not of_text and any(name[0] in _SIDE_NAMES for name in names if name)
         hinted = tag == "form" or not of_text and any(not _SIDE_NAMES.isdisjoint(name) for name in names)
+        if in_article and named:
+            named = any(name[0] in _SIDE_NAMES and _SIDE_NAMES.union(_PART_WORDS).issuperset(name) for name in names if name)
         if tag not in _BLOCK_TAGS and not hinted or tag in _VOID_TAGS:
             if tag == "hr":
                 self.close_block()
@@ -138,12 +152,17 @@ class _Page:
             article = self.articles
             # The main element is the text, whatever the parts around it are called.
             around, hints = around and not is_main, ()
-        if hinted and not named:
+        of_links = above.of_links
+        is_list = tag == "menu" and in_article
+        if (hinted or is_list) and not named:
             self.hints += 1
-            hints += (self.hints,)
+            if in_article:
+                of_links += (self.hints,)
+            else:
+                hints += (self.hints,)
         # A header of the page is no part of the text; one inside the article holds its title.
-        beside = above.beside or tag in _SIDE_TAGS or tag == "header" and not above.article
-        self.stack.append(_Open(tag, beside, around or named, hints, article))
+        beside = above.beside or tag in _SIDE_TAGS and not is_list or tag == "header" and not above.article
+        self.stack.append(_Open(tag, beside, around or named, hints, article, of_links))
 
     def end(self, tag: str) -> None:
         if tag == "a":
@@ -171,7 +190,7 @@ def blocks_of(page: str) -> list[Block]:
             continue
         if token["end"] or token["end2"]:
             found.end(tag)
-        elif tag in _SILENT_TAGS and not (token["attrs"] or token["attrs2"] or "").endswith("/"):
+        elif tag in _SILENT_TAGS and not (tag in ("svg", "math") and (token["attrs"] or token["attrs2"] or "").endswith("/")):
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = close.end() if close else len(page) if tag in ("script", "style") else at
         else:
@@ -183,8 +202,8 @@ def blocks_of(page: str) -> list[Block]:
 def _first_pass(block: Block) -> bool | None:
     """Whether the block is main text, by its text alone; None if that can't be told."""
     if not block.plain_chars:
-        # In an article, a short line that is one link can be a heading or a reference.
-        return None if block.article and len(block.text) < SHORT_CHARS else False
+        # In an article, a line that is one link can be a heading or a reference.
+        return None if block.article else False
     if len(block.text) < SHORT_CHARS:
         return None
     words = block.text.lower().split()
@@ -201,11 +220,14 @@ def _beside_text(blocks: list[Block]) -> list[bool]:
     held, longest = Counter(), Counter()
     for block in blocks:
         if not (block.beside or block.named):
-            for part in block.hints:
+            for part in (*block.hints, *block.of_links):
                 held[part] += block.plain_chars
                 longest[part] = max(longest[part], block.plain_chars)
     half = sum(b.plain_chars for b in blocks if not (b.beside or b.named)) / 2
-    return [b.beside or b.named or any(longest[p] < SHORT_CHARS and held[p] <= half for p in b.hints) for b in blocks]
+    return [
+        b.beside or b.named or any(longest[p] < SHORT_CHARS and held[p] <= half for p in b.hints) or any(not held[p] for p in b.of_links)
+        for b in blocks
+    ]
 
 
 def main_blocks(blocks: list[Block]) -> list[Block]:

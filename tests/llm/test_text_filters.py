@@ -211,3 +211,27 @@ def test_no_rows_in_any_table(spark):
     assert contamination.benchmark_overlaps(empty, empty).collect() == []
     assert licenses.scan_licenses(empty).collect() == []
     assert toxicity.score_toxicity(empty, empty).collect() == []
+
+
+SENTENCE = "The council said that it would not be able to pay for the repairs of the bridge in the coming year."
+
+
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        (f"<h1><a href=x>{'Headline ' * 12}</a></h1>", ("Headline " * 12).strip()),
+        (f"<ul><li><a>{'linked item ' * 8}</a></li><li>Short one</li></ul>", ("linked item " * 8).strip() + "\nShort one"),
+        ('<div class="share-price">12.50</div>', "12.50"),
+        ('<p class="notice-period">Two months</p>', "Two months"),
+        ('<p class="social">Ok so</p>', "Ok so"),
+        ('<h2 class="form">Form</h2>', "Form"),
+        ("<menu><li>Soup</li></menu>", "Soup"),
+        ("<script src=https://a.b/js/>var a=1;</script>", None),
+        (f'<div class="comments"><p>{SENTENCE}</p></div>', None),
+        ('<div class="share-this"><a>Tweet</a> <a>Pin</a></div>', None),
+        ('<menu class="tools"><li><a>Print</a></li></menu>', None),
+    ],
+)
+def test_parts_of_an_article(part, text):
+    page = f"<body><nav><a>Home</a></nav><article><p>{SENTENCE}</p>{part}<p>{SENTENCE}</p></article></body>"
+    assert main_text(page).split("\n") == [SENTENCE, *(text.split("\n") if text else []), SENTENCE]
