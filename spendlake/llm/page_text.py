@@ -156,7 +156,7 @@ class _Page:
         is_list = tag == "menu" and in_article
         if (hinted or is_list) and not named:
             self.hints += 1
-            if in_article:
+            if in_article and tag != "form":
                 of_links += (self.hints,)
             else:
                 hints += (self.hints,)
