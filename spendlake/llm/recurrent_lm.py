@@ -41,15 +41,15 @@ CLASSES = WORD_CLASSES + ENDING_CLASSES
 KNOWN_WORDS = 200_000
 WINDOW = 64
 TRAINING_WINDOW = 20
-TRAINING_TEXTS = 96
+TRAINING_TEXTS = 768
 ROUNDS = 3
-STEP = 0.02
+STEP = 0.04
 SEED = 3
 #: Text that a task learns from, and that it scores, at a time.
 TRAINING_BYTES = 8_000_000
 SCORING_BYTES = 3_000_000
-#: Words scored side by side, which bounds the tables of class probabilities.
-SIDE_WORDS = 50_000
+#: Words scored side by side, which keeps the tables of class probabilities small enough for a processor's cache.
+SIDE_WORDS = 15_000
 
 #: Stands for the end of a text; no word has white space.
 END = b"\n"
@@ -198,10 +198,23 @@ def _class_of(symbols: np.ndarray) -> np.ndarray:
     return np.where(symbols < MODEL_WORDS, symbols // CLASS_WORDS, symbols - MODEL_WORDS + WORD_CLASSES)
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
+def _log_chances(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The logarithm of each row's probability of its target; ``logits`` are overwritten."""
     logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits
+    aimed = logits[np.arange(len(targets)), targets]
+    return aimed - np.log(np.exp(logits, out=logits).sum(axis=1))
+
+
+def _errors(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, float]:
+    """Probabilities from ``logits`` (overwritten), less one at each row's target, and the summed loss."""
+    rows = np.arange(len(targets))
+    logits -= logits.max(axis=1, keepdims=True)
+    aimed = logits[rows, targets].sum(dtype=np.float64)
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=1, keepdims=True)
+    logits /= total
+    logits[rows, targets] -= 1
+    return logits, float(np.log(total).sum(dtype=np.float64) - aimed)
 
 
 def _by_class(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -216,10 +229,9 @@ def _by_class(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def log_probabilities(net: Network, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Natural logarithms of the probability of each symbol after each state."""
-    found = _log_softmax(states @ net["classes"] + net["class_bias"])[np.arange(len(symbols)), _class_of(symbols)]
+    found = _log_chances(states @ net["classes"] + net["class_bias"], _class_of(symbols))
     for c, rows in _by_class(symbols):
-        within = _log_softmax(states[rows] @ net["words"][c] + net["word_bias"][c])
-        found[rows] += within[np.arange(len(rows)), symbols[rows] % CLASS_WORDS]
+        found[rows] += _log_chances(states[rows] @ net["words"][c] + net["word_bias"][c], symbols[rows] % CLASS_WORDS)
     return found
 
 
@@ -261,26 +273,21 @@ def gradients(net: Network, seen: np.ndarray, inside: np.ndarray, state: np.ndar
     grads = {name: np.zeros_like(value) for name, value in net.items()}
     before, symbols = np.stack(states, axis=1), seen[inside]
     flat, scale = before[inside], 1 / len(symbols)
-    rows = np.arange(len(symbols))
-    logs = _log_softmax(flat @ net["classes"] + net["class_bias"])
-    loss = -float(logs[rows, _class_of(symbols)].sum())
-    error = np.exp(logs)
-    error[rows, _class_of(symbols)] -= 1
+    error, loss = _errors(flat @ net["classes"] + net["class_bias"], _class_of(symbols))
     error *= scale
     grads["classes"], grads["class_bias"] = flat.T @ error, error.sum(axis=0)
     pull = error @ net["classes"].T
     for c, part in _by_class(symbols):
-        logs = _log_softmax(flat[part] @ net["words"][c] + net["word_bias"][c])
-        target = (np.arange(len(part)), symbols[part] % CLASS_WORDS)
-        loss -= float(logs[target].sum())
-        error = np.exp(logs)
-        error[target] -= 1
+        own = flat[part]
+        error, more = _errors(own @ net["words"][c] + net["word_bias"][c], symbols[part] % CLASS_WORDS)
+        loss += more
         error *= scale
-        grads["words"][c], grads["word_bias"][c] = flat[part].T @ error, error.sum(axis=0)
+        grads["words"][c], grads["word_bias"][c] = own.T @ error, error.sum(axis=0)
         pull[part] += error @ net["words"][c].T
     at_state = np.zeros_like(before)
     at_state[inside] = pull
     back = np.zeros_like(state)
+    given = np.empty((*seen.T.shape, 3 * HIDDEN), np.float32)
     for t in range(seen.shape[1] - 1, -1, -1):
         keep, reset, new, kept_new = steps[t]
         to_new = back * (1 - keep) * (1 - new * new)
@@ -288,8 +295,13 @@ def gradients(net: Network, seen: np.ndarray, inside: np.ndarray, state: np.ndar
         to_reset = to_new * kept_new * reset * (1 - reset)
         through = np.hstack([to_keep, to_reset, to_new * reset])
         grads["state"] += states[t].T @ through
-        np.add.at(grads["input"], seen[:, t], np.hstack([to_keep, to_reset, to_new]))
+        given[t] = np.hstack([to_keep, to_reset, to_new])
         back = back * keep + through @ net["state"].T + at_state[:, t]
+    # The input rows of the same symbol, summed for the whole window at once.
+    read = seen.T.ravel()
+    order = np.argsort(read, kind="stable")
+    firsts = np.flatnonzero(np.diff(read[order], prepend=-1))
+    grads["input"][read[order[firsts]]] = np.add.reduceat(given.reshape(-1, 3 * HIDDEN)[order], firsts)
     return grads, state, loss * scale
 
 
