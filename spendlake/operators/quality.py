@@ -77,11 +77,15 @@ def null_key_checks(tables: Mapping[str, tuple[DataFrame, str]], at: dt.datetime
 def all_checks(tables: Mapping[str, tuple[DataFrame, str]], at: dt.datetime | None = None) -> DataFrame:
     """Both checks from one aggregate per table: the ``Row`` rows, then the
     ``Null Key`` rows, in the order the tables are given."""
-    counts = table_counts(tables)
+    return checks_of_counts(table_counts(tables), list(tables), at)
+
+
+def checks_of_counts(counts: DataFrame, names: list[str], at: dt.datetime | None = None) -> DataFrame:
+    """Log rows of both checks for :func:`table_counts` taken before, tables in the order of ``names``."""
     t = _at(at)
-    order = F.create_map(*[x for i, name in enumerate(tables) for x in (F.lit(name), F.lit(i))])
+    order = F.create_map(*[x for i, name in enumerate(names) for x in (F.lit(name), F.lit(i))])
     rows = _row_rows(counts, t).withColumn("_o", order[F.col("table_name")])
-    nulls = _null_rows(counts, t).withColumn("_o", order[F.col("table_name")] + len(tables))
+    nulls = _null_rows(counts, t).withColumn("_o", order[F.col("table_name")] + len(names))
     return rows.unionByName(nulls).orderBy("_o").drop("_o", "table_name")
 
 

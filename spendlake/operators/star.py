@@ -93,9 +93,9 @@ def expense_fact(claims: DataFrame, keep_raw: bool = False) -> DataFrame:
     return fact_from_sums(receipt_sums(claims), keep_raw)
 
 
-def deputy_dim(claims: DataFrame) -> DataFrame:
+def deputy_dim(claims: DataFrame, *by: str) -> DataFrame:
     """Every distinct deputy attribute tuple on any claim line, sentinel
-    lines included."""
+    lines included; for each value of the claim columns ``by``, if given."""
     return claims.select(
         F.col("numeroDeputadoID").alias("deputy_id"),
         digits_long("cpf").alias("person_id"),
@@ -103,17 +103,19 @@ def deputy_dim(claims: DataFrame) -> DataFrame:
         F.col("siglaPartido").alias("deputy_party"),
         F.col("siglaUF").alias("deputy_state"),
         F.col("legislatura").alias("legislature_year"),
+        *by,
     ).distinct()
 
 
-def time_dim(claims: DataFrame, keep_raw: bool = False) -> DataFrame:
+def time_dim(claims: DataFrame, *by: str, keep_raw: bool = False) -> DataFrame:
     """Calendar parts of each distinct raw issue-time text on non-sentinel
     lines. Deduplicates the text before parsing, so two spellings of one
     instant give two equal rows and each unreadable text an all-NULL row.
+    ``by`` names claim columns for each value of which the texts are listed.
 
     ``week`` is the ISO week while ``year`` is the calendar year, and
     ``weekday`` counts Monday as 0."""
-    raw = not_sentinel(claims).select(F.col("dataEmissao").alias("raw_issue_time")).distinct()
+    raw = not_sentinel(claims).select(F.col("dataEmissao").alias("raw_issue_time"), *by).distinct()
     t = issue_time("raw_issue_time")
     cols = [
         t.alias("full_datetime"),
@@ -126,7 +128,7 @@ def time_dim(claims: DataFrame, keep_raw: bool = False) -> DataFrame:
     ]
     if keep_raw:
         cols.append(F.col("raw_issue_time"))
-    return raw.select(*cols)
+    return raw.select(*cols, *by)
 
 
 def company_dim(companies: DataFrame, legal_forms: DataFrame) -> DataFrame:

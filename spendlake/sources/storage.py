@@ -22,7 +22,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.schemas import TableSpec
@@ -104,6 +104,8 @@ def _writer(df: DataFrame, spec: TableSpec):
 _written: set[str] = set()
 
 _LAST_LINE = "end"
+#: What Spark names the folder of a NULL partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_version(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str) -> list[str]:
@@ -172,6 +174,12 @@ def replace_table(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str
     return table_path(root, spec)
 
 
+def is_among(column: str, values: list) -> Column:
+    """Whether the column has one of the values, of which NULL can be one."""
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 def _partitions(spark: SparkSession, spec: TableSpec, root: str, folders: list[str]) -> list[str]:
     """``folders`` with those of whole partitioned tables listed by partition."""
     if not spec.partition_by:
@@ -185,6 +193,12 @@ def _partitions(spark: SparkSession, spec: TableSpec, root: str, folders: list[s
     return out
 
 
+def current_folders(spark: SparkSession, spec: TableSpec, root: str) -> list[str]:
+    """Data folders of the version that readers see, one for each partition."""
+    current = list(versions(spark, spec, root).values())[-1:]
+    return _partitions(spark, spec, root, current[0]) if current else []
+
+
 def replace_partition(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str, value) -> str:
     """Replace partition ``spec.partition_by = value`` of a table by the rows
     of ``df`` that carry it, leaving the other partitions as they are."""
@@ -193,15 +207,13 @@ def replace_partition(spark: SparkSession, df: DataFrame, spec: TableSpec, root:
 
 def replace_partitions(spark: SparkSession, df: DataFrame, spec: TableSpec, root: str, values) -> str:
     """Replace partitions ``spec.partition_by in values`` in one new version;
-    values with no rows in ``df`` lose their old partition."""
+    values with no rows in ``df`` lose their old partition. NULL is a value too."""
     if not spec.partition_by:
         raise ValueError(f"{spec.name} is not partitioned")
     values = list(values)
-    new = write_version(spark, df.where(F.col(spec.partition_by).isin(values)), spec, root)
-    current = list(versions(spark, spec, root).values())[-1:]
-    replaced = {f"{spec.partition_by}={value}" for value in values}
-    old = _partitions(spark, spec, root, current[0]) if current else []
-    kept = [folder for folder in old if folder.split("/")[1] not in replaced]
+    new = write_version(spark, df.where(is_among(spec.partition_by, values)), spec, root)
+    replaced = {f"{spec.partition_by}={_NULL_PARTITION if value is None else value}" for value in values}
+    kept = [folder for folder in current_folders(spark, spec, root) if folder.split("/")[1] not in replaced]
     publish(spark, spec, root, kept + _partitions(spark, spec, root, new))
     return table_path(root, spec)
 
