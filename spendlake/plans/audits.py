@@ -10,7 +10,7 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.keys import supplier_key, supplier_kind
@@ -28,11 +28,16 @@ MEAL_CATEGORY = "REFEICAO DO PARLAMENTAR"
 WEEKEND_DAYS = (5, 6)
 
 
+def weekend_meal() -> Column:
+    """Whether a fact is a meal issued on a Saturday or Sunday."""
+    return (category("expense_description") == MEAL_CATEGORY) & F.weekday("receipt_time").isin(*WEEKEND_DAYS)
+
+
 def weekend_meal_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Meal facts issued on a Saturday or Sunday, per deputy and year, with the share of that deputy-year's meal facts they make up."""
     f = fact(spark, folder)
     meals = f.where(category("expense_description") == MEAL_CATEGORY)
-    weekend = F.weekday("receipt_time").isin(*WEEKEND_DAYS)
+    weekend = weekend_meal()
     agg = meals.groupBy("deputy_id", "accrual_year").agg(
         F.count_if(weekend).alias("weekend_rows"),
         F.sum(F.when(weekend, F.col("net_amount"))).alias("weekend_net"),
@@ -125,11 +130,15 @@ def air_routes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def for_another() -> Column:
+    """Whether a line's ticket names a passenger who isn't the deputy."""
+    return F.col("passageiro").isNotNull() & ~collapse_blanks("passageiro").eqNullSafe(collapse_blanks("nomeParlamentar"))
+
+
 def third_party_passengers(spark: SparkSession, folder: str) -> DataFrame:
     """Per deputy and year with tickets for someone else: ticket lines, lines for other passengers, distinct passengers and their net."""
     lines = not_sentinel(claims(spark, folder)).where(F.col("passageiro").isNotNull())
-    passenger = collapse_blanks("passageiro")
-    other = ~passenger.eqNullSafe(collapse_blanks("nomeParlamentar"))
+    passenger, other = collapse_blanks("passageiro"), for_another()
     agg = lines.groupBy("numeroDeputadoID", "ano").agg(
         F.count(F.lit(1)).alias("ticket_lines"),
         F.count_if(other).alias("other_lines"),

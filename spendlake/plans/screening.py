@@ -8,7 +8,7 @@
 - :func:`name_matches`: claim suppliers whose tax id is missing or malformed,
   matched to register companies of a like name. Lines are first reduced to one
   row per normalised name. Names meet companies on the rarest words of the
-  company's name, and edit distance scores the pairs.
+  company's name, one wrong letter in a word allowed, and edit distance scores the pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from spendlake.sources.folder import load
 LEGAL_ENDINGS = r"(\s+(-\s*)?(LTDA|ME|MEI|EPP|EIRELI|CIA|SA|S/A|S\.A)\.?)+$"
 #: Words of a company's name by which it is looked up, rarest first.
 RARE_WORDS = 2
-MIN_NAME_SCORE = 0.9
+#: Shorter words must be spelt alike.
+MIN_MISSPELT = 5
+MIN_NAME_SCORE = 0.8
 
 PEER_GROUPS = {
     "z_deputy": ("numeroDeputadoID", "category"),
@@ -89,16 +91,27 @@ def _words(core: str) -> Column:
     return F.array_distinct(F.filter(F.split(core, r"[^\p{L}\p{N}]+"), lambda w: w != ""))
 
 
+def _spellings(word: Column) -> Column:
+    """The word, and the word without each of its letters: two words that differ
+    by a wrong, missing or extra letter, or by two swapped ones, have one in common."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.concat(F.substr(word, F.lit(1), i - 1), F.substr(word, i + 1)))
+    return F.when(F.length(word) < MIN_MISSPELT, F.array(word)).otherwise(F.array_distinct(F.concat(F.array(word), shorter)))
+
+
+def _lookup_keys(words: Column, whole: str) -> Column:
+    return F.array_union(F.flatten(F.transform(words, _spellings)), F.array(whole))
+
+
 def similar_names(names: DataFrame, cores: DataFrame, min_score: float) -> DataFrame:
     """Pairs (``asked``, ``core``, ``score``) of texts in ``names`` (column
     ``asked``) and ``cores`` (column ``core``) that are equal or share one of
-    the core's rarest words, with at least ``min_score`` of their letters alike
+    the core's rarest words but for a letter, with at least ``min_score`` of their letters alike
     by edit distance."""
     words = cores.select("core", F.explode(_words("core")).alias("word"))
     counted = words.join(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word")
     rarest = counted.groupBy("core").agg(F.slice(F.array_sort(F.collect_list(F.struct("n", "word"))), 1, RARE_WORDS).alias("rarest"))
-    keys = rarest.select("core", F.explode("rarest.word").alias("key")).union(cores.select("core", "core")).distinct()
-    asked = names.select("asked", F.explode(F.array_union(_words("asked"), F.array("asked"))).alias("key"))
+    keys = rarest.select("core", F.explode(_lookup_keys(F.col("rarest.word"), "core")).alias("key")).union(cores.select("core", "core")).distinct()
+    asked = names.select("asked", F.explode(_lookup_keys(_words("asked"), "asked")).alias("key"))
     longer = F.greatest(F.length("asked"), F.length("core"))
     close = F.least(F.length("asked"), F.length("core")) >= min_score * longer
     pairs = asked.join(keys, "key").where(close).select("asked", "core").distinct()

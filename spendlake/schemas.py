@@ -1,7 +1,8 @@
 """Schemas of the raw inputs, the typed layer and the star schema.
 
 Every table the lake writes has a :class:`TableSpec`: its name, schema, key
-column, partition column and the column its files are sorted by. Readers use
+column, partition column, the column its files are sorted by, and how many
+rows a file may have (0: any number). Readers use
 the declared schema, so an empty partitioned table still reads back (Spark
 cannot infer the schema of a table without files).
 """
@@ -236,6 +237,7 @@ class TableSpec:
     key: str | None = None
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    rows_per_file: int = 0
 
     @property
     def columns(self) -> list[str]:

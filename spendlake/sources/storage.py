@@ -94,7 +94,7 @@ def _layout(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _writer(df: DataFrame, spec: TableSpec):
-    w = df.write.format("parquet")
+    w = df.write.format("parquet").option("maxRecordsPerFile", spec.rows_per_file)
     if spec.partition_by:
         w = w.partitionBy(spec.partition_by)
     return w

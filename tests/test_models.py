@@ -93,6 +93,14 @@ def test_name_matches_brute_force(spark):
     )
 
 
+def test_misspelt_names_meet_their_company(spark):
+    names = {"PETROBRAZ": "PETROBRAS", "CHURASCARIA": "CHURRASCARIA", "POSTO ALVORADDA": "POSTO ALVORADA", "HOTEL NACOINAL": "HOTEL NACIONAL"}
+    records = [dict(idDocumento=i, fornecedor=name) for i, name in enumerate(names, 1)]
+    register = spark.createDataFrame([(str(i), f"{name} SA", "s0") for i, name in enumerate([*names.values(), "PETROLINA", "SOL"])], "cnpj_root string, corporate_name string, shard string")
+    found = {r.supplier_name: r.company_name for r in name_matches(_lines(spark, records), register).collect()}
+    assert found == {name: f"{right} SA" for name, right in names.items()}
+
+
 def test_forecast_matches_polyfit(spark):
     rng = random.Random(4)
     rows = []

@@ -6,7 +6,7 @@ import os
 import pytest
 from oracle_support import duckdb_rows, normalized
 
-from spendlake.plans import arrivals, audits, history, lake_jobs, questions, reports, sketches, suppliers
+from spendlake.plans import arrivals, audits, history, lake_jobs, questions, reports, sketches, suppliers, worklist
 
 CASES = {
     "spend_against_peers": (questions.spend_against_peers, questions.SPEND_AGAINST_PEERS_SQL),
@@ -70,6 +70,7 @@ CASES = {
     "spend_by_company_size": (suppliers.spend_by_company_size, suppliers.SPEND_BY_COMPANY_SIZE_SQL),
     "heavy_hitter_suppliers": (sketches.heavy_hitter_suppliers, sketches.HEAVY_HITTER_SUPPLIERS_SQL),
     "approx_distinct_suppliers": (sketches.approx_distinct_suppliers, sketches.APPROX_DISTINCT_SUPPLIERS_SQL),
+    "audit_worklist": (worklist.audit_worklist, worklist.AUDIT_WORKLIST_SQL),
 }
 
 
