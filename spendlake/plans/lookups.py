@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.operators.pairs import epoch_seconds
-from spendlake.plans.lake_jobs import fact
+from spendlake.plans.lake_jobs import expense_fact
 from spendlake.schemas import EXPENSE, TableSpec
 from spendlake.sources.storage import read_table, replace_table, scratch_folder, table_path
 
@@ -99,4 +99,4 @@ def facts_of(
 
 def fact_layout_for_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's expense fact stored for lookups; returns the directory of its files."""
-    return store_for_lookups(spark, fact(spark, folder), scratch_folder(spark, "lookups"))
+    return store_for_lookups(spark, expense_fact(spark, folder), scratch_folder(spark, "lookups"))
