@@ -40,7 +40,7 @@ def top_spenders(fact_rows: DataFrame, deputy_rows: DataFrame, year: int, k: int
     dimension rows of one name and party counts twice, and two deputies of
     one name and party merge, as in the published query. Ties go to the
     smaller name, then party; NULL totals sort last."""
-    f = fact_rows.where(F.col("accrual_year") == year).select("deputy_id", "net_amount")
+    f = fact_rows.where(F.col("accrual_year") == year).groupBy("deputy_id").agg(F.sum("net_amount").alias("net_amount"))
     d = deputy_rows.select("deputy_id", "deputy_name", "deputy_party")
     totals = f.join(d, "deputy_id").groupBy("deputy_name", "deputy_party").agg(
         F.sum("net_amount").try_cast("decimal(13,2)").alias("net_amount")
@@ -178,11 +178,12 @@ def spend_rollup_state_party(spark: SparkSession, folder: str) -> DataFrame:
 def weekday_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Facts joined to the time dimension on the issue time, as the star
     model implies; two spellings of one instant count the fact twice."""
-    f = fact(spark, folder).select("receipt_time", "net_amount")
+    # Summed first, so that a time which very many facts share is one row in the join.
+    f = fact(spark, folder).groupBy("receipt_time").agg(F.count(F.lit(1)).alias("fact_rows"), F.sum("net_amount").alias("net_amount"))
     t = times(spark, folder).select("full_datetime", "weekday", "hour").where(F.col("full_datetime").isNotNull())
     joined = f.join(t, f["receipt_time"] == t["full_datetime"], "left")
     return joined.groupBy("weekday", "hour").agg(
-        F.count(F.lit(1)).alias("fact_rows"), F.sum("net_amount").alias("net_amount")
+        F.sum("fact_rows").alias("fact_rows"), F.sum("net_amount").cast("decimal(28,2)").alias("net_amount")
     )
 
 

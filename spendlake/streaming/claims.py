@@ -136,28 +136,55 @@ def streamed_claims(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Deduplicated claim lines.
+ARRIVAL_MONTH = "arrival_month"
+DISTINCT_LINES = with_fields(CLAIM_LINES, (ARRIVAL_MONTH, T.StringType()))
+#: Tasks that share the lines of one month when a batch is written.
+MONTH_WRITERS = 4
+
+
+def _not_stored(lines: DataFrame, sink: str, batch_id: int) -> DataFrame:
+    """Distinct rows of ``lines`` that no earlier batch stored. Only the months in which they were loaded are read."""
+    stored = _read_changes(lines.sparkSession, sink, DISTINCT_LINES)
+    if stored is None:
+        return lines.distinct()
+    months = [r[0] for r in lines.select(ARRIVAL_MONTH).distinct().collect()]
+    earlier = stored.where(F.col(ARRIVAL_MONTH).isin(months) & (F.col(BATCH) < batch_id))
+    return lines.subtract(earlier.select(*lines.columns))
+
+
 def stream_distinct_lines(
-    lines: DataFrame, sink: str, checkpoint: str, max_disorder: str = "7 days", available_now: bool = True
+    lines: DataFrame, sink: str, checkpoint: str, remembered: str = "7 days", available_now: bool = True
 ) -> StreamingQuery:
-    """Drop whole-line repeats as lines arrive. Repeats share ``loaded_at``,
-    which is part of the dedup key, so with a watermark on it the state of a
-    line is dropped once arrivals have moved ``max_disorder`` past it. The
-    file sink commits each batch once, so a restart never re-emits lines."""
-    # Watermarks need a zoned timestamp; the zoned copy of loaded_at joins
-    # the key without changing the grouping, since it is a function of it.
-    arrival = lines.withColumn("_arrival", F.col("loaded_at").cast("timestamp"))
-    distinct = (
-        arrival.withWatermark("_arrival", max_disorder)
-        .dropDuplicates([*CLAIM_LINE_COLUMNS, "_arrival"])
-        .drop("_arrival")
-    )
-    writer = distinct.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _run(writer, checkpoint, available_now)
+    """Drop whole-line repeats as lines arrive, and keep every distinct line however late it comes.
+
+    The stream's state holds the lines that landed within ``remembered``. That
+    bounds it, and drops nearly all repeats. A line that was loaded longer ago
+    may have a copy that the state has forgotten, so it is compared with the
+    stored lines of its month too. A replayed batch replaces itself."""
+    landed = lines.withColumn("_landed", F.current_timestamp()).withWatermark("_landed", remembered)
+    recent = landed.dropDuplicatesWithinWatermark(list(CLAIM_LINE_COLUMNS))
+    # A day is added because loaded_at has no time zone.
+    forgotten = F.col("_landed") - F.expr(f"INTERVAL {remembered}") + F.expr("INTERVAL 1 DAY")
+    is_old = F.coalesce(F.col("loaded_at").cast("timestamp") < forgotten, F.lit(True))
+    month = F.coalesce(F.date_format("loaded_at", "yyyy-MM"), F.lit("none"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        marked = batch.select(*CLAIM_LINE_COLUMNS, month.alias(ARRIVAL_MONTH), is_old.alias("_old")).persist()
+        try:
+            old, new = (marked.where(c).drop("_old") for c in (F.col("_old"), ~F.col("_old")))
+            found = _not_stored(old, sink, batch_id).unionByName(new)
+            writer = F.pmod(F.xxhash64("numeroDeputadoID", "idDocumento"), F.lit(MONTH_WRITERS))
+            _write_batch_partition(found.repartition(ARRIVAL_MONTH, writer), sink, batch_id, (ARRIVAL_MONTH,))
+        finally:
+            marked.unpersist()
+
+    return _run(recent.writeStream.foreachBatch(each), checkpoint, available_now)
 
 
 def streamed_distinct_lines(spark: SparkSession, sink: str) -> DataFrame:
     """The distinct lines written by :func:`stream_distinct_lines` so far."""
-    return spark.read.schema(CLAIM_LINES).parquet(sink)
+    found = _read_changes(spark, sink, DISTINCT_LINES)
+    return (spark.createDataFrame([], DISTINCT_LINES) if found is None else found).select(*CLAIM_LINE_COLUMNS)
 
 
 # Monthly spend per deputy.

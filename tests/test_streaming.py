@@ -6,6 +6,7 @@ import json
 import os
 
 import golden
+import pytest
 
 from spendlake.operators import star
 from spendlake.schemas import CLAIM_DOCUMENTS, CLAIM_LINES
@@ -73,6 +74,21 @@ def test_stream_dedup_keeps_one_copy(spark, workdir):
     assert got == sorted(map(repr, set(rows)))
 
 
+@pytest.mark.parametrize("remembered", ["7 days", "1 second"])
+def test_stream_dedup_keeps_lines_that_come_late(spark, workdir, remembered):
+    """Made-up lines that come newest first, years apart, then all again."""
+    base = golden.claim_rows()[0]
+    times = [dt.datetime.now().replace(microsecond=0), *(dt.datetime(2023 - i, 5, 1) for i in range(5)), None]
+    rows = [(*base[:-1], t) for t in times]
+    landing, sink = f"{workdir}/landing", f"{workdir}/distinct"
+    for part in (rows[:3], rows[2:], rows):
+        _land(spark, part, CLAIM_LINES, landing)
+        lines = streams.claim_line_stream(spark, landing)
+        streams.stream_distinct_lines(lines, sink, f"{workdir}/checkpoint", remembered).awaitTermination()
+    got = [tuple(r) for r in streams.streamed_distinct_lines(spark, sink).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, rows))
+
+
 def test_stream_monthly_spend_skips_late_lines(spark, workdir):
     rows = _lines(spark)
     late = list(rows[1])
