@@ -5,8 +5,8 @@ navigable small-world graph: every vector is in the lowest layer and ever fewer
 in the layers above, and each is linked to near ones that lie in different
 directions. A search enters at the top, walks towards the query, and goes on
 with a beam in the lowest layer. A layer is stored as one flat array of
-neighbours. Queries visit every shard in blocks, and the shards' finds are
-merged.
+neighbours. A task reads a shard's graph once and then the queries, in blocks,
+and the shards' finds are merged.
 
 Equal vectors are one node of the graph that knows its smallest ids, so a very
 common vector neither fills a shard nor cuts others off.
@@ -14,7 +14,10 @@ common vector neither fills a shard nor cuts others off.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -141,7 +144,7 @@ def search_layers(vectors: np.ndarray, layers: list[Layer], queries: np.ndarray,
     return starts
 
 
-def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
+def _matrix(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy().reshape(len(column), size)
 
@@ -167,26 +170,49 @@ def _build_shard(rows: pa.Table) -> pa.Table:
     return pa.table([pa.array(v, t) for v, t in zip(flat.values(), types)], names=list(flat))
 
 
-def _search_shard(index: pa.Table, queries: pa.Table, nearest: int) -> pa.Table:
+@dataclass
+class Shard:
+    """A stored graph made ready for searches."""
+
+    vectors: np.ndarray
+    lengths: np.ndarray
+    ids: list[list[int]]
+    layers: list[Layer]
+
+
+def _read_shard(row: pa.RecordBatch) -> Shard:
+    vectors, shapes, nodes, links = (row[c][0].values.to_numpy() for c in ("vectors", "heights", "nodes", "links"))
+    vectors, layers, at, link_at = vectors.reshape(-1, row["size"][0].as_py()), [], 0, 0
+    for count, width in shapes.reshape(-1, 2):
+        layers.append(Layer(nodes[at : at + count], links[link_at : link_at + count * width].reshape(count, width)))
+        at, link_at = at + count, link_at + count * width
+    return Shard(vectors, np.sqrt((vectors * vectors).sum(axis=1)), row["ids"][0].as_py(), layers)
+
+
+def _search_shard(shard: Shard, queries: pa.RecordBatch, nearest: int) -> pa.RecordBatch:
     out: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
-    if len(index) and len(queries):
-        size, ids = index["size"][0].as_py(), index["ids"][0].as_py()
-        vectors, shapes, nodes, links = (index[c][0].values.to_numpy() for c in ("vectors", "heights", "nodes", "links"))
-        vectors, layers, at, link_at = vectors.reshape(-1, size), [], 0, 0
-        for count, width in shapes.reshape(-1, 2):
-            layers.append(Layer(nodes[at : at + count], links[link_at : link_at + count * width].reshape(count, width)))
-            at, link_at = at + count, link_at + count * width
-        asked, names = _matrix(queries["vector"], size), queries["query_id"].to_pylist()
-        found = search_layers(vectors, layers, asked)
-        lengths = np.sqrt((vectors * vectors).sum(axis=1))
-        for name, vector, near in zip(names, asked, found):
-            near = near[near >= 0]
-            scores = (vectors[near] * vector).sum(axis=1) / (lengths[near] * np.sqrt((vector * vector).sum()))
-            rows = sorted((-s, i) for s, node in zip(scores.tolist(), near) for i in ids[node] if i != name)[:nearest]
-            out["query_id"] += [name] * len(rows)
-            out["vec_id"] += [i for _, i in rows]
-            out["score"] += [-s for s, _ in rows]
-    return pa.table({k: pa.array(v, pa.float64() if k == "score" else pa.int64()) for k, v in out.items()})
+    asked = _matrix(queries["vector"], shard.vectors.shape[1])
+    found = search_layers(shard.vectors, shard.layers, asked)
+    for name, vector, near in zip(queries["query_id"].to_pylist(), asked, found):
+        near = near[near >= 0]
+        scores = (shard.vectors[near] * vector).sum(axis=1) / (shard.lengths[near] * np.sqrt((vector * vector).sum()))
+        rows = sorted((-s, i) for s, node in zip(scores.tolist(), near) for i in shard.ids[node] if i != name)[:nearest]
+        out["query_id"] += [name] * len(rows)
+        out["vec_id"] += [i for _, i in rows]
+        out["score"] += [-s for s, _ in rows]
+    return pa.record_batch({k: pa.array(v, pa.float64() if k == "score" else pa.int64()) for k, v in out.items()})
+
+
+def _search_batches(batches: Iterator[pa.RecordBatch], nearest: int, query_block: int) -> Iterator[pa.RecordBatch]:
+    """Search rows sorted by shard: each shard's graph comes first, then the queries that visit it."""
+    shard = None
+    for batch in batches:
+        graphs = np.flatnonzero(batch["query_id"].is_null().to_numpy(zero_copy_only=False)).tolist()
+        for at, end in pairwise([-1, *graphs, len(batch)]):
+            if at >= 0:
+                shard = _read_shard(batch.slice(at, 1))
+            for first in range(at + 1, end, query_block):
+                yield _search_shard(shard, batch.slice(first, min(query_block, end - first)), nearest)
 
 
 def usable(vector: Column) -> Column:
@@ -227,27 +253,20 @@ def nearest_vectors(
 
     Vectors without a direction (see :func:`usable`) and rows without an id
     take no part on either side. Vectors are compared with those of the same
-    length. Other columns are not read."""
+    length. Of a repeated query id the smallest vector is searched for. Other
+    columns are not read."""
 
     def own(df: DataFrame, name: str) -> DataFrame:
-        found = df.select(F.col(f"`{vec_id}`").alias(name), F.col(f"`{vector}`").cast("array<double>").alias("vector"))
-        return found.where(F.col(name).isNotNull() & usable(F.col("vector"))).withColumn("size", F.size("vector"))
-
-    index = build_index(own(embeddings, "vec_id"), nearest, shard_vectors)
-    asked = stored(own(queries, "query_id").dropDuplicates(["query_id"]), "vector-queries")
-    blocks = -(-max(1, asked.count()) // query_block)
-    shards = index.select(F.col("size").alias("of_size"), F.col("shard").alias("to_shard"))
-    # Every block of queries meets every shard; a task holds one of each.
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block")
-    visits = asked.join(shards, F.col("size") == F.col("of_size")).select(
-        "query_id", "vector", F.col("of_size").alias("size"), F.col("to_shard").alias("shard"), block
+        found = df.select(F.col(f"`{vec_id}`").cast("bigint").alias(name), F.col(f"`{vector}`").cast("array<double>").alias("vector"))
+        return found.where(F.col(name).isNotNull() & usable(F.col("vector")))
+
+    index = build_index(own(embeddings, "vec_id").withColumn("size", F.size("vector")), nearest, shard_vectors)
+    asked = own(queries, "query_id").groupBy("query_id").agg(F.min("vector").alias("vector")).withColumn("size", F.size("vector"))
+    # Two numbers for each ``shard_vectors`` vectors, so the list is small enough for every task.
+    visits = asked.join(F.broadcast(index.select("size", "shard")), "size")
+    rows = index.unionByName(visits, allowMissingColumns=True).repartition("size", "shard")
+    found = rows.sortWithinPartitions("size", "shard", F.col("query_id").asc_nulls_first()).mapInArrow(
+        partial(_search_batches, nearest=nearest, query_block=query_block), "query_id bigint, vec_id bigint, score double"
     )
-    graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    keys = ["size", "shard", "block"]
-
-    def search(graph: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(graph, block, nearest)
-
-    found = graphs.groupBy(*keys).cogroup(visits.groupBy(*keys)).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= nearest).select("query_id", "rank", "vec_id", "score")

@@ -106,6 +106,20 @@ def test_nearest_vectors(spark):
         hits += len({i for i, _ in near} & set(best.tolist()))
     assert hits >= 0.95 * 5 * len(found)
     assert neighbours.nearest_vectors(table.limit(0), table).count() == 0
+    assert neighbours.nearest_vectors(table, table.limit(0)).count() == 0
+
+
+def test_vectors_of_several_lengths_and_repeated_queries(spark):
+    rows = [(i, [float(i % 7 + 1), float(i % 5), 1.0][: 2 + i % 2]) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    asked = spark.createDataFrame([(0, [1.0, 0.0]), (0, [5.0, 5.0]), (1, [2.0, 1.0, 1.0]), (2, [1.0] * 4)], table.schema)
+    found = neighbours.nearest_vectors(table, asked, nearest=3, shard_vectors=10, query_block=1).collect()
+    want = []
+    for query, vector in ((0, [1.0, 0.0]), (1, [2.0, 1.0, 1.0])):
+        same = [(i, np.array(v)) for i, v in rows if len(v) == len(vector) and i != query]
+        scores = [(-round(float(v @ vector / np.linalg.norm(v) / np.linalg.norm(vector)), 12), i) for i, v in same]
+        want += [(query, rank, i) for rank, (_, i) in enumerate(sorted(scores)[:3], 1)]
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == want
 
 
 def test_mixing_reaches_its_targets(spark):
