@@ -46,6 +46,61 @@ def test_license_names_are_counted_in_place(spark):
     assert got[7].labels == "mit" and got[7].base_labels == "" and got[7].score == 1.0
 
 
+#: Each licence as files write it, and all labels that the text gets.
+LICENCE_TEXTS = {
+    "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991": "gpl,gpl-2.0",
+    "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "gpl,gpl-3.0",
+    "GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999": "lgpl,lgpl-2.1",
+    "GNU Lesser General Public License, version 3": "lgpl,lgpl-3.0",
+    "GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007": "agpl,agpl-3.0",
+    "under the GNU Free Documentation License": "gfdl",
+    "The Apache Software License, Version 1.1": "apache-1.1",
+    "Licensed under the Apache License, Version 2.0": "apache,apache-2.0",
+    "Mozilla Public License Version 1.1": "mpl,mpl-1.1",
+    "Mozilla Public License Version 2.0": "mpl,mpl-2.0",
+    "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl,mpl-2.0",
+    "Eclipse Public License - v 1.0": "epl-1.0",
+    "Eclipse Public License - v 2.0": "epl-2.0",
+    "Common Public License Version 1.0": "cpl-1.0",
+    "COMMON DEVELOPMENT AND DISTRIBUTION LICENSE (CDDL)": "cddl",
+    "European Union Public Licence v. 1.2": "eupl-1.2",
+    "The Artistic License 2.0": "artistic-2.0",
+    "Boost Software License - Version 1.0 - August 17th, 2003": "bsl-1.0",
+    "SIL OPEN FONT LICENSE Version 1.1 - 26 February 2007": "ofl-1.1",
+    "Academic Free License version 3.0": "afl-3.0",
+    "Open Software License version 3.0": "osl-3.0",
+    "Universal Permissive License, Version 1.0": "upl-1.0",
+    "PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2": "psf-2.0",
+    "Microsoft Public License (Ms-PL)": "ms-pl",
+    "Open Data Commons Open Database License (ODbL)": "odbl",
+    "CC0 1.0 Universal": "cc0-1.0",
+    "Creative Commons Attribution 3.0 Unported": "cc-by-3.0",
+    "Creative Commons Attribution 4.0 International": "cc-by,cc-by-4.0",
+    "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa-4.0",
+    "Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc-4.0",
+    "Creative Commons Attribution-NoDerivatives 4.0 International": "cc-by-nd-4.0",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this program": "mit",
+    "you may not use this file except in compliance with the License.": "apache",
+    "Redistribution and use in source and binary forms, with or without changes, are permitted": "bsd",
+    "may be used to endorse or promote products derived from this software without written permission": "bsd-3-clause",
+    "All advertising materials mentioning features or use of this software must display this": "bsd-4-clause",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+    "for any purpose, without fee, and without a written agreement is hereby granted": "postgresql",
+    "Altered source versions must be plainly marked as such, and must not be sold": "zlib",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "a public license of the open software foundation, version 2.0": "",
+}
+
+
+def test_every_licence_is_told_from_the_others(spark):
+    texts = list(LICENCE_TEXTS)
+    found = licenses.scan_licenses(documents(spark, texts + ["\n".join(texts)])).collect()
+    labels = {r.doc_id: r.labels for r in found}
+    assert {t: labels[i] for i, t in enumerate(texts)} == LICENCE_TEXTS
+    every = {t.label for t in (*licenses.NAMES, *licenses.NOTICES)}
+    assert set(labels[len(texts)].split(",")) == every == {x for v in LICENCE_TEXTS.values() for x in v.split(",") if x}
+
+
 def test_benchmark_passages_survive_substitutions(spark):
     rng = np.random.default_rng(5)
     vocabulary = [f"w{i}" for i in range(3_000)]
