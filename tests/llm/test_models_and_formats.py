@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spendlake.llm import chat, mixing, neighbours
 from spendlake.llm import recurrent_lm as lm
@@ -141,6 +142,21 @@ def test_mixing_reaches_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0), weights).count() == 0
 
 
+def test_copies_are_those_of_the_inverted_distribution(spark):
+    means = {"rare": 0.2, "plain": 1.0, "often": 7.5}
+    rows = [(i, "text", s) for i, s in enumerate([*means] * 150)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    rates = spark.createDataFrame(list(means.items()), "source string, rate double")
+    got = Counter(r.doc_id for r in mixing.replicate(docs, rates, seed=5).collect())
+    drawn = docs.select("doc_id", "source", F.xxhash64(F.lit(5), "doc_id").alias("hash")).collect()
+    for r in drawn:
+        at, mean, count, total = (r.hash % 2**64 >> 11) / 2**53, means[r.source], 0, math.exp(-means[r.source])
+        while total <= at:
+            count += 1
+            total += math.exp(-mean) * mean**count / math.factorial(count)
+        assert got[r.doc_id] == count
+
+
 def test_poisson_steps_for_large_means(spark):
     from pyspark.sql import functions as F
 

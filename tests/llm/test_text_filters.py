@@ -177,6 +177,16 @@ def test_interactions_outweigh_single_terms():
     assert both > 0.7 > 0.3 > alone
 
 
+def test_pair_sums_equal_a_double_loop():
+    rng = np.random.default_rng(3)
+    model = toxicity.FactorizationMachine(-0.4, rng.normal(size=50), rng.normal(size=(50, 4)))
+    texts = [np.sort(rng.choice(50, n, replace=False)) for n in (1, 2, 5, 30)]
+    odds, _ = model.raw(np.concatenate(texts), np.cumsum([0, *map(len, texts)])[:-1])
+    for found, terms in zip(odds, texts):
+        pairs = sum(float(model.vectors[a] @ model.vectors[b]) for a, b in combinations(terms, 2))
+        assert found == pytest.approx(model.bias + sum(model.weights[t] for t in terms) + pairs)
+
+
 PAGE = """<html><head><title>t</title><script>var a="<p>no</p>";</script></head><body><header>Site name</header>
 <nav><ul><li><a href="/">Home</a></li></ul></nav><div class="ad">Buy this now.</div>
 <article><header><h1>A  title &amp; more</h1></header><p>Short.<p>The text of the page is in here, and it has <b>some</b>
