@@ -19,22 +19,20 @@ sink here is idempotent per batch:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spendlake.functions.keys import supplier_key
 from spendlake.functions.parsing import money, next_month_start
 from spendlake.operators import ingest, star
 from spendlake.schemas import CLAIM_DOCUMENTS, CLAIM_LINE_COLUMNS, CLAIM_LINES, TYPED_CLAIMS, TableSpec, with_fields
-from spendlake.sources.storage import list_folder, path_exists
+from spendlake.sources.storage import is_among, list_folder, path_exists
 
 BATCH = "batch"
 
@@ -302,46 +300,56 @@ def streamed_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
 # Supplier alerts.
 ALERT_KEYS = ("numeroDeputadoID", "supplier_id", "ano", "mes")
 ALERT_THRESHOLD = "20000.00"
-ALERT_STATE = T.StructType([T.StructField("cents", T.LongType()), T.StructField("alert_time", T.TimestampNTZType())])
-ALERT_ROWS = T.StructType(
+GROUP_TOTALS = "group_sums"
+#: A group's net, and what its lines above zero add up to, in cents.
+ALERT_SUMS = ("cents", "gains")
+ALERT_GROUPS = T.StructType(
     [
         T.StructField("numeroDeputadoID", T.LongType()),
         T.StructField("supplier_id", T.StringType()),
         T.StructField("ano", T.IntegerType()),
         T.StructField("mes", T.IntegerType()),
-        T.StructField("running_net", T.DecimalType(28, 2)),
-        T.StructField("alert_time", T.TimestampNTZType()),
-        T.StructField("raised_now", T.BooleanType()),
     ]
 )
+GROUP_SUMS = with_fields(ALERT_GROUPS, *[(c, T.LongType()) for c in ALERT_SUMS])
+ALERT_ROWS = with_fields(ALERT_GROUPS, ("running_net", T.DecimalType(28, 2)), ("alert_time", T.TimestampNTZType()))
 
 
-def _alert_step(threshold: str) -> Callable:
-    limit = int(Decimal(threshold).scaleb(2))
-    columns = [f.name for f in ALERT_ROWS.fields]
-
-    def step(key, batches, state: GroupState):
-        cents, alert_time = state.get if state.exists else (0, None)
-        frames = list(batches)
-        arrived = np.concatenate([b["loaded_at"].to_numpy() for b in frames])
-        order = np.argsort(arrived, kind="stable")
-        arrived = arrived[order]
-        running = cents + np.cumsum(np.concatenate([b["cents"].to_numpy() for b in frames])[order])
-        raised_now = False
-        if alert_time is None:
-            # Lines of one arrival time count together.
-            last_of_time = np.append(arrived[1:] != arrived[:-1], True)
-            above = np.flatnonzero(last_of_time & (running > limit))
-            if len(above):
-                alert_time, raised_now = pd.Timestamp(arrived[above[0]]).to_pydatetime(), True
-        cents = int(running[-1])
-        state.update((cents, alert_time))
-        # Only alerted groups can end above the threshold, so only they are
-        # reported; the state keeps every group's running net.
-        if alert_time is not None:
-            yield pd.DataFrame([[*key, Decimal(cents).scaleb(-2), alert_time, raised_now]], columns=columns)
-
-    return step
+def _alert_candidates(spark: SparkSession, root: str, years: list[int | None], batch_id: int, limit: int) -> DataFrame:
+    """Groups with lines in this batch that had an alert before or can pass ``limit`` now: the
+    net ``before`` the batch, the net ``after`` it, and the time of the alert."""
+    path = f"{root}/{GROUP_TOTALS}"
+    last, snapshot = _latest_snapshot(spark, path)
+    if last >= batch_id:  # A batch that runs again is part of the snapshot.
+        last, snapshot = -1, None
+    columns = [*ALERT_KEYS, *ALERT_SUMS, BATCH]
+    sums = _read_changes(spark, path, GROUP_SUMS).where((F.col(BATCH) > last) & (F.col(BATCH) <= batch_id)).select(*columns)
+    if snapshot:
+        sums = sums.unionByName(spark.read.schema(GROUP_SUMS).parquet(snapshot).withColumn(BATCH, F.lit(last).cast("bigint")))
+    rows = sums.withColumn("alert_time", F.lit(None).cast("timestamp_ntz"))
+    alerts = _read_changes(spark, f"{root}/alerts", ALERT_ROWS)
+    if alerts is not None:
+        rows = rows.unionByName(alerts.where(F.col(BATCH) < batch_id).select(*ALERT_KEYS, BATCH, "alert_time"), allowMissingColumns=True)
+    is_new = F.col(BATCH) == batch_id
+    groups = rows.where(is_among("ano", years)).groupBy(*ALERT_KEYS).agg(
+        F.coalesce(F.sum(F.when(~is_new, F.col("cents"))), F.lit(0)).alias("before"),
+        F.sum("cents").alias("after"),
+        F.sum(F.when(is_new, F.col("gains"))).alias("gains"),
+        F.min("alert_time").alias("alert_time"),
+    )
+    can_pass = F.col("before") + F.col("gains") > limit
+    return groups.where(F.col("gains").isNotNull() & (F.col("alert_time").isNotNull() | can_pass)).drop("gains")
+
+
+def _first_above(lines: DataFrame, groups: DataFrame, limit: int) -> DataFrame:
+    """The groups whose running net passes ``limit`` within ``lines``, with the arrival time at which it first does."""
+    asked = groups.select(*[F.col(c).alias(f"_{c}") for c in ALERT_KEYS], "before", "after")
+    found = lines.join(asked, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ALERT_KEYS]))
+    # Lines of one arrival time count together.
+    at_time = found.groupBy(*ALERT_KEYS, "before", "after", "loaded_at").agg(F.sum("cents").alias("cents"))
+    so_far = F.sum("cents").over(Window.partitionBy(*ALERT_KEYS).orderBy(F.col("loaded_at").asc_nulls_last()))
+    above = at_time.withColumn("running", F.col("before") + so_far).where(F.col("running") > limit)
+    return above.groupBy(*ALERT_KEYS, "after").agg(F.min("loaded_at").alias("alert_time"))
 
 
 def stream_supplier_alerts(
@@ -350,7 +358,12 @@ def stream_supplier_alerts(
     """Running net spend per deputy, supplier and accrual month; an alert is
     raised the first time it passes ``threshold``, stamped with the arrival
     time of the line that made it pass. Alerts are appended once to
-    ``{root}/alerts``; running totals go to ``{root}/alert_totals``."""
+    ``{root}/alerts``; running totals go to ``{root}/alert_totals``.
+
+    Each batch stores its own sums per group and reads those of its accrual
+    years. Only the lines of groups that can pass the threshold are put in
+    order of arrival. The stream keeps no state, and a replayed batch replaces itself."""
+    limit = int(Decimal(threshold).scaleb(2))
     counted = star.not_sentinel(lines).where(F.col("cnpjCPF").isNotNull()).select(
         "numeroDeputadoID",
         supplier_key("cnpjCPF").alias("supplier_id"),
@@ -359,27 +372,36 @@ def stream_supplier_alerts(
         "loaded_at",
         F.coalesce(money("valorLiquido") * 100, F.lit(0)).cast("bigint").alias("cents"),
     )
-    running = counted.groupBy(*ALERT_KEYS).applyInPandasWithState(
-        _alert_step(threshold), ALERT_ROWS, ALERT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        spark = batch.sparkSession
+        sums = batch.groupBy(*ALERT_KEYS).agg(F.sum("cents").alias("cents"), F.sum(F.greatest("cents", F.lit(0))).alias("gains"))
+        _write_batch_partition(sums.select(*GROUP_SUMS.fieldNames()), f"{root}/{GROUP_TOTALS}", batch_id, ("ano",))
+        years = [r.ano for r in batch.select("ano").distinct().collect()]
+        groups = _alert_candidates(spark, root, years, batch_id, limit).persist()
         try:
-            _write_batch_partition(batch.where(F.col("raised_now")).drop("raised_now"), f"{root}/alerts", batch_id)
-            _write_batch_partition(batch.drop("raised_now"), f"{root}/alert_totals", batch_id)
+            raised = _first_above(batch, groups.where("alert_time IS NULL"), limit).persist()
+            net = (F.col("after").cast("decimal(26,0)") / 100).cast("decimal(28,2)").alias("running_net")
+            known = groups.where("alert_time IS NOT NULL").drop("before").unionByName(raised)
+            _write_batch_partition(known.select(*ALERT_KEYS, net, "alert_time"), f"{root}/alert_totals", batch_id)
+            # Last, since the groups are read from it.
+            _write_batch_partition(raised.select(*ALERT_KEYS, net, "alert_time"), f"{root}/alerts", batch_id)
+            raised.unpersist()
         finally:
-            batch.unpersist()
+            groups.unpersist()
 
-    writer = running.writeStream.outputMode("update").foreachBatch(each)
-    return _run(writer, checkpoint, available_now)
+    return _run(counted.writeStream.foreachBatch(each), checkpoint, available_now)
+
+
+def compact_supplier_alerts(spark: SparkSession, root: str) -> None:
+    """Compact the sums of :func:`stream_supplier_alerts`."""
+    _compact_sums(spark, f"{root}/{GROUP_TOTALS}", GROUP_SUMS, ALERT_KEYS, ALERT_SUMS)
 
 
 def streamed_alerts(spark: SparkSession, root: str, threshold: str = ALERT_THRESHOLD) -> DataFrame:
     """Groups whose latest running net passes the threshold, with their
     final net and first alert time."""
-    totals_schema = T.StructType([f for f in ALERT_ROWS.fields if f.name != "raised_now"])
-    changes = _read_changes(spark, f"{root}/alert_totals", totals_schema)
+    changes = _read_changes(spark, f"{root}/alert_totals", ALERT_ROWS)
     if changes is None:
         return spark.createDataFrame(
             [], "numeroDeputadoID bigint, supplier_id string, ano int, mes int, final_net decimal(28,2), alert_time timestamp_ntz"

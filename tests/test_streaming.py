@@ -4,6 +4,7 @@ restart from the same checkpoint)."""
 import datetime as dt
 import json
 import os
+import random
 
 import golden
 import pytest
@@ -120,6 +121,37 @@ def test_stream_alerts_fire_once_with_arrival_time(spark, workdir):
     assert alerts == 1
 
 
+def test_stream_alerts_over_many_groups_need_no_state(spark, workdir):
+    """Made-up lines in three batches, refunds and equal arrival times included, against a plain loop."""
+    rng = random.Random(5)
+    base = golden.claim_rows()[0]
+    at = {c: i for i, c in enumerate(f.name for f in CLAIM_LINES.fields)}
+    rows = []
+    for i in range(600):
+        r = list(base)
+        r[at["numeroDeputadoID"]], r[at["mes"]] = rng.randrange(12), rng.randrange(1, 4)
+        r[at["valorLiquido"]] = rng.choice([1500.25, 2500.0, 4000.5, -3000.0])
+        r[at["loaded_at"]] = dt.datetime(2018, 1, 1) + dt.timedelta(hours=i // 3)
+        rows.append(tuple(r))
+    totals, times = {}, {}
+    for i, r in enumerate(rows):
+        key = r[at["numeroDeputadoID"]], r[at["mes"]]
+        totals[key] = totals.get(key, 0) + r[at["valorLiquido"]]
+        same_time = [q for q in rows[i + 1 : i + 3 - i % 3] if (q[at["numeroDeputadoID"]], q[at["mes"]]) == key]
+        if not same_time and totals[key] > 20000:
+            times.setdefault(key, r[at["loaded_at"]])
+    for part in range(3):
+        _land(spark, rows[part * 201 : (part + 1) * 201], CLAIM_LINES, f"{workdir}/landing")
+        query = streams.stream_supplier_alerts(streams.claim_line_stream(spark, f"{workdir}/landing"), workdir, f"{workdir}/checkpoint")
+        query.awaitTermination()
+        assert not any(p["stateOperators"] for p in query.recentProgress)
+        if part == 1:
+            streams.compact_supplier_alerts(spark, workdir)
+    got = {(r.numeroDeputadoID, r.mes): (float(r.final_net), r.alert_time) for r in streams.streamed_alerts(spark, workdir).collect()}
+    assert got == {k: (total, times[k]) for k, total in totals.items() if total > 20000}
+    assert spark.read.parquet(f"{workdir}/alerts").count() == len(times)
+
+
 def test_stream_documents_first_delivery_only(spark, workdir):
     doc = {"dados": [{"ano": 2017, "idDocumento": 1, "numeroDeputadoID": 9}]}
     again = {"dados": [{"ano": 2017, "idDocumento": 2, "numeroDeputadoID": 9}]}
