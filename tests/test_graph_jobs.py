@@ -6,6 +6,7 @@ import os
 import numpy as np
 from oracle_support import duckdb_rows
 
+from spendlake.operators import graph
 from spendlake.plans import graphs, lake_jobs
 
 
@@ -68,3 +69,15 @@ def test_pagerank_matches_dense_solve(spark, data_root):
     got = {(r.node_type, r.node_id): r.score for r in graphs.supplier_pagerank(spark, path).collect()}
     assert set(got) == set(nodes)
     assert max(abs(got[k] - exact[i]) for k, i in idx.items()) < 1e-9
+
+
+def test_pagerank_walks_the_edges_few_times(spark, data_root, monkeypatch):
+    joins, store = [], graph._checkpoint
+
+    def counting(df):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join Inner"))
+        return store(df)
+
+    monkeypatch.setattr(graph, "_checkpoint", counting)
+    graphs.supplier_pagerank(spark, os.path.join(data_root, "sf0.001"))
+    assert sum(joins) < 110
