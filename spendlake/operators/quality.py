@@ -126,26 +126,34 @@ def unique_key_log_rows(report: DataFrame, at: dt.datetime | None = None) -> Dat
     return report.select(F.lit("Unique Key").alias("check_type"), msg.alias("log_message"), _at(at).alias("log_time"))
 
 
-def _orphans(name: str, rows: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
-    keys = dim.select(F.col(dim_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    # Summed per key first: the join then sees a row for each key, and no key is hot.
-    per_key = rows.groupBy(fact_key).agg(F.count(F.lit(1)).alias("_rows"), F.sum("net_amount").alias("_net"))
-    orphan = per_key.join(keys, per_key[fact_key] == keys["_k"], "left_anti")
-    return orphan.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows"),
-        F.coalesce(F.sum("_net"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("orphan_net_amount"),
-    ).select(F.lit(name).alias("check_name"), "orphan_rows", "orphan_net_amount")
-
-
 def foreign_key_checks(fact: DataFrame, deputies: DataFrame, times: DataFrame, companies: DataFrame) -> DataFrame:
     """Fact rows whose deputy, company supplier or issue time has no row in
     its dimension. NULL deputies count as orphans; NULL supplier keys and
-    times are not checked, and person suppliers have no dimension."""
-    f = fact.select("deputy_id", "supplier_id", "receipt_time", "net_amount")
-    deputy = _orphans("deputy", f, deputies, "deputy_id", "deputy_id")
-    company = _orphans("company", f.where(F.col("supplier_id").startswith("J")), companies, "supplier_id", "company_id")
-    time = _orphans("time", f.where(F.col("receipt_time").isNotNull()), times, "receipt_time", "full_datetime")
-    return deputy.unionByName(company).unionByName(time)
+    times are not checked, and person suppliers have no dimension.
+
+    The fact is computed once and summed per key. Keys meet those of the
+    dimensions in one more sum: the planner would move a join below the
+    fact's own sums, where it shuffles whole claim lines."""
+    checks = {
+        "deputy": ("deputy_id", F.lit(True), deputies.select(F.col("deputy_id").alias("_k"))),
+        "company": ("supplier_id", F.col("supplier_id").startswith("J"), companies.select(F.col("company_id").alias("_k"))),
+        "time": ("receipt_time", F.col("receipt_time").isNotNull(), times.select(F.col("full_datetime").alias("_k"))),
+    }
+    asked = F.array(*[F.when(c, F.struct(F.lit(name).alias("check"), F.col(key).cast("string").alias("key"))) for name, (key, c, _) in checks.items()])
+    found = fact.select(F.explode(F.array_compact(asked)).alias("_c"), "net_amount").groupBy("_c.check", "_c.key")
+    rows = found.agg(F.count(F.lit(1)).alias("_rows"), F.sum("net_amount").cast("decimal(38,2)").alias("_net")).withColumn("_known", F.lit(False))
+    for name, (_, _, keys) in checks.items():
+        known = keys.where(F.col("_k").isNotNull()).distinct().select(F.lit(name).alias("check"), F.col("_k").cast("string").alias("key"))
+        rows = rows.unionByName(known.withColumn("_known", F.lit(True)), allowMissingColumns=True)
+    per_key = rows.groupBy("check", "key").agg(F.sum("_rows").alias("_rows"), F.sum("_net").alias("_net"), F.max("_known").alias("_known"))
+    orphans = per_key.where(~F.col("_known"))
+    sums = [f(F.when(F.col("check") == name, F.col(c))).alias(f"{name}{c}") for name in checks for f, c in ((F.sum, "_rows"), (F.sum, "_net"))]
+    listed = F.array(*[F.struct(
+        F.lit(name).alias("check_name"),
+        F.coalesce(F.col(f"{name}_rows"), F.lit(0)).alias("orphan_rows"),
+        F.coalesce(F.col(f"{name}_net"), F.lit(0)).cast("decimal(28,2)").alias("orphan_net_amount"),
+    ) for name in checks])
+    return orphans.agg(*sums).select(F.inline(listed))
 
 
 # Masks a well-formed supplier tax id may have: a company id, or a person id

@@ -63,3 +63,10 @@ def test_claim_rules_against_brute_force(spark):
     assert got["issue_after_accrual"] == sum(1 for r in rows if r["dataEmissao"] and r["dataEmissao"][:7] > f"{r['ano']}-01")
     failing = quality.failing_claim_lines(golden.claims(spark)).collect()
     assert len(failing) == sum(1 for r in rows if not tax_ok(r["cnpjCPF"]) or not r["idDocumento"] or not r["dataEmissao"])
+
+
+def test_foreign_key_checks_join_no_claim_lines(spark):
+    claims = golden.claims(spark)
+    companies = star.company_dim(ingest.companies(golden.register(spark)), ingest.legal_forms(golden.legal_forms(spark)))
+    checks = quality.foreign_key_checks(star.expense_fact(claims), star.deputy_dim(claims), star.time_dim(claims), companies)
+    assert "LeftAnti" not in golden.plan_text(checks)
