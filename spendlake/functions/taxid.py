@@ -86,3 +86,17 @@ def with_tax_id_validity(df: DataFrame, digits: str, out: str) -> DataFrame:
         .otherwise(F.lit(False))
     )
     return sums.select("*", verdict.alias(out)).drop("_s1", "_s2", "_p1", "_p2")
+
+
+def has_check_digits(digits: Column) -> Column:
+    """As :func:`tax_id_valid`, in one expression small enough to be computed for every row of a table."""
+    values = F.transform(F.split(digits, ""), lambda c: F.ascii(c) - 48)
+
+    def holds(weights: tuple[int, ...], place: int) -> Column:
+        products = F.zip_with(F.slice(values, 1, len(weights)), F.array(*map(F.lit, weights)), lambda v, w: v * w)
+        return _from_sum(F.aggregate(products, F.lit(0), lambda total, p: total + p)) == F.get(values, F.lit(place - 1))
+
+    company = holds(CNPJ_WEIGHTS_1, 13) & holds(CNPJ_WEIGHTS_2, 14)
+    person = holds(CPF_WEIGHTS_1, 10) & holds(CPF_WEIGHTS_2, 11)
+    n = F.length(digits)
+    return F.when(n == 14, company).when(n == 11, person).when(n.isNotNull(), F.lit(False))

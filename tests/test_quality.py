@@ -70,3 +70,8 @@ def test_foreign_key_checks_join_no_claim_lines(spark):
     companies = star.company_dim(ingest.companies(golden.register(spark)), ingest.legal_forms(golden.legal_forms(spark)))
     checks = quality.foreign_key_checks(star.expense_fact(claims), star.deputy_dim(claims), star.time_dim(claims), companies)
     assert "LeftAnti" not in golden.plan_text(checks)
+
+
+def test_rules_are_checked_without_a_shuffle(spark):
+    plan = golden.plan_text(quality.failing_claim_lines(golden.claims(spark)))
+    assert "Exchange" not in plan and "Join" not in plan
