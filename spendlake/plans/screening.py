@@ -30,6 +30,8 @@ RARE_WORDS = 2
 #: Shorter words must be spelt alike.
 MIN_MISSPELT = 5
 MIN_NAME_SCORE = 0.8
+#: Parts into which the companies of one word are dealt.
+WORD_PARTS = 16
 
 PEER_GROUPS = {
     "z_deputy": ("numeroDeputadoID", "category"),
@@ -98,25 +100,36 @@ def _spellings(word: Column) -> Column:
     return F.when(F.length(word) < MIN_MISSPELT, F.array(word)).otherwise(F.array_distinct(F.concat(F.array(word), shorter)))
 
 
-def _lookup_keys(words: Column, whole: str) -> Column:
-    return F.array_union(F.flatten(F.transform(words, _spellings)), F.array(whole))
+def _near_words(asked: DataFrame, words: DataFrame) -> DataFrame:
+    """Pairs (``near``, ``word``) of words in the two tables that are alike but for a letter."""
+    near = asked.select(F.col("word").alias("near")).distinct().select("near", F.explode(_spellings(F.col("near"))).alias("key"))
+    return near.join(words.select("word").distinct().select("word", F.explode(_spellings(F.col("word"))).alias("key")), "key").select("near", "word").distinct()
 
 
 def similar_names(names: DataFrame, cores: DataFrame, min_score: float) -> DataFrame:
     """Pairs (``asked``, ``core``, ``score``) of texts in ``names`` (column
     ``asked``) and ``cores`` (column ``core``) that are equal or share one of
     the core's rarest words but for a letter, with at least ``min_score`` of their letters alike
-    by edit distance."""
+    by edit distance.
+
+    Spellings are compared once for each word, not for each name, and pairs are
+    scored where they meet. The names of a frequent word are dealt out to many tasks."""
     words = cores.select("core", F.explode(_words("core")).alias("word"))
     counted = words.join(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word")
     rarest = counted.groupBy("core").agg(F.slice(F.array_sort(F.collect_list(F.struct("n", "word"))), 1, RARE_WORDS).alias("rarest"))
-    keys = rarest.select("core", F.explode(_lookup_keys(F.col("rarest.word"), "core")).alias("key")).union(cores.select("core", "core")).distinct()
-    asked = names.select("asked", F.explode(_lookup_keys(_words("asked"), "asked")).alias("key"))
+    keys = rarest.select("core", F.explode("rarest.word").alias("word"))
+    asked = names.select("asked", F.explode(_words("asked")).alias("word"))
+    meant = asked.withColumnRenamed("word", "near").join(_near_words(asked, keys), "near").select("asked", "word").distinct()
+    # Few rows become many pairs, so the number of tasks is fixed and not left to the size of the rows.
+    tasks = int(cores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = keys.withColumn("part", F.pmod(F.xxhash64("core"), F.lit(WORD_PARTS))).repartition(tasks, "word", "part")
+    meant = meant.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(WORD_PARTS - 1)).cast("array<bigint>"))).repartition(tasks, "word", "part")
     longer = F.greatest(F.length("asked"), F.length("core"))
-    close = F.least(F.length("asked"), F.length("core")) >= min_score * longer
-    pairs = asked.join(keys, "key").where(close).select("asked", "core").distinct()
-    score = F.when(F.col("asked") == F.col("core"), 1.0).otherwise(1 - F.levenshtein("asked", "core") / longer)
-    return pairs.withColumn("score", score).where(F.col("score") >= min_score)
+    close = (F.col("asked") != F.col("core")) & (F.least(F.length("asked"), F.length("core")) >= min_score * longer)
+    pairs = meant.join(dealt.hint("shuffle_hash"), ["word", "part"]).where(close)
+    scored = pairs.select("asked", "core", (1 - F.levenshtein("asked", "core") / longer).alias("score")).where(F.col("score") >= min_score)
+    equal = names.select("asked").distinct().join(cores.select("core").distinct(), F.col("asked") == F.col("core"))
+    return scored.distinct().unionByName(equal.withColumn("score", F.lit(1.0)))
 
 
 def name_matches(lines: DataFrame, register: DataFrame, min_score: float = MIN_NAME_SCORE) -> DataFrame:
@@ -136,7 +149,11 @@ def name_matches(lines: DataFrame, register: DataFrame, min_score: float = MIN_N
         F.col("corporate_name").alias("company_name"),
         _core("corporate_name").alias("core"),
     ).where(F.col("company_id").isNotNull() & F.col("core").isNotNull()).distinct()
-    found = similar_names(names.select("asked").distinct(), companies.select("core").distinct(), min_score).join(companies, "core")
+    asked, cores = names.select("asked").distinct(), companies.select("core").distinct()
+    # No other name is as good as an equal one, so only names without one are searched.
+    equal = asked.join(cores, F.col("asked") == F.col("core")).withColumn("score", F.lit(1.0))
+    others = asked.join(cores, F.col("asked") == F.col("core"), "left_anti")
+    found = equal.unionByName(similar_names(others, cores, min_score)).join(companies, "core")
     counted = found.groupBy("asked", "score").agg(F.count_distinct("company_id").alias("n"))
     best = counted.groupBy("asked").agg(F.max("score").alias("score"), F.max_by("n", "score").alias("candidates"))
     return names.join(found.join(best, ["asked", "score"]), "asked", "left").select(

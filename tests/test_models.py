@@ -10,6 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from spendlake.plans.models import disallowance_scores, spend_clusters, spend_forecast
+from spendlake.plans import screening
 from spendlake.plans.screening import anomaly_scores, name_matches
 from spendlake.schemas import CLAIM_LINE_COLUMNS, CLAIM_LINES
 
@@ -150,3 +151,17 @@ def test_disallowance_model_learns_a_planted_rule(spark):
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(test)
     assert test.count() > 400
     assert auc > 0.9
+
+
+def test_names_with_an_equal_company_are_not_searched(spark, monkeypatch):
+    searched, search = [], screening.similar_names
+
+    def recording(names, cores, min_score):
+        searched.extend(r.asked for r in names.collect())
+        return search(names, cores, min_score)
+
+    monkeypatch.setattr(screening, "similar_names", recording)
+    records = [dict(idDocumento=1, fornecedor="Posto Sol Ltda"), dict(idDocumento=2, fornecedor="Padaria Estrella")]
+    register = spark.createDataFrame([("1", "POSTO SOL", "s0"), ("2", "PADARIA ESTRELA", "s0")], "cnpj_root string, corporate_name string, shard string")
+    assert {r.company_name for r in name_matches(_lines(spark, records), register).collect()} == {"POSTO SOL", "PADARIA ESTRELA"}
+    assert searched == ["PADARIA ESTRELLA"]
