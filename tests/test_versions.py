@@ -4,10 +4,13 @@ import hashlib
 import hmac
 import os
 
+import golden
 from pyspark.sql import functions as F
 
+from spendlake.operators.star import expense_fact, expense_fact_by_year
+from spendlake.plans.lake import typed_claim_lines
 from spendlake.plans.marts import keyed_hash
-from spendlake.schemas import TableSpec
+from spendlake.schemas import CLAIM_LINES, TAB_COTAS, TAB_EXPENSE, TableSpec
 from spendlake.sources import storage
 
 
@@ -93,3 +96,15 @@ def test_keyed_hash_is_hmac_sha256(spark):
     for key in (b"short", b"k" * 100):
         found = spark.range(1).select(keyed_hash(F.lit("12345678909"), key)).first()[0]
         assert found == hmac.new(key, b"12345678909", hashlib.sha256).hexdigest()
+
+
+def test_claims_and_facts_are_shuffled_once_at_most_until_stored(spark):
+    lines = spark.createDataFrame([], CLAIM_LINES)
+    typed = storage._layout(typed_claim_lines(lines), TAB_COTAS)
+    fact = storage._layout(expense_fact_by_year(lines), TAB_EXPENSE)
+    assert [golden.plan_text(df).count("Exchange ") for df in (typed, fact)] == [0, 1]
+
+
+def test_facts_by_year_equal_the_fact(spark):
+    lines = golden.claims(spark)
+    assert sorted(expense_fact_by_year(lines).collect(), key=repr) == sorted(expense_fact(lines).collect(), key=repr)
