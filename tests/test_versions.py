@@ -98,6 +98,15 @@ def test_keyed_hash_is_hmac_sha256(spark):
         assert found == hmac.new(key, b"12345678909", hashlib.sha256).hexdigest()
 
 
+def test_reading_opens_only_the_newest_version(spark, workdir, monkeypatch):
+    spec, opened, read = _spec(spark), [], storage._folders
+    for n in range(3):
+        storage.replace_table(spark, spark.range(n).withColumn("part", F.lit(1)), spec, workdir)
+    monkeypatch.setattr(storage, "_folders", lambda *args: opened.append(args[-1]) or read(*args))
+    assert len(_rows(spark, spec, workdir)) == 2
+    assert opened == [3]
+
+
 def test_claims_and_facts_are_shuffled_once_at_most_until_stored(spark):
     lines = spark.createDataFrame([], CLAIM_LINES)
     typed = storage._layout(typed_claim_lines(lines), TAB_COTAS)
