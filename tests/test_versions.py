@@ -117,3 +117,14 @@ def test_claims_and_facts_are_shuffled_once_at_most_until_stored(spark):
 def test_facts_by_year_equal_the_fact(spark):
     lines = golden.claims(spark)
     assert sorted(expense_fact_by_year(lines).collect(), key=repr) == sorted(expense_fact(lines).collect(), key=repr)
+
+
+def test_claims_are_stored_without_being_sorted(spark, workdir):
+    spark.sql(f"CREATE TABLE by_part (id BIGINT, part INT) USING parquet PARTITIONED BY (part) LOCATION '{workdir}/by_part'")
+    try:
+        insert = "EXPLAIN INSERT INTO by_part SELECT id, CAST(id % 3 AS INT) FROM range(9)"
+        with storage.unsorted_writes(spark):
+            assert "Sort" not in spark.sql(insert).first()[0]
+        assert "Sort" in spark.sql(insert).first()[0]
+    finally:
+        spark.sql("DROP TABLE by_part")
