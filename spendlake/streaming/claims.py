@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendlake.functions.keys import supplier_key
 from spendlake.functions.parsing import money, next_month_start
 from spendlake.operators import ingest, star
+from spendlake.operators.repeats import rows_not_in
 from spendlake.schemas import CLAIM_DOCUMENTS, CLAIM_LINE_COLUMNS, CLAIM_LINES, TYPED_CLAIMS, TableSpec, with_fields
 from spendlake.sources.storage import is_among, list_folder, path_exists
 
@@ -136,18 +137,17 @@ def streamed_claims(spark: SparkSession, root: str) -> DataFrame:
 # Deduplicated claim lines.
 ARRIVAL_MONTH = "arrival_month"
 DISTINCT_LINES = with_fields(CLAIM_LINES, (ARRIVAL_MONTH, T.StringType()))
-#: Tasks that share the lines of one month when a batch is written.
-MONTH_WRITERS = 4
+#: Lines that one task writes, about.
+LINES_PER_WRITER = 500_000
 
 
 def _not_stored(lines: DataFrame, sink: str, batch_id: int) -> DataFrame:
-    """Distinct rows of ``lines`` that no earlier batch stored. Only the months in which they were loaded are read."""
-    stored = _read_changes(lines.sparkSession, sink, DISTINCT_LINES)
-    if stored is None:
-        return lines.distinct()
-    months = [r[0] for r in lines.select(ARRIVAL_MONTH).distinct().collect()]
-    earlier = stored.where(F.col(ARRIVAL_MONTH).isin(months) & (F.col(BATCH) < batch_id))
-    return lines.subtract(earlier.select(*lines.columns))
+    """Those of ``lines``, which are distinct, that no earlier batch stored. Only the months in which the old ones were loaded are read."""
+    stored, found = _read_changes(lines.sparkSession, sink, DISTINCT_LINES), lines.drop("_old")
+    months = [r[0] for r in lines.where("_old").select(ARRIVAL_MONTH).distinct().collect()] if stored is not None else []
+    if not months:
+        return found
+    return rows_not_in(found, stored.where(F.col(ARRIVAL_MONTH).isin(months) & (F.col(BATCH) < batch_id)))
 
 
 def stream_distinct_lines(
@@ -158,8 +158,12 @@ def stream_distinct_lines(
     The stream's state holds the lines that landed within ``remembered``. That
     bounds it, and drops nearly all repeats. A line that was loaded longer ago
     may have a copy that the state has forgotten, so it is compared with the
-    stored lines of its month too. A replayed batch replaces itself."""
-    landed = lines.withColumn("_landed", F.current_timestamp()).withWatermark("_landed", remembered)
+    stored lines of its month too. A replayed batch replaces itself.
+
+    Lines are shuffled once, to their state, and written by the tasks that then have them."""
+    # Adding zero makes -0.0 the 0.0 that it equals.
+    amounts = {f.name: F.col(f.name) + F.lit(0.0) for f in CLAIM_LINES.fields if isinstance(f.dataType, T.DoubleType)}
+    landed = lines.withColumns(amounts | {"_landed": F.current_timestamp()}).withWatermark("_landed", remembered)
     recent = landed.dropDuplicatesWithinWatermark(list(CLAIM_LINE_COLUMNS))
     # A day is added because loaded_at has no time zone.
     forgotten = F.col("_landed") - F.expr(f"INTERVAL {remembered}") + F.expr("INTERVAL 1 DAY")
@@ -169,10 +173,9 @@ def stream_distinct_lines(
     def each(batch: DataFrame, batch_id: int) -> None:
         marked = batch.select(*CLAIM_LINE_COLUMNS, month.alias(ARRIVAL_MONTH), is_old.alias("_old")).persist()
         try:
-            old, new = (marked.where(c).drop("_old") for c in (F.col("_old"), ~F.col("_old")))
-            found = _not_stored(old, sink, batch_id).unionByName(new)
-            writer = F.pmod(F.xxhash64("numeroDeputadoID", "idDocumento"), F.lit(MONTH_WRITERS))
-            _write_batch_partition(found.repartition(ARRIVAL_MONTH, writer), sink, batch_id, (ARRIVAL_MONTH,))
+            writers = marked.count() // LINES_PER_WRITER + 1
+            found = _not_stored(marked, sink, batch_id).coalesce(writers)
+            _write_batch_partition(found, sink, batch_id, (ARRIVAL_MONTH,))
         finally:
             marked.unpersist()
 
