@@ -7,17 +7,13 @@ hash with others, all rows are compared at once instead.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.sources.storage import scratch_folder
 
-#: Hashes, and whole rows, that are sent to every task at most.
+#: Hashes that are sent to every task at most.
 SENT_HASHES = 3_000_000
-SENT_ROWS = 100_000
 _HASH = "_row_hash"
 
 
@@ -52,14 +48,7 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
 
 
 def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """Those of ``rows``, which are distinct, that ``others`` doesn't have; most should be such."""
+    """Those of ``rows``, which are distinct, that ``others`` doesn't have. Whole rows are compared only if a hash is in both."""
     others = others.select(*rows.columns)
-    hashed, known = _hashed(rows), _hashed(others)
-    n, shared = _few(hashed.select(_HASH).join(known.select(_HASH), _HASH, "left_semi").distinct(), SENT_ROWS)
-    if not n:
-        return rows
-    if shared is None:
-        return rows.subtract(others)
-    stored = known.join(shared, _HASH, "left_semi").distinct().select(*[F.col(c).alias(f"_known_{c}") for c in hashed.columns])
-    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in hashed.columns])
-    return hashed.join(F.broadcast(stored), same, "left_anti").select(*rows.columns)
+    hashes = [_hashed(df).select(_HASH) for df in (rows, others)]
+    return rows if hashes[0].join(hashes[1], _HASH, "left_semi").isEmpty() else rows.subtract(others)

@@ -18,7 +18,6 @@ def hashes(request, monkeypatch):
         monkeypatch.setattr(repeats, "row_hash", lambda columns: F.lit(1).cast("bigint"))
     if request.param == "too many to send":
         monkeypatch.setattr(repeats, "SENT_HASHES", 0)
-        monkeypatch.setattr(repeats, "SENT_ROWS", 0)
 
 
 def _rows(spark, numbers):
