@@ -348,7 +348,8 @@ def _covered_in_shard(pieces: np.ndarray, starts: np.ndarray, body: np.ndarray,
     return _covers(pieces["name"][piece], place, place + covered[last] - covered[new] + SPAN, parts)
 
 
-def _without_covered(documents: pa.Table, covers: pa.Table) -> pa.Table:
+def _without_covered(documents: pa.Table, covers: pa.Table, as_text: bool) -> pa.Table:
+    """What is left of each document: its bytes, or its whole characters if ``as_text``."""
     texts, _, name = _documents_of(documents)
     found = _joined(covers, _COVER)
     found = found[np.lexsort((found["start"], found["name"]))]
@@ -362,12 +363,13 @@ def _without_covered(documents: pa.Table, covers: pa.Table) -> pa.Table:
                 at = start
             gone += max(0, end - at)
             at = max(at, end)
-        kept.append(b"".join([*parts, text[at:]]))
+        left = b"".join([*parts, text[at:]])
+        kept.append(left.decode("utf-8", "ignore") if as_text else left)
         removed.append(gone)
         runs.append(count)
     number = pa.int64()
     return pa.table(
-        [documents["rest"].combine_chunks(), pa.array(kept, pa.binary()), pa.array(list(map(len, texts)), number), pa.array(removed, number), pa.array(runs, number)],
+        [documents["rest"].combine_chunks(), pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(list(map(len, texts)), number), pa.array(removed, number), pa.array(runs, number)],
         names=["rest", "kept", "n_bytes", "n_removed", "n_spans"],
     )
 
@@ -380,6 +382,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     A NULL text is read as an empty one. Rows without an id come after all
     others and are not compared among themselves, nor are rows with the same
     id. Texts shorter than a span stay whole."""
+    return _remaining(docs, doc_id, text, as_text=False)
+
+
+def _remaining(docs: DataFrame, doc_id: str, text: str, as_text: bool) -> DataFrame:
+    """What :func:`remove_repeats` returns, with ``kept`` decoded if ``as_text``."""
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
     body = F.coalesce(F.col(f"`{text}`").cast("binary"), F.lit(b""))
     size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
@@ -410,22 +417,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     pieces = grouped(own).cogroup(marks.groupBy("bucket")).applyInArrow(cut, _PACKED)
     covers = stored(pieces.groupBy("bucket").applyInArrow(covered, _PACKED), "covered")
     discard(marks)
+
+    # Decodes too: a step of its own would need a second Python process for each running task.
+    def left(documents: pa.Table, covers: pa.Table) -> pa.Table:
+        return _without_covered(documents, covers, as_text)
+
     number = F.lit(0).cast("bigint")
     schema = named.select(
-        "rest", F.col("body").alias("kept"), number.alias("n_bytes"), number.alias("n_removed"), number.alias("n_spans")
+        "rest", F.col("body").cast("string" if as_text else "binary").alias("kept"), number.alias("n_bytes"), number.alias("n_removed"), number.alias("n_spans")
     ).schema
-    return grouped(named.select("rest", "order", "name", "body")).cogroup(covers.groupBy("bucket")).applyInArrow(_without_covered, schema)
-
-
-def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [t.as_py().decode("utf-8", "ignore") for t in batch.column("kept")]
-        yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, pa.string())], ["rest", "kept"])
+    return grouped(named.select("rest", "order", "name", "body")).cogroup(covers.groupBy("bucket")).applyInArrow(left, schema)
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeats removed from the text (see :func:`remove_repeats`).
     Characters that a removal cuts in half go too; a NULL text becomes empty."""
-    found = remove_repeats(docs, doc_id, text).select("rest", "kept")
-    texts = found.mapInArrow(_decoded, found.select("rest", F.lit("").alias("kept")).schema)
-    return texts.select(*[F.col("kept").alias(c) if c == text else F.col(f"rest.`{c}`") for c in docs.columns])
+    return _remaining(docs, doc_id, text, as_text=True).select(*[F.col("kept").alias(c) if c == text else F.col(f"rest.`{c}`") for c in docs.columns])

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.llm.tables import stored
+from spendlake.llm.tables import packed_rows, stored
 from spendlake.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -62,19 +62,19 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(_BIT_VALUES[2 * ones > len(shingles)].sum(dtype=np.uint64))
 
 
-def _fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+def _fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle_words: int, place: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values = [fingerprint(t.as_py(), shingle_words) for t in batch.column("body")]
+        rows = batch.column("row")
+        values = [fingerprint(t.as_py(), shingle_words) for t in rows.field(place).cast(pa.binary())]
         made = pa.array(np.array(values, np.uint64).view(np.int64), pa.int64())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], made], [*batch.schema.names[:-1], "bits"])
+        yield pa.RecordBatch.from_arrays([rows, made], ["row", "bits"])
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """(row, bits) for each row of ``docs``: the row as a struct, and its fingerprint as a signed 64-bit number."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    packed = docs.select(row.alias("row"), F.col(text).cast("binary").alias("body"))
+    packed, place = packed_rows(docs, text)
     schema = packed.select("row", F.lit(0).cast("bigint").alias("bits")).schema
-    return packed.mapInArrow(partial(_fingerprint_batches, shingle_words=shingle_words), schema)
+    return packed.mapInArrow(partial(_fingerprint_batches, shingle_words=shingle_words, place=place), schema)
 
 
 def _block_masks(max_bits: int) -> list[int]:

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.llm.tables import packed_rows
+
 BUCKETS = 1 << 18
 FACTORS = 4
 STEM_CHARS = 5
@@ -153,20 +155,20 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     return fit([terms[i] for i in order], toxic[order])
 
 
-def _score_batches(batches: Iterator[pa.RecordBatch], model: FactorizationMachine) -> Iterator[pa.RecordBatch]:
+def _score_batches(batches: Iterator[pa.RecordBatch], model: FactorizationMachine, place: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        scores = [model.score(term_buckets(t.as_py())) for t in batch.column("body")]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())], [*batch.schema.names[:-1], "score"])
+        rows = batch.column("row")
+        scores = [model.score(term_buckets(t.as_py())) for t in rows.field(place)]
+        yield pa.RecordBatch.from_arrays([rows, pa.array(scores, pa.float64())], ["row", "score"])
 
 
 def with_scores(docs: DataFrame, model: FactorizationMachine, text: str = "text") -> DataFrame:
     """(row, score) for each row of ``docs``: the row as a struct and the
     probability that its text is toxic. NULL and empty texts get the score of
     a text without terms."""
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    packed = docs.select(row.alias("row"), F.col(f"`{text}`").alias("body"))
+    packed, place = packed_rows(docs, text)
     schema = packed.select("row", F.lit(0.0).alias("score")).schema
-    return packed.mapInArrow(partial(_score_batches, model=model), schema)
+    return packed.mapInArrow(partial(_score_batches, model=model, place=place), schema)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:

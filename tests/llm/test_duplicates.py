@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from spendlake.llm import repeated_spans, simhash
+from spendlake.llm import repeated_spans, simhash, toxicity
 from spendlake.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 
@@ -56,6 +56,24 @@ def test_repeated_spans(spark, monkeypatch):
     assert {r.doc_id: r.text for r in cleaned.collect()} == {i: kept.decode("utf-8", "ignore") for i, kept, *_ in want}
 
 
+def test_python_is_entered_once_for_what_remains(spark):
+    docs = spark.createDataFrame([(1, "a é " * 30), (2, "b " + "a é " * 30), (3, None)], "doc_id bigint, text string")
+    found = repeated_spans.without_repeats(docs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FlatMapCoGroupsInArrow") == 1 and "MapInArrow" not in plan.replace("FlatMapCoGroupsInArrow", "")
+    assert {r.doc_id: r.text for r in found.collect()} == {1: "a é " * 30, 2: "b", 3: ""}
+
+
+def test_texts_are_sent_to_python_once(spark):
+    docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id bigint, Text string")
+    model = toxicity.FactorizationMachine(0.0, np.zeros(toxicity.BUCKETS), np.zeros((toxicity.BUCKETS, 1)))
+    for rows, found in ((simhash.with_fingerprints(docs), "bits"), (toxicity.with_scores(docs, model), "score")):
+        assert rows.columns == ["row", found]
+        sent = rows._jdf.queryExecution().analyzed().children().head().output()
+        assert sent.size() == 1
+        assert {tuple(r.row) for r in rows.collect()} == {(1, "one text"), (2, None)}
+
+
 def test_long_text_is_read_in_chunks(monkeypatch):
     monkeypatch.setattr(repeated_spans, "CHUNK_BYTES", 200)
     text = bytes(np.random.default_rng(0).integers(97, 110, 1_500, np.uint8))
