@@ -16,11 +16,10 @@ the state is carried across windows, from its first word to its last.
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +50,9 @@ SCORING_BYTES = 3_000_000
 #: Words scored side by side, which keeps the tables of class probabilities small enough for a processor's cache.
 SIDE_WORDS = 15_000
 
+#: Logits that differ by less than this have exponentials that single precision can hold.
+SAFE_RANGE = 60
+
 #: Stands for the end of a text; no word has white space.
 END = b"\n"
 
@@ -65,6 +67,24 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
+def _coded(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of ``texts`` (binary), the number of each text's
+    words among them, text after text, and how many each text has: what
+    :func:`words_of` gives, for many texts at once."""
+    lower = pc.ascii_lower(pc.fill_null(texts, b"").view(pa.string()))
+    split = pc.ascii_split_whitespace(lower)
+    words = split.flatten()
+    of = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+    # White space at either end of a text leaves empty words.
+    filled = pc.greater(pc.binary_length(words), 0)
+    of = of[filled.to_numpy(zero_copy_only=False)]
+    found = words.filter(filled).dictionary_encode()
+    names = [*found.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False), END]
+    codes = np.full(len(of) + len(texts), len(names) - 1, np.int32)
+    codes[np.arange(len(of)) + of] = found.indices.to_numpy()
+    return names, codes, np.bincount(of, minlength=len(texts)) + 1
+
+
 def _ending(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % ENDING_CLASSES
 
@@ -198,22 +218,35 @@ def _class_of(symbols: np.ndarray) -> np.ndarray:
     return np.where(symbols < MODEL_WORDS, symbols // CLASS_WORDS, symbols - MODEL_WORDS + WORD_CLASSES)
 
 
+def _logits(states: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Logits of each row of ``states``, less a number that keeps their exponentials in range."""
+    # States lie between -1 and 1, so the largest logit of every row lies between these two.
+    reach = np.abs(weights).sum(axis=0)
+    low, high = (bias - reach).max(), (bias + reach).max()
+    if high - low < SAFE_RANGE:
+        return states @ weights + (bias - high)
+    logits = states @ weights + bias
+    return logits - logits.max(axis=1, keepdims=True)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums of short rows, for which a product is several times faster than ``sum``."""
+    return values @ np.ones(values.shape[1], values.dtype)
+
+
 def _log_chances(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The logarithm of each row's probability of its target; ``logits`` are overwritten."""
-    logits -= logits.max(axis=1, keepdims=True)
     aimed = logits[np.arange(len(targets)), targets]
-    return aimed - np.log(np.exp(logits, out=logits).sum(axis=1))
+    return aimed - np.log(_row_sums(np.exp(logits, out=logits)))
 
 
-def _errors(logits: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, float]:
-    """Probabilities from ``logits`` (overwritten), less one at each row's target, and the summed loss."""
+def _errors(logits: np.ndarray, targets: np.ndarray, scale: float) -> tuple[np.ndarray, float]:
+    """Probabilities from ``logits`` (overwritten), less one at each row's target, times ``scale``, and the summed loss."""
     rows = np.arange(len(targets))
-    logits -= logits.max(axis=1, keepdims=True)
     aimed = logits[rows, targets].sum(dtype=np.float64)
-    np.exp(logits, out=logits)
-    total = logits.sum(axis=1, keepdims=True)
-    logits /= total
-    logits[rows, targets] -= 1
+    total = _row_sums(np.exp(logits, out=logits))
+    logits *= (np.float32(scale) / total)[:, None]
+    logits[rows, targets] -= np.float32(scale)
     return logits, float(np.log(total).sum(dtype=np.float64) - aimed)
 
 
@@ -229,9 +262,9 @@ def _by_class(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def log_probabilities(net: Network, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     """Natural logarithms of the probability of each symbol after each state."""
-    found = _log_chances(states @ net["classes"] + net["class_bias"], _class_of(symbols))
+    found = _log_chances(_logits(states, net["classes"], net["class_bias"]), _class_of(symbols))
     for c, rows in _by_class(symbols):
-        found[rows] += _log_chances(states[rows] @ net["words"][c] + net["word_bias"][c], symbols[rows] % CLASS_WORDS)
+        found[rows] += _log_chances(_logits(states[rows], net["words"][c], net["word_bias"][c]), symbols[rows] % CLASS_WORDS)
     return found
 
 
@@ -273,30 +306,30 @@ def gradients(net: Network, seen: np.ndarray, inside: np.ndarray, state: np.ndar
     grads = {name: np.zeros_like(value) for name, value in net.items()}
     before, symbols = np.stack(states, axis=1), seen[inside]
     flat, scale = before[inside], 1 / len(symbols)
-    error, loss = _errors(flat @ net["classes"] + net["class_bias"], _class_of(symbols))
-    error *= scale
+    error, loss = _errors(_logits(flat, net["classes"], net["class_bias"]), _class_of(symbols), scale)
     grads["classes"], grads["class_bias"] = flat.T @ error, error.sum(axis=0)
     pull = error @ net["classes"].T
     for c, part in _by_class(symbols):
         own = flat[part]
-        error, more = _errors(own @ net["words"][c] + net["word_bias"][c], symbols[part] % CLASS_WORDS)
+        error, more = _errors(_logits(own, net["words"][c], net["word_bias"][c]), symbols[part] % CLASS_WORDS, scale)
         loss += more
-        error *= scale
         grads["words"][c], grads["word_bias"][c] = own.T @ error, error.sum(axis=0)
         pull[part] += error @ net["words"][c].T
     at_state = np.zeros_like(before)
     at_state[inside] = pull
     back = np.zeros_like(state)
-    given = np.empty((*seen.T.shape, 3 * HIDDEN), np.float32)
+    given, through = (np.empty((*seen.T.shape, 3 * HIDDEN), np.float32) for _ in range(2))
+    from_state = np.ascontiguousarray(net["state"].T)
     for t in range(seen.shape[1] - 1, -1, -1):
         keep, reset, new, kept_new = steps[t]
         to_new = back * (1 - keep) * (1 - new * new)
-        to_keep = back * (states[t] - new) * keep * (1 - keep)
-        to_reset = to_new * kept_new * reset * (1 - reset)
-        through = np.hstack([to_keep, to_reset, to_new * reset])
-        grads["state"] += states[t].T @ through
-        given[t] = np.hstack([to_keep, to_reset, to_new])
-        back = back * keep + through @ net["state"].T + at_state[:, t]
+        given[t, :, :HIDDEN] = back * (states[t] - new) * keep * (1 - keep)
+        given[t, :, HIDDEN : 2 * HIDDEN] = to_new * kept_new * reset * (1 - reset)
+        given[t, :, 2 * HIDDEN :] = to_new
+        through[t] = given[t]
+        through[t, :, 2 * HIDDEN :] *= reset
+        back = back * keep + through[t] @ from_state + at_state[:, t]
+    grads["state"] = np.concatenate(states).T @ through.reshape(-1, 3 * HIDDEN)
     # The input rows of the same symbol, summed for the whole window at once.
     read = seen.T.ravel()
     order = np.argsort(read, kind="stable")
@@ -333,12 +366,10 @@ def train(net: Network, texts: list[np.ndarray], step: float = STEP) -> Network:
     return net
 
 
-def _encode(texts: Iterator[bytes | None], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _encode(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For all words of ``texts`` in order: hash, count (-1 if not among the
     known words), symbol and ending; and the length of each text."""
-    code: defaultdict[bytes, int] = defaultdict(count().__next__)
-    coded = [np.fromiter(map(code.__getitem__, words), np.int32, len(words)) for words in map(words_of, texts)]
-    names = list(code)
+    names, every, sizes = _coded(texts)
     hashes, endings = _hashes(names), np.fromiter(map(_ending, names), np.int64, len(names))
     counts, symbols = np.full(len(names), -1), MODEL_WORDS + endings
     if len(vocabulary.words):
@@ -347,15 +378,14 @@ def _encode(texts: Iterator[bytes | None], vocabulary: Vocabulary) -> tuple[np.n
         counts[known] = vocabulary.counts[at[known]]
         in_model = known & (vocabulary.symbols[at] >= 0)
         symbols[in_model] = vocabulary.symbols[at[in_model]]
-    every = np.concatenate(coded)
-    return hashes[every], counts[every], symbols[every], endings[every], np.array([len(c) for c in coded])
+    return hashes[every], counts[every], symbols[every], endings[every], sizes
 
 
 def _train_batches(batches: Iterator[pa.RecordBatch], net: Network, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     tokens = 0
     for batch in _slices(batches, "text", TRAINING_BYTES):
         if len(batch):
-            _, _, symbols, _, sizes = _encode((t.as_py() for t in batch.column(0)), vocabulary)
+            _, _, symbols, _, sizes = _encode(batch.column("text"), vocabulary)
             net = train(net, np.split(symbols, np.cumsum(sizes)[:-1]))
             tokens += len(symbols)
     if tokens:
@@ -389,7 +419,7 @@ def _score_batches(batches: Iterator[pa.RecordBatch], net: Network, vocabulary:
     for batch in _slices(batches, "text", SCORING_BYTES):
         if not len(batch):
             continue
-        hashes, counts, symbols, endings, sizes = _encode((t.as_py() for t in batch.column("text")), vocabulary)
+        hashes, counts, symbols, endings, sizes = _encode(batch.column("text"), vocabulary)
         of = np.repeat(np.arange(len(sizes)), sizes)
         logs = np.where(counts >= 0, np.log10(np.maximum(counts, 0) + 1.0), 0)
         outside = symbols >= MODEL_WORDS

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,27 @@ from spendlake.llm import recurrent_lm as lm
 from spendlake.llm.template import TemplateError, compile_template
 
 
+def test_words_of_many_texts_equal_those_of_each():
+    rng = np.random.default_rng(5)
+    parts = [b"a", b"B", b" ", b"\t", b"\x0b", b"\x0c", b"\r", b"\n", b"\x1c", b"\x00", b"\xff", "É".encode(), "\u00a0".encode()]
+    texts = [None, b"", *[b"".join(parts[i] for i in rng.integers(0, len(parts), n)) for n in rng.integers(0, 12, 300)]]
+    names, codes, sizes = lm._coded(pa.array([b"x", *texts], pa.binary()).slice(1))
+    words = list(map(lm.words_of, texts))
+    assert [names[c] for c in codes] == [w for each in words for w in each]
+    assert sizes.tolist() == list(map(len, words)) and len(set(names)) == len(names)
+
+
+@pytest.mark.parametrize("spread", [1, 100])
+def test_chances_are_those_of_a_softmax(spread):
+    rng = np.random.default_rng(6)
+    states = rng.uniform(-1, 1, (50, lm.HIDDEN)).astype(np.float32)
+    weights, bias = (rng.normal(0, spread, shape).astype(np.float32) for shape in ((lm.HIDDEN, 9), 9))
+    targets = rng.integers(0, 9, 50)
+    exact = states.astype(float) @ weights + bias
+    want = exact - np.logaddexp.reduce(exact, axis=1, keepdims=True)
+    np.testing.assert_allclose(lm._log_chances(lm._logits(states, weights, bias), targets), want[np.arange(50), targets], rtol=1e-3, atol=1e-3)
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     empty = np.zeros(0)
